@@ -1,0 +1,64 @@
+"""Feeding a stored table to a streaming query in time order, for backfills and catching up."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from cartwise.sources.batches import DEFAULT_BATCHES, time_batches
+from cartwise.sources.store import TableStore
+
+
+def replay(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    time: str,
+    sink: Callable[[DataFrame], DataStreamWriter],
+    batches: int = DEFAULT_BATCHES,
+) -> None:
+    """Stream the rows that this named replay has not seen yet into a sink, in order of ``time``.
+
+    A file stream takes whatever files it finds in no useful order. So each batch is moved into the
+    stream's inbox whole, and the query catches up from its checkpoint before the next arrives.
+    """
+    folder, inbox = store.folder, f"streams/{name}/inbox"
+    folder.make(inbox)
+    source = store.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    writer = (
+        sink(source.parquet(folder.path(inbox)))
+        .option("checkpointLocation", folder.path(f"streams/{name}/checkpoint"))
+        .trigger(availableNow=True)
+    )
+
+    delivered = max(map(int, folder.children(inbox)), default=None)
+    pending = list(time_batches(rows, time, batches, after=delivered))
+    for batch_id, batch in pending:
+        draft = f"streams/{name}/drafts/{uuid.uuid4().hex}"
+        batch.write.parquet(folder.path(draft))
+        folder.move(draft, f"{inbox}/{batch_id}")
+        writer.start().awaitTermination()
+    if not pending:
+        writer.start().awaitTermination()
+
+
+def replay_into_table(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    time: str,
+    transform: Callable[[DataFrame], DataFrame],
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Replay rows through a stateless transform into a Parquet table, and return that table.
+
+    The file sink's commit log keeps every row exactly once across restarts.
+    """
+    location = store.folder.path(name)
+
+    def append(stream: DataFrame) -> DataStreamWriter:
+        return transform(stream).writeStream.format("parquet").option("path", location)
+
+    replay(store, name, rows, time, append, batches)
+    return store.spark.read.schema(transform(rows).schema).parquet(location)

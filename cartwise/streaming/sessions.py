@@ -1,0 +1,178 @@
+"""Following live sessions across micro-batches.
+
+Progress is measured by load time. An event loaded more than the lateness limit after it happened
+is ignored, so once a load has been seen, everything before its *horizon* (load time minus the
+limit) is complete. An event-time watermark would not do: one client with a fast clock would push
+it forward and punctual events would be lost.
+
+What is still open at the horizon is carried to the next micro-batch in a small table. That lets
+the batch operators do the work, so a robot's events are folded before they are shuffled.
+"""
+
+import json
+from dataclasses import asdict, dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cartwise.functions.utc import plus_seconds
+from cartwise.operators.funnels import DECISION_WINDOW_SECONDS
+from cartwise.operators.sessions import (
+    IDLE_LIMIT_SECONDS,
+    SPAN_COLUMNS,
+    STAGE_COUNTS,
+    extend_sessions,
+    merge_spans,
+    spans_with_early_counts,
+    stage_ticks,
+    ticks_per_second,
+)
+from cartwise.sources.batches import AppendTable
+from cartwise.sources.store import TableStore
+
+LATENESS_LIMIT_SECONDS = 3_600
+
+# Horizons, in epoch seconds, before any load and after the last.
+_BEGINNING, _END = -(2**62), 2**62
+_EVENT_SCHEMA = "visitorid bigint, event_datetime timestamp, event_type string"
+
+
+class SessionRule(Protocol):
+    """What to remember about open sessions, and when a result is final."""
+
+    def remember(self, carried: DataFrame | None, horizon: int, events: DataFrame) -> DataFrame:
+        """The new events merged with as much of the carried state as mattered at the horizon."""
+
+    def finals(self, state: DataFrame, previous: int, horizon: int) -> DataFrame:
+        """The results that became final while the horizon moved on from ``previous``."""
+
+
+@dataclass(frozen=True)
+class CartAbandonment:
+    """A reminder trigger for each session that closes with a cart and no purchase."""
+
+    gap_s: int = IDLE_LIMIT_SECONDS
+
+    def remember(self, carried: DataFrame | None, horizon: int, events: DataFrame) -> DataFrame:
+        """One row per session that was still open or has new events."""
+        if carried is not None:
+            carried = carried.where(f"unix_seconds(session_end) + {self.gap_s} >= {horizon}")
+        return extend_sessions(carried, events, self.gap_s).select(*SPAN_COLUMNS)
+
+    def finals(self, state: DataFrame, previous: int, horizon: int) -> DataFrame:
+        """The abandoned sessions that no event can extend any more."""
+        trigger_time = plus_seconds("session_end", self.gap_s)
+        closed = state.where(F.unix_seconds(trigger_time).between(previous, horizon - 1))
+        return closed.where("addtocarts > 0 AND transactions = 0").select(
+            "visitorid", "session_start", "session_end", "addtocarts", trigger_time.alias("trigger_time")
+        )
+
+
+@dataclass(frozen=True)
+class DecisionCounts:
+    """Each session's views and carts up to decision time, without waiting for the session's end."""
+
+    gap_s: int = IDLE_LIMIT_SECONDS
+    window_s: int = DECISION_WINDOW_SECONDS
+
+    def remember(self, carried: DataFrame | None, horizon: int, events: DataFrame) -> DataFrame:
+        """Counts per visitor and second, far enough back to tell where undecided sessions start.
+
+        A long session then seems to start at its oldest remembered second, but that lies before
+        anything :meth:`finals` still emits.
+        """
+        ticks = stage_ticks(events).select("visitorid", "event_datetime", *STAGE_COUNTS)
+        if carried is not None:
+            oldest = horizon - self.window_s - self.gap_s
+            ticks = ticks.unionByName(carried.where(f"unix_seconds(event_datetime) >= {oldest}"))
+        return ticks_per_second(ticks)
+
+    def finals(self, state: DataFrame, previous: int, horizon: int) -> DataFrame:
+        """The sessions whose decision time the horizon has just passed."""
+        sessions = merge_spans(spans_with_early_counts(state, self.gap_s, self.window_s), self.gap_s)
+        decision_time = plus_seconds("session_start", self.window_s)
+        return sessions.where(F.unix_seconds(decision_time).between(previous, horizon - 1)).select(
+            "visitorid",
+            "session_start",
+            decision_time.alias("decision_time"),
+            F.expr("views_so_far + addtocarts_so_far AS events_so_far"),
+            "views_so_far",
+            "addtocarts_so_far",
+        )
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """Stored with each state: the micro-batch that made it and how far that moved the horizon."""
+
+    batch_id: int = -1
+    previous: int = _BEGINNING
+    horizon: int = _BEGINNING
+
+
+class LiveSessions:
+    """Applies a rule to clean events that arrive in load order, appending each result once."""
+
+    def __init__(
+        self, store: TableStore, name: str, rule: SessionRule, lateness_s: int = LATENESS_LIMIT_SECONDS
+    ):
+        self._store, self._rule, self._lateness_s = store, rule, lateness_s
+        self._state = f"streams/{name}/state"
+        nothing = rule.remember(None, _BEGINNING, store.spark.createDataFrame([], _EVENT_SCHEMA))
+        self._state_schema = nothing.schema
+        self._results = AppendTable(store, name, rule.finals(nothing, _BEGINNING, _END).schema)
+
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        """The sink for a stream of clean events that still have their ``load_timestamp``."""
+        return events.writeStream.foreachBatch(self.advance)
+
+    def advance(self, events: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch.
+
+        The state is stored first and the results follow from it alone, so a batch that is cut
+        short at any point can simply be offered again.
+        """
+        progress = self._progress()
+        if progress.horizon == _END:
+            raise RuntimeError("The input was declared ended, so it cannot take more events")
+        if batch_id > progress.batch_id:
+            delay = "unix_micros(load_timestamp) - unix_micros(event_datetime)"
+            punctual = events.where(f"{delay} <= {self._lateness_s * 1_000_000}").where(
+                f"unix_seconds(event_datetime) >= {progress.horizon}"
+            )
+            carried = self._read_state() if progress.batch_id >= 0 else None
+            reached = f"greatest(unix_seconds(max(load_timestamp)) - {self._lateness_s}, {progress.horizon})"
+            horizon = events.selectExpr(reached).first()[0]
+            state = self._rule.remember(carried, progress.horizon, punctual)
+            self._save(state, _Progress(batch_id, progress.horizon, horizon))
+        self._emit()
+
+    def finish(self) -> None:
+        """Declare the input ended for good, which closes every open session."""
+        progress = self._progress()
+        if progress.batch_id < 0:
+            return
+        self._emit()
+        if progress.horizon != _END:
+            self._save(self._read_state(), _Progress(progress.batch_id + 1, progress.horizon, _END))
+            self._emit()
+
+    def results(self) -> DataFrame:
+        """Everything emitted so far."""
+        return self._results.read()
+
+    def _emit(self) -> None:
+        progress = self._progress()
+        finals = self._rule.finals(self._read_state(), progress.previous, progress.horizon)
+        self._results.append(progress.batch_id, finals)
+
+    def _read_state(self) -> DataFrame:
+        return self._store.read(self._state, schema=self._state_schema)
+
+    def _save(self, state: DataFrame, progress: _Progress) -> None:
+        self._store.replace(self._state, state, note=json.dumps(asdict(progress)))
+
+    def _progress(self) -> _Progress:
+        return _Progress(**json.loads(self._store.note(self._state) or "{}"))
