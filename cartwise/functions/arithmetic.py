@@ -6,12 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Operand = Column | str | int | float
-
-
-def as_column(value: Operand) -> Column:
-    """Read a string as a column name and a number as a literal."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+from cartwise.functions.expressions import Expression, as_column
 
 
 def as_fraction(share: float | Fraction) -> Fraction:
@@ -26,32 +21,32 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def exact(count: Operand) -> Column:
+def exact(count: Expression) -> Column:
     """A count as a wide integer, so that products of counts neither overflow nor round."""
     return as_column(count).cast("decimal(38,0)")
 
 
-def fixed_point(rate: Operand) -> Column:
+def fixed_point(rate: Expression) -> Column:
     """A rate to 18 places. Sums of these are exact, so they do not depend on the partitioning."""
     return as_column(rate).cast("decimal(22,18)")
 
 
-def int_div(dividend: Operand, divisor: Operand) -> Column:
+def int_div(dividend: Expression, divisor: Expression) -> Column:
     """Integer division towards zero, without a detour through floating point."""
     return F.call_function("div", as_column(dividend), as_column(divisor))
 
 
-def ratio(part: Operand, whole: Operand) -> Column:
+def ratio(part: Expression, whole: Expression) -> Column:
     """``part / whole``."""
     return F.try_divide(as_column(part), as_column(whole))
 
 
-def percent(part: Operand, whole: Operand) -> Column:
+def percent(part: Expression, whole: Expression) -> Column:
     """``100 * part / whole``, unrounded."""
     return ratio(as_column(part) * 100.0, whole)
 
 
-def rounded_ratio(part: Operand, whole: Operand, places: int = 2) -> Column:
+def rounded_ratio(part: Expression, whole: Expression, places: int = 2) -> Column:
     """The ratio of two counts, rounded half up from its exact value.
 
     Rounding a floating-point quotient instead would misplace halves such as 1.005.
@@ -60,17 +55,17 @@ def rounded_ratio(part: Operand, whole: Operand, places: int = 2) -> Column:
     return F.when(divisor > 0, int_div(exact(part) * (2 * scale) + divisor, divisor * 2) / scale)
 
 
-def rounded_percent(part: Operand, whole: Operand, places: int = 2) -> Column:
+def rounded_percent(part: Expression, whole: Expression, places: int = 2) -> Column:
     """The percentage that one count is of another, rounded half up from its exact value."""
     return rounded_ratio(exact(part) * 100, whole, places)
 
 
-def total(value: Operand) -> Column:
+def total(value: Expression) -> Column:
     """A sum that is 0 rather than null over no rows."""
     return F.coalesce(F.sum(as_column(value)), F.lit(0))
 
 
-def band(value: Operand, upper_bounds: Mapping[str, float]) -> Column:
+def band(value: Expression, upper_bounds: Mapping[str, float]) -> Column:
     """The first label whose inclusive upper bound the value does not exceed."""
     value = as_column(value)
     return F.coalesce(*[F.when(value <= bound, label) for label, bound in upper_bounds.items()])

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import Operand, as_column
+from cartwise.functions.expressions import Expression, as_column
 
 SIGNIFICANCE_LEVEL = 0.05
 NEGLIGIBLE = 1e-12
@@ -19,7 +19,7 @@ NEGLIGIBLE = 1e-12
 _NORMAL_LIMIT_DEGREES = 1e9
 
 
-def _special(method: str, *arguments: Operand) -> Column:
+def _special(method: str, *arguments: Expression) -> Column:
     owner, name = method.split(".")
     doubles = [as_column(argument).cast("double") for argument in arguments]
     call = F.java_method(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(name), *doubles)
@@ -31,22 +31,22 @@ def zero_if_negligible(value: Column) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
-def is_significant(p_value: Operand, level: float = SIGNIFICANCE_LEVEL) -> Column:
+def is_significant(p_value: Expression, level: float = SIGNIFICANCE_LEVEL) -> Column:
     """Whether a p-value is below the level; false when there is none."""
     return F.coalesce(as_column(p_value) < level, F.lit(False))
 
 
-def normal_upper_tail(z: Operand) -> Column:
+def normal_upper_tail(z: Expression) -> Column:
     """``P(Z > z)`` for a standard normal variable."""
     return zero_if_negligible(_special("Erf.erfc", as_column(z) / math.sqrt(2)) / 2)
 
 
-def normal_both_tails(z: Operand) -> Column:
+def normal_both_tails(z: Expression) -> Column:
     """``P(|Z| > |z|)`` for a standard normal variable."""
     return zero_if_negligible(_special("Erf.erfc", F.abs(as_column(z)) / math.sqrt(2)))
 
 
-def student_both_tails(t: Operand, degrees: Operand) -> Column:
+def student_both_tails(t: Expression, degrees: Expression) -> Column:
     """``P(|T| > |t|)`` for Student's t."""
     t, degrees = as_column(t), as_column(degrees)
     tails = _special("Beta.regularizedBeta", degrees / (degrees + t * t), degrees / 2, 0.5)
@@ -55,14 +55,14 @@ def student_both_tails(t: Operand, degrees: Operand) -> Column:
     )
 
 
-def chi_square_upper_tail(statistic: Operand, degrees: Operand) -> Column:
+def chi_square_upper_tail(statistic: Expression, degrees: Expression) -> Column:
     """``P(X > statistic)`` for a chi-square variable; 1 without degrees of freedom."""
     degrees = as_column(degrees)
     tail = _special("Gamma.regularizedGammaQ", degrees / 2, as_column(statistic) / 2)
     return F.when(degrees == 0, 1.0).otherwise(zero_if_negligible(tail))
 
 
-def kolmogorov_upper_tail(scaled_gap: Operand) -> Column:
+def kolmogorov_upper_tail(scaled_gap: Expression) -> Column:
     """The limiting tail of the scaled largest gap between two empirical distributions.
 
     The two series are equal. Each converges to double precision within four terms on its side of 1.

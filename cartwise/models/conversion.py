@@ -9,14 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.concurrency import run_together
-from cartwise.models.learners import (
-    VALIDATION_SHARE,
-    BoostedTrees,
-    Learner,
-    Logistic,
-    TrainingSet,
-    predict,
-)
+from cartwise.models.learners import BoostedTrees, Learner, Logistic, predict
+from cartwise.models.training import TrainingSet
 from cartwise.operators.evaluation import compare_models
 from cartwise.operators.features import FEATURES, KEYS, LABEL
 from cartwise.operators.groups import stack
@@ -34,36 +28,30 @@ CANDIDATES = {
 
 def candidates(*names: str) -> dict[str, Learner]:
     """Some of the standard learners, by name."""
+    unknown = [name for name in names if name not in CANDIDATES]
+    if unknown:
+        raise ValueError(f"Unknown model {', '.join(unknown)}; the candidates are {', '.join(CANDIDATES)}")
     return {name: CANDIDATES[name] for name in names}
 
 
 def fit_models(
-    train: DataFrame, learners: Mapping[str, Learner], features: Sequence[str] = FEATURES
+    train: DataFrame,
+    learners: Mapping[str, Learner],
+    store: TableStore | None = None,
+    features: Sequence[str] = FEATURES,
 ) -> dict[str, PipelineModel]:
-    """Fit the learners side by side on the same rows."""
-    stops_early = any(isinstance(learner, BoostedTrees) for learner in learners.values())
-    data = TrainingSet.of(train, features, validation_share=VALIDATION_SHARE if stops_early else 0)
-    fits = [partial(learner.fit, data) for learner in learners.values()]
-    return dict(zip(learners, run_together(train.sparkSession, *fits), strict=True))
+    """Fit the learners side by side on the same rows, and save each under its name if given a store."""
+    data = TrainingSet.of(train, features)
 
+    def fit(name: str) -> PipelineModel:
+        model = learners[name].fit(data)
+        if store is not None:
+            with store.publishing(f"models/{name}") as location:
+                model.save(location)
+        return model
 
-def fit_and_save(
-    store: TableStore, train: DataFrame, learners: Mapping[str, Learner]
-) -> dict[str, PipelineModel]:
-    """Fit the learners and replace the stored models of their names, encoding included."""
-    models = fit_models(train, learners)
-
-    def save(name: str) -> None:
-        with store.publishing(f"models/{name}") as location:
-            models[name].save(location)
-
-    run_together(store.spark, *[partial(save, name) for name in models])
-    return models
-
-
-def has_model(store: TableStore, name: str) -> bool:
-    """Whether a model of this name was saved completely."""
-    return store.has(f"models/{name}")
+    models = run_together(train.sparkSession, *[partial(fit, name) for name in learners])
+    return dict(zip(learners, models, strict=True))
 
 
 def load_model(store: TableStore, name: str) -> PipelineModel:
@@ -71,6 +59,13 @@ def load_model(store: TableStore, name: str) -> PipelineModel:
     return PipelineModel.load(store.location(f"models/{name}"))
 
 
+def load_or_train(store: TableStore, name: str, features: DataFrame) -> PipelineModel:
+    """Load a saved model. If there is none, the candidate of that name is first fitted on the past."""
+    if not store.has(f"models/{name}"):
+        fit_models(holdout(features).train, candidates(name), store)
+    return load_model(store, name)
+
+
 def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``conversion_prob`` and ``risk_score`` to a batch or a stream of feature rows."""
     return with_risk(predict(model, features, SCORE))
@@ -94,7 +89,7 @@ class Trial(NamedTuple):
 def try_models(store: TableStore, features: DataFrame, learners: Mapping[str, Learner]) -> Trial:
     """Fit and save models on the past, then score the holdout and report how each did on it."""
     train, test = holdout(features)
-    scores = checkpoint(score_with_each(fit_and_save(store, train, learners), test))
+    scores = checkpoint(score_with_each(fit_models(train, learners, store), test))
     metrics = compare_models(scores)
     store.report(model_comparison=metrics)
     return Trial(scores, metrics)

@@ -1,93 +1,105 @@
 """Turning features into numbers, with everything learnt from the training rows alone."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartwise.operators.features import check_features
+from cartwise.operators.groups import derive, summarise
 from cartwise.sources.tables import require_columns
 
 VECTOR = "features"
 MAX_CATEGORIES = 1_000
 
-
-def code_column(feature: str) -> str:
-    """The column that holds the codes of a text feature."""
-    return f"{feature}__code"
+_CODE_SUFFIX, _INPUT_SUFFIX = "__code", "__input"
 
 
 def input_column(feature: str) -> str:
     """The column that holds a feature as a model sees it."""
-    return f"{feature}__input"
+    return feature + _INPUT_SUFFIX
 
 
 def features_of(pipeline: PipelineModel) -> list[str]:
     """The features that a pipeline built from :meth:`Encoding.stages` reads, in vector order."""
     assembler = next(stage for stage in pipeline.stages if isinstance(stage, VectorAssembler))
-    return [column.removesuffix(input_column("")) for column in assembler.getInputCols()]
+    return [column.removesuffix(_INPUT_SUFFIX) for column in assembler.getInputCols()]
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The categories of each text feature, and the mean and scale of every feature.
+    """The categories of each text feature and, once standardised, every feature's mean and scale.
 
     Categories are coded in alphabetical order, and an unseen or missing one takes the next code.
-    A missing number counts as 0. The scale is the population deviation, or 1 for a constant.
+    A missing number counts as 0.
     """
 
     features: tuple[str, ...]
     categories: Mapping[str, Sequence[str]]
-    means: Mapping[str, float]
-    scales: Mapping[str, float]
+    scaling: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Encoding":
-        """Learn the encoding from at least one training row."""
+        """Learn the categories of the text features."""
         check_features(features)
         types = dict(require_columns(train, features, "The training table").dtypes)
-        categories = _categories(train, [name for name in features if types[name] == "string"])
-        moments = [
-            f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 1D)) AS `{name}`"
-            for name, x in ((name, _number(name, categories)) for name in features)
-        ]
-        measured = PipelineModel(_indexers(categories)).transform(train).selectExpr(*moments).first()
-        means, scales = ({name: measured[name][i] for name in features} for i in (0, 1))
-        return cls(tuple(features), categories, means, scales)
-
-    def standardise(self, rows: DataFrame) -> DataFrame:
-        """Replace each feature by its distance from the training mean, in units of its scale."""
-        coded = PipelineModel(_indexers(self.categories)).transform(rows)
-        scores = {name: F.expr(self._standardised(name)) for name in self.features}
-        return coded.withColumns(scores).select(*rows.columns)
-
-    def stages(self, standardised: bool = False, unordered: bool = False) -> list[Transformer]:
+        text_features = [name for name in features if types[name] == "string"]
+        return cls(tuple(features), _categories(train, text_features))
+
+    def standardised(self, train: DataFrame) -> "Encoding":
+        """Also centre each feature on its mean, in units of its population deviation (1 if constant)."""
+        numbers = ", ".join(map(self._number, self.features))
+        values = self._coded(train).selectExpr(f"posexplode(array({numbers})) AS (index, value)")
+        one_per_feature = summarise(
+            values, ["index"], mean="avg(value)", scale="if(min(value) < max(value), stddev_pop(value), 1)"
+        ).collect()
+        scaling = {self.features[index]: (mean, scale) for index, mean, scale in one_per_feature}
+        return replace(self, scaling=scaling)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its encoded value."""
+        encoded = {name: self._encoded(name) for name in self.features}
+        return derive(self._coded(rows), **encoded).select(*rows.columns)
+
+    def stages(self, unordered: bool = False) -> list[Transformer]:
         """Pipeline stages that build the feature vector, and are saved along with a model.
 
         With ``unordered``, trees see codes as categories and may split them into any two sets.
         """
-        inputs = []
-        for name in self.features:
-            if unordered and name in self.categories:
-                value = f"`{code_column(name)}`"
-            else:
-                value = self._standardised(name) if standardised else _number(name, self.categories)
-            inputs.append(f"{value} AS `{input_column(name)}`")
+        inputs = {name: self._encoded(name) for name in self.features}
+        if unordered:
+            inputs |= {name: f"`{name}{_CODE_SUFFIX}`" for name in self.categories}
+        columns = ", ".join(f"{value} AS `{input_column(name)}`" for name, value in inputs.items())
         return [
-            *_indexers(self.categories),
-            SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__"),
+            *self._indexers(),
+            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
             VectorAssembler(inputCols=list(map(input_column, self.features)), outputCol=VECTOR),
         ]
 
-    def _standardised(self, name: str) -> str:
-        return f"({_number(name, self.categories)} - {self.means[name]!r}D) / {self.scales[name]!r}D"
+    def _number(self, name: str) -> str:
+        return f"coalesce(double(`{name}{_CODE_SUFFIX if name in self.categories else ''}`), 0D)"
 
+    def _encoded(self, name: str) -> str:
+        if name not in self.scaling:
+            return self._number(name)
+        mean, scale = self.scaling[name]
+        return f"({self._number(name)} - {mean!r}D) / {scale!r}D"
 
-def _number(name: str, categories: Mapping[str, Sequence[str]]) -> str:
-    return f"coalesce(double(`{code_column(name) if name in categories else name}`), 0D)"
+    def _coded(self, rows: DataFrame) -> DataFrame:
+        return PipelineModel(self._indexers()).transform(rows)
+
+    def _indexers(self) -> list[Transformer]:
+        if not self.categories:
+            return []
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [list(labels) for labels in self.categories.values()],
+            inputCols=list(self.categories),
+            outputCols=[name + _CODE_SUFFIX for name in self.categories],
+            handleInvalid="keep",
+        )
+        return [indexer]
 
 
 def _categories(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
@@ -98,15 +110,3 @@ def _categories(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     if len(seen) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(names)} have over {MAX_CATEGORIES} values, too many to encode")
     return {name: sorted(row.category for row in seen if row.feature == name) for name in names}
-
-
-def _indexers(categories: Mapping[str, Sequence[str]]) -> list[Transformer]:
-    if not categories:
-        return []
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [list(labels) for labels in categories.values()],
-        inputCols=list(categories),
-        outputCols=list(map(code_column, categories)),
-        handleInvalid="keep",
-    )
-    return [indexer]

@@ -1,41 +1,41 @@
 """Which features tree models rely on, overall and for each session."""
 
 import math
-import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.expressions import named
 from cartwise.models.encoding import VECTOR, features_of
-from cartwise.models.learners import is_constant, predict
+from cartwise.models.learners import has_trees, only_class
+from cartwise.models.shapley import Condition, Leaf, expected_margin, shapley_values
 from cartwise.operators.evaluation import PROBABILITY_FLOOR
-from cartwise.operators.groups import attach, named, summarise
-from cartwise.sources.scratch import checkpoint, new_scratch_folder
+from cartwise.operators.groups import attach, summarise
+from cartwise.sources.scratch import checkpoint, staging_folder
 
-# The few functions below that run in tasks travel with them, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _importances(model: PipelineModel) -> list[float]:
+    if only_class(model) is not None:
+        return [0.0] * len(features_of(model))
+    if not has_trees(model):
+        raise ValueError("Importances need a tree model")
+    return model.stages[-1].featureImportances.toArray().tolist()
 
-def feature_importance(
-    spark: SparkSession, models: Mapping[str, PipelineModel], top: int = 20
-) -> DataFrame:
+
+def feature_importance(spark: SparkSession, models: Mapping[str, PipelineModel], top: int = 20) -> DataFrame:
     """Each feature's share of the improvement that a model's splits achieve, and its rank."""
     shares = [
-        {
-            "model_name": name,
-            "feature": feature,
-            "importance": 0.0 if is_constant(model) else model.stages[-1].featureImportances[index],
-        }
+        {"model_name": name, "feature": feature, "importance": importance}
         for name, model in models.items()
-        for index, feature in enumerate(features_of(model))
+        for feature, importance in zip(features_of(model), _importances(model), strict=True)
     ]
     best_first = Window.partitionBy("model_name").orderBy(F.desc("importance"), "feature")
     return (
@@ -45,75 +45,53 @@ def feature_importance(
     )
 
 
-class Leaf(NamedTuple):
-    """A leaf's log-odds, and per feature on its path: ``(above, at_most, share of weight)``."""
-
-    value: float
-    conditions: dict[int, tuple[float, float, float]]
+def _tree_leaves(nodes: Mapping[int, Row], node_id: int, path: dict[int, Condition]) -> Iterator[Leaf]:
+    """The leaves below a node, given the conditions on the path to it."""
+    node = nodes[node_id]
+    if node.leftChild < 0:
+        yield Leaf(node.prediction, path)
+        return
+    if node.split.numCategories >= 0:
+        raise ValueError("Attributions need a model that treats category codes as numbers")
+    feature, (cut,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+    so_far = path.get(feature, Condition())
+    sides = {
+        node.leftChild: so_far._replace(at_most=min(so_far.at_most, cut)),
+        node.rightChild: so_far._replace(above=max(so_far.above, cut)),
+    }
+    for child, side in sides.items():
+        share = so_far.share * nodes[child].weight / node.weight
+        yield from _tree_leaves(nodes, child, {**path, feature: side._replace(share=share)})
 
 
-def boosted_leaves(spark: SparkSession, model: PipelineModel) -> list[Leaf]:
+def boosted_leaves(spark: SparkSession, ensemble: GBTClassificationModel) -> list[Leaf]:
     """The leaves of a boosted model, whose number its depth and tree limit bound.
 
     Spark exposes the training weight of a node only in the saved form of a model.
     """
-    ensemble, location = model.stages[-1], new_scratch_folder(spark)
-    ensemble.save(location)
-    saved = spark.read.parquet(f"{location}/data").select("treeID", "nodeData.*").collect()
-    nodes = {(node.treeID, node.id): node for node in saved}
-    if any(node.split.numCategories >= 0 for node in saved):
-        raise ValueError("Attributions need a model that treats category codes as numbers")
-
-    def descend(tree: int, node_id: int, scale: float, conditions: dict) -> Iterator[Leaf]:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            yield Leaf(scale * node.prediction, conditions)
-            return
-        feature, (cut,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        above, at_most, share = conditions.get(feature, (-np.inf, np.inf, 1.0))
-        sides = {node.leftChild: (above, min(at_most, cut)), node.rightChild: (max(above, cut), at_most)}
-        for child, interval in sides.items():
-            passing = share * nodes[tree, child].impurityStats[0] / node.impurityStats[0]
-            yield from descend(tree, child, scale, {**conditions, feature: (*interval, passing)})
-
+    trees = defaultdict(dict)
+    with staging_folder(spark) as folder:
+        ensemble.save(folder.path("model"))
+        saved = spark.read.parquet(folder.path("model/data"))
+        for node in saved.selectExpr("treeID", "nodeData.*", "nodeData.impurityStats[0] AS weight").collect():
+            trees[node.treeID][node.id] = node
     # Spark's trees add up to half the log-odds.
-    weights = enumerate(ensemble.treeWeights)
-    return [leaf for tree, weight in weights for leaf in descend(tree, 0, 2 * weight, {})]
-
-
-def shapley_values(leaves: list[Leaf], inputs: np.ndarray) -> np.ndarray:
-    """Exact Shapley values for a matrix of inputs, unknown features following the training weight.
-
-    A leaf's expected value is a product with one factor per feature on its path: met or not if the
-    feature is known, else its share of weight. The Shapley value of such a product is a polynomial
-    integral (Owen, 1972), which Gauss-Legendre quadrature gives exactly. It is tabulated for every
-    combination of met conditions and then looked up per row.
-    """
-    values = np.zeros_like(inputs)
-    longest = max((len(leaf.conditions) for leaf in leaves), default=0)
-    points, weights = np.polynomial.legendre.leggauss(longest // 2 + 1)
-    known = (points[:, None, None] + 1) / 2
-    for leaf in (leaf for leaf in leaves if leaf.conditions):
-        features = list(leaf.conditions)
-        above, at_most, share = np.array(list(leaf.conditions.values())).T
-        bits = 1 << np.arange(len(features))
-        met = np.arange(2 * bits[-1])[:, None] & bits > 0
-        factors = known * met + (1 - known) * share
-        others = np.tensordot(weights / 2, factors.prod(axis=2, keepdims=True) / factors, 1)
-        combination = ((inputs[:, features] > above) & (inputs[:, features] <= at_most)) @ bits
-        values[:, features] += (leaf.value * (met - share) * others)[combination]
-    return values
+    return [
+        Leaf(2 * weight * leaf.value, leaf.conditions)
+        for tree, weight in enumerate(ensemble.treeWeights)
+        for leaf in _tree_leaves(trees[tree], 0, {})
+    ]
 
 
 def feature_attributions(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Split each row's log-odds ``margin`` into a ``base_value`` and a contribution per feature.
+    """Split each row's boosted log-odds, ``margin``, into a ``base_value`` and a part per feature.
 
     Each distinct combination of features is explained once and joined back to its rows.
     """
     features = features_of(model)
-    explained = checkpoint(_explained(model, summarise(rows, features, copies=F.count("*"))))
-    sizes = [f"sum(copies * abs(contributions[{i}])) / sum(copies)" for i in range(len(features))]
-    typical = summarise(explained, typical=F.expr(f"array({', '.join(sizes)})"))
+    explained = checkpoint(_explained(model, summarise(rows, features, copies="count(*)")))
+    sizes = [f"sum(copies * abs(contributions[{index}])) / sum(copies)" for index in range(len(features))]
+    typical = summarise(explained, typical=f"array({', '.join(sizes)})")
     return (
         attach(attach(rows, explained, features), typical)
         .select("*", F.posexplode("contributions").alias("index", "contribution"))
@@ -129,24 +107,22 @@ def feature_attributions(model: PipelineModel, rows: DataFrame, keep: Sequence[s
 
 
 def _explained(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    if is_constant(model):
-        certain = (1 - 2 * F.col("only")) * math.log(PROBABILITY_FLOOR)
-        nothing = F.lit([0.0] * len(features_of(model)))
-        figures = {"margin": certain, "base_value": certain, "contributions": nothing}
-        return predict(model, rows, "only").select(*rows.columns, *named(figures))
-
-    leaves = boosted_leaves(spark, model)
-    shared_leaves = spark.sparkContext.broadcast(leaves)
+    if (certain := only_class(model)) is not None:
+        leaves = [Leaf((1 - 2 * certain) * math.log(PROBABILITY_FLOOR), {})]
+        margin = F.lit(leaves[0].value)
+    elif isinstance(model.stages[-1], GBTClassificationModel):
+        leaves = boosted_leaves(rows.sparkSession, model.stages[-1])
+        margin = 2 * vector_to_array("rawPrediction")[1]
+    else:
+        raise ValueError("Attributions need a boosted model")
 
     @F.pandas_udf("array<double>")
     def contributions(inputs: pd.Series) -> pd.Series:
-        return pd.Series(list(shapley_values(shared_leaves.value, np.stack(inputs))))
+        return pd.Series(list(shapley_values(leaves, np.stack(inputs))))
 
-    expected = sum(leaf.value * math.prod(c[2] for c in leaf.conditions.values()) for leaf in leaves)
     figures = {
-        "margin": 2 * vector_to_array("rawPrediction")[1],
-        "base_value": F.lit(expected),
+        "margin": margin,
+        "base_value": expected_margin(leaves),
         "contributions": contributions(vector_to_array(VECTOR)),
     }
     return model.transform(rows).select(*rows.columns, *named(figures))

@@ -1,75 +1,27 @@
-"""The kinds of model on offer, and the training rows that they share.
+"""The kinds of model on offer.
 
 Every learner returns a ``PipelineModel`` that holds its own encoding, so a saved model needs
 nothing else to score feature rows.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import PCA, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.models.encoding import VECTOR, Encoding, features_of
-from cartwise.operators.features import FEATURES, LABEL
-from cartwise.operators.groups import summarise
-from cartwise.operators.splits import SEED, split_by_time_quantile
-from cartwise.sources.scratch import checkpoint
+from cartwise.models.encoding import VECTOR, Encoding, features_of, input_column
+from cartwise.models.training import TrainingSet
+from cartwise.operators.splits import SEED
 from cartwise.sources.tables import require_columns
 
-VALIDATION_SHARE = 0.15
-
-_ONLY_CLASS = "only_class"
-_MIN_ROWS_PER_TASK = 20_000
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training rows, with identical ones folded into one row and a count of ``copies``.
-
-    Most sessions look alike, and the learners take the count as a weight. Their many passes thus
-    cost in proportion to the distinct rows rather than to the traffic.
-    """
-
-    rows: DataFrame
-    encoding: Encoding
-    positives: int
-    negatives: int
-    can_validate: bool
-
-    @classmethod
-    def of(
-        cls,
-        train: DataFrame,
-        features: Sequence[str] = FEATURES,
-        label: str = LABEL,
-        validation_share: float = VALIDATION_SHARE,
-    ) -> "TrainingSet":
-        """Fold at least one stored row, marking the latest ``validation_share`` by session start."""
-        encoding = Encoding.fit(train, features)
-        is_latest = F.lit(False)
-        if validation_share:
-            train = split_by_time_quantile(train, 1 - validation_share, "_slice")
-            is_latest = F.col("_slice") == "test"
-        identity = [*features, F.col(label).alias("label"), is_latest.alias("validation")]
-        folded = checkpoint(summarise(train, identity, copies=F.count("*")))
-
-        sizes = {"distinct": F.count("*"), "copies": F.sum("copies")}
-        four_cells = summarise(folded, ["label", "validation"], **sizes).collect()
-        negatives, positives = (sum(c.copies for c in four_cells if c.label == y) for y in (0, 1))
-        tasks = min(
-            math.ceil(sum(cell.distinct for cell in four_cells) / _MIN_ROWS_PER_TASK),
-            int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        )
-        # A fixed layout makes the seeded draws independent of the order in which rows arrived.
-        laid_out = folded.repartition(tasks, *features).sortWithinPartitions(*folded.columns)
-        return cls(laid_out, encoding, positives, negatives, can_validate=len(four_cells) == 4)
+_FORMULA_RESULT = "probability_of_1"
+_ROUNDING_NOISE = 1e-12
+_MIN_BINS = 32
 
 
 class Learner(ABC):
@@ -77,28 +29,13 @@ class Learner(ABC):
 
     def fit(self, data: TrainingSet) -> PipelineModel:
         """Train on the data. If it holds one class only, the model always predicts that class."""
-        stages = self._stages(data.encoding)
-        if not (data.positives and data.negatives):
-            constant = f"SELECT *, {min(data.positives, 1)}D AS {_ONLY_CLASS} FROM __THIS__"
-            return PipelineModel([*stages, SQLTransformer(statement=constant)])
-        negative, positive = self._class_weights(data)
-        weight = f"copies * if(label = 1, {positive!r}D, {negative!r}D) AS weight"
-        vectors = PipelineModel(stages).transform(data.rows)
-        examples = checkpoint(vectors.selectExpr(VECTOR, "label", "validation", weight))
-        return PipelineModel([*stages, self._estimator(data).fit(examples)])
-
-    def _class_weights(self, data: TrainingSet) -> tuple[float, float]:
-        """The weights of a negative and a positive row; by default each class weighs half."""
-        half = (data.positives + data.negatives) / 2
-        return half / data.negatives, half / data.positives
+        if data.positives and data.negatives:
+            return self._fit(data)
+        return _formula_model(data.encoding, f"{min(data.positives, 1)}D")
 
     @abstractmethod
-    def _stages(self, encoding: Encoding) -> list[Transformer]:
-        """The stages that build this learner's feature vector."""
-
-    @abstractmethod
-    def _estimator(self, data: TrainingSet) -> Estimator:
-        """The Spark ML estimator to fit on those vectors."""
+    def _fit(self, data: TrainingSet) -> PipelineModel:
+        """Train on data that holds both classes."""
 
 
 @dataclass(frozen=True)
@@ -106,23 +43,37 @@ class Logistic(Learner):
     """Class-balanced logistic regression on standardised inputs.
 
     Minimises half the squared coefficients plus ``loss_weight`` times the summed log loss.
+
+    Several features are near or exact multiples of each other, which costs the solver a hundred
+    passes. It needs about fifteen on their principal components, and a rotation changes neither
+    the penalty nor the optimum. The coefficients are rotated back and saved as a plain formula.
     """
 
     loss_weight: float = 0.05
     max_iterations: int = 2_000
     tolerance: float = 1e-12
 
-    def _stages(self, encoding: Encoding) -> list[Transformer]:
-        return encoding.stages(standardised=True)
-
-    def _estimator(self, data: TrainingSet) -> Estimator:
-        return LogisticRegression(
+    def _fit(self, data: TrainingSet) -> PipelineModel:
+        encoding = data.encoding.standardised(data.rows)
+        examples = data.examples(encoding.stages(), data.balanced_weights())
+        rotation = PCA(k=len(encoding.features), inputCol=VECTOR, outputCol="components").fit(examples)
+        varying = max(1, int((rotation.explainedVariance.toArray() > _ROUNDING_NOISE).sum()))
+        slicer = VectorSlicer(inputCol="components", outputCol="varying", indices=list(range(varying)))
+        fitted = LogisticRegression(
+            featuresCol="varying",
             weightCol="weight",
-            regParam=1 / (self.loss_weight * (data.positives + data.negatives)),
+            regParam=1 / (self.loss_weight * data.size),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        )
+        ).fit(slicer.transform(rotation.transform(examples)))
+
+        coefficients = rotation.pc.toArray()[:, :varying] @ fitted.coefficients.toArray()
+        terms = [
+            f"{coefficient!r}D * `{input_column(feature)}`"
+            for feature, coefficient in zip(encoding.features, coefficients.tolist(), strict=True)
+        ]
+        return _formula_model(encoding, f"1 / (1 + exp(-({fitted.intercept!r}D + {' + '.join(terms)})))")
 
 
 @dataclass(frozen=True)
@@ -132,40 +83,42 @@ class BoostedTrees(Learner):
     Boosting stops once a tree lowers the loss on the validation slice by less than the share
     ``min_improvement``. If that slice or the rest lacks a class, nothing can judge the trees, and
     all rows train a short ensemble of ``unvalidated_trees`` instead.
+
+    Spark adds the first tree at full weight, whatever the learning rate, so the noise in its small
+    leaves would never be averaged out. A leaf must therefore weigh as much as ``min_leaf_rows``
+    positive rows, or a tenth of all rows if that is less.
     """
 
     max_trees: int
     unordered_categories: bool = False
     subsample: float = 1.0
     weigh_positives: bool = True
-    min_leaf_share: float = 0.0
+    min_leaf_rows: int = 20
     depth: int = 6
     learning_rate: float = 0.05
     min_improvement: float = 1e-3
     unvalidated_trees: int = 10
     seed: int = SEED
 
-    def _class_weights(self, data: TrainingSet) -> tuple[float, float]:
-        return 1.0, data.negatives / data.positives if self.weigh_positives else 1.0
-
-    def _stages(self, encoding: Encoding) -> list[Transformer]:
-        return encoding.stages(unordered=self.unordered_categories)
-
-    def _estimator(self, data: TrainingSet) -> Estimator:
+    def _fit(self, data: TrainingSet) -> PipelineModel:
+        positive_weight = data.negatives / data.positives if self.weigh_positives else 1.0
+        total_weight = data.negatives + data.positives * positive_weight
         trees = GBTClassifier(
             weightCol="weight",
-            maxIter=self.max_trees,
+            maxIter=self.max_trees if data.can_validate else min(self.max_trees, self.unvalidated_trees),
             maxDepth=self.depth,
+            maxBins=_bins_for(data.encoding),
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.subsample)),
-            minWeightFractionPerNode=self.min_leaf_share,
+            minWeightFractionPerNode=min(self.min_leaf_rows * positive_weight / total_weight, 0.1),
             validationTol=self.min_improvement,
             seed=self.seed,
         )
         if data.can_validate:
-            return trees.setValidationIndicatorCol("validation")
-        return trees.setMaxIter(min(self.max_trees, self.unvalidated_trees))
+            trees.setValidationIndicatorCol("validation")
+        stages = data.encoding.stages(unordered=self.unordered_categories)
+        return PipelineModel([*stages, trees.fit(data.examples(stages, (1.0, positive_weight)))])
 
 
 @dataclass(frozen=True)
@@ -176,22 +129,45 @@ class Forest(Learner):
     depth: int = 6
     seed: int = SEED
 
-    def _stages(self, encoding: Encoding) -> list[Transformer]:
-        return encoding.stages(unordered=True)
-
-    def _estimator(self, data: TrainingSet) -> Estimator:
-        return RandomForestClassifier(
-            weightCol="weight", numTrees=self.trees, maxDepth=self.depth, seed=self.seed
+    def _fit(self, data: TrainingSet) -> PipelineModel:
+        forest = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=_bins_for(data.encoding),
+            seed=self.seed,
         )
+        stages = data.encoding.stages(unordered=True)
+        return PipelineModel([*stages, forest.fit(data.examples(stages, data.balanced_weights()))])
+
+
+def _bins_for(encoding: Encoding) -> int:
+    """Trees need a bin for every category of a feature, the unseen one included."""
+    return max([_MIN_BINS, *(len(labels) + 1 for labels in encoding.categories.values())])
+
+
+def _formula(probability: str) -> str:
+    return f"SELECT *, {probability} AS {_FORMULA_RESULT} FROM __THIS__"
+
+
+def _formula_model(encoding: Encoding, probability: str) -> PipelineModel:
+    return PipelineModel([*encoding.stages(), SQLTransformer(statement=_formula(probability))])
+
+
+def has_trees(model: PipelineModel) -> bool:
+    """Whether the model is an ensemble, as against a logistic formula or a constant."""
+    return not isinstance(model.stages[-1], SQLTransformer)
 
 
-def is_constant(model: PipelineModel) -> bool:
-    """Whether the model was trained on one class only."""
-    return isinstance(model.stages[-1], SQLTransformer)
+def only_class(model: PipelineModel) -> int | None:
+    """The class that the model always predicts, if it was trained on one class only."""
+    if has_trees(model):
+        return None
+    return {_formula("0D"): 0, _formula("1D"): 1}.get(model.stages[-1].getStatement())
 
 
 def predict(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
     """Add the model's probability of class 1 to a batch or a stream of feature rows."""
     scored = model.transform(require_columns(rows, features_of(model), "The table to score"))
-    probability = F.col(_ONLY_CLASS) if is_constant(model) else vector_to_array("probability")[1]
+    probability = vector_to_array("probability")[1] if has_trees(model) else F.col(_FORMULA_RESULT)
     return scored.select(*rows.columns, probability.alias(column))

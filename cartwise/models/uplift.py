@@ -8,26 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.concurrency import run_together
-from cartwise.models.learners import BoostedTrees, Learner, TrainingSet, predict
-from cartwise.operators.features import FEATURES, check_features
+from cartwise.models.learners import BoostedTrees, Learner, predict
+from cartwise.models.training import TrainingSet
+from cartwise.operators.experiments import cart_intent
+from cartwise.operators.features import FEATURES, check_features, session_features, sessions_with_early_counts
 from cartwise.operators.ordered import as_of
 from cartwise.operators.uplift import with_uplift
+from cartwise.sources.scratch import checkpoint
 
-# Uplift is a difference between two models, which doubles their noise, so tiny leaves are ruled out.
-ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, min_leaf_share=0.05)
+# Uplift is a difference between two models, which doubles their noise, so leaves must be larger.
+ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, min_leaf_rows=200)
 
 TRIAL_COLUMNS = ("contact_id", "treatment", "outcome", "split")
 _PREDICTIONS = {0: "pred_control", 1: "pred_treated"}
 
 
-def match_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Give each distinct contact with a known outcome its visitor's latest ``session_id`` so far."""
+def trial_population(contacts: DataFrame, events: DataFrame) -> DataFrame:
+    """The distinct contacts with a known outcome that followed an abandoned cart, with its features.
+
+    A contact belongs to its visitor's latest session so far. It is kept if that session is valid,
+    carted by decision time and did not buy.
+    """
     known = contacts.dropna(subset=["visitorid", "outcome"]).selectExpr(
         "contact_id", "treatment", "outcome", "visitorid", "unix_micros(contacted_at) AS time"
     )
+    contacted = known.select("visitorid").distinct()
+    sessions = checkpoint(sessions_with_early_counts(events).join(contacted, "visitorid", "left_semi"))
     starts = sessions.selectExpr("visitorid", "unix_micros(session_start) AS time", "session_id")
-    matched = as_of(known, starts, "visitorid", "time").dropna(subset=["session_id"])
-    return matched.drop("visitorid", "time").distinct()
+    matched = as_of(known, starts, "visitorid", "time").drop("visitorid", "time").distinct()
+    return matched.join(cart_intent(session_features(sessions), abandoners_only=True), "session_id")
 
 
 def t_learner(

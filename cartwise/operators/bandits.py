@@ -1,10 +1,9 @@
 """Reading the logs of adaptive campaigns, which shift traffic towards their best arm."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import fixed_point
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, broadcast_if_small, summarise
 from cartwise.operators.ordered import ranked, trailing_mean
 from cartwise.sources.scratch import checkpoint
 
@@ -23,16 +22,16 @@ def arm_report(pulls: DataFrame) -> DataFrame:
     arms = summarise(
         pulls,
         ["campaign", "arm"],
-        pulls=F.count("*"),
-        successes=F.sum("reward"),
-        success_rate=F.expr("sum(reward) / count(*)"),
+        pulls="count(*)",
+        successes="sum(reward)",
+        success_rate="sum(reward) / count(*)",
     )
     campaigns = summarise(
         arms,
         ["campaign"],
-        campaign_pulls=F.sum("pulls"),
-        best_rate=F.max("success_rate"),
-        best_arm=F.expr("min_by(arm, struct(-success_rate, arm))"),
+        campaign_pulls="sum(pulls)",
+        best_rate="max(success_rate)",
+        best_arm="min_by(arm, struct(-success_rate, arm))",
     )
     return attach(arms, campaigns, ["campaign"]).selectExpr(
         *arms.columns,
@@ -46,11 +45,10 @@ def arm_report(pulls: DataFrame) -> DataFrame:
 
 def regret_curve(pulls: DataFrame, recent: int = 50) -> DataFrame:
     """Pull by pull, the reward lost by exploring and the best arm's share of ``recent`` pulls."""
-    arms = arm_report(pulls).select(
-        "campaign", "arm", F.expr("int(is_best) AS is_best"), fixed_point("regret").alias("regret")
-    )
-    judged = checkpoint(pulls.join(arms, ["campaign", "arm"]))
-    numbered = ranked(judged, ["pulled_at", "pull_id"], ["campaign"], {"regret": "regret"})
+    pulls = checkpoint(pulls)
+    arms = arm_report(pulls).selectExpr("campaign", "arm", "int(is_best) AS is_best", "regret")
+    judged = pulls.join(broadcast_if_small(arms), ["campaign", "arm"])
+    numbered = ranked(judged, ["pulled_at", "pull_id"], ["campaign"], {"regret": fixed_point("regret")})
     return trailing_mean(numbered, "is_best", recent, "rank", ["campaign"]).selectExpr(
         "pull_id",
         "campaign",

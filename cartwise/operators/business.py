@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import percent
+from cartwise.functions.expressions import named
 from cartwise.functions.utc import days_covered
 from cartwise.operators.experiments import arm_totals
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, conversion_by, named, summarise
+from cartwise.operators.groups import attach, conversion_by, summarise
 from cartwise.operators.quality import table_overview
 from cartwise.operators.quantiles import bin_values, distribution
 from cartwise.operators.scores import PER_MODEL
@@ -46,9 +47,7 @@ def segment_lift(
     everyone = Window.partitionBy("dimension")
     rate = F.expr("conversions / sessions")
     overall = F.sum("conversions").over(everyone) / F.sum("sessions").over(everyone)
-    return segments.withColumns(
-        {"conv_rate": rate, "lift_pct": 100 * (F.try_divide(rate, overall) - 1)}
-    )
+    return segments.withColumns({"conv_rate": rate, "lift_pct": 100 * (F.try_divide(rate, overall) - 1)})
 
 
 def traffic_summary(sessions: DataFrame, period_days: int | None = None) -> DataFrame:
@@ -76,7 +75,8 @@ def targeting_impact(
     Precision is measured on the scores. The effect of a contact is an assumption: it raises the
     contacted sessions' conversion by ``relative_lift``.
     """
-    budgets = attach(at_percents(best_first(scores, by), percents), traffic.select("monthly_sessions"))
+    cutoffs = at_percents(best_first(scores, by, max(percents)), percents)
+    budgets = attach(cutoffs, traffic.select("monthly_sessions"))
     precision = F.expr("hits_so_far / rank")
     targeted = F.expr("monthly_sessions * target_pct / 100")
     extra_conversions = targeted * precision * relative_lift

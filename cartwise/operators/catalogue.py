@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import total
 from cartwise.functions.numbers import parse_decimal, parse_integer_part
-from cartwise.operators.groups import attach, named, summarise
+from cartwise.operators.groups import attach, derive, summarise
 from cartwise.operators.ordered import as_of, ranked
 from cartwise.operators.quality import value_counts
 from cartwise.operators.quantiles import distribution, quantile
@@ -24,14 +24,8 @@ LONG_VALUE_CHARACTERS = 1_000
 NUMERIC_PROPERTIES = ("categoryid", "available")
 TEXT_PROPERTIES = ("price", "title", "brand", "color", "size")
 
-
-def _attribute(name: str) -> tuple[str, Column]:
-    """The attribute's name and typed value for the text column of a property."""
-    if name == "categoryid":
-        return name, parse_integer_part(F.col(name))
-    if name == "available":
-        return "is_available", F.coalesce(parse_integer_part(F.col(name)), F.lit(0))
-    return name, F.col(name)
+# Stands for an unreadable category where null means "unchanged". Readable ones have 15 digits at most.
+_UNREADABLE = 10**18
 
 
 def clean_item_properties(raw: DataFrame) -> DataFrame:
@@ -46,7 +40,7 @@ def property_cleaning_summary(raw: DataFrame) -> DataFrame:
     kept = F.expr("itemid IS NOT NULL AND property IS NOT NULL")
     return summarise(
         raw,
-        raw_rows=F.count("*"),
+        raw_rows="count(*)",
         dropped_rows=F.count_if(~kept),
         missing_values=F.count_if(kept & F.isnull("value")),
         long_values=F.count_if(kept & (F.length("value") > LONG_VALUE_CHARACTERS)),
@@ -56,7 +50,7 @@ def property_cleaning_summary(raw: DataFrame) -> DataFrame:
 def latest_item_properties(properties: DataFrame) -> DataFrame:
     """The newest value of every item and property; at equal times the greatest value wins."""
     newest = F.max(F.struct("event_ts_ms", "value"))
-    latest = summarise(properties, PROPERTY_KEY, newest=newest, records=F.count("*"))
+    latest = summarise(properties, PROPERTY_KEY, newest=newest, records="count(*)")
     return latest.selectExpr(
         *PROPERTY_KEY,
         "newest.value",
@@ -88,27 +82,42 @@ def item_table(raw: DataFrame) -> DataFrame:
 
     An unreadable latest value does not fall back to an older one.
     """
-    names = (*NUMERIC_PROPERTIES, *TEXT_PROPERTIES)
-    texts = property_columns(clean_item_properties(raw), names)
-    return texts.select("itemid", *named(dict(map(_attribute, names))))
+    texts = property_columns(clean_item_properties(raw), (*NUMERIC_PROPERTIES, *TEXT_PROPERTIES))
+    return texts.select(
+        "itemid",
+        parse_integer_part(F.col("categoryid")).alias("categoryid"),
+        F.coalesce(parse_integer_part(F.col("available")), F.lit(0)).alias("is_available"),
+        *TEXT_PROPERTIES,
+    )
 
 
-def with_item_state(
-    events: DataFrame, properties: DataFrame, names: Sequence[str] = (*NUMERIC_PROPERTIES, "price")
-) -> DataFrame:
-    """Add the attributes that each event's item had at that millisecond; null if it had none."""
+def _changes(properties: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per item and instant, with a column for each named property; null if it did not change."""
     texts = {name: F.max(F.when(F.col("property") == name, F.col("value"))) for name in names}
-    relevant = properties.where(F.col("property").isin(*names))
-    # The struct tells a change to an unreadable value apart from no change at all.
-    states = {
-        attribute: F.when(F.isnotnull(name), F.struct(value.alias("value")))
-        for name, (attribute, value) in zip(names, map(_attribute, names), strict=True)
-    }
-    changes = summarise(relevant, ["itemid", "event_ts_ms"], **texts).select(
-        "itemid", "event_ts_ms", *named(states)
-    )
-    looked_up = as_of(events, changes, "itemid", "event_ts_ms")
-    return looked_up.withColumns({attribute: F.col(attribute)["value"] for attribute in states})
+    return summarise(properties.where(F.col("property").isin(*names)), ["itemid", "event_ts_ms"], **texts)
+
+
+def _changed_number(name: str, unreadable: int) -> Column:
+    text = F.col(name)
+    return F.when(text.isNotNull(), F.coalesce(parse_integer_part(text), F.lit(unreadable)))
+
+
+def _as_of_event(events: DataFrame, changes: DataFrame) -> DataFrame:
+    changes = changes.withColumn("categoryid", _changed_number("categoryid", _UNREADABLE))
+    in_force = as_of(events, changes, "itemid", "event_ts_ms")
+    return derive(in_force, categoryid=f"nullif(categoryid, {_UNREADABLE})")
+
+
+def with_item_category(events: DataFrame, properties: DataFrame) -> DataFrame:
+    """Add the ``categoryid`` that each event's item had at that millisecond; null if it had none."""
+    return _as_of_event(events, _changes(properties, ["categoryid"]))
+
+
+def with_item_state(events: DataFrame, properties: DataFrame) -> DataFrame:
+    """Add the ``categoryid``, ``is_available`` and ``price`` that each event's item had at that time."""
+    changes = _changes(properties, ["categoryid", "available", "price"])
+    changes = changes.withColumn("available", _changed_number("available", unreadable=0))
+    return _as_of_event(events, changes.withColumnRenamed("available", "is_available"))
 
 
 def property_pareto(raw: DataFrame, cuts: Sequence[int] = (80, 95)) -> DataFrame:
@@ -125,19 +134,15 @@ def property_pareto(raw: DataFrame, cuts: Sequence[int] = (80, 95)) -> DataFrame
 def catalogue_profile(items: DataFrame, top: int = 15) -> DataFrame:
     """Items and items in stock per category, ranked by size, beside the catalogue's totals."""
     in_stock = F.expr("count_if(is_available = 1)")
-    sizes = checkpoint(
-        summarise(items, ["categoryid"], item_count=F.count("*"), available_items=in_stock)
-    )
+    sizes = checkpoint(summarise(items, ["categoryid"], item_count="count(*)", available_items=in_stock))
     totals = summarise(
         sizes,
         total_items=total("item_count"),
-        uncategorised_items=total(F.expr("if(categoryid IS NULL, item_count, 0)")),
+        uncategorised_items=total("if(categoryid IS NULL, item_count, 0)"),
         total_available=total("available_items"),
     )
-    by_size = ranked(sizes.dropna(subset=["categoryid"]), [-F.col("item_count"), "categoryid"])
-    return attach(
-        by_size.selectExpr(*sizes.columns, "rank AS size_rank", f"rank <= {top} AS is_top"), totals
-    )
+    by_size = ranked(sizes.dropna(subset=["categoryid"]), ["-item_count", "categoryid"])
+    return attach(by_size.selectExpr(*sizes.columns, "rank AS size_rank", f"rank <= {top} AS is_top"), totals)
 
 
 def item_popularity(events: DataFrame, properties: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def item_popularity(events: DataFrame, properties: DataFrame) -> DataFrame:
     thirds = summarise(
         distribution(prices, "price"), low=quantile(Fraction(1, 3)), medium=quantile(Fraction(2, 3))
     )
-    views = summarise(events.where("event_type = 'view'"), ["itemid"], views=F.count("*"))
+    views = summarise(events.where("event_type = 'view'"), ["itemid"], views="count(*)")
     return attach(prices.join(views, "itemid", "left"), thirds).selectExpr(
         "itemid",
         "coalesce(views, 0) AS views",

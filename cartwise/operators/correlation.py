@@ -27,9 +27,9 @@ def target_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     measured = summarise(
         pairs,
         ["feature"],
-        n=F.count("*"),
-        varies=F.expr("min(value) < max(value)"),
-        r=F.expr(f"if(count(*) > 2, try_divide(covar_pop(value, {label}), {spreads}), NULL)"),
+        n="count(*)",
+        varies="min(value) < max(value)",
+        r=f"if(count(*) > 2, try_divide(covar_pop(value, {label}), {spreads}), NULL)",
     ).where("varies")
     perfect = F.expr(f"1 - abs(r) < {_ROUNDING_NOISE}")
     t = F.expr("r * sqrt(try_divide(n - 2, abs(1 - r * r)))")

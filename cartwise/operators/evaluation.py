@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import exact, ratio
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, broadcast_if_small, summarise
 from cartwise.operators.quantiles import bin_by_rank
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.operators.significance import gap_p_value, largest_gap, pairs_won, two_samples
@@ -26,7 +26,7 @@ def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def calibration_bin(bins: int = CALIBRATION_BINS) -> Column:
     """The quantile bin of a :func:`score_counts` row, as ``bin``."""
-    return bin_by_rank(F.expr("n_so_far - n"), "n_total", bins).alias("bin")
+    return bin_by_rank("n_so_far - n", "n_total", bins).alias("bin")
 
 
 def model_metrics(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
@@ -36,28 +36,27 @@ def model_metrics(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame
     ``areaUnderPR``. Figures that compare the classes are null where one is absent.
     """
     precision_sum = "sum(pos * (tp / (tp + fp)))"
-    surprise = f"-ln(greatest({{}}, {PROBABILITY_FLOOR}))"
-    losses = f"pos * {surprise.format('value')} + neg * {surprise.format('1 - value')}"
+    loss_if_positive = f"-ln(greatest(value, {PROBABILITY_FLOOR}))"
+    loss_if_negative = f"-ln(greatest(1 - value, {PROBABILITY_FLOOR}))"
     metrics = summarise(
         score_counts(scores, by),
         by,
-        sessions=F.sum("n"),
-        positives=F.sum("pos"),
-        roc_auc=ratio(pairs_won(), F.expr("double(sum(pos)) * sum(neg)")),
-        avg_precision=F.expr(f"if(sum(neg) > 0, try_divide({precision_sum}, sum(pos)), NULL)"),
-        brier_score=F.expr("sum(pos * pow(1 - value, 2) + neg * pow(value, 2)) / sum(n)"),
-        log_loss=F.expr(f"sum({losses}) / sum(n)"),
+        sessions="sum(n)",
+        positives="sum(pos)",
+        roc_auc=ratio(pairs_won(), "double(sum(pos)) * sum(neg)"),
+        avg_precision=f"if(sum(neg) > 0, try_divide({precision_sum}, sum(pos)), NULL)",
+        brier_score="sum(pos * pow(1 - value, 2) + neg * pow(value, 2)) / sum(n)",
+        log_loss=f"sum(pos * {loss_if_positive} + neg * {loss_if_negative}) / sum(n)",
         ks_statistic=largest_gap(),
     )
-    negatives = F.expr("sessions - positives")
-    return metrics.withColumn("ks_p_value", gap_p_value("ks_statistic", "positives", negatives))
+    return metrics.withColumn("ks_p_value", gap_p_value("ks_statistic", "positives", "sessions - positives"))
 
 
 def compare_models(scores: DataFrame) -> DataFrame:
     """Each model's metrics, with ``is_best`` for the highest ROC-AUC; the first name wins a tie."""
     metrics = checkpoint(model_metrics(scores))
     rated = metrics.where("roc_auc IS NOT NULL")
-    best = summarise(rated, best=F.expr("min_by(model_name, struct(-roc_auc, model_name))"))
+    best = summarise(rated, best="min_by(model_name, struct(-roc_auc, model_name))")
     return attach(metrics, best).withColumn("is_best", F.expr("model_name <=> best")).drop("best")
 
 
@@ -70,9 +69,9 @@ def roc_pr_curves(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame
         by,
         best=F.max_by("value", F.struct(separation, "value")),
     )
-    return attach(counts, best, by).selectExpr(
+    return attach(counts, broadcast_if_small(best), by).selectExpr(
         *by,
-        "points_total - points_so_far + 1 AS point",
+        "group_size - rank + 1 AS point",
         "value AS threshold",
         "tp",
         "fp",
@@ -90,7 +89,7 @@ def calibration_curve(
     return summarise(
         score_counts(scores, by),
         [*by, calibration_bin(bins)],
-        sessions=F.sum("n"),
-        mean_score=F.expr("sum(value * n) / sum(n)"),
-        observed_rate=F.expr("sum(pos) / sum(n)"),
+        sessions="sum(n)",
+        mean_score="sum(value * n) / sum(n)",
+        observed_rate="sum(pos) / sum(n)",
     )

@@ -57,11 +57,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     statuses = summarise(
         raw,
         [F.coalesce(*failures, F.lower("event")).alias("status")],
-        row_count=F.count("*"),
-        distinct_visitors=F.count_distinct("visitorid"),
-        distinct_items=F.count_distinct("itemid"),
-        first_ts_ms=F.min("event_ts_ms"),
-        last_ts_ms=F.max("event_ts_ms"),
+        row_count="count(*)",
+        distinct_visitors="count(DISTINCT visitorid)",
+        distinct_items="count(DISTINCT itemid)",
+        first_ts_ms="min(event_ts_ms)",
+        last_ts_ms="max(event_ts_ms)",
     )
     six_statuses = Window.partitionBy()
     return statuses.select(

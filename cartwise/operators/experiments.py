@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import rounded_percent, total
+from cartwise.functions.expressions import named
 from cartwise.functions.tails import is_significant, normal_upper_tail
 from cartwise.functions.utc import days_covered
 from cartwise.operators.features import LABEL
 from cartwise.operators.funnels import valid_only
-from cartwise.operators.groups import attach, named, summarise
-from cartwise.operators.ordered import ranked
+from cartwise.operators.groups import attach, derive, summarise
 from cartwise.operators.significance import wilson_interval
-from cartwise.operators.splits import SEED, shuffled_order
+from cartwise.operators.splits import SEED, lottery_ticket
 
 CONTROL, TREATMENT = "Control", "Treatment"
 MAX_SAMPLE = 10_000
@@ -46,11 +46,12 @@ def assign_variants(
 
     The variant depends on nothing but the unique key and the seed, so a unit never changes arms.
     """
-    coin, _ = shuffled_order(key, "variant", seed)
-    return ranked(units, shuffled_order(key, "sample", seed)).select(
+    ticket = F.struct(lottery_ticket(key, "sample", seed).alias("number"), key)
+    drawn = units.select(ticket.alias("ticket")).orderBy("ticket").limit(sample_size)
+    return attach(units, summarise(drawn, last_drawn="max(ticket)")).select(
         *units.columns,
-        F.when(coin < 0, CONTROL).otherwise(TREATMENT).alias("variant_name"),
-        (F.col("rank") <= sample_size).alias("in_sample"),
+        F.when(lottery_ticket(key, "variant", seed) < 0, CONTROL).otherwise(TREATMENT).alias("variant_name"),
+        F.coalesce(ticket <= F.col("last_drawn"), F.lit(False)).alias("in_sample"),
     )
 
 
@@ -62,8 +63,9 @@ def sample_size_plan(
 ) -> DataFrame:
     """Sessions per arm and days needed to detect each relative lift, per segment and for ``all``.
 
-    Sizes come from Cohen's arcsine effect size and from the pooled-variance formula. Daily traffic
-    is measured over the dates that the sessions cover, unless ``period_days`` says otherwise.
+    Sizes come from Cohen's arcsine effect size and from the pooled-variance formula, and are null
+    where the lifted rate would be 0 or above 1. Daily traffic is measured over the dates that the
+    sessions cover, unless ``period_days`` says otherwise. ``segment`` has a handful of values.
     """
     segments = sessions.rollup(segment).agg(
         F.when(F.grouping(segment) == 1, "all").otherwise(F.col(segment)).alias("_segment"),
@@ -72,32 +74,27 @@ def sample_size_plan(
         days_covered(F.min("session_start"), F.max("session_start")).alias("days"),
     )
     period = F.lit(period_days) if period_days else F.max("days").over(Window.partitionBy())
-    reachable = "conversions > 0 AND conversions * (100 + lift_pct) <= 100 * sessions"
-    midpoint = "(base_rate + lifted) / 2"
+    measured = derive(segments, base_rate="conversions / sessions", daily_sessions=F.col("sessions") / period)
+    scenarios = measured.withColumn("lift_pct", F.explode(F.lit(list(lift_percents))))
+
+    reachable = F.expr("conversions > 0 AND conversions * (100 + lift_pct) <= 100 * sessions")
+    base = F.col("base_rate")
+    lifted = F.when(reachable, F.expr("least(base_rate * (1 + lift_pct / 100), 1)"))
+    cohens_h = 2 * (F.asin(F.sqrt(lifted)) - F.asin(F.sqrt(base)))
+    midpoint = (base + lifted) / 2
     sizes = {
-        "arcsine": f"2 * pow({ARCSINE_Z_SUM}D / (2 * (asin(sqrt(lifted)) - asin(sqrt(base_rate)))), 2)",
-        "pooled": (
-            f"2 * pow({POOLED_Z_SUM}D, 2) * ({midpoint}) * (1 - {midpoint}) / pow(lifted - base_rate, 2)"
-        ),
+        "arcsine": 2 * (ARCSINE_Z_SUM / cohens_h) ** 2,
+        "pooled": 2 * POOLED_Z_SUM**2 * midpoint * (1 - midpoint) / (lifted - base) ** 2,
     }
-    return (
-        segments.withColumns(
-            {
-                "base_rate": F.expr("conversions / sessions"),
-                "daily_sessions": F.col("sessions") / period,
-            }
-        )
-        .withColumn("lift_pct", F.explode(F.lit(list(lift_percents))))
-        .withColumn("lifted", F.expr(f"if({reachable}, least(base_rate * (1 + lift_pct / 100), 1), NULL)"))
-        .selectExpr(
-            "_segment AS segment",
-            "lift_pct",
-            "sessions",
-            "base_rate",
-            "daily_sessions",
-            *[f"ceil({size}) AS n_{method}" for method, size in sizes.items()],
-            *[f"ceil(2 * ({size}) / daily_sessions) AS days_{method}" for method, size in sizes.items()],
-        )
+    daily = F.col("daily_sessions")
+    return scenarios.select(
+        F.col("_segment").alias("segment"),
+        "lift_pct",
+        "sessions",
+        "base_rate",
+        "daily_sessions",
+        *[F.ceil(size).alias(f"n_{method}") for method, size in sizes.items()],
+        *[F.ceil(2 * size / daily).alias(f"days_{method}") for method, size in sizes.items()],
     )
 
 
@@ -111,8 +108,8 @@ def experiment_units(log: DataFrame) -> DataFrame:
         counted,
         ["experiment", "visitorid"],
         earliest=F.min(F.struct("exposed_at", "exposure_id", "variant_name", "device")),
-        last_exposed_at=F.max("exposed_at"),
-        converted=F.expr("max(outcome <=> 1)"),
+        last_exposed_at="max(exposed_at)",
+        converted="max(outcome <=> 1)",
     )
     return units.select("experiment", "visitorid", "earliest.*", "last_exposed_at", "converted")
 
@@ -124,7 +121,7 @@ def arm_totals(units: DataFrame, by: Sequence[str]) -> DataFrame:
         size = f"count_if(variant_name = '{variant}')"
         wins = f"count_if(variant_name = '{variant}' AND converted)"
         arm = {"units": size, "conversions": wins, "rate": f"try_divide({wins}, {size})"}
-        figures |= {f"{variant.lower()}_{name}": F.expr(figure) for name, figure in arm.items()}
+        figures |= {f"{variant.lower()}_{name}": figure for name, figure in arm.items()}
     return summarise(units, by, **figures)
 
 
@@ -170,7 +167,7 @@ def experiment_funnel(units: DataFrame, funnels: DataFrame) -> DataFrame:
         .where("variant_name IS NOT NULL")
     )
     totals = {name: total(name) for name in counts}
-    return summarise(followed, ["experiment", "variant_name"], units=F.count("*"), **totals).withColumns(
+    return summarise(followed, ["experiment", "variant_name"], units="count(*)", **totals).withColumns(
         {
             "view_to_cart_pct": rounded_percent("cart_sessions", "sessions"),
             "cart_to_transaction_pct": rounded_percent("purchase_sessions", "cart_sessions"),

@@ -6,19 +6,15 @@ Nothing that happens later may reach a feature, and neither may the session's ow
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import band
 from cartwise.functions.utc import SATURDAY, plus_seconds, utc_date, utc_hour
 from cartwise.operators.funnels import DECISION_WINDOW_SECONDS, valid_only, with_validity
-from cartwise.operators.sessions import (
-    IDLE_LIMIT_SECONDS,
-    merge_spans,
-    spans_with_early_counts,
-    stage_ticks,
-    ticks_per_second,
-)
+from cartwise.operators.groups import derive
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
+from cartwise.operators.spans import merge_spans, spans_with_early_counts, stage_ticks, ticks_per_second
 from cartwise.sources.tables import require_columns
 
 KEYS = ("session_id", "visitorid", "session_start")
@@ -90,67 +86,71 @@ PARTS_OF_DAY = {"morning": (5, 11), "afternoon": (12, 16), "evening": (17, 20)}
 USER_TYPES = {"new": 0, "casual": 2, "regular": 10, "power": math.inf}
 
 
-def decision_frame(
+def sessions_with_early_counts(
     events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, window_s: int = DECISION_WINDOW_SECONDS
 ) -> DataFrame:
-    """Valid sessions with their ``target`` and their views and carts up to decision time.
-
-    Validity is judged on the whole session, so this population is itself not known at that time.
-    """
+    """Every session with its funnel, and each stage's count up to decision time as ``<count>_so_far``."""
     spans = spans_with_early_counts(ticks_per_second(stage_ticks(events)), gap_s, window_s)
-    return labelled(with_validity(merge_spans(spans, gap_s)))
+    return with_validity(merge_spans(spans, gap_s))
 
 
 def labelled(funnels: DataFrame) -> DataFrame:
-    """The valid sessions, with ``target`` 1 for a purchase at any time."""
+    """The valid sessions, with ``target`` 1 for a purchase at any time.
+
+    Validity is judged on the whole session, so this population is itself not known at decision time.
+    """
     return valid_only(funnels).withColumn(LABEL, F.col("has_transaction"))
 
 
-def engagement_columns(window_s: int = DECISION_WINDOW_SECONDS) -> dict[str, Column]:
-    """The features that follow from ``events_so_far`` alone."""
+def with_engagement(rows: DataFrame, window_s: int = DECISION_WINDOW_SECONDS) -> DataFrame:
+    """Add the features that follow from ``events_so_far`` alone."""
     density = f"events_so_far / {window_s / 60 + 1}D"
-    return {
-        "event_density": F.expr(density),
-        "engagement_score": F.expr(f"0.6D * events_so_far + 0.4D * ({density})"),
-        "is_bounce": F.expr("int(events_so_far <= 1)"),
-    }
-
-
-def with_activity_features(frame: DataFrame, window_s: int = DECISION_WINDOW_SECONDS) -> DataFrame:
-    """Add what a :func:`decision_frame` session did in its window."""
-    carted = F.expr("int(addtocarts_so_far > 0)")
-    return frame.withColumn("events_so_far", F.expr("views_so_far + addtocarts_so_far")).withColumns(
-        {
-            **engagement_columns(window_s),
-            "view_ratio": F.expr("views_so_far / (events_so_far + 1)"),
-            "cart_ratio": F.expr("addtocarts_so_far / (events_so_far + 1)"),
-            "funnel_depth_prefix": F.expr("int(views_so_far > 0)") + carted,
-            "reached_cart_prefix": carted,
-            "cart_within_window": carted,
-        }
+    return derive(
+        rows,
+        event_density=density,
+        engagement_score=f"0.6D * events_so_far + 0.4D * ({density})",
+        is_bounce="int(events_so_far <= 1)",
+    )
+
+
+def with_activity_features(
+    sessions: DataFrame, window_s: int = DECISION_WINDOW_SECONDS, count_purchases: bool = False
+) -> DataFrame:
+    """Add what each of the :func:`sessions_with_early_counts` did in its window.
+
+    ``count_purchases`` includes early purchases in ``events_so_far``. That gives the label away,
+    and serves only to measure how much a model that was trained this way is flattered by it.
+    """
+    early_events = "views_so_far + addtocarts_so_far" + (" + transactions_so_far" if count_purchases else "")
+    return derive(
+        with_engagement(derive(sessions, events_so_far=early_events), window_s),
+        view_ratio="views_so_far / (events_so_far + 1)",
+        cart_ratio="addtocarts_so_far / (events_so_far + 1)",
+        funnel_depth_prefix="int(views_so_far > 0) + int(addtocarts_so_far > 0)",
+        reached_cart_prefix="int(addtocarts_so_far > 0)",
+        cart_within_window="int(addtocarts_so_far > 0)",
     )
 
 
 def with_calendar_features(sessions: DataFrame, window_s: int = DECISION_WINDOW_SECONDS) -> DataFrame:
     """Add ``decision_time`` and its place in the UTC calendar."""
     decision_time = plus_seconds("session_start", window_s)
-    date, hour = utc_date(decision_time), utc_hour(decision_time)
+    timed = derive(
+        sessions,
+        decision_time=decision_time,
+        decision_date=utc_date(decision_time),
+        hour=utc_hour(decision_time),
+    )
     parts = [F.when(F.col("hour").between(*hours), part) for part, hours in PARTS_OF_DAY.items()]
-    return sessions.withColumns(
-        {
-            "decision_time": decision_time,
-            "hour": hour,
-            "day_of_week": F.weekday(date),
-            "day_of_month": F.dayofmonth(date),
-            "week_of_year": F.weekofyear(date),
-            "month": F.month(date),
-        }
-    ).withColumns(
-        {
-            "is_weekend": F.expr(f"int(day_of_week >= {SATURDAY})"),
-            "is_business_hours": F.expr("int(hour BETWEEN 9 AND 17)"),
-            "part_of_day": F.coalesce(*parts, F.lit("night")),
-        }
+    return derive(
+        timed,
+        day_of_week="weekday(decision_date)",
+        day_of_month="day(decision_date)",
+        week_of_year="weekofyear(decision_date)",
+        month="month(decision_date)",
+        is_weekend=f"int(weekday(decision_date) >= {SATURDAY})",
+        is_business_hours="int(hour BETWEEN 9 AND 17)",
+        part_of_day=F.coalesce(*parts, F.lit("night")),
     )
 
 
@@ -160,31 +160,32 @@ def with_history_features(sessions: DataFrame) -> DataFrame:
     The window reuses the partitioning that built the sessions, of which a visitor can have only
     one per idle limit.
     """
-    earlier = (
-        "(PARTITION BY visitorid ORDER BY session_start"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    timeline = Window.partitionBy("visitorid").orderBy("session_start")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    counted = derive(
+        sessions,
+        user_session_count=F.count("*").over(earlier),
+        user_past_conversions=F.expr("count_if(has_transaction = 1)").over(earlier),
     )
-    return sessions.selectExpr(
-        "*",
-        f"count(*) OVER {earlier} AS user_session_count",
-        f"count_if(has_transaction = 1) OVER {earlier} AS user_past_conversions",
-    ).withColumns(
-        {
-            "user_conversion_rate_past": F.expr(
-                "user_past_conversions / greatest(user_session_count, 1)"
-            ),
-            "user_type": band("user_session_count", USER_TYPES),
-            "is_first_session": F.expr("int(user_session_count = 0)"),
-        }
+    return derive(
+        counted,
+        user_conversion_rate_past="user_past_conversions / greatest(user_session_count, 1)",
+        user_type=band("user_session_count", USER_TYPES),
+        is_first_session="int(user_session_count = 0)",
     )
 
 
-def session_features(
+def session_features(sessions: DataFrame, window_s: int = DECISION_WINDOW_SECONDS) -> DataFrame:
+    """The modelling rows of the valid ones among :func:`sessions_with_early_counts`."""
+    active = with_activity_features(with_history_features(labelled(sessions)), window_s)
+    return modelling_table(with_calendar_features(active, window_s))
+
+
+def feature_table(
     events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, window_s: int = DECISION_WINDOW_SECONDS
 ) -> DataFrame:
     """The modelling table: keys, label and all allow-listed features of every valid session."""
-    frame = with_history_features(decision_frame(events, gap_s, window_s))
-    return modelling_table(with_calendar_features(with_activity_features(frame, window_s), window_s))
+    return session_features(sessions_with_early_counts(events, gap_s, window_s), window_s)
 
 
 def check_features(features: Sequence[str], also_denied: Sequence[str] = ()) -> None:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import band, percent, ratio, rounded_percent, rounded_ratio
+from cartwise.functions.expressions import named
 from cartwise.functions.utc import seconds_between
 from cartwise.operators.events import STAGES
-from cartwise.operators.groups import named, summarise
+from cartwise.operators.groups import derive, summarise
 from cartwise.operators.quantiles import distribution, quantile
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, session_summary
 
@@ -47,10 +48,9 @@ SPEED_BANDS = {"fast": 299, "medium": 1_800, "slow": math.inf}
 
 def with_validity(sessions: DataFrame) -> DataFrame:
     """Add ``invalid_reason`` and ``valid_funnel``. Stages in the same second count as in order."""
-    reason = F.coalesce(*[F.when(F.expr(rule), name) for name, rule in INVALID_REASONS.items()])
-    return sessions.withColumns(
-        {"invalid_reason": reason, "valid_funnel": reason.isNull().cast("int")}
-    )
+    cases = " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in INVALID_REASONS.items())
+    judged = derive(sessions, invalid_reason=f"CASE {cases} END")
+    return derive(judged, valid_funnel="int(invalid_reason IS NULL)")
 
 
 def funnel_table(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
@@ -73,16 +73,15 @@ def conversion_rates(funnels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = summarise(
         funnels,
         by,
-        total_sessions=F.count("*"),
-        valid_sessions=F.expr("count_if(valid_funnel = 1)"),
-        **{f"with_{s}": F.expr(f"count_if(valid_funnel = 1 AND has_{s} = 1)") for s in STAGES},
+        total_sessions="count(*)",
+        valid_sessions="count_if(valid_funnel = 1)",
+        **{f"with_{stage}": f"count_if(valid_funnel = 1 AND has_{stage} = 1)" for stage in STAGES},
     )
-    return counts.withColumns(
-        {
-            "valid_session_conversion_pct": rounded_percent("with_transaction", "valid_sessions"),
-            "view_to_cart_pct_valid": rounded_percent("with_addtocart", "with_view"),
-            "cart_to_transaction_pct_valid": rounded_percent("with_transaction", "with_addtocart"),
-        }
+    return derive(
+        counts,
+        valid_session_conversion_pct=rounded_percent("with_transaction", "valid_sessions"),
+        view_to_cart_pct_valid=rounded_percent("with_addtocart", "with_view"),
+        cart_to_transaction_pct_valid=rounded_percent("with_transaction", "with_addtocart"),
     )
 
 
@@ -94,7 +93,7 @@ def kpi_lock(funnels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _session_shares(sessions: DataFrame, label: Column) -> DataFrame:
     """Sessions and their percentage for a label with a handful of values."""
     everyone = F.sum("sessions").over(Window.partitionBy())
-    counts = summarise(sessions, [label], sessions=F.count("*"))
+    counts = summarise(sessions, [label], sessions="count(*)")
     return counts.withColumn("pct_of_sessions", rounded_percent("sessions", everyone))
 
 
@@ -166,22 +165,22 @@ def conversion_speed(funnels: DataFrame) -> DataFrame:
     return summarise(
         distribution(banded, "to_buy", ["band"], sums={"to_cart": "to_cart"}),
         ["band"],
-        sessions=F.sum("n"),
-        avg_minutes_to_convert=F.expr("sum(value * n) / sum(n) / 60"),
+        sessions="sum(n)",
+        avg_minutes_to_convert="sum(value * n) / sum(n) / 60",
         median_minutes_to_convert=quantile(0.5) / 60,
-        avg_view_to_cart_seconds=F.expr("sum(to_cart) / sum(n)"),
-        avg_cart_to_purchase_seconds=F.expr("sum(value * n - to_cart) / sum(n)"),
+        avg_view_to_cart_seconds="sum(to_cart) / sum(n)",
+        avg_cart_to_purchase_seconds="sum(value * n - to_cart) / sum(n)",
     )
 
 
 def visitor_frequency(funnels: DataFrame) -> DataFrame:
     """Visitors banded by their number of valid sessions."""
-    visitors = summarise(valid_only(funnels), ["visitorid"], visits=F.count("*"))
+    visitors = summarise(valid_only(funnels), ["visitorid"], visits="count(*)")
     bands = summarise(
         visitors,
         [band("visits", FREQUENCY_BANDS).alias("band")],
-        visitors=F.count("*"),
-        sessions=F.sum("visits"),
+        visitors="count(*)",
+        sessions="sum(visits)",
     )
     four_bands = Window.partitionBy()
     return bands.select(

@@ -1,20 +1,23 @@
 """Small reshaping steps that most reports share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import ratio
+from cartwise.functions.expressions import Expression, as_column, named
+from cartwise.sources.scratch import checkpoint
 
+MAX_BROADCAST_ROWS = 100_000
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Columns aliased to their keys, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
 
+def derive(rows: DataFrame, /, **columns: Expression) -> DataFrame:
+    """Add or replace columns, naming each by its keyword."""
+    return rows.withColumns({name: as_column(value) for name, value in columns.items()})
 
-def summarise(rows: DataFrame, by: Sequence[str | Column] = (), /, **figures: Column) -> DataFrame:
+
+def summarise(rows: DataFrame, by: Sequence[str | Column] = (), /, **figures: Expression) -> DataFrame:
     """Aggregate per group, naming each figure by its keyword. No groups gives exactly one row."""
     return rows.groupBy(*by).agg(*named(figures))
 
@@ -22,17 +25,25 @@ def summarise(rows: DataFrame, by: Sequence[str | Column] = (), /, **figures: Co
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a one-row-per-group summary to every row of that group.
 
-    An overall summary travels as a scalar subquery. A grouped one is an equi-join in which null
-    is a group like any other; Spark broadcasts it if its measured size allows, and otherwise
-    splits the join's oversized partitions.
+    This does the work of a window over the whole group without gathering the group in one task.
+    An overall summary travels as a scalar subquery. A grouped one is an equi-join in which null is
+    a group like any other, and adaptive execution splits the join's oversized partitions.
     """
-    figures = [column for column in summary.columns if column not in by]
     if not by:
-        overall = summary.select(F.struct(*figures)).scalar()
+        overall = summary.select(F.struct(*summary.columns)).scalar()
         return rows.select("*", F.inline(F.array(overall)))
     keys = {column: f"_group_{column}" for column in by}
-    same_group = [F.expr(f"`{column}` <=> `{key}`") for column, key in keys.items()]
-    return rows.join(summary.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())
+    same_group = " AND ".join(f"`{column}` <=> `{key}`" for column, key in keys.items())
+    return rows.join(summary.withColumnsRenamed(keys), F.expr(same_group), "left").drop(*keys.values())
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a summary now, and mark it for broadcast if it turns out to have few rows.
+
+    Left to itself, Spark would shuffle the join's large side before it learns the summary's size.
+    """
+    stored = checkpoint(summary)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,7 +53,4 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conversion_by(rows: DataFrame, by: Sequence[str | Column], outcome: str) -> DataFrame:
     """``sessions``, ``conversions`` and ``conv_rate`` per group, from a 0/1 outcome column."""
-    sessions, conversions = F.count("*"), F.sum(outcome)
-    return summarise(
-        rows, by, sessions=sessions, conversions=conversions, conv_rate=ratio(conversions, sessions)
-    )
+    return summarise(rows, by, sessions="count(*)", conversions=F.sum(outcome), conv_rate=F.avg(outcome))

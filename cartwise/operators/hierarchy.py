@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.catalogue import with_item_state
-from cartwise.operators.funnels import valid_only, with_validity
-from cartwise.operators.groups import attach, conversion_by, summarise
-from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, session_summary, with_session_columns
+from cartwise.operators.catalogue import with_item_category
+from cartwise.operators.funnels import valid_only
+from cartwise.operators.groups import attach, broadcast_if_small, conversion_by, summarise
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, join_sessions
 
 MAX_LEVEL = 10
 
@@ -53,57 +53,62 @@ def tree_shape(tree: DataFrame) -> DataFrame:
     """Placed categories, roots and the greatest depth, in one row."""
     return summarise(
         tree,
-        total_categories=F.count("*"),
-        root_categories=F.expr("count_if(category_level = 0)"),
-        max_depth=F.max("category_level"),
+        total_categories="count(*)",
+        root_categories="count_if(category_level = 0)",
+        max_depth="max(category_level)",
     )
 
 
 def category_level_stats(tree: DataFrame, edges: DataFrame) -> DataFrame:
     """Categories per level, beside the tree's shape and the number that could not be placed."""
     all_levels = Window.partitionBy()
-    levels = summarise(tree, ["category_level"], categories=F.count("*")).withColumns(
+    levels = summarise(tree, ["category_level"], categories="count(*)").withColumns(
         {
             "total_categories": F.sum("categories").over(all_levels),
             "root_categories": F.min_by("categories", "category_level").over(all_levels),
             "max_depth": F.max("category_level").over(all_levels),
         }
     )
-    listed = attach(levels, summarise(edges, listed=F.count("*")))
+    listed = attach(levels, summarise(edges, listed="count(*)"))
     return listed.withColumn("unplaced", F.expr("listed - total_categories")).drop("listed")
 
 
 def category_touches(
-    events: DataFrame, properties: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
+    events: DataFrame, funnels: DataFrame, properties: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
-    """One row per valid session and category that an item had when the session touched it."""
-    on_items = events.dropna(subset=["itemid"]).select(
-        "visitorid", "event_datetime", "itemid", "event_ts_ms"
-    )
+    """Pair valid sessions with the categories that their items had at the time. Pairs may repeat.
+
+    ``gap_s`` is the idle limit that the funnels were built with.
+    """
+    on_items = events.dropna(subset=["itemid"]).select("visitorid", "event_datetime", "itemid", "event_ts_ms")
     categorised = (
-        with_item_state(on_items, properties, ["categoryid"])
+        with_item_category(on_items, properties)
         .dropna(subset=["categoryid"])
         .select("visitorid", "event_datetime", "categoryid")
     )
-    sessions = valid_only(with_validity(session_summary(events, gap_s))).select(
-        "visitorid", "session_seq", "session_start", "session_end", "has_transaction"
+    return join_sessions(categorised, valid_only(funnels), gap_s).select(
+        "visitorid", "session_start", "has_transaction", "categoryid"
     )
-    return with_session_columns(categorised, sessions, gap_s)
 
 
 def category_conversion(touches: DataFrame, tree: DataFrame) -> DataFrame:
     """Conversion of the sessions that touched each category, with its root if it has one."""
-    rates = conversion_by(touches, ["categoryid"], "has_transaction")
+    rates = conversion_by(touches.distinct(), ["categoryid"], "has_transaction")
     return rates.join(tree, "categoryid", "left").select(
         "categoryid", "root_category_id", "sessions", "conversions", "conv_rate"
     )
 
 
 def subtree_conversion(touches: DataFrame, tree: DataFrame) -> DataFrame:
-    """Conversion of every placed category together with all below it, a session counting once."""
+    """Conversion of every placed category together with all below it, a session counting once.
+
+    Touches are brought together by session before they fan out to their ancestors, so the copies
+    are never shuffled.
+    """
     reached = (
-        touches.join(tree, "categoryid")
-        .selectExpr("visitorid", "session_seq", "has_transaction", "explode(lineage) AS categoryid")
+        touches.join(broadcast_if_small(tree.select("categoryid", "lineage")), "categoryid")
+        .repartition("visitorid", "session_start")
+        .selectExpr("visitorid", "session_start", "has_transaction", "explode(lineage) AS categoryid")
         .distinct()
     )
     rates = conversion_by(reached, ["categoryid"], "has_transaction")

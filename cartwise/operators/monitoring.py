@@ -46,21 +46,21 @@ def weekly_monitor(
     bins = summarise(
         counts,
         [*week, calibration_bin()],
-        pos=F.sum("pos"),
-        neg=F.sum("neg"),
+        pos="sum(pos)",
+        neg="sum(neg)",
         won=pairs_won(),
-        miscalibration=F.expr("abs(sum(value * n) - sum(pos))"),
-        gap=F.expr(f"max({gap})"),
-        first_size=F.max("first_size"),
+        miscalibration="abs(sum(value * n) - sum(pos))",
+        gap=f"max({gap})",
+        first_size="max(first_size)",
     )
     weeks = summarise(
         bins,
         week,
-        sessions=F.expr("sum(pos + neg)"),
-        roc_auc=F.expr("try_divide(sum(won), double(sum(pos)) * sum(neg))"),
-        calibration_error=F.expr("sum(miscalibration) / sum(pos + neg)"),
-        drift_ks=F.max("gap"),
-        first_size=F.max("first_size"),
+        sessions="sum(pos + neg)",
+        roc_auc="try_divide(sum(won), double(sum(pos)) * sum(neg))",
+        calibration_error="sum(miscalibration) / sum(pos + neg)",
+        drift_ks="max(gap)",
+        first_size="max(first_size)",
     )
     return (
         weeks.withColumn("drift_p", gap_p_value("drift_ks", "sessions", "first_size"))
@@ -80,7 +80,7 @@ def _with_first_week(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The first week's curve is looked up by score, so it is never copied once per week.
     """
-    dated = attach(counts, summarise(counts, by, first_week=F.min("week_start")), by)
+    dated = attach(counts, summarise(counts, by, first_week="min(week_start)"), by)
     curve = distribution(dated, "value", by, weight=F.expr("if(week_start = first_week, n, 0)"))
     shares = curve.selectExpr(
         *by,
@@ -100,10 +100,10 @@ def daily_monitor(
     days = summarise(
         log,
         [utc_date("session_start").alias("session_date")],
-        sessions=F.count("*"),
+        sessions="count(*)",
         conversions=F.sum(LABEL),
         conv_rate=F.avg(LABEL),
-        coverage=F.expr(f"count_if({SCORE} BETWEEN 0 AND 1) / count(*)"),
+        coverage=f"count_if({SCORE} BETWEEN 0 AND 1) / count(*)",
         missing_rate=F.array_max(F.array(*missing_rates)),
     )
     # The two rates are compared cross-multiplied, so that a day exactly at the limit stays quiet.

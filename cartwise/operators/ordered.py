@@ -1,153 +1,84 @@
 """Ranks, running totals and as-of lookups over groups of any size.
 
-A window sends each group to one task, which fails when one model, item or visitor holds a large
-share of a table. These operators cut the sort order into ranges of about equal size, run the
-window inside each range, and carry one small summary across every cut. The rows are shuffled
-once, and the results are exact wherever the cuts fall.
+Each operator runs its window inside the pieces that :mod:`cartwise.operators.ranges` cuts. The
+rows are shuffled once, and the results are exact wherever the cuts fall.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cartwise.functions.arithmetic import Operand, as_column
-from cartwise.operators.groups import attach, named, summarise
+from cartwise.functions.arithmetic import as_fraction
+from cartwise.functions.expressions import Expression, as_column, named
+from cartwise.operators.groups import attach, summarise
+from cartwise.operators.ranges import RANGE, KeyRanges
 from cartwise.sources.scratch import checkpoint
 
-RANGE = "_range"
-MIN_RANGE_ROWS_SETTING = "spark.cartwise.minRowsPerRange"
 
-_MIN_RANGE_ROWS = 5_000
-_MAX_RANGES = 65_536
-_RANGES_PER_PARTITION = 4
-_SAMPLES_PER_RANGE = 20
+def top_size(percent: float, size: str = "group_size") -> Column:
+    """How many rows the top ``percent`` of a group holds: rounded down, but at least one."""
+    numerator, denominator = as_fraction(percent / 100).as_integer_ratio()
+    return F.expr(f"greatest({size} * {numerator} div {denominator}, 1)")
 
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """Cuts through the ascending order of some keys.
-
-    The cuts are a literal in the plan, so every pass and every retried task places a row alike.
-    There are fewer than 65,536 of them, which bounds all that is broadcast on their behalf.
-    """
-
-    spark: SparkSession
-    key: Column
-    cuts: Column
-    count: int
-
-    @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str | Column]) -> "KeyRanges":
-        """Choose cuts from a sample of the keys. The sample affects balance only."""
-        spark = rows.sparkSession
-        key = F.struct(*named({f"k{i}": as_column(key) for i, key in enumerate(keys)}))
-        keyed = rows.select(key.alias("key"))
-        size = rows.count()
-        count = _range_count(spark, size)
-        chosen = "[]"
-        if count > 1:
-            chosen, count = (
-                keyed.sample(min(1.0, count * _SAMPLES_PER_RANGE / size), seed=0)
-                .selectExpr("sort_array(collect_list(key)) AS keys")
-                .selectExpr(f"filter(keys, (k, i) -> (i + 1) % ceil(size(keys) / {count}) = 0) AS c")
-                .selectExpr("to_json(c)", "size(c) + 1")
-                .first()
-            )
-        cuts = F.from_json(F.lit(chosen), ArrayType(keyed.schema["key"].dataType))
-        return cls(spark, key, F.sort_array(cuts), count)
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Add each row's range: the number of cuts at or below its key, found by binary search."""
-        rows = rows.withColumns({RANGE: F.lit(0), "_key": self.key})
-        for bit in reversed(range((self.count - 1).bit_length())):
-            step = 1 << bit
-            passed = F.get(self.cuts, F.expr(f"{RANGE} + {step - 1}")) <= F.col("_key")
-            rows = rows.withColumn(RANGE, F.col(RANGE) + F.when(passed, step).otherwise(0))
-        return rows.drop("_key")
-
-    def cut_groups(self, name: str) -> DataFrame:
-        """Every range after the first, with the leading key that may run into it from before."""
-        cuts = self.spark.range(1, numPartitions=1).select(F.posexplode(self.cuts))
-        return cuts.selectExpr(f"pos + 1 AS {RANGE}", f"col.k0 AS `{name}`")
-
-    def rows_of_cut_groups(self, rows: DataFrame, name: str) -> DataFrame:
-        """The placed rows whose leading key, the column ``name``, may lie in several ranges."""
-        groups = F.broadcast(self.cut_groups(name).select(name))
-        return self.place(rows.join(groups, name, "left_semi"))
-
-
-def _range_count(spark: SparkSession, rows: int) -> int:
-    smallest = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(_MIN_RANGE_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(rows // smallest, partitions * _RANGES_PER_PARTITION, _MAX_RANGES))
-
-
-def running_totals(
+def ranked(
     rows: DataFrame,
-    order: Sequence[str | Column],
-    sums: Mapping[str, Operand],
+    order: Sequence[Expression],
     by: Sequence[str] = (),
+    sums: Mapping[str, Expression] | None = None,
+    top_percent: float | None = None,
 ) -> DataFrame:
-    """Add ``<name>_so_far`` (this row included) and ``<name>_total`` for each sum, per group.
+    """Add each row's ``rank`` from 1 within its group, and the ``group_size``.
 
     ``order`` is ascending, so negate a number to descend, and it must tell a group's rows apart.
-    The summed values must not be null. The input is scanned several times; checkpoint it first if
-    it is costly to compute.
+    Each of the ``sums``, whose values must not be null, adds ``<name>_so_far`` (this row included)
+    and ``<name>_total``. With ``top_percent`` only each group's leading rows are returned, and the
+    ranges behind them are never shuffled.
+
+    The input is scanned several times; checkpoint it first if it is costly to compute.
     """
+    totals = {name: F.sum(as_column(value)) for name, value in {"_rows": 1, **(sums or {})}.items()}
     ranges = KeyRanges.balanced(rows, [*by, *order])
     placed = ranges.place(rows)
-    sums = {name: F.sum(as_column(value)) for name, value in sums.items()}
-
-    piece = Window.partitionBy(*by, RANGE).orderBy(*order)
-    frames = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
-    windows = {k: piece.rowsBetween(Window.unboundedPreceding, end) for k, end in frames.items()}
-    local = {f"{n}_{k}": s.over(window) for n, s in sums.items() for k, window in windows.items()}
-    scanned = placed.withColumns(local)
-    if ranges.count == 1:
-        return scanned.drop(RANGE)
-
-    carried = _carried_totals(summarise(placed, [*by, RANGE], **sums), list(sums), by)
-    corrected = {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in local}
-    return (
-        attach(scanned, F.broadcast(carried), [*by, RANGE])
-        .withColumns(corrected)
-        .drop(RANGE, *[f"_carried_{name}" for name in local])
-    )
 
+    piece = Window.partitionBy(RANGE, *by).orderBy(*map(as_column, order))
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {}
+    for name, total in totals.items():
+        figures |= {f"{name}_so_far": total.over(so_far), f"{name}_total": total.over(whole)}
 
-def _carried_totals(pieces: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What each piece of a cut group lacks from its other pieces: two rows per cut at most."""
-    group = Window.partitionBy(*by).orderBy(RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {"_pieces": F.count("*").over(whole)}
-    for name in names:
-        carried[f"_carried_{name}_so_far"] = F.sum(name).over(earlier)
-        carried[f"_carried_{name}_total"] = F.sum(name).over(whole) - F.col(name)
-    return pieces.select(*by, RANGE, *named(carried)).where("_pieces > 1").drop("_pieces")
+    if ranges.count > 1:
+        placed = attach(placed, F.broadcast(_cut_group_totals(placed, totals, by)), [RANGE, *by])
+        for name in totals:
+            figures[f"{name}_so_far"] += F.expr(f"coalesce({name}_before, 0)")
+            figures[f"{name}_total"] = F.coalesce(f"{name}_in_group", figures[f"{name}_total"])
+        if top_percent is not None:
+            placed = placed.where(F.zeroifnull("_rows_before") < top_size(top_percent, "_rows_in_group"))
 
+    figures["rank"], figures["group_size"] = figures.pop("_rows_so_far"), figures.pop("_rows_total")
+    numbered = placed.select(*rows.columns, *named(figures))
+    return numbered if top_percent is None else numbered.where(F.col("rank") <= top_size(top_percent))
 
-def ranked(
-    rows: DataFrame,
-    order: Sequence[str | Column],
-    by: Sequence[str] = (),
-    sums: Mapping[str, Operand] | None = None,
-) -> DataFrame:
-    """Add ``rank`` from 1 and ``group_size``, and any further :func:`running_totals`."""
-    scanned = running_totals(rows, order, {"_rows": 1, **(sums or {})}, by)
-    return scanned.withColumnsRenamed({"_rows_so_far": "rank", "_rows_total": "group_size"})
+
+def _cut_group_totals(placed: DataFrame, totals: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """For each piece of a group that was cut: the totals before it and in the whole group.
+
+    A cut makes two such pieces at most, however many groups there are.
+    """
+    pieces = Window.partitionBy(*by).orderBy(RANGE)
+    before = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {"_pieces": F.count("*").over(whole)}
+    for name in totals:
+        carried |= {f"{name}_before": F.sum(name).over(before), f"{name}_in_group": F.sum(name).over(whole)}
+    summed = summarise(placed, [RANGE, *by], **totals)
+    return summed.select(RANGE, *by, *named(carried)).where("_pieces > 1").drop("_pieces")
 
 
 def trailing_mean(
-    rows: DataFrame,
-    value: str,
-    length: int,
-    position: str,
-    by: Sequence[str] = (),
-    block_rows: int = 10_000,
+    rows: DataFrame, value: str, length: int, position: str, by: Sequence[str] = (), block_rows: int = 5_000
 ) -> DataFrame:
     """Add ``trailing_mean`` over the last ``length`` rows; null until that many have passed.
 
@@ -155,12 +86,13 @@ def trailing_mean(
     each of which also gets a copy of the rows just before it.
     """
     block_rows = max(block_rows, length)
-    own, last_needing = (f"(`{position}` + {lead}) div {block_rows}" for lead in (0, length - 1))
-    recent = Window.partitionBy(*by, "_block").orderBy(position).rowsBetween(1 - length, 0)
+    own_block = f"`{position}` div {block_rows}"
+    last_block_reached = f"(`{position}` + {length - 1}) div {block_rows}"
+    recent = Window.partitionBy("_block", *by).orderBy(position).rowsBetween(1 - length, 0)
     return (
-        rows.withColumn("_block", F.expr(f"explode(sequence({own}, {last_needing}))"))
+        rows.withColumn("_block", F.expr(f"explode(sequence({own_block}, {last_block_reached}))"))
         .withColumn("trailing_mean", F.when(F.col(position) >= length, F.avg(value).over(recent)))
-        .where(f"_block = {own}")
+        .where(f"_block = {own_block}")
         .drop("_block")
     )
 
@@ -193,7 +125,7 @@ def _opening_values(
     changes: DataFrame, ranges: KeyRanges, key: str, time: str, values: Sequence[str]
 ) -> DataFrame:
     """One timeless row per cut, holding the values in force where its range begins."""
-    latest = {v: F.max_by(v, F.when(F.col(v).isNotNull(), F.col(time))) for v in values}
+    latest = {value: f"max_by(`{value}`, `{time}`) FILTER (WHERE `{value}` IS NOT NULL)" for value in values}
     closings = summarise(ranges.rows_of_cut_groups(changes, key), [key, RANGE], **latest)
     openings = ranges.cut_groups(key).withColumn("_opens", F.lit(True))
     earlier = Window.partitionBy(key).orderBy(RANGE).rangeBetween(Window.unboundedPreceding, -1)

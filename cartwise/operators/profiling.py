@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.tails import zero_if_negligible
@@ -34,19 +34,18 @@ def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range, quartiles and bias-corrected shape of each feature."""
     counts = distribution(long_form(rows, features), "value", ["feature"], sums={"mass": "value"})
-    moment = "sum(n * pow(value - mass_total / n_total, {})) / sum(n)"
     figures = summarise(
         counts,
         ["feature"],
-        size=F.sum("n"),
-        mean=F.expr("sum(mass) / sum(n)"),
-        min_value=F.min("value"),
+        size="sum(n)",
+        mean="sum(mass) / sum(n)",
+        min_value="min(value)",
         q1=quantile(0.25),
         median=quantile(0.5),
         q3=quantile(0.75),
-        max_value=F.max("value"),
-        constant=F.count("*") == 1,
-        **{f"m{power}": F.expr(moment.format(power)) for power in (2, 3, 4)},
+        max_value="max(value)",
+        constant="count(*) = 1",
+        **{f"m{k}": f"sum(n * pow(value - mass_total / n_total, {k})) / sum(n)" for k in (2, 3, 4)},
     )
     names = rows.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
     skewness = "m3 / pow(m2, 1.5) * sqrt(size * (size - 1D)) / (size - 2)"
@@ -88,7 +87,7 @@ def ecdf(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct value, numbered upward as ``point``, with the share of rows at or below it."""
     return distribution(rows, value, by).selectExpr(
         *by,
-        "points_so_far AS point",
+        "rank AS point",
         f"value AS `{value}`",
         "n AS sessions",
         "n_so_far / n_total AS cumulative_share",
@@ -109,10 +108,10 @@ def outlier_summary(rows: DataFrame, value: str, by: Sequence[str], reach: float
     return summarise(
         with_fences(distribution(rows, value, by), by, reach),
         [*by, "lower_fence", "upper_fence"],
-        sessions=F.sum("n"),
-        low_outliers=F.expr("sum(if(NOT kept AND value < lower_fence, n, 0))"),
-        high_outliers=F.expr("sum(if(NOT kept AND value > upper_fence, n, 0))"),
-        outlier_pct=F.expr("100 * sum(if(kept, 0, n)) / sum(n)"),
+        sessions="sum(n)",
+        low_outliers="sum(if(NOT kept AND value < lower_fence, n, 0))",
+        high_outliers="sum(if(NOT kept AND value > upper_fence, n, 0))",
+        outlier_pct="100 * sum(if(kept, 0, n)) / sum(n)",
     )
 
 
@@ -129,11 +128,11 @@ def _plotted_values(
     extents = summarise(
         counts,
         by,
-        least=F.expr("min(value) FILTER (WHERE kept)"),
-        greatest=F.expr("max(value) FILTER (WHERE kept)"),
-        size=F.expr("sum(n) FILTER (WHERE kept)"),
-        mass=F.expr("sum(n * value) FILTER (WHERE kept)"),
-        outliers=F.expr("sum(if(kept, 0, n))"),
+        least="min(value) FILTER (WHERE kept)",
+        greatest="max(value) FILTER (WHERE kept)",
+        size="sum(n) FILTER (WHERE kept)",
+        mass="sum(n * value) FILTER (WHERE kept)",
+        outliers="sum(if(kept, 0, n))",
     ).where("least < greatest")
     return counts.where("kept"), extents
 
@@ -155,7 +154,7 @@ def histogram(
     extents = checkpoint(extents.withColumn("width", F.expr(f"(greatest - least) / {bins}")))
     number = f"int(least(floor((value - least + {EDGE_TOLERANCE}) / width) + 1, {bins})) AS bin"
     spread = attach(counts, extents, by).where("width IS NOT NULL")
-    filled = summarise(spread, [*by, F.expr(number)], filled=F.sum("n"))
+    filled = summarise(spread, [*by, F.expr(number)], filled="sum(n)")
     grid = extents.withColumn("bin", F.expr(f"explode(sequence(1, {bins}))"))
     return attach(grid, filled, [*by, "bin"]).selectExpr(
         *by,
@@ -186,9 +185,9 @@ def kernel_density(
         summarise(
             attach(counts, extents, by).where("size IS NOT NULL"),
             [*by, "least", "greatest", "size"],
-            bandwidth=F.expr(f"{deviation} * pow(size, -0.2D)"),
-            origin=F.expr("least - (greatest - least) / 2"),
-            spacing=F.expr(f"2 * (greatest - least) / {points - 1}"),
+            bandwidth=f"{deviation} * pow(size, -0.2D)",
+            origin="least - (greatest - least) / 2",
+            spacing=f"2 * (greatest - least) / {points - 1}",
         )
     )
     reach = f"{_KERNEL_REACH} * bandwidth"
@@ -200,7 +199,7 @@ def kernel_density(
         .where("size IS NOT NULL")
         .withColumn("point", F.expr(f"explode(sequence({first}, {last}))")),
         [*by, "point"],
-        height=F.expr(f"sum(n * exp(-pow(({x} - value) / bandwidth, 2) / 2))"),
+        height=f"sum(n * exp(-pow(({x} - value) / bandwidth, 2) / 2))",
     )
     grid = grids.withColumn("point", F.expr(f"explode(sequence(0, {points - 1}))"))
     density = F.expr("coalesce(height, 0) / (size * bandwidth)") / math.sqrt(2 * math.pi)
@@ -221,7 +220,7 @@ def conversion_by_bins(
     return summarise(
         bin_values(counts, bins, by),
         [*by, "bin", "lo", "hi"],
-        sessions=F.sum("n"),
-        conversions=F.sum("converted"),
-        conv_rate=F.expr("sum(converted) / sum(n)"),
+        sessions="sum(n)",
+        conversions="sum(converted)",
+        conv_rate="sum(converted) / sum(n)",
     )

@@ -27,7 +27,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     nulls = F.map_from_arrays(
         F.lit(rows.columns), F.array(*[F.count_if(rows[c].isNull()) for c in rows.columns])
     )
-    columns = summarise(rows, row_count=F.count("*"), nulls=nulls).selectExpr(
+    columns = summarise(rows, row_count="count(*)", nulls=nulls).selectExpr(
         "row_count", "explode(nulls) AS (column_name, null_count)"
     )
     return columns.select(
@@ -35,15 +35,15 @@ def null_profile(rows: DataFrame) -> DataFrame:
         "row_count",
         "null_count",
         percent("null_count", "row_count").alias("null_pct"),
-        percent(F.expr("row_count - null_count"), "row_count").alias("completeness_pct"),
+        percent("row_count - null_count", "row_count").alias("completeness_pct"),
     )
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many rows repeat a key that another row already has. Null equals null."""
-    counts = summarise(rows, keys, copies=F.count("*"))
+    counts = summarise(rows, keys, copies="count(*)")
     return (
-        summarise(counts, row_count=total("copies"), distinct_keys=F.count("*"))
+        summarise(counts, row_count=total("copies"), distinct_keys="count(*)")
         .withColumn("duplicate_rows", F.expr("row_count - distinct_keys"))
         .withColumn("duplicate_pct", percent("duplicate_rows", "row_count"))
     )
@@ -77,8 +77,8 @@ def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
     Gives ``records``, ``rank`` (ties go to the smaller value), and the percentage of rows held by
     the value (``pct``) and by it and all more frequent ones (``cumulative_pct``).
     """
-    counts = checkpoint(summarise(rows, [*by, column], records=F.count("*")))
-    return ranked(counts, [-F.col("records"), column], by, {"records": "records"}).select(
+    counts = checkpoint(summarise(rows, [*by, column], records="count(*)"))
+    return ranked(counts, ["-records", F.col(column)], by, {"records": "records"}).select(
         *by,
         column,
         "records",

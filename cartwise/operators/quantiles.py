@@ -10,9 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import Operand, as_column, as_fraction, int_div
+from cartwise.functions.arithmetic import as_fraction, int_div
+from cartwise.functions.expressions import Expression, as_column
 from cartwise.operators.groups import attach, summarise
-from cartwise.operators.ordered import running_totals
+from cartwise.operators.ordered import ranked
 from cartwise.sources.scratch import checkpoint
 
 
@@ -20,15 +21,15 @@ def distribution(
     rows: DataFrame,
     value: str | Column,
     by: Sequence[str] = (),
-    sums: Mapping[str, Operand] | None = None,
-    weight: Operand = 1,
+    sums: Mapping[str, Expression] | None = None,
+    weight: Expression = 1,
 ) -> DataFrame:
     """One row per group and distinct non-null ``value``, with counts in ascending order.
 
     ``n`` counts the rows with that value, ``n_so_far`` those at or below it and ``n_total`` the
-    group's. Each entry of ``sums`` gets the same three columns, and ``points_so_far`` and
-    ``points_total`` count distinct values. ``weight`` is the number of rows that an input row
-    stands for. The input is read once.
+    group's. Each entry of ``sums`` gets the same three columns, while ``rank`` and ``group_size``
+    count distinct values. ``weight`` is the number of rows that an input row stands for. The input
+    is read once.
     """
     sums = {"n": weight, **(sums or {})}
     value = as_column(value)
@@ -37,8 +38,7 @@ def distribution(
         [*by, value.alias("value")],
         **{name: F.sum(as_column(term)) for name, term in sums.items()},
     )
-    running = {"points": 1, **{name: name for name in sums}}
-    return running_totals(checkpoint(counted), ["value"], running, by)
+    return ranked(checkpoint(counted), ["value"], by, {name: name for name in sums})
 
 
 def quantile(share: float | Fraction) -> Column:
@@ -48,12 +48,11 @@ def quantile(share: float | Fraction) -> Column:
     is exactly that value.
     """
     numerator, denominator = as_fraction(share).as_integer_ratio()
-    position = f"(n_total - 1) * {numerator}"
-    below, above = (
-        f"double(min(value) FILTER (WHERE n_so_far > ({position} + {up}) div {denominator}))"
-        for up in (0, denominator - 1)
-    )
-    return F.expr(f"{below} + max({position} % {denominator}) / {denominator} * ({above} - {below})")
+    position = f"(n_total - 1) * {numerator} div {denominator}"
+    remainder = f"(n_total - 1) * {numerator} % {denominator}"
+    below = f"double(min(value) FILTER (WHERE n_so_far > {position}))"
+    above = f"double(min(value) FILTER (WHERE n_so_far > {position} + int({remainder} > 0)))"
+    return F.expr(f"{below} + max({remainder}) / {denominator} * ({above} - {below})")
 
 
 def bin_values(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +70,7 @@ def bin_values(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def bin_by_rank(rows_below: Operand, group_size: Operand, bins: int) -> Column:
+def bin_by_rank(rows_below: Expression, group_size: Expression, bins: int) -> Column:
     """The quantile bin, from 1, of a value with so many smaller ones; equal edges each count."""
     span = F.greatest(as_column(group_size) - 1, F.lit(1))
     rounded_up = int_div(as_column(rows_below) * bins + span - 1, span)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import band
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, broadcast_if_small, summarise
 from cartwise.operators.ordered import ranked
 from cartwise.operators.quantiles import bin_by_rank, distribution, quantile
 from cartwise.sources.tables import require_columns
@@ -51,10 +51,10 @@ def risk_segments(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame
     return summarise(
         with_risk(scores),
         [*by, band("risk_score", RISK_SEGMENTS).alias("risk_segment")],
-        sessions=F.count("*"),
+        sessions="count(*)",
         conversions=F.sum(LABEL),
         conv_rate=F.avg(LABEL),
-        avg_risk=F.avg("risk_score"),
+        avg_risk="avg(risk_score)",
         avg_conversion_prob=F.avg(SCORE),
     )
 
@@ -64,8 +64,8 @@ def high_risk_audience(
 ) -> DataFrame:
     """The sessions least likely to buy, each with the size and conversion of its audience."""
     audience = with_risk(scores).where(F.col("risk_score") >= min_risk)
-    totals = summarise(audience, by, audience_size=F.count("*"), audience_conv_rate=F.avg(LABEL))
-    return attach(audience, totals, by)
+    totals = summarise(audience, by, audience_size="count(*)", audience_conv_rate=F.avg(LABEL))
+    return attach(audience, broadcast_if_small(totals), by)
 
 
 def with_populations(scores: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def score_distribution(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> Data
     return summarise(
         distribution(with_populations(scores), SCORE, groups, sums={"mass": SCORE}),
         groups,
-        sessions=F.sum("n"),
-        mean=F.expr("sum(mass) / sum(n)"),
-        stddev=F.expr(f"sqrt(try_divide({squares}, sum(n) - 1))"),
+        sessions="sum(n)",
+        mean="sum(mass) / sum(n)",
+        stddev=f"sqrt(try_divide({squares}, sum(n) - 1))",
         q1=quantile(0.25),
         median=quantile(0.5),
         q3=quantile(0.75),

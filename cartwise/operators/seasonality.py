@@ -60,9 +60,9 @@ def daily_conversion_trend(funnels: DataFrame, days: int = 7) -> DataFrame:
     daily = summarise(
         funnels,
         [utc_date("session_start").alias("session_date")],
-        all_sessions=F.count("*"),
-        valid_sessions=F.sum("valid_funnel"),
-        conversions=F.expr("sum(valid_funnel * has_transaction)"),
+        all_sessions="count(*)",
+        valid_sessions="sum(valid_funnel)",
+        conversions="sum(valid_funnel * has_transaction)",
     ).withColumn("conv_rate", ratio("conversions", "valid_sessions"))
     recent = Window.partitionBy(F.isnull("conv_rate")).orderBy("session_date")
     moving_average = F.avg("conv_rate").over(recent.rowsBetween(1 - days, 0))

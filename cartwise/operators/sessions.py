@@ -1,21 +1,23 @@
-"""Grouping events into sessions.
+"""Grouping events into sessions, and describing those.
 
-A robot can own a large share of the log, so events are never gathered by visitor. They are first
-reduced to *spans*, one per visitor and time slot. A slot is as long as the idle limit, so its
-events all belong to one session, and a visitor has at most 48 spans a day at the default limit,
-however many events they send. Only the spans meet in a per-visitor window.
-
-A span has the same columns as a session, so stored sessions can be merged with new spans.
+A pause of more than the idle limit ends a session; midnight does not.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import rounded_percent, rounded_ratio
 from cartwise.functions.utc import utc_date
-from cartwise.operators.events import STAGES
-from cartwise.operators.groups import summarise
-from cartwise.operators.ordered import RANGE, KeyRanges
+from cartwise.operators.groups import derive, summarise
+from cartwise.operators.ranges import RANGE, KeyRanges
+from cartwise.operators.spans import (
+    SPAN_COLUMNS,
+    activity_spans,
+    merge_spans,
+    number_spans,
+    session_id,
+    slot_of,
+)
 
 IDLE_LIMIT_SECONDS = 1_800
 VERY_LONG_SECONDS = 14_400
@@ -32,122 +34,12 @@ SESSION_COLUMNS = (
     "transactions",
     "has_transaction",
 )
-STAGE_COUNTS = tuple(f"{stage}s" for stage in STAGES)
-SPAN_COLUMNS = ("visitorid", "session_start", "session_end", *STAGE_COUNTS)
 
 _EVENT_ORDER = ("event_ts_ms", "event_type", "itemid", "transactionid")
 
-# How each column that a span may have combines over the spans of a session.
-_SPAN_MERGE = {
-    "session_start": "min(session_start)",
-    "session_end": "max(session_end)",
-    **{count: f"sum({count})" for count in STAGE_COUNTS},
-    **{f"first_{stage}_time": f"min(first_{stage}_time)" for stage in STAGES},
-    "views_so_far": "min_by(views_so_far, session_start)",
-    "addtocarts_so_far": "min_by(addtocarts_so_far, session_start)",
-}
-
-
-def _slot(gap_s: int, seconds_earlier: int = 0) -> Column:
-    if gap_s < 1:
-        raise ValueError(f"The idle limit must be at least one second, got {gap_s}")
-    return F.expr(f"(unix_seconds(event_datetime) - {seconds_earlier}) div {gap_s}")
-
-
-def _session_id() -> Column:
-    return F.expr("concat(visitorid, '_', session_seq)")
-
-
-def stage_ticks(events: DataFrame) -> DataFrame:
-    """Add ``views``, ``addtocarts`` and ``transactions``: 1 for the event's own type, else 0."""
-    return events.selectExpr("*", *[f"bigint(event_type = '{s}') AS {s}s" for s in STAGES])
-
-
-def ticks_per_second(ticks: DataFrame) -> DataFrame:
-    """Add up the ticks of each visitor and second, which folds bursts and copies into one row."""
-    counts = {count: F.sum(count) for count in STAGE_COUNTS}
-    return summarise(ticks, ["visitorid", "event_datetime"], **counts)
-
-
-def _span_figures(counted: str = "true") -> dict[str, Column]:
-    figures = {
-        "session_start": f"min(if({counted}, event_datetime, NULL))",
-        "session_end": f"max(if({counted}, event_datetime, NULL))",
-        **{count: f"sum(if({counted}, {count}, 0))" for count in STAGE_COUNTS},
-        **{
-            f"first_{stage}_time": f"min(if({counted} AND {stage}s > 0, event_datetime, NULL))"
-            for stage in STAGES
-        },
-    }
-    return {name: F.expr(figure) for name, figure in figures.items()}
-
-
-def activity_spans(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
-    """One span per visitor and slot: its bounds, and the count and first time of every stage."""
-    slots = ["visitorid", _slot(gap_s).alias("slot")]
-    return summarise(stage_ticks(events), slots, **_span_figures())
-
-
-def spans_with_early_counts(seconds: DataFrame, gap_s: int, window_s: int) -> DataFrame:
-    """Spans that also count views and carts up to ``window_s`` seconds after their own start.
-
-    The input is :func:`ticks_per_second`. A window can reach into the next slot, so the seconds
-    at the head of a slot are shown to the slot before it as well.
-    """
-    if not 0 <= window_s <= gap_s:
-        raise ValueError(f"The window must lie between 0 and the idle limit, got {window_s}")
-    slots = F.explode(F.array_distinct(F.array(_slot(gap_s), _slot(gap_s, window_s))))
-    opened = F.expr("min(if(at_home, unix_seconds(event_datetime), NULL))")
-    placed = (
-        seconds.withColumn("slot", slots)
-        .withColumn("at_home", F.col("slot") == _slot(gap_s))
-        .withColumn("opened", opened.over(Window.partitionBy("visitorid", "slot")))
-        .where("opened IS NOT NULL")
-    )
-    early = f"unix_seconds(event_datetime) <= opened + {window_s}"
-    return summarise(
-        placed,
-        ["visitorid", "slot"],
-        **_span_figures("at_home"),
-        views_so_far=F.expr(f"sum(if({early}, views, 0))"),
-        addtocarts_so_far=F.expr(f"sum(if({early}, addtocarts, 0))"),
-    )
-
-
-def number_spans(spans: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
-    """Add ``session_seq``, from 1 per visitor. Spans may overlap or contain one another."""
-    timeline = "PARTITION BY visitorid ORDER BY session_start"
-    active_until = f"max(session_end) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    idle = f"unix_seconds(session_start) - unix_seconds({active_until})"
-    return (
-        spans.selectExpr("*", f"if({idle} <= {gap_s}, 0, 1) AS opens")
-        .selectExpr("*", f"sum(opens) OVER ({timeline}) AS session_seq")
-        .drop("opens")
-    )
-
-
-def merge_spans(spans: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
-    """Join each visitor's spans into sessions wherever they lie at most ``gap_s`` apart."""
-    present = set(spans.columns)
-    merged = {name: F.expr(rule) for name, rule in _SPAN_MERGE.items() if name in present}
-    sessions = summarise(number_spans(spans, gap_s), ["visitorid", "session_seq"], **merged)
-    return sessions.withColumns(
-        {
-            "session_id": _session_id(),
-            "session_duration_seconds": F.expr(
-                "unix_seconds(session_end) - unix_seconds(session_start)"
-            ),
-            "total_events": F.expr(" + ".join(STAGE_COUNTS)),
-            **{f"has_{stage}": F.expr(f"int({stage}s > 0)") for stage in STAGES},
-        }
-    )
-
 
 def session_summary(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
-    """One row per session: bounds, duration, and the count, flag and first time of every stage.
-
-    A pause of more than ``gap_s`` seconds ends a session; midnight does not.
-    """
+    """One row per session: bounds, duration, and the count, flag and first time of every stage."""
     return merge_spans(activity_spans(events, gap_s), gap_s)
 
 
@@ -159,34 +51,29 @@ def session_table(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFra
 def extend_sessions(
     sessions: DataFrame | None, events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
-    """Merge further events into sessions, which they may extend, precede or join, and renumber.
+    """Merge further events into a session table, where they may extend, precede or join sessions.
 
-    The events that made up the existing sessions are not needed again.
+    The sessions are renumbered. The events that made up the existing ones are not needed again.
     """
     spans = activity_spans(events, gap_s).select(*SPAN_COLUMNS)
     if sessions is not None:
         spans = spans.union(sessions.select(*SPAN_COLUMNS))
-    return merge_spans(spans, gap_s)
+    return merge_spans(spans, gap_s).select(*SESSION_COLUMNS)
 
 
-def with_session_columns(
-    rows: DataFrame, sessions: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
-) -> DataFrame:
-    """The distinct pairings of event attributes with the given sessions.
+def join_sessions(rows: DataFrame, sessions: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS) -> DataFrame:
+    """Pair attributes of events with the session they occurred in, if it is among those given.
 
     ``rows`` holds ``visitorid``, ``event_datetime`` and the attributes. No two sessions of a visitor
-    share a slot, so an equi-join on the slot finds an event's session.
+    share a slot, so an equi-join on the slot does the work of a range join. A pairing is returned
+    once for every slot in which it occurs.
     """
-    slotted = rows.withColumn("slot", _slot(gap_s)).drop("event_datetime").distinct()
-    first, last = (f"unix_seconds(session_{end}) div {gap_s}" for end in ("start", "end"))
-    covered = sessions.withColumn("slot", F.expr(f"explode(sequence({first}, {last}))"))
-    joined = slotted.join(covered, ["visitorid", "slot"])
-    return joined.drop("slot", "session_start", "session_end").distinct()
+    slotted = rows.withColumn("slot", slot_of("event_datetime", gap_s)).drop("event_datetime").distinct()
+    slots = F.sequence(slot_of("session_start", gap_s), slot_of("session_end", gap_s))
+    return slotted.join(sessions.withColumn("slot", F.explode(slots)), ["visitorid", "slot"]).drop("slot")
 
 
-def sessionize(
-    events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, tie_break: str | None = None
-) -> DataFrame:
+def sessionize(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, tie_break: str | None = None) -> DataFrame:
     """Add ``session_id``, ``session_seq`` and ``event_order_in_session`` to every event.
 
     The events are shuffled once, into balanced ranges of (visitor, time). Sessions are numbered
@@ -194,35 +81,34 @@ def sessionize(
     ``tie_break`` may name a stable column, such as a stored event id, that differs between
     identical events; with it even a flood of copies is spread over many tasks.
     """
-    columns = [*events.columns, "session_id", "session_seq", "event_order_in_session"]
-    events = events.withColumn("_tie", F.col(tie_break) if tie_break else F.lit(0))
-    ranges = KeyRanges.balanced(events, ["visitorid", *_EVENT_ORDER, "_tie"])
+    ranges = KeyRanges.balanced(events, ["visitorid", *_EVENT_ORDER, tie_break or 0])
     numbered = _number_within_ranges(ranges.place(events), gap_s)
     if ranges.count > 1:
         shifts = _range_shifts(ranges.rows_of_cut_groups(events, "visitorid"), gap_s)
-        numbered = numbered.join(F.broadcast(shifts), ["visitorid", RANGE], "left").withColumns(
-            {
-                "session_seq": F.expr("session_seq + coalesce(earlier_sessions, 0)"),
-                "event_order_in_session": F.expr(
-                    "event_order_in_session + if(session_seq = 1, coalesce(earlier_events, 0), 0)"
-                ),
-            }
+        numbered = derive(
+            numbered.join(F.broadcast(shifts), ["visitorid", RANGE], "left"),
+            session_seq="session_seq + coalesce(earlier_sessions, 0)",
+            event_order_in_session="event_order_in_session + if(session_seq = 1, nvl(earlier_events, 0), 0)",
         )
-    return numbered.withColumn("session_id", _session_id()).select(*columns)
+    return numbered.select(
+        *events.columns, session_id().alias("session_id"), "session_seq", "event_order_in_session"
+    )
 
 
 def _number_within_ranges(placed: DataFrame, gap_s: int) -> DataFrame:
-    timeline = f"PARTITION BY visitorid, {RANGE} ORDER BY {', '.join(_EVENT_ORDER)}"
-    so_far = f"{timeline} ROWS UNBOUNDED PRECEDING"
-    idle = f"unix_seconds(event_datetime) - unix_seconds(lag(event_datetime) OVER ({timeline}))"
-    return placed.selectExpr(
-        "*",
-        f"bigint(row_number() OVER ({timeline})) AS position",
-        f"if({idle} <= {gap_s}, 0, 1) AS opens",
-    ).selectExpr(
-        "*",
-        f"sum(opens) OVER ({so_far}) AS session_seq",
-        f"position - max(opens * position) OVER ({so_far}) + 1 AS event_order_in_session",
+    timeline = Window.partitionBy("visitorid", RANGE).orderBy(*_EVENT_ORDER)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = derive(
+        placed,
+        position=F.row_number().over(timeline).cast("bigint"),
+        previous=F.lag("event_datetime").over(timeline),
+    )
+    opens = F.expr(f"if(unix_seconds(event_datetime) - unix_seconds(previous) <= {gap_s}, 0, 1)")
+    opened_at = F.max(opens * F.col("position")).over(so_far)
+    return derive(
+        in_order,
+        session_seq=F.sum(opens).over(so_far),
+        event_order_in_session=F.col("position") - opened_at + 1,
     )
 
 
@@ -230,39 +116,37 @@ def _range_shifts(placed: DataFrame, gap_s: int) -> DataFrame:
     """Per visitor and range: the sessions before its first one, and that one's earlier events."""
     spans = summarise(
         placed,
-        ["visitorid", RANGE, _slot(gap_s).alias("slot")],
-        session_start=F.min("event_datetime"),
-        session_end=F.max("event_datetime"),
-        events=F.count("*"),
+        ["visitorid", RANGE, slot_of("event_datetime", gap_s).alias("slot")],
+        session_start="min(event_datetime)",
+        session_end="max(event_datetime)",
+        events="count(*)",
     )
-    before = Window.partitionBy("visitorid", "session_seq").orderBy(RANGE)
-    before = before.rangeBetween(Window.unboundedPreceding, -1)
+    session = Window.partitionBy("visitorid", "session_seq").orderBy(RANGE)
+    in_earlier_ranges = F.sum("events").over(session.rangeBetween(Window.unboundedPreceding, -1))
     return summarise(
-        number_spans(spans, gap_s).withColumn("earlier_events", F.sum("events").over(before)),
+        number_spans(spans, gap_s).withColumn("earlier_events", in_earlier_ranges),
         ["visitorid", RANGE],
-        earlier_sessions=F.min("session_seq") - 1,
-        earlier_events=F.min_by("earlier_events", "session_seq"),
+        earlier_sessions="min(session_seq) - 1",
+        earlier_events="min_by(earlier_events, session_seq)",
     )
 
 
 def session_overview(sessions: DataFrame) -> DataFrame:
     """All traffic in one row, valid funnel or not."""
-    count = F.count("*")
     return summarise(
         sessions,
-        total_sessions=count,
-        unique_visitors=F.count_distinct("visitorid"),
-        avg_session_minutes=rounded_ratio(F.sum("session_duration_seconds"), count * 60),
-        first_session=F.min("session_start"),
-        last_session=F.max("session_start"),
-        conversion_pct=rounded_percent(F.sum("has_transaction"), count),
+        total_sessions="count(*)",
+        unique_visitors="count(DISTINCT visitorid)",
+        avg_session_minutes=rounded_ratio("sum(session_duration_seconds)", "60 * count(*)"),
+        first_session="min(session_start)",
+        last_session="max(session_start)",
+        conversion_pct=rounded_percent("sum(has_transaction)", "count(*)"),
     )
 
 
 def sessions_per_day(sessions: DataFrame) -> DataFrame:
     """The number of sessions that start on each date."""
-    day = utc_date("session_start").alias("session_date")
-    return summarise(sessions, [day], sessions=F.count("*"))
+    return summarise(sessions, [utc_date("session_start").alias("session_date")], sessions="count(*)")
 
 
 def session_anomalies(sessions: DataFrame, max_s: int = VERY_LONG_SECONDS) -> DataFrame:

@@ -6,14 +6,15 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import Operand, as_column, flag, ratio, total
+from cartwise.functions.arithmetic import flag, ratio, total
+from cartwise.functions.expressions import Expression, as_column
 from cartwise.functions.tails import (
     SIGNIFICANCE_LEVEL,
     chi_square_upper_tail,
     kolmogorov_upper_tail,
     normal_both_tails,
 )
-from cartwise.operators.groups import summarise
+from cartwise.operators.groups import conversion_by, derive, summarise
 from cartwise.operators.quantiles import distribution
 
 
@@ -24,7 +25,7 @@ def chi_square_test(rows: DataFrame, first: str | Column, second: str | Column)
     its expected count to the statistic, and those follow from the filled cells.
     """
     levels = [as_column(first).alias("a"), as_column(second).alias("b")]
-    cells = summarise(rows, levels, observed=F.count("*")).dropna()
+    cells = summarise(rows, levels, observed="count(*)").dropna()
     margins = {"a_rows": ["a"], "b_rows": ["b"], "n": []}
     cells = cells.withColumns(
         {name: F.sum("observed").over(Window.partitionBy(*keys)) for name, keys in margins.items()}
@@ -35,9 +36,9 @@ def chi_square_test(rows: DataFrame, first: str | Column, second: str | Column)
     table = summarise(
         cells,
         sessions=total("observed"),
-        degrees_of_freedom=F.expr("int(greatest(count(DISTINCT a) - 1, 0) * (count(DISTINCT b) - 1))"),
-        plain=F.expr(f"sum(pow(observed - expected, 2) / expected) + {in_empty_cells}"),
-        gap=F.expr("max(abs(observed - expected))"),
+        degrees_of_freedom="int(greatest(count(DISTINCT a) - 1, 0) * (count(DISTINCT b) - 1))",
+        plain=f"sum(pow(observed - expected, 2) / expected) + {in_empty_cells}",
+        gap="max(abs(observed - expected))",
     )
     # All four cells of a two-by-two table are off by the same gap.
     statistic = """CASE WHEN degrees_of_freedom > 1 THEN plain
@@ -48,9 +49,7 @@ def chi_square_test(rows: DataFrame, first: str | Column, second: str | Column)
     )
 
 
-def two_samples(
-    rows: DataFrame, value: str | Column, in_first: Column, by: Sequence[str] = ()
-) -> DataFrame:
+def two_samples(rows: DataFrame, value: str | Column, in_first: Column, by: Sequence[str] = ()) -> DataFrame:
     """The joint distribution of two samples, with their counts as ``pos`` and ``neg`` columns."""
     counts = distribution(rows, value, by, sums={"pos": flag(in_first)})
     return counts.selectExpr("*", *[f"n{s} - pos{s} AS neg{s}" for s in ("", "_so_far", "_total")])
@@ -66,7 +65,7 @@ def largest_gap() -> Column:
     return F.expr("max(abs(try_divide(pos_so_far, pos_total) - try_divide(neg_so_far, neg_total)))")
 
 
-def gap_p_value(gap: Operand, first_size: Operand, second_size: Operand) -> Column:
+def gap_p_value(gap: Expression, first_size: Expression, second_size: Expression) -> Column:
     """The asymptotic p-value of a two-sample Kolmogorov-Smirnov gap."""
     first, second = as_column(first_size).cast("double"), as_column(second_size)
     return kolmogorov_upper_tail(as_column(gap) * F.sqrt(ratio(first * second, first + second)))
@@ -83,18 +82,16 @@ def ks_test(rows: DataFrame, value: str, in_first: Column, by: Sequence[str] = (
     ).withColumn("p_value", gap_p_value("ks_statistic", "first_size", "second_size"))
 
 
-def mann_whitney_test(
-    rows: DataFrame, value: str, in_first: Column, by: Sequence[str] = ()
-) -> DataFrame:
+def mann_whitney_test(rows: DataFrame, value: str, in_first: Column, by: Sequence[str] = ()) -> DataFrame:
     """The first sample's U, with a two-sided normal p-value corrected for ties and continuity."""
     sums = summarise(
         two_samples(rows, value, in_first, by),
         by,
         first_size=total("pos"),
         second_size=total("neg"),
-        pairs=F.expr("double(sum(pos)) * sum(neg)"),
+        pairs="double(sum(pos)) * sum(neg)",
         won=pairs_won(),
-        rank_spread=F.expr("sum(try_divide(n / n_total * (n_total - n) * (n_total + n), n_total - 1))"),
+        rank_spread="sum(try_divide(n / n_total * (n_total - n) * (n_total + n), n_total - 1))",
     )
     z = F.expr("try_divide(greatest(abs(won - pairs / 2) - 0.5, 0), sqrt(pairs * rank_spread / 12))")
     return sums.select(
@@ -107,7 +104,7 @@ def mann_whitney_test(
 
 
 def wilson_interval(
-    successes: Operand, trials: Operand, level: float = SIGNIFICANCE_LEVEL
+    successes: Expression, trials: Expression, level: float = SIGNIFICANCE_LEVEL
 ) -> tuple[Column, Column]:
     """The Wilson score interval of a rate; both ends are null without trials."""
     z = NormalDist().inv_cdf(1 - level / 2)
@@ -117,3 +114,11 @@ def wilson_interval(
     low = F.when(successes == 0, 0.0).otherwise((centre - reach) / scale)
     high = F.when(successes == trials, 1.0).otherwise((centre + reach) / scale)
     return F.when(trials > 0, low), F.when(trials > 0, high)
+
+
+def conversion_intervals(
+    rows: DataFrame, by: Sequence[str], outcome: str, level: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """Each group's conversion rate between the ends, ``low`` and ``high``, of its Wilson interval."""
+    low, high = wilson_interval("conversions", "sessions", level)
+    return derive(conversion_by(rows, by, outcome), low=low, high=high)

@@ -17,7 +17,7 @@ def daily_visitor_sketches(events: DataFrame, bits: int = VISITOR_SKETCH_BITS) -
     return summarise(
         events,
         [utc_date("event_datetime").alias("event_date"), "event_type"],
-        event_count=F.count("*"),
+        event_count="count(*)",
         visitors=F.hll_sketch_agg("visitorid", bits),
     )
 
@@ -31,7 +31,7 @@ def visitors_by_period(sketches: DataFrame) -> DataFrame:
         periods,
         ["grain", "period", "event_type"],
         period_start=F.coalesce("period", F.min("event_date")),
-        event_count=F.sum("event_count"),
+        event_count="sum(event_count)",
         approx_visitors=F.hll_sketch_estimate(F.hll_union_agg("visitors")),
     )
     return merged.select("grain", "period_start", "event_type", "event_count", "approx_visitors")

@@ -61,9 +61,7 @@ def split_by_time_quantile(sessions: DataFrame, share: float = 0.8, column: str
 
 def split_summary(rows: DataFrame, column: str = "split") -> DataFrame:
     """Size, positives and positive rate of each side."""
-    return summarise(
-        rows, [column], sessions=F.count("*"), positives=F.sum(LABEL), positive_rate=F.avg(LABEL)
-    )
+    return summarise(rows, [column], sessions="count(*)", positives=F.sum(LABEL), positive_rate=F.avg(LABEL))
 
 
 def with_class_weights(rows: DataFrame, column: str = "split") -> DataFrame:
@@ -82,9 +80,9 @@ def with_class_weights(rows: DataFrame, column: str = "split") -> DataFrame:
     )
 
 
-def shuffled_order(key: str, purpose: str, seed: int = SEED) -> list[str | Column]:
-    """A repeatable pseudo-random order of unique keys, unrelated to orders for other purposes."""
-    return [F.xxhash64(F.lit(purpose), F.lit(seed), key), key]
+def lottery_ticket(key: str, purpose: str, seed: int = SEED) -> Column:
+    """A repeatable pseudo-random 64-bit number per key, unrelated to those for other purposes."""
+    return F.xxhash64(F.lit(purpose), F.lit(seed), key)
 
 
 def split_stratified(
@@ -96,7 +94,7 @@ def split_stratified(
     """
     numerator, denominator = as_fraction(test_share).as_integer_ratio()
     test_rows = F.expr(f"(2 * group_size * {numerator} + {denominator}) div {2 * denominator}")
-    return ranked(rows, shuffled_order(key, "split", seed), strata).select(
+    return ranked(rows, [lottery_ticket(key, "split", seed), key], strata).select(
         *rows.columns,
         F.col("group_size").alias("stratum_rows"),
         test_rows.alias("stratum_test_rows"),

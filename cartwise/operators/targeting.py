@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import as_fraction, exact, rounded_percent, rounded_ratio
+from cartwise.functions.arithmetic import exact, rounded_percent, rounded_ratio
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, summarise
-from cartwise.operators.ordered import ranked
+from cartwise.operators.groups import attach, broadcast_if_small, summarise
+from cartwise.operators.ordered import ranked, top_size
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.sources.scratch import checkpoint
 
@@ -16,15 +16,11 @@ from cartwise.sources.scratch import checkpoint
 BUDGET_PERCENTS = (1, 2, 5, 10)
 
 
-def best_first(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
+def best_first(
+    scores: DataFrame, by: Sequence[str] = PER_MODEL, top_percent: float | None = None
+) -> DataFrame:
     """Rank sessions by descending score, then id, counting positives in ``hits_so_far``."""
-    return ranked(scores, [-F.col(SCORE), "session_id"], by, {"hits": LABEL})
-
-
-def top_size(percent: float, size: str = "group_size") -> Column:
-    """How many rows the top ``percent`` of a group holds: rounded down, but at least one."""
-    numerator, denominator = as_fraction(percent / 100).as_integer_ratio()
-    return F.expr(f"greatest({size} * {numerator} div {denominator}, 1)")
+    return ranked(scores, [f"-{SCORE}", "session_id"], by, {"hits": LABEL}, top_percent)
 
 
 def at_percents(rows: DataFrame, percents: Sequence[float], rank: str = "rank") -> DataFrame:
@@ -38,16 +34,14 @@ def topk_metrics(
     scores: DataFrame, percents: Sequence[float] = BUDGET_PERCENTS, by: Sequence[str] = PER_MODEL
 ) -> DataFrame:
     """Precision, lift and recall within each top share, rounded for publication."""
-    lift = rounded_ratio(
-        exact("hits_so_far") * F.col("group_size"), exact("hits_total") * F.col("rank")
-    )
-    return at_percents(best_first(scores, by), percents).select(
+    lift = rounded_ratio(exact("hits_so_far") * F.col("group_size"), exact("hits_total") * F.col("rank"))
+    return at_percents(best_first(scores, by, max(percents)), percents).select(
         *by,
         F.expr("concat(double(target_pct), '%') AS target_pct"),
         F.col("rank").alias("k"),
         rounded_percent("hits_so_far", "rank", places=3).alias("precision_at_k"),
         lift.alias("lift"),
-        rounded_percent("hits_so_far", F.expr("greatest(hits_total, 1)")).alias("recall_at_k"),
+        rounded_percent("hits_so_far", "greatest(hits_total, 1)").alias("recall_at_k"),
     )
 
 
@@ -55,9 +49,8 @@ def topk_composition(
     scores: DataFrame, means: Mapping[str, str], percent: float = 5, by: Sequence[str] = PER_MODEL
 ) -> DataFrame:
     """Buyers against non-buyers in the top share. ``means`` maps output names to columns."""
-    top = best_first(scores, by).where(F.col("rank") <= top_size(percent))
     averages = {name: F.avg(column) for name, column in means.items()}
-    return summarise(top, [*by, LABEL], sessions=F.count("*"), **averages)
+    return summarise(best_first(scores, by, percent), [*by, LABEL], sessions="count(*)", **averages)
 
 
 def gains(scores: DataFrame, blocks: int = 20, by: Sequence[str] = PER_MODEL) -> DataFrame:
@@ -84,13 +77,14 @@ def lift_blocks(gain_rows: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFram
     return summarise(
         gain_rows,
         [*by, "block"],
-        sessions=F.count("*"),
-        avg_population_pct=F.avg("population_pct"),
-        block_lift=F.avg("lift"),
+        sessions="count(*)",
+        avg_population_pct="avg(population_pct)",
+        block_lift="avg(lift)",
     )
 
 
 def with_block_lift(gain_rows: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
     """Add its block's mean lift to every row of :func:`gains`."""
     gain_rows, block = checkpoint(gain_rows), [*by, "block"]
-    return attach(gain_rows, lift_blocks(gain_rows, by).select(*block, "block_lift"), block)
+    means = lift_blocks(gain_rows, by).select(*block, "block_lift")
+    return attach(gain_rows, broadcast_if_small(means), block)

@@ -2,27 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.arithmetic import flag, percent, ratio
+from cartwise.functions.expressions import Expression, as_column, named
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, derive, summarise
 from cartwise.operators.profiling import long_form
 from cartwise.operators.scores import PER_MODEL, SCORE
 
 DEFAULT_THRESHOLD = 0.5
 
-# The sweep's 100 evenly spaced thresholds from 0.01 to 0.99, and the inverse of that rule.
+# The sweep tries 100 evenly spaced thresholds from 0.01 to 0.99, numbered from step 0.
 _LAST_STEP = 99
-_THRESHOLD_AT = "(99 + 98 * {step}) / 9900"
-_NEAREST_STEP = f"int(rint(({SCORE} * 9900 - 99) / 98))"
 
 
-def _share(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0)"
+def _threshold_at(step: Expression) -> Column:
+    return (99 + 98 * as_column(step)) / 9900
 
 
-def _quality(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+def _last_step_passed() -> Column:
+    """The highest step whose threshold the score reaches, or -1.
+
+    Rounding finds the nearest step, and a comparison with its very threshold settles the side.
+    """
+    nearest = F.expr(f"int(rint(({SCORE} * 9900 - 99) / 98))")
+    return (nearest - flag(F.col(SCORE) < _threshold_at(nearest))).alias("last_passed")
+
+
+def _confusion_counts(predicted: str, weight: str = "1") -> dict[str, str]:
+    """Aggregates for the true and false positives and negatives."""
+    return {
+        "tp": f"sum(if({predicted} AND {LABEL} = 1, {weight}, 0))",
+        "fp": f"sum(if({predicted} AND {LABEL} = 0, {weight}, 0))",
+        "tn": f"sum(if(NOT {predicted} AND {LABEL} = 0, {weight}, 0))",
+        "fn": f"sum(if(NOT {predicted} AND {LABEL} = 1, {weight}, 0))",
+    }
+
+
+def _share(part: Expression, whole: Expression) -> Column:
+    return F.coalesce(ratio(part, whole), F.lit(0.0))
+
+
+def _quality(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
     """Precision, recall and F1 of one class, each 0 where undefined."""
     return {
         "precision": _share(hits, f"{hits} + {false_alarms}"),
@@ -31,75 +54,63 @@ def _quality(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
     }
 
 
-def _confusion_counts(scores: DataFrame, predicted: str, by: Sequence[str]) -> DataFrame:
-    cells = {"tp": ("", 1), "fp": ("", 0), "tn": ("NOT", 0), "fn": ("NOT", 1)}
-    counts = {
-        cell: F.expr(f"count_if({negation} ({predicted}) AND {LABEL} = {label})")
-        for cell, (negation, label) in cells.items()
-    }
-    return summarise(scores, by, **counts)
-
-
 def threshold_sweep(
-    scores: DataFrame,
-    by: Sequence[str] = PER_MODEL,
-    min_precision: float = 0.9,
-    min_recall: float = 0.8,
+    scores: DataFrame, by: Sequence[str] = PER_MODEL, min_precision: float = 0.9, min_recall: float = 0.8
 ) -> DataFrame:
     """Confusion counts and quality at 100 thresholds, a score at a threshold counting as positive.
 
     Flags mark the lowest threshold with the best F1, the lowest that reaches ``min_precision`` and
     the highest that reaches ``min_recall``. One pass counts the rows by the last threshold they
-    pass, and everything else works on those 101 counts per group.
+    pass, and everything else works on those few counts.
     """
-    last_passed = f"{_NEAREST_STEP} - int({SCORE} < {_THRESHOLD_AT.format(step=_NEAREST_STEP)})"
-    counts = summarise(
-        scores,
-        [*by, F.expr(last_passed).alias("step")],
-        pos=F.sum(LABEL),
-        neg=F.sum(1 - F.col(LABEL)),
+    counts = summarise(scores, [*by, LABEL, _last_step_passed()], sessions="count(*)")
+    sweep = summarise(
+        counts.withColumn("step", F.expr(f"explode(sequence(0, {_LAST_STEP}))")),
+        [*by, "step"],
+        threshold=_threshold_at("step"),
+        **_confusion_counts("last_passed >= step", weight="sessions"),
     )
-    tallies = summarise(counts, by, tally=F.collect_list(F.struct("step", "pos", "neg")))
-    cells = {"tp": ("pos", ">="), "fp": ("neg", ">="), "tn": ("neg", "<"), "fn": ("pos", "<")}
-    sweep = (
-        tallies.selectExpr("*", f"explode(sequence(0, {_LAST_STEP})) AS step")
-        .selectExpr(
-            *by,
-            "step",
-            f"{_THRESHOLD_AT.format(step='step')} AS threshold",
-            *[
-                f"aggregate(tally, 0L, (n, t) -> n + if(t.step {side} step, t.{label}, 0)) AS {cell}"
-                for cell, (label, side) in cells.items()
-            ],
-        )
-        .withColumns({name: F.expr(rule) for name, rule in _quality("tp", "fp", "fn").items()})
-    )
-    choices = {
+    goals = {
         "is_best_f1": "min_by(step, struct(-f1, step))",
         "is_high_precision": f"min(if(precision >= {min_precision}D, step, NULL))",
         "is_high_recall": f"max(if(recall >= {min_recall}D, step, NULL))",
     }
-    steps = Window.partitionBy(*by)
-    return sweep.withColumns(
-        {name: F.col("step").eqNullSafe(F.expr(step).over(steps)) for name, step in choices.items()}
+    hundred_steps = Window.partitionBy(*by)
+    return sweep.withColumns(_quality("tp", "fp", "fn")).withColumns(
+        {name: F.col("step").eqNullSafe(F.expr(step).over(hundred_steps)) for name, step in goals.items()}
+    )
+
+
+def optimal_thresholds(sweep: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
+    """The threshold that a :func:`threshold_sweep` picks for each goal; null if out of reach."""
+    return summarise(
+        sweep,
+        by,
+        best_f1="max(f1)",
+        best_f1_threshold="max(threshold) FILTER (WHERE is_best_f1)",
+        high_precision_threshold="max(threshold) FILTER (WHERE is_high_precision)",
+        high_recall_threshold="max(threshold) FILTER (WHERE is_high_recall)",
     )
 
 
 def confusion_matrix(scores: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFrame:
     """Right and wrong decisions at the ``default`` threshold and at the ``best_f1`` one."""
-    cells = ("tp", "fp", "tn", "fn")
-    default = _confusion_counts(scores, f"{SCORE} >= {DEFAULT_THRESHOLD}", by).selectExpr(
-        *by, "'default' AS setting", f"{DEFAULT_THRESHOLD}D AS threshold", *cells
+    default = summarise(
+        scores,
+        by,
+        setting=F.lit("default"),
+        threshold=DEFAULT_THRESHOLD,
+        **_confusion_counts(f"{SCORE} >= {DEFAULT_THRESHOLD}"),
     )
-    best = threshold_sweep(scores, by).where("is_best_f1")
-    return default.union(best.selectExpr(*by, "'best_f1'", "threshold", *cells)).selectExpr(
-        "*",
-        "try_divide(tp, tp + fn) AS sensitivity",
-        "try_divide(tn, tn + fp) AS specificity",
-        "try_divide(tp, tp + fp) AS ppv",
-        "try_divide(tn, tn + fn) AS npv",
-        "try_divide(fp, fp + tn) AS fpr",
-        "try_divide(fn, fn + tp) AS fnr",
+    best = threshold_sweep(scores, by).where("is_best_f1").withColumn("setting", F.lit("best_f1"))
+    return derive(
+        default.union(best.select(*default.columns)),
+        sensitivity=ratio("tp", "tp + fn"),
+        specificity=ratio("tn", "tn + fp"),
+        ppv=ratio("tp", "tp + fp"),
+        npv=ratio("tn", "tn + fn"),
+        fpr=ratio("fp", "fp + tn"),
+        fnr=ratio("fn", "fn + tp"),
     )
 
 
@@ -107,40 +118,49 @@ def classification_report(
     scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, by: Sequence[str] = PER_MODEL
 ) -> DataFrame:
     """Quality per class, with its plain and weighted means. Positive is strictly above here."""
-    negative, positive = _quality("tn", "fn", "fp"), _quality("tp", "fp", "fn")
     # Every line of the report is a weighted mean of the two classes.
-    lines = """stack(4,
-        'no_conversion', 1L, 0L, tn + fp,
-        'converted', 0L, 1L, tp + fn,
-        'macro_avg', 1L, 1L, tn + fp + tp + fn,
-        'weighted_avg', tn + fp, tp + fn, tn + fp + tp + fn
-    ) AS (label, w0, w1, support)"""
-    means = [f"{_share(f'w0 * {negative[m]} + w1 * {positive[m]}', 'w0 + w1')} AS {m}" for m in positive]
-    return (
-        _confusion_counts(scores, f"{SCORE} > {threshold}D", by)
-        .selectExpr("*", lines)
-        .selectExpr(
-            *by, "label", *means, "support", "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy"
-        )
+    lines = summarise(scores, by, **_confusion_counts(f"{SCORE} > {threshold}D")).selectExpr(
+        "*",
+        """stack(4,
+            'no_conversion', 1L, 0L, tn + fp,
+            'converted', 0L, 1L, tp + fn,
+            'macro_avg', 1L, 1L, tn + fp + tp + fn,
+            'weighted_avg', tn + fp, tp + fn, tn + fp + tp + fn
+        ) AS (label, weight_0, weight_1, support)""",
     )
+    weight_0, weight_1 = F.col("weight_0"), F.col("weight_1")
+    class_0, class_1 = _quality("tn", "fn", "fp"), _quality("tp", "fp", "fn")
+    means = {
+        figure: _share(weight_0 * class_0[figure] + weight_1 * class_1[figure], weight_0 + weight_1)
+        for figure in class_1
+    }
+    accuracy = ratio("tp + tn", "tp + fp + tn + fn").alias("accuracy")
+    return lines.select(*by, "label", *named(means), "support", accuracy)
 
 
-def error_analysis(
-    scores: DataFrame, features: Sequence[str], by: Sequence[str] = PER_MODEL
-) -> DataFrame:
-    """Each feature's mean over false positives and true negatives at the best-F1 threshold."""
-    best = threshold_sweep(scores, by).where("is_best_f1")
-    errors = best.selectExpr(
-        *by,
-        "threshold",
-        "100 * fp / (tp + fp + tn + fn) AS false_positive_pct",
-        "100 * fn / (tp + fp + tn + fn) AS false_negative_pct",
+def error_analysis(scores: DataFrame, features: Sequence[str], by: Sequence[str] = PER_MODEL) -> DataFrame:
+    """Each feature's mean over false positives and true negatives at the best-F1 threshold.
+
+    The features are summed by the last threshold passed, so no session is joined to anything.
+    """
+    errors = ["threshold", "false_positive_pct", "false_negative_pct"]
+    best = derive(
+        threshold_sweep(scores, by).where("is_best_f1"),
+        false_positive_pct=percent("fp", "tp + fp + tn + fn"),
+        false_negative_pct=percent("fn", "tp + fp + tn + fn"),
     )
-    values = long_form(attach(scores, errors, by), features, keep=[*errors.columns, LABEL, SCORE])
+    cell = [*by, LABEL, "last_passed"]
+    values = long_form(scores.select("*", _last_step_passed()), features, keep=cell)
+    sums = summarise(values, [*cell, "feature"], mass="sum(value)", n="count(value)")
+
+    def mean_of_negatives(side: str) -> Column:
+        chosen = f"FILTER (WHERE {LABEL} = 0 AND {side})"
+        return ratio(f"sum(mass) {chosen}", f"sum(n) {chosen}")
+
     means = summarise(
-        values,
-        [*by, "feature", *errors.columns[len(by) :]],
-        fp_mean=F.expr(f"avg(value) FILTER (WHERE {LABEL} = 0 AND {SCORE} >= threshold)"),
-        tn_mean=F.expr(f"avg(value) FILTER (WHERE {LABEL} = 0 AND {SCORE} < threshold)"),
+        attach(sums, best.select(*by, "step", *errors), by),
+        [*by, "feature", *errors],
+        fp_mean=mean_of_negatives("last_passed >= step"),
+        tn_mean=mean_of_negatives("last_passed < step"),
     )
-    return means.withColumn("diff_pct", F.expr(f"(fp_mean - tn_mean) * {_share('100', 'tn_mean')}"))
+    return means.withColumn("diff_pct", F.expr("fp_mean - tn_mean") * _share(100, "tn_mean"))

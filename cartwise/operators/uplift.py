@@ -27,6 +27,12 @@ UPLIFT_SEGMENTS = {
     "High Uplift": math.inf,
 }
 
+_ARM_SUMS = {
+    "treated": "treatment",
+    "treated_orders": "treatment * outcome",
+    "control_orders": "(1 - treatment) * outcome",
+}
+
 
 def with_uplift(predictions: DataFrame) -> DataFrame:
     """Keep the rows that have both probabilities and add their difference as ``uplift_score``."""
@@ -34,14 +40,6 @@ def with_uplift(predictions: DataFrame) -> DataFrame:
     return complete.withColumn("uplift_score", F.expr("pred_treated - pred_control"))
 
 
-def _arm_sums() -> dict:
-    return {
-        "treated": "treatment",
-        "treated_orders": F.expr("treatment * outcome"),
-        "control_orders": F.expr("(1 - treatment) * outcome"),
-    }
-
-
 def uplift_segments(scored: DataFrame) -> DataFrame:
     """Sessions from those an offer puts off to those it wins, and ``All`` of them together."""
     segments = scored.withColumn("segment", band("uplift_score", UPLIFT_SEGMENTS)).rollup("segment")
@@ -70,7 +68,7 @@ def qini_curve(scored: DataFrame, key: str = "session_id") -> DataFrame:
         return f"({treated_rate} - {control_rate}) * {rows}"
 
     curve = checkpoint(
-        ranked(known, [-F.col("uplift_score"), key], sums=_arm_sums()).selectExpr(
+        ranked(known, ["-uplift_score", key], sums=_ARM_SUMS).selectExpr(
             key,
             "rank AS uplift_rank",
             "treated_so_far",
@@ -80,7 +78,7 @@ def qini_curve(scored: DataFrame, key: str = "session_id") -> DataFrame:
             "group_size",
         )
     )
-    return attach(curve, summarise(curve, qini_coefficient=F.expr("avg(qini - baseline)")))
+    return attach(curve, summarise(curve, qini_coefficient="avg(qini - baseline)"))
 
 
 def qini_summary(curve: DataFrame, percent: float = 10) -> DataFrame:
@@ -92,12 +90,12 @@ def qini_summary(curve: DataFrame, percent: float = 10) -> DataFrame:
 def effect_by_quantile(scored: DataFrame, value: str, bins: int = 4) -> DataFrame:
     """Observed against predicted effect in each quantile bin that holds both arms, with a t-test."""
     known = scored.dropna(subset=["outcome"])
-    sums = {**_arm_sums(), "uplift": "uplift_score"}
+    sums = {**_ARM_SUMS, "uplift": "uplift_score"}
     segments = summarise(
         bin_values(distribution(known, value, sums=sums), bins),
         [F.expr("concat('Q', bin) AS segment")],
-        sessions=F.sum("n"),
-        control=F.expr("sum(n - treated)"),
+        sessions="sum(n)",
+        control="sum(n - treated)",
         **{name: F.sum(name) for name in sums},
     ).where("treated > 0 AND control > 0")
     effect = "(treated_orders / treated - control_orders / control)"
@@ -127,7 +125,7 @@ def treatment_policy(
     Nobody is treated if no offer pays for itself.
     """
     sums = {"uplift": fixed_point("uplift_score")}
-    rows = ranked(scored.select(key, "uplift_score"), [-F.col("uplift_score"), key], sums=sums)
+    rows = ranked(scored.select(key, "uplift_score"), ["-uplift_score", key], sums=sums)
     benefit = order_value * F.col("uplift_score") - cost
     spent = float(cost) * F.col("rank")
     earned = order_value * F.col("uplift_so_far").cast("double")
@@ -148,8 +146,8 @@ def policy_cutoff(policy: DataFrame) -> DataFrame:
     last_treated = F.expr("if(treat, benefit_rank, NULL)")
     return summarise(
         policy,
-        candidates=F.count("*"),
-        treated=F.count_if("treat"),
+        candidates="count(*)",
+        treated="count_if(treat)",
         expected_profit=F.coalesce(F.max_by("cumulative_profit", last_treated), F.lit(0.0)),
         roi_pct=F.max_by("roi_pct", last_treated),
     )

@@ -1,29 +1,58 @@
-"""The frames that many jobs start from. All are lazy, so Spark prunes what a job does not use."""
+"""The frames that many jobs start from.
+
+A table that an earlier job stored in the data folder is read as it is. Otherwise it is derived
+lazily from the raw tables, so Spark prunes what a job does not use.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators.catalogue import clean_item_properties
-from cartwise.operators.events import clean_events
-from cartwise.operators.features import session_features
-from cartwise.operators.funnels import with_validity
+from cartwise.operators.events import EVENT_COLUMNS, clean_events
+from cartwise.operators.features import feature_table, with_engagement
+from cartwise.operators.funnels import funnel_table
+from cartwise.operators.monitoring import LOGGED_INPUTS
 from cartwise.operators.scores import scored_only
-from cartwise.operators.sessions import session_summary
-from cartwise.sources.tables import read_table
+from cartwise.operators.sessions import session_table
+from cartwise.sources.scratch import checkpoint
+from cartwise.sources.tables import has_table, read_table
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean click events."""
+    if has_table(spark, data_dir, "events_clean"):
+        return read_table(spark, data_dir, "events_clean", EVENT_COLUMNS)
     return clean_events(read_table(spark, data_dir, "events_raw"))
 
 
+def _from_events(
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return build(read_events(spark, data_dir))
+
+
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session, with its counts, its funnel and whether that is valid."""
-    return with_validity(session_summary(read_events(spark, data_dir)))
+    """Every session with its bounds and event counts."""
+    return _from_events(spark, data_dir, "sessions", session_table)
+
+
+def read_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session with its funnel and whether that is valid."""
+    return _from_events(spark, data_dir, "session_funnels", funnel_table)
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table."""
-    return session_features(read_events(spark, data_dir))
+    return _from_events(spark, data_dir, "ml_features", feature_table)
+
+
+def read_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table, for jobs that pass over it several times."""
+    features = read_features(spark, data_dir)
+    return features if has_table(spark, data_dir, "ml_features") else checkpoint(features)
 
 
 def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,5 +61,17 @@ def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged sessions that received a score."""
-    return scored_only(read_table(spark, data_dir, "score_log"))
+    """The scored sessions of ``score_log``, or without that table the stored ``test_predictions``."""
+    if has_table(spark, data_dir, "score_log") or not has_table(spark, data_dir, "test_predictions"):
+        return scored_only(read_table(spark, data_dir, "score_log"))
+    return scored_only(read_table(spark, data_dir, "test_predictions"))
+
+
+def read_scores_with_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored sessions with their early activity, taken from the modelling table if it was not logged."""
+    scores = read_scores(spark, data_dir)
+    unlogged = [column for column in LOGGED_INPUTS if column not in scores.columns]
+    if unlogged:
+        inputs = read_features(spark, data_dir).select("session_id", *unlogged)
+        scores = scores.join(inputs, "session_id", "left")
+    return with_engagement(scores)

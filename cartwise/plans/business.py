@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import business, features, sketches
-from cartwise.plans._inputs import read_events, read_features, read_scores, read_sessions
+from cartwise.plans._inputs import read_events, read_features, read_funnels, read_scores
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
 
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of valid traffic: sessions, visitors, dates and conversion."""
-    return business.traffic_summary(features.labelled(read_sessions(spark, data_dir)))
+    return business.traffic_summary(features.labelled(read_funnels(spark, data_dir)))
 
 
-def business_impact_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def business_impact_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project monthly revenue, cost and return of contacting top-scored traffic, per model and budget."""
     scores = read_scores(spark, data_dir)
     traffic = checkpoint(traffic_summary(spark, data_dir))
@@ -35,9 +33,7 @@ def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.segment_lift(read_features(spark, data_dir), dimensions, quartiles)
 
 
-def approx_distinct_visitors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily visitor sketches per stage, and estimate daily, weekly and total reach from them."""
     daily = sketches.daily_visitor_sketches(read_events(spark, data_dir))
     return sketches.visitors_by_period(TableStore(spark, output_dir).replace("visitor_sketches", daily))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import catalogue, hierarchy, quality
-from cartwise.plans._inputs import read_events, read_properties
-from cartwise.sources.scratch import checkpoint
+from cartwise.plans._inputs import read_events, read_funnels, read_properties
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
@@ -14,8 +13,9 @@ def _read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _touches_and_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    touches = hierarchy.category_touches(read_events(spark, data_dir), read_properties(spark, data_dir))
-    return touches, checkpoint(hierarchy.category_hierarchy(_read_edges(spark, data_dir)))
+    events, funnels = read_events(spark, data_dir), read_funnels(spark, data_dir)
+    touches = hierarchy.category_touches(events, funnels, read_properties(spark, data_dir))
+    return touches, hierarchy.category_hierarchy(_read_edges(spark, data_dir))
 
 
 def latest_item_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,7 @@ def property_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.property_pareto(read_table(spark, data_dir, "item_properties_raw"))
 
 
-def build_item_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def build_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table of current item attributes, export it as CSV and report its quality."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "item_properties_raw")
     items = store.replace("item_features", catalogue.item_table(raw))
@@ -66,9 +64,7 @@ def events_with_item_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.with_item_state(events, read_properties(spark, data_dir))
 
 
-def build_category_tree(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def build_category_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table that gives each category its root and depth, and report the tree's shape."""
     store = TableStore(spark, output_dir)
     tree = hierarchy.category_table(_read_edges(spark, data_dir))

@@ -17,7 +17,8 @@ latest AS (
 )"""
 
 _TEXTS = ", ".join(
-    f"max(value) FILTER (property = '{name}') AS {name}" for name in ("price", "title", "brand", "color", "size")
+    f"max(value) FILTER (property = '{name}') AS {name}"
+    for name in ("price", "title", "brand", "color", "size")
 )
 
 _ITEMS = f"""{LATEST},
@@ -30,7 +31,8 @@ items AS (
 TREE = """
 tree AS (
     WITH RECURSIVE paths AS (
-        SELECT categoryid, parentid, [categoryid] AS path FROM category_tree_raw WHERE coalesce(parentid, 0) = 0
+        SELECT categoryid, parentid, [categoryid] AS path
+        FROM category_tree_raw WHERE coalesce(parentid, 0) = 0
         UNION ALL
         SELECT below.categoryid, below.parentid, list_append(path, below.categoryid)
         FROM paths JOIN category_tree_raw below ON nullif(below.parentid, 0) = paths.categoryid
@@ -50,7 +52,8 @@ ASOF LEFT JOIN (
 
 
 LATEST_ITEM_PROPERTIES = f"""
-WITH {LATEST} SELECT itemid, property, value, event_ts_ms, records, length(value) > 1000 AS is_long FROM latest
+WITH {LATEST}
+SELECT itemid, property, value, event_ts_ms, records, length(value) > 1000 AS is_long FROM latest
 """
 
 PIVOT_ITEM_PROPERTIES = f"""

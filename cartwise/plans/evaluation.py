@@ -1,12 +1,11 @@
-"""Jobs that evaluate and use the conversion scores in ``score_log``, model by model."""
+"""Jobs that evaluate and use conversion scores, model by model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.concurrency import run_together
 from cartwise.operators import evaluation, monitoring, profiling, scores, sketches, targeting, thresholds
-from cartwise.operators.features import engagement_columns
 from cartwise.operators.scores import PER_MODEL, SCORE
-from cartwise.plans._inputs import read_scores
+from cartwise.plans._inputs import read_scores, read_scores_with_inputs
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
@@ -86,9 +85,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sessions wrongly predicted to buy differ from those rightly predicted not to."""
-    scored = read_scores(spark, data_dir).withColumns(engagement_columns())
     features = [*monitoring.LOGGED_INPUTS, "event_density", "engagement_score"]
-    return thresholds.error_analysis(scored, features)
+    return thresholds.error_analysis(read_scores_with_inputs(spark, data_dir), features)
 
 
 def cumulative_gains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +115,7 @@ def topk_composition(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_engagement_score": "engagement_score",
         "bounce_rate": "is_bounce",
     }
-    return targeting.topk_composition(read_scores(spark, data_dir).withColumns(engagement_columns()), means)
+    return targeting.topk_composition(read_scores_with_inputs(spark, data_dir), means)
 
 
 def weekly_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

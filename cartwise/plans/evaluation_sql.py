@@ -46,7 +46,8 @@ WITH {_CURVES}
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS point,
        score AS threshold, tp, fp, tpr, fpr, tp / (tp + fp) AS "precision",
        tpr + fpr IS NOT NULL
-           AND row_number() OVER (PARTITION BY model_name ORDER BY separation DESC, score DESC) = 1 AS is_youden
+           AND row_number() OVER (PARTITION BY model_name ORDER BY separation DESC, score DESC)
+                      = 1 AS is_youden
 FROM curves
 """
 
@@ -87,7 +88,8 @@ bins AS (
     SELECT *, low + (bin - 1) * width AS lo, low + bin * width AS hi
     FROM (SELECT *, unnest(range(1, 51))::INT AS bin FROM extents)
 )
-SELECT b.model_name, b.population, bin, lo, hi, count(score) AS sessions, count(score) / (n * width) AS density
+SELECT b.model_name, b.population, bin, lo, hi, count(score) AS sessions,
+       count(score) / (n * width) AS density
 FROM bins b LEFT JOIN populations p
   ON b.model_name = p.model_name AND b.population = p.population
  AND score >= lo - 1e-9 AND score < if(bin = 50, hi + 1, hi - 1e-9)
@@ -119,7 +121,8 @@ SELECT session_id, visitorid, model_name, 1 - score AS risk_score,
 FROM scores WHERE 1 - score >= 0.9
 """
 
-_CELLS = """count(*) FILTER (predicted AND target = 1) AS tp, count(*) FILTER (predicted AND target = 0) AS fp,
+_CELLS = """count(*) FILTER (predicted AND target = 1) AS tp,
+       count(*) FILTER (predicted AND target = 0) AS fp,
            count(*) FILTER (NOT predicted AND target = 0) AS tn,
            count(*) FILTER (NOT predicted AND target = 1) AS fn"""
 
@@ -174,7 +177,8 @@ SELECT model_name, 'macro_avg', avg("precision"), avg(recall), avg(f1), sum(supp
 FROM classes GROUP BY model_name
 UNION ALL
 SELECT model_name, 'weighted_avg', sum("precision" * support) / sum(support),
-       sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)::BIGINT, max(accuracy)
+       sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)::BIGINT,
+       max(accuracy)
 FROM classes GROUP BY model_name
 """
 
@@ -202,7 +206,8 @@ CUMULATIVE_GAINS = f"""
 WITH {SCORES}
 SELECT *, avg(lift) OVER (PARTITION BY model_name, block) AS block_lift
 FROM (
-    SELECT session_id, model_name, score_rank, hits AS positives_so_far, 100 * score_rank / n AS population_pct,
+    SELECT session_id, model_name, score_rank, hits AS positives_so_far,
+           100 * score_rank / n AS population_pct,
            hits / nullif(positives, 0) AS gain, gain * n / score_rank AS lift,
            ceil(score_rank / greatest(n // 20, 1))::INT AS block
     FROM scores
@@ -210,7 +215,8 @@ FROM (
 """
 
 LIFT_BLOCKS = f"""
-SELECT model_name, block, count(*) AS sessions, avg(population_pct) AS avg_population_pct, avg(lift) AS block_lift
+SELECT model_name, block, count(*) AS sessions, avg(population_pct) AS avg_population_pct,
+       avg(lift) AS block_lift
 FROM ({CUMULATIVE_GAINS}) GROUP BY ALL
 """
 
@@ -223,7 +229,8 @@ budgets AS (
 TOPK_METRICS = f"""
 WITH {BUDGETS}
 SELECT model_name, share || '.0%' AS target_pct, score_rank AS k,
-       {half_up("100 * hits", "k", places=3)} AS precision_at_k, {half_up("hits * n", "k * positives")} AS lift,
+       {half_up("100 * hits", "k", places=3)} AS precision_at_k,
+       {half_up("hits * n", "k * positives")} AS lift,
        {half_up("100 * hits", "greatest(positives, 1)")} AS recall_at_k
 FROM budgets
 """

@@ -1,11 +1,10 @@
 """Jobs that plan, assign and read out A/B tests and adaptive campaigns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.operators import bandits, business, experiments, features, funnels
 from cartwise.operators.groups import summarise
-from cartwise.plans._inputs import read_sessions
+from cartwise.plans._inputs import read_funnels
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import read_table
 
@@ -20,14 +19,14 @@ def _read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the sessions and days that a test needs for each visitor type, from measured traffic."""
-    sessions = features.with_history_features(features.labelled(read_sessions(spark, data_dir)))
+    sessions = features.with_history_features(features.labelled(read_funnels(spark, data_dir)))
     return experiments.sample_size_plan(sessions, "user_type")
 
 
 def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign cart-intent visitors to arms at random but repeatably, and draw the test sample."""
-    carted = funnels.valid_only(read_sessions(spark, data_dir)).where(funnels.reached_early("addtocart"))
-    visitors = checkpoint(summarise(carted, ["visitorid"], cart_sessions=F.count("*")))
+    carted = funnels.valid_only(read_funnels(spark, data_dir)).where(funnels.reached_early("addtocart"))
+    visitors = checkpoint(summarise(carted, ["visitorid"], cart_sessions="count(*)"))
     return experiments.assign_variants(visitors)
 
 
@@ -43,7 +42,7 @@ def experiment_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guard each test with the click log: compare its arms' funnels from first exposure on."""
-    return experiments.experiment_funnel(_read_units(spark, data_dir), read_sessions(spark, data_dir))
+    return experiments.experiment_funnel(_read_units(spark, data_dir), read_funnels(spark, data_dir))
 
 
 def bandit_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:

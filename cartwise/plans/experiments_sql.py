@@ -32,7 +32,8 @@ FROM sizes
 """
 
 CART_INTENT_VISITORS = f"""
-WITH {SESSIONS} SELECT visitorid, count(*) AS cart_sessions FROM valid_sessions WHERE addtocarts_so_far > 0 GROUP BY 1
+WITH {SESSIONS}
+SELECT visitorid, count(*) AS cart_sessions FROM valid_sessions WHERE addtocarts_so_far > 0 GROUP BY 1
 """
 
 
@@ -45,7 +46,8 @@ def _arm(variant: str) -> str:
         count(*) FILTER (variant_name = '{variant}') AS {arm}_units,
         count(*) FILTER (variant_name = '{variant}' AND converted = 1) AS {arm}_conversions,
         {arm}_conversions / {n} AS {p},
-        if({p} = 0, 0, ({centre} - {reach}) / {scale}) AS {arm}_low, ({centre} + {reach}) / {scale} AS {arm}_high"""
+        if({p} = 0, 0, ({centre} - {reach}) / {scale}) AS {arm}_low,
+       ({centre} + {reach}) / {scale} AS {arm}_high"""
 
 
 AB_TEST_READOUT = f"""
@@ -64,11 +66,15 @@ FROM (SELECT *, {normal_tail("z_score")} AS p_value FROM tests)
 
 EXPERIMENT_ROI = f"""
 WITH {_UNITS},
-spans AS (SELECT experiment, max(exposed_at)::DATE - min(exposed_at)::DATE + 1 AS days FROM exposures GROUP BY 1)
+spans AS (
+    SELECT experiment, max(exposed_at)::DATE - min(exposed_at)::DATE + 1 AS days FROM exposures GROUP BY 1
+)
 SELECT experiment, segment, count(*) * 30 / days AS monthly_units,
-       avg(converted) FILTER (variant_name = 'Treatment') - avg(converted) FILTER (variant_name = 'Control') AS lift,
+       avg(converted) FILTER (variant_name = 'Treatment')
+           - avg(converted) FILTER (variant_name = 'Control') AS lift,
        monthly_units * lift * 85 AS revenue, monthly_units * 0.5 AS cost, revenue - cost AS net_benefit,
-       100 * net_benefit / cost AS roi_pct, 12 * net_benefit AS annual_net, 0.5::DOUBLE / 85 AS break_even_lift
+       100 * net_benefit / cost AS roi_pct, 12 * net_benefit AS annual_net,
+       0.5::DOUBLE / 85 AS break_even_lift
 FROM (SELECT *, unnest(['all', 'device:' || coalesce(device, 'unknown')]) AS segment FROM units)
 JOIN spans USING (experiment)
 GROUP BY experiment, segment, days HAVING count(DISTINCT variant_name) = 2
@@ -88,7 +94,8 @@ GROUP BY 1, 2
 _ARMS = """
 pulls AS (SELECT DISTINCT * FROM bandit_log WHERE reward IS NOT NULL),
 arms AS (
-    SELECT campaign, arm, count(*) AS pulls, sum(reward)::BIGINT AS successes, sum(reward) / count(*) AS success_rate,
+    SELECT campaign, arm, count(*) AS pulls, sum(reward)::BIGINT AS successes,
+           sum(reward) / count(*) AS success_rate,
            count(*) / sum(count(*)) OVER (PARTITION BY campaign) AS pull_share,
            1 + successes AS posterior_alpha, 1 + count(*) - successes AS posterior_beta,
            row_number() OVER (PARTITION BY campaign ORDER BY success_rate DESC, arm) = 1 AS is_best

@@ -5,38 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.models.encoding import Encoding
 from cartwise.operators import features, splits
 from cartwise.operators.features import FEATURES, LABEL
-from cartwise.plans._inputs import read_events, read_features, read_sessions
+from cartwise.operators.funnels import DECISION_WINDOW_SECONDS
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
+from cartwise.plans._inputs import read_events, read_features, read_funnels, read_stored_features
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
 
-def build_ml_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_ml_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_s: int = IDLE_LIMIT_SECONDS,
+    window_s: int = DECISION_WINDOW_SECONDS,
+) -> DataFrame:
     """Replace the modelling table: a label and 24 leak-free features for each valid session."""
-    return TableStore(spark, output_dir).replace("ml_features", read_features(spark, data_dir))
+    table = features.feature_table(read_events(spark, data_dir), gap_s, window_s)
+    return TableStore(spark, output_dir).replace("ml_features", table)
 
 
 def prefix_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each valid session's first five minutes, using nothing that reveals a purchase."""
-    frame = features.decision_frame(read_events(spark, data_dir))
-    return features.with_activity_features(frame).select("session_id", *features.ACTIVITY_FEATURES)
+    return read_features(spark, data_dir).select("session_id", *features.ACTIVITY_FEATURES)
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar features for each valid session from its decision time."""
-    dated = features.with_calendar_features(features.labelled(read_sessions(spark, data_dir)))
+    dated = features.with_calendar_features(features.labelled(read_funnels(spark, data_dir)))
     return dated.select("session_id", "decision_time", *features.CALENDAR_FEATURES)
 
 
 def visitor_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe what each visitor had done before a valid session began."""
-    history = features.with_history_features(features.labelled(read_sessions(spark, data_dir)))
+    history = features.with_history_features(features.labelled(read_funnels(spark, data_dir)))
     return history.select("session_id", "visitorid", *features.HISTORY_FEATURES)
 
 
 def time_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split valid sessions into past and future, and weight training rows against imbalance."""
-    valid = features.labelled(read_sessions(spark, data_dir))
+    valid = features.labelled(read_funnels(spark, data_dir))
     sessions = checkpoint(valid.select("session_id", LABEL, "session_start"))
     by_quantile = splits.split_by_time_quantile(sessions, column="quantile_split")
     divided = splits.split_last_days(by_quantile, column="holdout_split")
@@ -54,6 +62,7 @@ def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and standardise the features with statistics from the training rows only."""
-    divided = splits.split_last_days(checkpoint(read_features(spark, data_dir)))
-    encoding = Encoding.fit(divided.where("split = 'train'"), FEATURES)
-    return encoding.standardise(divided.select("session_id", "split", *FEATURES))
+    divided = splits.split_last_days(read_stored_features(spark, data_dir))
+    train = divided.where("split = 'train'")
+    encoding = Encoding.fit(train, FEATURES).standardised(train)
+    return encoding.apply(divided.select("session_id", "split", *FEATURES))

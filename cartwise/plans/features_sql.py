@@ -11,7 +11,8 @@ PREFIX_FEATURES = f"WITH {FEATURES} SELECT session_id, {', '.join(features.ACTIV
 
 TEMPORAL_FEATURES = f"""
 WITH {FEATURES}
-SELECT session_id, session_start + INTERVAL 300 SECOND AS decision_time, {", ".join(features.CALENDAR_FEATURES)}
+SELECT session_id, session_start + INTERVAL 300 SECOND AS decision_time,
+       {", ".join(features.CALENDAR_FEATURES)}
 FROM features
 """
 

@@ -4,91 +4,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.functions.utc import SATURDAY, monday_of, utc_date, utc_hour, utc_weekday
 from cartwise.operators import funnels, seasonality, significance
-from cartwise.plans._inputs import read_events, read_sessions
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, session_summary
+from cartwise.plans._inputs import read_events, read_funnels
 from cartwise.sources.store import TableStore
 
 
 def build_session_funnels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
     """Replace the funnel table, marking sessions whose stages are missing or out of order."""
     store = TableStore(spark, output_dir)
-    stored = store.replace("session_funnels", funnels.funnel_table(read_events(spark, data_dir)))
+    stored = store.replace("session_funnels", funnels.funnel_table(read_events(spark, data_dir), gap_s))
     store.report(funnel_rates=funnels.conversion_rates(stored))
     return stored
 
 
 def funnel_kpi_lock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the canonical funnel figures, against which later analyses are reconciled."""
-    return funnels.kpi_lock(read_sessions(spark, data_dir))
+    return funnels.kpi_lock(read_funnels(spark, data_dir))
 
 
 def weekly_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stage counts and conversion rates of each week, to see which step moved."""
     week = monday_of(utc_date("session_start"))
-    weekly = read_sessions(spark, data_dir).withColumn("week_start", week)
+    weekly = read_funnels(spark, data_dir).withColumn("week_start", week)
     return funnels.conversion_rates(weekly, by=["week_start"])
 
 
 def funnel_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many sessions the funnel figures exclude, and why."""
-    return funnels.funnel_validity(read_sessions(spark, data_dir))
+    return funnels.funnel_validity(read_funnels(spark, data_dir))
 
 
 def funnel_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count valid sessions reaching and leaving each stage, in full and as seen five minutes in."""
-    return funnels.stage_counts(read_sessions(spark, data_dir))
+    return funnels.stage_counts(read_funnels(spark, data_dir))
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where valid sessions leave the funnel."""
-    return funnels.funnel_dropoff(read_sessions(spark, data_dir))
+    return funnels.funnel_dropoff(read_funnels(spark, data_dir))
 
 
 def behaviour_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the length and activity of sessions that bought with those that did not."""
-    return funnels.behaviour_by_outcome(read_sessions(spark, data_dir))
+    return funnels.behaviour_by_outcome(funnels.with_validity(session_summary(read_events(spark, data_dir))))
 
 
 def conversion_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long buyers take from first view to cart to purchase."""
-    return funnels.conversion_speed(read_sessions(spark, data_dir))
+    return funnels.conversion_speed(read_funnels(spark, data_dir))
 
 
 def visitor_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment visitors by how many valid sessions they had."""
-    return funnels.visitor_frequency(read_sessions(spark, data_dir))
+    return funnels.visitor_frequency(read_funnels(spark, data_dir))
 
 
 def conversion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show traffic and conversion by hour of day, marking the best and the worst hour."""
-    return seasonality.conversion_by_hour(read_sessions(spark, data_dir))
+    return seasonality.conversion_by_hour(read_funnels(spark, data_dir))
 
 
 def conversion_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show traffic and conversion by weekday, and the gap between working days and weekends."""
-    return seasonality.conversion_by_weekday(read_sessions(spark, data_dir))
+    return seasonality.conversion_by_weekday(read_funnels(spark, data_dir))
 
 
 def conversion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show traffic and conversion for every hour of the week, for timing campaigns."""
-    return seasonality.conversion_by_weekday_and_hour(read_sessions(spark, data_dir))
+    return seasonality.conversion_by_weekday_and_hour(read_funnels(spark, data_dir))
 
 
 def daily_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track sessions and conversion day by day, with a moving average over seven rates."""
-    return seasonality.daily_conversion_trend(read_sessions(spark, data_dir))
+    return seasonality.daily_conversion_trend(read_funnels(spark, data_dir))
 
 
 def hour_conversion_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether conversion depends on the hour at which a session starts."""
-    valid = funnels.valid_only(read_sessions(spark, data_dir))
+    valid = funnels.valid_only(read_funnels(spark, data_dir))
     return significance.chi_square_test(valid, utc_hour("session_start"), "has_transaction")
 
 
 def weekend_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test by ranks whether working-day and weekend sessions convert differently."""
-    valid = funnels.valid_only(read_sessions(spark, data_dir))
+    valid = funnels.valid_only(read_funnels(spark, data_dir))
     on_workday = utc_weekday("session_start") < SATURDAY
     return significance.mann_whitney_test(valid, "has_transaction", on_workday).withColumnsRenamed(
         {"first_size": "workday_sessions", "second_size": "weekend_sessions"}

@@ -25,7 +25,8 @@ SELECT * EXCLUDE (with_view, with_addtocart, with_transaction) FROM (SELECT {_RA
 """
 
 WEEKLY_FUNNEL_RATES = f"""
-WITH {SESSIONS} SELECT date_trunc('week', session_start)::DATE AS week_start, {_RATES} FROM sessions GROUP BY 1
+WITH {SESSIONS}
+SELECT date_trunc('week', session_start)::DATE AS week_start, {_RATES} FROM sessions GROUP BY 1
 """
 
 _SHARE = f"count(*) AS sessions, {half_up('100 * count(*)', 'sum(count(*)) OVER ()')} AS pct_of_sessions"
@@ -94,7 +95,8 @@ FROM (SELECT count(*) AS visits FROM valid_sessions GROUP BY visitorid) GROUP BY
 _CONVERSION = "count(*) AS sessions, sum(target)::BIGINT AS conversions, sum(target) / count(*) AS conv_rate"
 
 CONVERSION_BY_HOUR = f"""
-WITH {SESSIONS}, hours AS (SELECT hour(session_start)::INT AS hour, {_CONVERSION} FROM valid_sessions GROUP BY 1)
+WITH {SESSIONS},
+hours AS (SELECT hour(session_start)::INT AS hour, {_CONVERSION} FROM valid_sessions GROUP BY 1)
 SELECT *, hour = (SELECT first(hour ORDER BY conv_rate DESC, hour) FROM hours) AS is_peak,
        hour = (SELECT first(hour ORDER BY conv_rate, hour) FROM hours) AS is_trough
 FROM hours
@@ -145,7 +147,8 @@ cells AS (
     FROM hours
 ),
 test AS (
-    SELECT coalesce(sum(observed), 0)::BIGINT AS sessions, coalesce(max(degrees), 0)::INT AS degrees_of_freedom,
+    SELECT coalesce(sum(observed), 0)::BIGINT AS sessions,
+           coalesce(max(degrees), 0)::INT AS degrees_of_freedom,
            coalesce(sum(pow(greatest(abs(observed - expected) - if(degrees = 1, 0.5, 0), 0), 2)
                         / nullif(expected, 0)) FILTER (degrees > 0), 0) AS chi_square
     FROM cells

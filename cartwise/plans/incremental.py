@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import catalogue
 from cartwise.operators.events import clean_events
-from cartwise.operators.sessions import SESSION_COLUMNS, extend_sessions
+from cartwise.operators.sessions import extend_sessions
 from cartwise.sources.batches import DEFAULT_BATCHES, UpsertTable, time_batches
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
@@ -23,12 +23,13 @@ def _apply_loads(
     """Replace the stored rows of each batch's keys by their merge with the batch's raw rows."""
     table = UpsertTable(store, name, key, merge(None, raw).schema)
     for batch_id, batch in time_batches(raw, "load_timestamp", batches, after=table.last_batch()):
-        table.upsert(batch_id, merge(table.rows_for(batch), batch))
+        stored = None if table.last_batch() is None else table.rows_for(batch)
+        table.upsert(batch_id, merge(stored, batch))
     return table.fold()
 
 
 def _merge_sessions(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
-    return extend_sessions(stored, clean_events(raw)).select(*SESSION_COLUMNS)
+    return extend_sessions(stored, clean_events(raw))
 
 
 def _merge_properties(stored: DataFrame | None, raw: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that load the delivered CSV files, which ``landing_lines`` holds line by line."""
+"""Jobs that load the delivered CSV files.
+
+The data folder holds either the files themselves or a ``landing_lines`` table with their lines.
+"""
 
 from functools import partial
 
@@ -9,17 +12,15 @@ from cartwise.concurrency import run_together
 from cartwise.operators.groups import stack, summarise
 from cartwise.sources import csv_feeds
 from cartwise.sources.csv_feeds import FEEDS, Feed, FeedLoad
-from cartwise.sources.landing import unpack_landing
+from cartwise.sources.landing import open_delivery
 from cartwise.sources.store import TableStore
-from cartwise.sources.tables import read_table
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *feeds: Feed) -> list[FeedLoad]:
-    lines = read_table(spark, data_dir, "landing_lines")
-    delivery = unpack_landing(lines.where(F.col("feed").isin(*[feed.name for feed in feeds])))
     store = TableStore(spark, output_dir)
-    loads = [partial(csv_feeds.load_feed, store, feed, delivery[feed.name]) for feed in feeds]
-    return run_together(spark, *loads)
+    with open_delivery(spark, data_dir, feeds) as delivery:
+        loads = [partial(csv_feeds.load_feed, store, feed, delivery[feed.name]) for feed in feeds]
+        return run_together(spark, *loads)
 
 
 def _loaded_rows(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
@@ -37,24 +38,18 @@ def load_events_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _loaded_rows(spark, data_dir, output_dir, csv_feeds.EVENTS)
 
 
-def load_item_properties_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_item_properties_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all item property CSV files, keeping long, quoted and non-ASCII values intact."""
     return _loaded_rows(spark, data_dir, output_dir, csv_feeds.ITEM_PROPERTIES)
 
 
-def load_category_tree_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_category_tree_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the category CSV files, taking the first good line of a category that is listed twice."""
     return _loaded_rows(spark, data_dir, output_dir, csv_feeds.CATEGORY_TREE)
 
 
-def rejected_line_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def rejected_line_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each feed's rejected CSV lines by reason, with an example to show the supplier."""
     loads = _load(spark, data_dir, output_dir, *FEEDS)
     rejected = stack(load.rejected.withColumn("feed", F.lit(load.feed.name)) for load in loads)
-    return summarise(rejected, ["feed", "reject_reason"], lines=F.count("*"), example=F.min("line"))
+    return summarise(rejected, ["feed", "reject_reason"], lines="count(*)", example="min(line)")

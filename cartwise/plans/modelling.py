@@ -1,7 +1,6 @@
 """Jobs that train conversion models on past sessions and judge them on the last 14 days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.models import conversion, explain
 from cartwise.models.conversion import candidates
@@ -9,21 +8,14 @@ from cartwise.models.learners import Forest
 from cartwise.operators.features import KEYS, LABEL
 from cartwise.operators.scores import SCORE
 from cartwise.operators.splits import holdout
-from cartwise.plans._inputs import read_features
-from cartwise.sources.scratch import checkpoint
+from cartwise.plans._inputs import read_stored_features
 from cartwise.sources.store import TableStore
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(read_features(spark, data_dir))
-
-
-def train_conversion_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def train_conversion_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the three candidate models, pick the best, and publish its held-out scores."""
     store = TableStore(spark, output_dir)
-    best = conversion.best_model_predictions(store, _stored_features(spark, data_dir))
+    best = conversion.best_model_predictions(store, read_stored_features(spark, data_dir))
     predictions = store.replace("test_predictions", best)
     store.export("test_predictions", predictions, "csv")
     return predictions
@@ -31,16 +23,14 @@ def train_conversion_models(
 
 def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the baseline, a regularised and class-balanced logistic regression, and score the holdout."""
-    store, features = TableStore(spark, output_dir), _stored_features(spark, data_dir)
+    store, features = TableStore(spark, output_dir), read_stored_features(spark, data_dir)
     trial = conversion.try_models(store, features, candidates("logistic"))
     return trial.scores.select("session_id", LABEL, SCORE)
 
 
-def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit two class-weighted boosted tree models with early stopping, and score the holdout."""
-    store, features = TableStore(spark, output_dir), _stored_features(spark, data_dir)
+    store, features = TableStore(spark, output_dir), read_stored_features(spark, data_dir)
     trial = conversion.try_models(store, features, candidates("boosted_categorical", "boosted_subsampled"))
     return trial.scores.select("model_name", "session_id", LABEL, SCORE)
 
@@ -48,23 +38,25 @@ def train_boosted_trees(
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "logistic"
 ) -> DataFrame:
-    """Train and save a model, then score every valid session with the copy loaded from storage."""
-    store, features = TableStore(spark, output_dir), _stored_features(spark, data_dir)
-    conversion.fit_and_save(store, holdout(features).train, candidates(model_name))
-    scored = conversion.score_sessions(conversion.load_model(store, model_name), features)
+    """Score every valid session in bulk with a model loaded from storage.
+
+    The model is trained first unless the output folder already holds it.
+    """
+    store, features = TableStore(spark, output_dir), read_stored_features(spark, data_dir)
+    scored = conversion.score_sessions(conversion.load_or_train(store, model_name, features), features)
     return store.replace("session_scores", scored.select(*KEYS, LABEL, SCORE, "risk_score"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much a boosted model and a random forest rely on them."""
     learners = {**candidates("boosted_categorical"), "forest": Forest()}
-    models = conversion.fit_models(holdout(_stored_features(spark, data_dir)).train, learners)
+    models = conversion.fit_models(holdout(read_stored_features(spark, data_dir)).train, learners)
     return explain.feature_importance(spark, models)
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every held-out session's boosted score as additive contributions of its features."""
-    train, test = holdout(_stored_features(spark, data_dir))
+    train, test = holdout(read_stored_features(spark, data_dir))
     (model,) = conversion.fit_models(train, candidates("boosted_subsampled")).values()
     return explain.feature_attributions(model, test, keep=["session_id", LABEL]).select(
         "session_id", "feature", LABEL, "contribution", "base_value", "margin", "mean_abs_contribution"

@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import correlation, profiling, quality
-from cartwise.operators.features import (
-    CATEGORICAL_FEATURES,
-    CONTINUOUS_FEATURES,
-    LABEL,
-    NUMERIC_FEATURES,
-)
+from cartwise.operators.features import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, LABEL, NUMERIC_FEATURES
 from cartwise.plans._inputs import read_features
 
 # Above this many events a minute, a session is taken for a robot's when density is binned.

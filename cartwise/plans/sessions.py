@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cartwise.concurrency import run_together
 from cartwise.functions.arithmetic import total
 from cartwise.operators import events, profiling, quality, sessions
-from cartwise.operators.funnels import FUNNEL_COLUMNS, valid_only
+from cartwise.operators.funnels import FUNNEL_COLUMNS, valid_only, with_validity
 from cartwise.operators.groups import stack, summarise
-from cartwise.operators.sessions import SESSION_COLUMNS
-from cartwise.plans._inputs import read_events, read_sessions
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, SESSION_COLUMNS
+from cartwise.plans._inputs import read_events, read_funnels, read_sessions
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore, require_format
 from cartwise.sources.tables import read_table, require_columns, run_query
@@ -40,17 +40,21 @@ def clean_events(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return clean.drop("cleaned_at")
 
 
-def sessionize_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sessionize_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
+) -> DataFrame:
     """Replace the table that gives every clean event its session and its position in it."""
     clean = read_events(spark, data_dir).withColumn("file_row", F.col("_metadata.row_index"))
-    numbered = sessions.sessionize(clean, tie_break="file_row").drop("file_row")
+    numbered = sessions.sessionize(clean, gap_s, tie_break="file_row").drop("file_row")
     return TableStore(spark, output_dir).replace("events_sessionized", numbered)
 
 
-def build_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
+) -> DataFrame:
     """Replace the session table: bounds, duration and event counts of every visit."""
     store = TableStore(spark, output_dir)
-    stored = store.replace("sessions", sessions.session_table(read_events(spark, data_dir)))
+    stored = store.replace("sessions", sessions.session_table(read_events(spark, data_dir), gap_s))
     store.report(session_overview=sessions.session_overview(stored).drop("unique_visitors"))
     return stored
 
@@ -75,21 +79,21 @@ def session_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def duration_percentile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact percentile curve of valid session length in minutes."""
-    valid = valid_only(read_sessions(spark, data_dir))
+    valid = valid_only(read_funnels(spark, data_dir))
     minutes = valid.selectExpr("session_duration_seconds / 60 AS duration_minutes")
     return profiling.percentile_curve(minutes, "duration_minutes")
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid sessions longer than the 99th percentile, which reports trim away."""
-    valid = valid_only(read_sessions(spark, data_dir))
+    valid = valid_only(read_funnels(spark, data_dir))
     durations = checkpoint(valid.select("session_id", "session_duration_seconds"))
     marked = profiling.with_quantile_threshold(durations, "session_duration_seconds", 0.99)
     return marked.where("is_outlier").selectExpr(*durations.columns, "threshold AS threshold_seconds")
 
 
 def _store_session_tables(store: TableStore, data_dir: str) -> dict[str, DataFrame]:
-    built = checkpoint(read_sessions(store.spark, data_dir))
+    built = checkpoint(with_validity(sessions.session_summary(read_events(store.spark, data_dir))))
     writes = [partial(store.replace, name, built.select(*cols)) for name, cols in SESSION_TABLES.items()]
     return dict(zip(SESSION_TABLES, run_together(store.spark, *writes), strict=True))
 
@@ -112,16 +116,16 @@ def parameterised_session_query(
 def _control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     of_sessions = summarise(
         tables["sessions"],
-        sessions=F.count("*"),
-        visitors=F.count_distinct("visitorid"),
+        sessions="count(*)",
+        visitors="count(DISTINCT visitorid)",
         events=total("total_events"),
     )
     of_funnels = summarise(
         tables["session_funnels"],
-        funnels=F.count_distinct("session_id"),
+        funnels="count(DISTINCT session_id)",
         valid_sessions=total("valid_funnel"),
-        valid_carts=total(F.expr("valid_funnel * has_addtocart")),
-        valid_purchases=total(F.expr("valid_funnel * has_transaction")),
+        valid_carts=total("valid_funnel * has_addtocart"),
+        valid_purchases=total("valid_funnel * has_transaction"),
     )
     return stack(row.unpivot([], row.columns, "metric", "value") for row in (of_sessions, of_funnels))
 

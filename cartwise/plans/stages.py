@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.concurrency import run_together
 from cartwise.models.conversion import best_model_predictions
 from cartwise.operators import catalogue, events, features, funnels, hierarchy, quality, sessions
-from cartwise.sources.csv_feeds import FEEDS, Delivery, Feed, load_feed
-from cartwise.sources.landing import find_delivery, unpack_landing
+from cartwise.sources.csv_feeds import FEEDS, Feed, load_feed
+from cartwise.sources.landing import open_delivery
 from cartwise.sources.store import TableStore
-from cartwise.sources.tables import RAW_TABLE_COLUMNS, read_table, require_columns
+from cartwise.sources.tables import RAW_TABLE_COLUMNS, require_columns
 
 logger = logging.getLogger(__name__)
 
@@ -24,76 +26,85 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _derivations(store: TableStore) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
-    """Each derived table with the table it is built from and how, in dependency order."""
-    return {
-        "events_clean": ("events_raw", events.event_table),
-        "events_sessionized": ("events_clean", partial(sessions.sessionize, tie_break="event_id")),
-        "sessions": ("events_clean", sessions.session_table),
-        "session_funnels": ("events_clean", funnels.funnel_table),
-        "kpi_lock": ("session_funnels", funnels.kpi_lock),
-        "category_tree_clean": ("category_tree_raw", hierarchy.category_table),
-        "item_features": ("item_properties_raw", catalogue.item_table),
-        "ml_features": ("events_clean", features.session_features),
-        "test_predictions": ("ml_features", partial(best_model_predictions, store)),
-    }
-
-
-def _stages(store: TableStore, delivery: Callable[[], Delivery]) -> dict[str, Callable[[], object]]:
-    def load(feed: Feed) -> None:
-        load_feed(store, feed, delivery()[feed.name])
-
-    def derive(name: str, source: str, build: Callable[[DataFrame], DataFrame]) -> None:
-        rows = require_columns(store.read(source), REQUIRED_COLUMNS[source], source)
-        store.replace(name, build(rows))
-
-    loads = {feed.table: partial(load, feed) for feed in FEEDS}
-    return loads | {name: partial(derive, name, *how) for name, how in _derivations(store).items()}
-
-
-def _progress_folder(store: TableStore, stages: Sequence[str], restart: bool) -> str:
-    """The folder that marks the finished stages of the run in hand: the last if it was cut short."""
-    last = max(map(int, store.folder.children("runs")), default=0)
-    resumable = last and not restart and not store.folder.exists(f"runs/{last}/{stages[-1]}")
-    folder = f"runs/{last if resumable else last + 1}"
-    store.folder.make(folder)
-    return folder
+class Derivation(NamedTuple):
+    """A stage that builds one stored table from another."""
+
+    table: str
+    source: str
+    build: Callable[[DataFrame], DataFrame]
+
+
+def _layers(store: TableStore) -> list[list[Derivation]]:
+    """The derived tables in dependency order. Those of one layer are built side by side."""
+    sessionize = partial(sessions.sessionize, tie_break="event_id")
+    return [
+        [
+            Derivation("events_clean", "events_raw", events.event_table),
+            Derivation("category_tree_clean", "category_tree_raw", hierarchy.category_table),
+            Derivation("item_features", "item_properties_raw", catalogue.item_table),
+        ],
+        [
+            Derivation("events_sessionized", "events_clean", sessionize),
+            Derivation("sessions", "events_clean", sessions.session_table),
+            Derivation("session_funnels", "events_clean", funnels.funnel_table),
+            Derivation("ml_features", "events_clean", features.feature_table),
+        ],
+        [
+            Derivation("kpi_lock", "session_funnels", funnels.kpi_lock),
+            Derivation("test_predictions", "ml_features", partial(best_model_predictions, store)),
+        ],
+    ]
+
+
+class _Run:
+    """One pass through the stages. It marks each finished stage in a folder ``runs/<number>``."""
+
+    def __init__(self, store: TableStore, stages: Sequence[str], restart: bool):
+        last = max(map(int, store.folder.children("runs")), default=0)
+        finished = set(store.folder.children(f"runs/{last}"))
+        resumes = last > 0 and not restart and not finished.issuperset(stages)
+        self.finished = finished if resumes else set()
+        self._store, self._markers = store, f"runs/{last if resumes else last + 1}"
+        store.folder.make(self._markers)
+        if resumes:
+            logger.info("Resuming run %d, which has finished %s", last, sorted(finished))
+
+    def load(self, feed: Feed, paths: Sequence[str]) -> None:
+        load_feed(self._store, feed, paths)
+        self._store.folder.write_marker(f"{self._markers}/{feed.table}")
+
+    def build(self, stage: Derivation) -> None:
+        rows = require_columns(self._store.read(stage.source), REQUIRED_COLUMNS[stage.source], stage.source)
+        self._store.replace(stage.table, stage.build(rows))
+        self._store.folder.write_marker(f"{self._markers}/{stage.table}")
 
 
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    from_csv: bool = False,
     restart: bool = False,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Take the CSV export through every stage to predictions, and count each stage's rows.
 
-    The input is the ``landing_lines`` table in ``data_dir``, or with ``from_csv`` the CSV files
-    there. A run that failed or was ended by ``stop_after`` resumes behind its last finished stage,
-    unless ``restart`` is set. After a complete run, the next one replaces every table.
+    A run that failed or was ended by ``stop_after`` resumes with its unfinished stages, unless
+    ``restart`` is set. After a complete run, the next one replaces every table.
     """
-
-    @cache
-    def delivery() -> Delivery:
-        if from_csv:
-            return find_delivery(spark, data_dir)
-        return unpack_landing(read_table(spark, data_dir, "landing_lines"))
-
     store = TableStore(spark, output_dir)
-    stages = _stages(store, delivery)
+    layers = _layers(store)
+    stages = [feed.table for feed in FEEDS] + [stage.table for layer in layers for stage in layer]
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
-
-    progress, tables = _progress_folder(store, list(stages), restart), {}
-    for name, run in stages.items():
-        if store.folder.exists(f"{progress}/{name}"):
-            logger.info("Stage %s is already finished", name)
-        else:
-            run()
-            store.folder.write_marker(f"{progress}/{name}")
-        tables[name] = store.read(name)
-        if name == stop_after:
-            break
-    return quality.row_counts(tables).withColumnRenamed("table_name", "stage")
+    wanted = stages[: stages.index(stop_after) + 1] if stop_after else stages
+
+    run = _Run(store, stages, restart)
+    due = set(wanted) - run.finished
+    feeds = [feed for feed in FEEDS if feed.table in due]
+    if feeds:
+        with open_delivery(spark, data_dir, feeds) as delivery:
+            run_together(spark, *[partial(run.load, feed, delivery[feed.name]) for feed in feeds])
+    for layer in layers:
+        run_together(spark, *[partial(run.build, stage) for stage in layer if stage.table in due])
+    counts = quality.row_counts({name: store.read(name) for name in wanted})
+    return counts.withColumnRenamed("table_name", "stage")

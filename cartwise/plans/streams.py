@@ -1,4 +1,4 @@
-"""Jobs that run the streaming operators over a stored log, in the order in which it was loaded.
+"""Jobs that run the streaming operators until they have caught up with the click log.
 
 Run again with the same ``output_dir``, they resume from their checkpoints.
 """
@@ -10,15 +10,18 @@ from cartwise.models import conversion
 from cartwise.operators.events import clean_events
 from cartwise.operators.features import KEYS
 from cartwise.operators.scores import HIGH_RISK, SCORE
-from cartwise.operators.splits import holdout
-from cartwise.plans._inputs import read_features
-from cartwise.sources.batches import UpsertTable
-from cartwise.sources.scratch import checkpoint
+from cartwise.plans._inputs import read_stored_features
+from cartwise.session import temporary_setting
+from cartwise.sources.batches import DEFAULT_BATCHES, UpsertTable
+from cartwise.sources.files import Folder
 from cartwise.sources.store import TableStore
-from cartwise.sources.tables import read_table
-from cartwise.streaming.activity import hourly_activity, upsert_into
-from cartwise.streaming.replay import replay, replay_into_table
-from cartwise.streaming.sessions import CartAbandonment, DecisionCounts, LiveSessions, SessionRule
+from cartwise.sources.tables import read_table, table_location
+from cartwise.streaming.abandonment import MERGE_BEFORE_SHUFFLE_SETTING, abandoned_carts
+from cartwise.streaming.activity import hourly_activity
+from cartwise.streaming.decisions import DecisionCounter
+from cartwise.streaming.lateness import closing_heartbeat
+from cartwise.streaming.runner import StreamRunner
+from cartwise.streaming.sinks import append_to, upsert_into
 
 LOAD_TIME = "load_timestamp"
 
@@ -27,30 +30,38 @@ def _clean(raw: DataFrame) -> DataFrame:
     return clean_events(raw, keep=[LOAD_TIME])
 
 
-def _follow_sessions(store: TableStore, data_dir: str, name: str, rule: SessionRule, final: bool) -> DataFrame:
-    live, raw = LiveSessions(store, name, rule), read_table(store.spark, data_dir, "events_raw")
-    replay(store, name, raw, LOAD_TIME, lambda stream: live.sink(_clean(stream)))
-    if final:
-        live.finish()
-    return live.results()
+def _in_any_order(runner: StreamRunner, raw: DataFrame, data_dir: str) -> None:
+    """Stream a folder of files where it lies. A single file has to be cut into batches first."""
+    location = table_location(raw.sparkSession, data_dir, "events_raw")
+    if Folder(raw.sparkSession, location).is_folder():
+        runner.follow(location, raw.schema, max(1, len(raw.inputFiles()) // DEFAULT_BATCHES))
+    else:
+        runner.replay(raw, LOAD_TIME)
 
 
-def stream_clean_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def _in_load_order(runner: StreamRunner, raw: DataFrame, final: bool) -> None:
+    runner.replay(raw, LOAD_TIME, last_row=closing_heartbeat(_clean(raw)) if final else None)
+
+
+def stream_clean_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean events as they arrive and append each to the event table exactly once."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
-    return replay_into_table(store, "live_events", raw, LOAD_TIME, _clean)
+    table = store.folder.path("live_events.parquet")
+    runner = StreamRunner(store, "live_events", lambda stream: append_to(_clean(stream), table))
+    _in_any_order(runner, raw, data_dir)
+    return spark.read.schema(_clean(raw).schema).parquet(table)
 
 
-def stream_hourly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of views, carts and purchases current, correcting hours for late events."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
-    name = "hourly_activity"
-    table = UpsertTable(store, name, ["hour_start"], hourly_activity(_clean(raw)).schema)
-    replay(store, name, raw, LOAD_TIME, lambda stream: upsert_into(hourly_activity(_clean(stream)), table))
+
+    def hours(rows: DataFrame) -> DataFrame:
+        return hourly_activity(_clean(rows))
+
+    table = UpsertTable(store, "hourly_activity", ["hour_start"], hours(raw).schema)
+    runner = StreamRunner(store, "hourly_activity", lambda stream: upsert_into(hours(stream), table))
+    _in_any_order(runner, raw, data_dir)
     return table.fold()
 
 
@@ -61,8 +72,16 @@ def stream_cart_abandonment(
 
     Pass ``final=False`` if more loads will follow, to leave the last sessions open.
     """
-    store = TableStore(spark, output_dir)
-    return _follow_sessions(store, data_dir, "cart_reminders", CartAbandonment(), final)
+    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
+
+    def reminders(rows: DataFrame) -> DataFrame:
+        return abandoned_carts(_clean(rows))
+
+    table = store.folder.path("cart_reminders.parquet")
+    runner = StreamRunner(store, "cart_reminders", lambda stream: append_to(reminders(stream), table))
+    with temporary_setting(spark, MERGE_BEFORE_SHUFFLE_SETTING, "true"):
+        _in_load_order(runner, raw, final)
+    return spark.read.schema(reminders(raw).schema).parquet(table)
 
 
 def stream_decision_counts(
@@ -72,8 +91,11 @@ def stream_decision_counts(
 
     Pass ``final=False`` if more loads will follow, to leave the last sessions open.
     """
-    store = TableStore(spark, output_dir)
-    return _follow_sessions(store, data_dir, "decision_counts", DecisionCounts(), final)
+    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
+    counter = DecisionCounter(store, "decision_counts")
+    runner = StreamRunner(store, "decision_counts", lambda stream: counter.sink(_clean(stream)))
+    _in_load_order(runner, raw, final)
+    return counter.results()
 
 
 def stream_session_scoring(
@@ -83,13 +105,14 @@ def stream_session_scoring(
 
     The model is trained first unless the output folder already holds it.
     """
-    store, features = TableStore(spark, output_dir), checkpoint(read_features(spark, data_dir))
-    if not conversion.has_model(store, model_name):
-        conversion.fit_and_save(store, holdout(features).train, conversion.candidates(model_name))
-    model = conversion.load_model(store, model_name)
+    store, features = TableStore(spark, output_dir), read_stored_features(spark, data_dir)
+    model = conversion.load_or_train(store, model_name, features)
 
     def score(rows: DataFrame) -> DataFrame:
         is_high_risk = (F.col("risk_score") >= HIGH_RISK).alias("is_high_risk")
         return conversion.score_sessions(model, rows).select(*KEYS, SCORE, "risk_score", is_high_risk)
 
-    return replay_into_table(store, "live_scores", features, "session_start", score)
+    table = store.folder.path("live_scores.parquet")
+    runner = StreamRunner(store, "live_scores", lambda stream: append_to(score(stream), table))
+    runner.replay(features, "session_start")
+    return spark.read.schema(score(features).schema).parquet(table)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.concurrency import run_together
-from cartwise.models.uplift import match_contacts, t_learner
+from cartwise.models.uplift import t_learner, trial_population
 from cartwise.operators import experiments, profiling, splits, uplift
 from cartwise.operators.features import LABEL
 from cartwise.operators.groups import conversion_by
-from cartwise.plans._inputs import read_features, read_sessions
+from cartwise.plans._inputs import read_events, read_features
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
@@ -28,9 +28,7 @@ def _read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.with_uplift(read_table(spark, data_dir, "offer_log"))
 
 
-def cart_abandoner_audience(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def cart_abandoner_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Select sessions that carted early but did not buy, each with its chance of getting the offer."""
     carted = experiments.cart_intent(read_features(spark, data_dir))
     carted = checkpoint(carted.select("session_id", "visitorid", "engagement_score", LABEL))
@@ -38,13 +36,10 @@ def cart_abandoner_audience(
     return experiments.with_propensity(carted.where(f"{LABEL} = 0").drop(LABEL))
 
 
-def train_uplift_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def train_uplift_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the logged offer trial which cart abandoners the offer persuades."""
-    contacts = match_contacts(read_table(spark, data_dir, "contact_log"), read_sessions(spark, data_dir))
-    abandoners = experiments.cart_intent(read_features(spark, data_dir), abandoners_only=True)
-    eligible = checkpoint(contacts.join(abandoners, "session_id"))
+    contacts = read_table(spark, data_dir, "contact_log")
+    eligible = checkpoint(trial_population(contacts, read_events(spark, data_dir)))
     trial = checkpoint(splits.split_stratified(eligible, "contact_id", ["treatment"]))
 
     store = TableStore(spark, output_dir)

@@ -10,7 +10,8 @@ offers AS (
 
 CART_ABANDONER_AUDIENCE = f"""
 WITH {FEATURES}
-SELECT session_id, visitorid, engagement_score, least(0.6, greatest(0.4, 0.5 + 0.05 * coalesce(z, 0))) AS propensity
+SELECT session_id, visitorid, engagement_score,
+       least(0.6, greatest(0.4, 0.5 + 0.05 * coalesce(z, 0))) AS propensity
 FROM (
     SELECT *, (engagement_score - avg(engagement_score) OVER ())
               / nullif(stddev_samp(engagement_score) OVER (), 0) AS z
@@ -32,7 +33,8 @@ SELECT segment, count(*) AS sessions, avg(uplift) AS avg_uplift, stddev_pop(upli
        min(uplift) AS min_uplift, max(uplift) AS max_uplift, avg((uplift < 0)::INT) AS negative_share,
        avg(outcome) AS outcome_rate
 FROM (
-    SELECT *, unnest(['All', CASE WHEN uplift > 0.10 THEN 'High Uplift' WHEN uplift > 0.02 THEN 'Moderate Uplift'
+    SELECT *, unnest(['All', CASE WHEN uplift > 0.10 THEN 'High Uplift'
+               WHEN uplift > 0.02 THEN 'Moderate Uplift'
                                   WHEN uplift > -0.02 THEN 'No Effect' ELSE 'Sleeping Dogs' END]) AS segment
     FROM offers
 )
@@ -58,14 +60,16 @@ curve AS (
     WINDOW best_first AS (ORDER BY uplift DESC, session_id)
 )
 SELECT *, avg(qini - baseline) OVER () AS qini_coefficient
-FROM (SELECT *, arg_max(qini, uplift_rank) OVER () * percent_rank() OVER (ORDER BY uplift_rank) AS baseline FROM curve)
+FROM (SELECT *, arg_max(qini, uplift_rank) OVER () * percent_rank() OVER (ORDER BY uplift_rank) AS baseline
+    FROM curve)
 """
 
 TREATMENT_EFFECT_BY_ENGAGEMENT = f"""
 WITH {_OFFERS},
 known AS (SELECT * FROM offers WHERE outcome IS NOT NULL AND engagement_score IS NOT NULL),
 quartiles AS (
-    SELECT {quantile_edges("ladder", 4)} AS edges FROM (SELECT list_sort(list(engagement_score)) AS ladder FROM known)
+    SELECT {quantile_edges("ladder", 4)} AS edges
+    FROM (SELECT list_sort(list(engagement_score)) AS ladder FROM known)
 ),
 arms AS (
     SELECT 'Q' || {bin_number("engagement_score", "edges")} AS segment, treatment, count(*) AS n,
@@ -75,7 +79,8 @@ arms AS (
 effects AS (
     SELECT segment, t.n + c.n AS sessions, t.rate - c.rate AS observed_effect,
            (t.uplift + c.uplift) / sessions AS predicted_uplift,
-           observed_effect / sqrt(nullif(t.squares + c.squares, 0) / nullif(sessions - 2, 0) * (1 / t.n + 1 / c.n))
+           observed_effect / sqrt(nullif(t.squares + c.squares, 0) / nullif(sessions - 2, 0)
+                      * (1 / t.n + 1 / c.n))
                AS t_statistic
     FROM arms t JOIN arms c USING (segment) WHERE t.treatment = 1 AND c.treatment = 0
 )

@@ -12,25 +12,29 @@ from cartwise.sources.store import TableStore
 DEFAULT_BATCHES = 3
 
 
+def rows_after(rows: DataFrame, time: str, instant: int | None) -> DataFrame:
+    """The rows later than an instant in epoch microseconds; all of them without one."""
+    return rows if instant is None else rows.where(f"`{time}` > timestamp_micros({instant})")
+
+
+def batch_ends(rows: DataFrame, time: str, count: int = DEFAULT_BATCHES) -> list[int]:
+    """The last instants, in epoch microseconds, of up to ``count`` batches that share no instant."""
+    instants = rows.select(F.unix_micros(time).alias("instant")).distinct()
+    spread = F.percentile_approx("instant", [(index + 1) / count for index in range(count)])
+    ends, last = instants.agg(spread, F.max("instant")).first()
+    return [] if last is None else sorted({*ends[:-1], last})
+
+
 def time_batches(
     rows: DataFrame, time: str, count: int = DEFAULT_BATCHES, after: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the rows into up to ``count`` successive batches that never share an instant.
+    """Cut the rows into successive batches, each with its last instant as its id.
 
-    A batch's id is its last instant in epoch microseconds. Passing the id of the last batch
-    that was handled as ``after`` continues from there.
+    Passing the id of the last batch that was handled as ``after`` continues from there.
     """
-    if after is not None:
-        rows = rows.where(F.col(time) > F.timestamp_micros(F.lit(after)))
-    instants = rows.select(F.unix_micros(time).alias("instant")).distinct()
-    inner = F.percentile_approx("instant", [(i + 1) / count for i in range(count)])
-    ends, last = instants.agg(inner, F.max("instant")).first()
-    if last is None:
-        return
-    for end in sorted({*ends[:-1], last}):
-        within = F.col(time) <= F.timestamp_micros(F.lit(end))
-        yield end, rows.where(within)
-        rows = rows.where(~within)
+    for end in batch_ends(rows_after(rows, time, after), time, count):
+        yield end, rows_after(rows, time, after).where(f"`{time}` <= timestamp_micros({end})")
+        after = end
 
 
 class AppendTable:
@@ -92,10 +96,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base = self._changes.read([])
-        if self._store.has(self._name):
-            base = self._store.read(self._name, schema=self._schema)
-        unfolded = self._unfolded()
+        unfolded, has_base = self._unfolded(), self._store.has(self._name)
+        base = self._store.read(self._name, schema=self._schema) if has_base else self._changes.read([])
         if not unfolded:
             return base
         changes = stack(self._changes.read([i]).withColumn("_batch", F.lit(i)) for i in unfolded)
@@ -104,11 +106,11 @@ class UpsertTable:
             .where("_batch = _newest")
             .select(*self._schema.names)
         )
-        return newest.unionByName(base.join(changes, self._key, "left_anti"))
+        return newest.unionByName(base.join(changes, self._key, "left_anti")) if has_base else newest
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in a frame."""
-        return self.read().join(keys, self._key, "left_semi")
+        return self.read().join(keys.select(*self._key).distinct(), self._key, "left_semi")
 
     def fold(self) -> DataFrame:
         """Bring the plain table up to date with all changes, and return it."""

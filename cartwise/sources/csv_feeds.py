@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import total
 from cartwise.functions.numbers import parse_integer
-from cartwise.operators.groups import named, summarise
+from cartwise.operators.groups import broadcast_if_small, derive, summarise
+from cartwise.sources.scratch import staging_folder
 from cartwise.sources.store import TableStore
 
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A quoted or a bare field with the comma after it, starting where the previous one ended.
+_FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
 @dataclass(frozen=True)
@@ -96,16 +98,16 @@ class FeedLoad:
             lines,
             feed=F.lit(self.feed.name),
             files=F.lit(self.files).cast("bigint"),
-            loaded=F.count_if("kept"),
+            loaded="count_if(kept)",
             rejected=F.count_if(~F.col("kept")),
             null_fields=total("nulls"),
         )
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every ``line`` of the files, with its ``file`` and a ``position`` that orders it there."""
+    """Every ``line`` of the files. A unique ``line_id`` orders it in its ``split`` of its ``file``."""
     if not paths:
-        return spark.createDataFrame([], "file string, position struct<split: long, row: long>, line string")
+        return spark.range(0).selectExpr("'' AS file", "id AS split", "id AS line_id", "'' AS line")
     try:
         text = spark.read.text(list(paths), recursiveFileLookup=True)
     except AnalysisException as error:
@@ -114,41 +116,48 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise FileNotFoundError(f"Missing input file: {error.getMessageParameters()['path']}") from error
     return text.selectExpr(
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS position",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_id",
         "value AS line",
     )
 
 
+def _unquoted(token: str) -> str:
+    inner = f"substring({token}, 2, length({token}) - 2)"
+    return f"""if(startswith({token}, '"'), replace({inner}, '""', '"'), {token})"""
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns, and a ``reject_reason`` that is null for a good line."""
-    tokens = lines.withColumn("_tokens", F.regexp_extract_all(F.expr("line || ','"), F.lit(_FIELD)))
-    texts, typed, invalid, missing = {}, {}, [], []
+    line = F.col("line")
+    has_quotes = line.contains('"')
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    split = lines.withColumn("tokens", F.when(has_quotes, quoted_fields).otherwise(F.split(line, ",")))
+
+    texts, values = {}, {}
+    problems = [
+        F.when(has_quotes & (F.array_join("tokens", ",") != line), "stray or unclosed quote"),
+        F.when(F.size("tokens") != len(feed.fields), "wrong number of fields"),
+    ]
     for index, field in enumerate(feed.fields):
-        token = f"get(_tokens, {index})"
-        unquoted = f"""replace(substring({token}, 2, length({token}) - 2), '""', '"')"""
-        texts[f"_{field.name}"] = F.expr(f"""if(startswith({token}, '"'), {unquoted}, {token})""")
-        text = F.col(f"_{field.name}")
-        typed[field.name] = parse_integer(text) if field.integer else F.when(text != "", text)
-        invalid.append(F.when((text != "") & F.isnull(field.name), f"{field.name} is no integer"))
+        texts[f"{field.name}_text"] = _unquoted(f"get(tokens, {index})")
+        text = F.col(f"{field.name}_text")
+        values[field.name] = F.when(text != "", parse_integer(text) if field.integer else text)
+        if field.integer:
+            problems.append(F.when((text != "") & F.isnull(field.name), f"{field.name} is no integer"))
         if field.required:
-            missing.append(F.when(text == "", f"{field.name} is missing"))
-    reason = F.coalesce(
-        F.when(F.array_join("_tokens", ",") != F.col("line"), "stray or unclosed quote"),
-        F.when(F.size("_tokens") != len(feed.fields), "wrong number of fields"),
-        *invalid,
-        *missing,
-    )
-    parsed = tokens.withColumns(texts).withColumns(typed)
-    return parsed.select(*lines.columns, *feed.columns, *named({"reject_reason": reason}))
+            problems.append(F.when(text == "", f"{field.name} is missing"))
+    typed = derive(split, **texts).withColumns(values)
+    return typed.select(*lines.columns, *feed.columns, F.coalesce(*problems).alias("reject_reason"))
 
 
 def _without_headers(parsed: DataFrame) -> DataFrame:
-    headers = summarise(parsed, ["file"], position=F.min("position"))
-    return parsed.join(headers, ["file", "position"], "left_anti")
+    headers = summarise(parsed.where("split = 0"), ["file"], line_id="min(line_id)").drop("file")
+    return parsed.join(broadcast_if_small(headers), "line_id", "left_anti")
 
 
 def _rejecting_repeats(parsed: DataFrame, key: str) -> DataFrame:
-    place = F.struct(F.split("file", "/").alias("file"), "position")
+    place = F.struct(F.split("file", "/").alias("file"), "split", "line_id")
     firsts = summarise(parsed.where("reject_reason IS NULL"), [key], _first=F.min(place))
     repeated = F.when(place != F.col("_first"), f"{key} is repeated")
     marked = parsed.join(firsts, key, "left")
@@ -164,13 +173,14 @@ def load_feed(store: TableStore, feed: Feed, paths: Sequence[str]) -> FeedLoad:
     """
     parsed = parse_lines(read_lines(store.spark, paths), feed)
     kept_text = F.expr("if(reject_reason IS NULL, NULL, line)") if feed.key is None else F.col("line")
-    staged = TableStore(store.spark).replace(feed.name, parsed.withColumn("line", kept_text))
-
-    lines = _without_headers(staged).where("line IS DISTINCT FROM ''")
-    if feed.key is not None:
-        lines = _rejecting_repeats(lines, feed.key)
-    stamp = F.current_timestamp().alias("load_timestamp")
-    bad = lines.where("reject_reason IS NOT NULL").select("file", "line", "reject_reason", stamp)
-    good = lines.where("reject_reason IS NULL").select(*feed.columns, stamp)
-    rejected = store.replace(f"{feed.name}_rejected", bad)
-    return FeedLoad(feed, len(paths), store.replace(feed.table, good), rejected)
+    with staging_folder(store.spark) as staging:
+        parsed.withColumn("line", kept_text).write.parquet(staging.path("parsed"))
+        staged = store.spark.read.schema(parsed.schema).parquet(staging.path("parsed"))
+        lines = _without_headers(staged).where("line IS DISTINCT FROM ''")
+        if feed.key is not None:
+            lines = _rejecting_repeats(lines, feed.key)
+        stamp = F.current_timestamp().alias("load_timestamp")
+        bad = lines.where("reject_reason IS NOT NULL").select("file", "line", "reject_reason", stamp)
+        good = lines.where("reject_reason IS NULL").select(*feed.columns, stamp)
+        rejected = store.replace(f"{feed.name}_rejected", bad)
+        return FeedLoad(feed, len(paths), store.replace(feed.table, good), rejected)

@@ -1,5 +1,9 @@
-"""Listing and marking folders on any file system that Spark can reach. Nothing here deletes."""
+"""Listing and marking folders on any file system that Spark can reach.
 
+PySpark has no API of its own for this, so this one module uses Hadoop's through the JVM gateway.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -8,37 +12,44 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.location).getFileSystem(settings)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self.entry().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, relative: str) -> str:
         """The full location of an entry, for Spark's readers and writers."""
         return f"{self.location}/{relative}"
 
+    def entry(self, relative: str = "") -> JavaObject:
+        """The full location of an entry, for the ``file_system``."""
+        return self._hadoop_path(self.path(relative))
+
     def exists(self, relative: str) -> bool:
         """Whether a file or folder is there."""
-        return self._fs.exists(self._entry(relative))
+        return self.file_system.exists(self.entry(relative))
+
+    def is_folder(self, relative: str = "") -> bool:
+        """Whether an existing entry is a folder and not a file."""
+        return self.file_system.getFileStatus(self.entry(relative)).isDirectory()
 
     def children(self, relative: str = "") -> list[str]:
         """The sorted names inside a folder; none if the folder is absent."""
         if not self.exists(relative):
             return []
-        entries = self._fs.listStatus(self._entry(relative))
-        return sorted(entry.getPath().getName() for entry in entries)
+        listing = self.file_system.listStatus(self.entry(relative))
+        return sorted(status.getPath().getName() for status in listing)
 
-    def make(self, relative: str) -> None:
+    def make(self, relative: str = "") -> None:
         """Create a folder and its parents."""
-        self._fs.mkdirs(self._entry(relative))
+        self.file_system.mkdirs(self.entry(relative))
 
     def move(self, source: str, target: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        if self.exists(target) or not self._fs.rename(self._entry(source), self._entry(target)):
+        if self.exists(target) or not self.file_system.rename(self.entry(source), self.entry(target)):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")
 
     def write_marker(self, relative: str, text: str = "") -> None:
         """Create a small text file that appears whole or not at all."""
-        stream = self._fs.create(self._entry(f"{relative}.draft"))
+        stream = self.file_system.create(self.entry(f"{relative}.draft"))
         try:
             stream.write(text.encode())
         finally:
@@ -47,11 +58,8 @@ class Folder:
 
     def read_marker(self, relative: str) -> str:
         """The text of a file made by :meth:`write_marker`."""
-        stream = self._fs.open(self._entry(relative))
+        stream = self.file_system.open(self.entry(relative))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def _entry(self, relative: str):
-        return self._hadoop_path(self.path(relative))

@@ -1,54 +1,72 @@
 """Finding the CSV files of a delivery, or restoring them from a table that holds them line by line."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.sources.csv_feeds import FEEDS, Delivery
+from cartwise.operators.groups import derive
+from cartwise.session import shuffle_partitions
+from cartwise.sources.csv_feeds import FEEDS, Delivery, Feed
 from cartwise.sources.files import Folder
-from cartwise.sources.scratch import new_scratch_folder
+from cartwise.sources.scratch import staging_folder
+from cartwise.sources.tables import has_table, read_table
+
+MIN_LINES_PER_PART = 10_000
 
-LINES_PER_PART = 1_000_000
+_PARTS_PER_PARTITION = 4
+_PART = ("feed", "file_name", "part")
 
 
-def find_delivery(spark: SparkSession, csv_dir: str) -> Delivery:
-    """The files of a folder that are named ``<feed>*.csv``. Fails if a feed has none."""
+def find_delivery(spark: SparkSession, csv_dir: str, feeds: Sequence[Feed] = FEEDS) -> Delivery:
+    """The files of a folder that are named ``<feed>*.csv``, compressed or not. Fails if a feed has none."""
     folder = Folder(spark, csv_dir)
     names = [name for name in folder.children() if ".csv" in name]
     delivery = {}
-    for feed in FEEDS:
+    for feed in feeds:
         delivery[feed.name] = [folder.path(name) for name in names if name.startswith(feed.name)]
         if not delivery[feed.name]:
-            raise FileNotFoundError(f"Missing input file: {folder.path(f'{feed.name}*.csv')}")
+            raise FileNotFoundError(f"Missing input file: {folder.path(feed.name)}*.csv")
     return delivery
 
 
-def unpack_landing(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Delivery:
-    """Write ``(feed, file_name, line_no, line_text)`` rows out as CSV files in a scratch folder.
+def unpack_landing(
+    lines: DataFrame, folder: Folder, feeds: Sequence[Feed] = FEEDS, min_lines: int = MIN_LINES_PER_PART
+) -> Delivery:
+    """Write the feeds' ``(feed, file_name, line_no, line_text)`` rows out as CSV files.
 
     A file becomes a folder of ordered parts, so that many tasks can write a long one. Each part
-    starts with its feed's declared header in place of line 1. Unknown feeds are left out.
+    starts with its feed's declared header in place of line 1.
     """
-    spark = lines.sparkSession
-    folder = Folder(spark, new_scratch_folder(spark))
-    part = ["feed", "file_name", "part"]
-    known = lines.where(F.col("feed").isin(*[feed.name for feed in FEEDS])).withColumn(
-        "part", F.expr(f"lpad(greatest(line_no, 0) div {lines_per_part}, 19, '0')")
-    )
-    header = F.coalesce(*[F.when(F.col("feed") == f.name, ",".join(f.columns)) for f in FEEDS])
-    headers = known.select(*part).distinct().withColumn("line_text", header)
+    wanted = lines.where(F.col("feed").isin(*[feed.name for feed in feeds]))
+    parts = shuffle_partitions(lines.sparkSession) * _PARTS_PER_PARTITION
+    lines_per_part = max(min_lines, wanted.count() // parts)
+    placed = derive(wanted, part=f"lpad(greatest(line_no, 0) div {lines_per_part}, 19, '0')")
+    header = F.coalesce(*[F.when(F.col("feed") == feed.name, ",".join(feed.columns)) for feed in feeds])
+    headers = placed.select(*_PART).distinct().withColumn("line_text", header)
     (
-        known.where("line_no <> 1")
+        placed.where("line_no <> 1")
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, "line_no")
-        .select(*part, "line_text")
-        .write.partitionBy(*part)
+        .repartition(*_PART)
+        .sortWithinPartitions(*_PART, F.asc_nulls_first("line_no"))
+        .select(*_PART, "line_text")
+        .write.partitionBy(*_PART)
         .option("maxRecordsPerFile", 0)
-        .text(folder.location)
+        .text(folder.path("csv"))
     )
+    places = {feed.name: f"csv/feed={feed.name}" for feed in feeds}
     return {
-        feed.name: [
-            folder.path(f"feed={feed.name}/{name}") for name in folder.children(f"feed={feed.name}")
-        ]
-        for feed in FEEDS
+        feed: [folder.path(f"{place}/{name}") for name in folder.children(place)]
+        for feed, place in places.items()
     }
+
+
+@contextmanager
+def open_delivery(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> Iterator[Delivery]:
+    """The feeds' files: those of the folder's ``landing_lines`` table if it has one, else its own."""
+    if has_table(spark, data_dir, "landing_lines"):
+        with staging_folder(spark) as folder:
+            yield unpack_landing(read_table(spark, data_dir, "landing_lines"), folder, feeds)
+    else:
+        yield find_delivery(spark, data_dir, feeds)

@@ -2,19 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartwise-")
     if context.getCheckpointDir() is None:
@@ -27,6 +31,17 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cartwise-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a folder under a random name for files that only the block needs, and remove it after."""
+    folder = Folder(spark, new_scratch_folder(spark))
+    folder.make()
+    try:
+        yield folder
+    finally:
+        folder.file_system.delete(folder.entry(), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)

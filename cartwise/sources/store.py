@@ -51,9 +51,7 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, root or new_scratch_folder(spark))
 
-    def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", note: str = ""
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", note: str = "") -> DataFrame:
         """Make the rows the current version of a table, and return them as read from storage."""
         options = FORMAT_OPTIONS[require_format(file_format)]
         with self.publishing(name, note) as location:
@@ -77,9 +75,7 @@ class TableStore:
         self.folder.write_marker(f"{version}/{_COMPLETE}", note)
         logger.info("Stored %s", self.folder.path(version))
 
-    def read(
-        self, name: str, file_format: str = "parquet", schema: StructType | None = None
-    ) -> DataFrame:
+    def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
         """The current version of a table."""
         reader = self.spark.read.options(**FORMAT_OPTIONS[require_format(file_format)])
         return reader.load(self.location(name), file_format, schema)
@@ -92,7 +88,7 @@ class TableStore:
         """The folder of the current version."""
         version = self._current(name)
         if version is None:
-            raise FileNotFoundError(f"No complete version of {name} under {self.folder.location}")
+            raise FileNotFoundError(f"{self.folder.location} holds no complete {name}")
         return self.folder.path(version)
 
     def note(self, name: str) -> str | None:

@@ -1,19 +1,18 @@
-"""The input tables, and queries over tables by name."""
+"""The input tables, and queries over tables by name.
+
+A table in a data folder is either ``<name>.parquet``, a file or a folder of files, or one that a
+job stored there. The output folder of one job can thus be the data folder of the next.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.sources.store import TableStore
+
 RAW_TABLE_COLUMNS = {
-    "events_raw": (
-        "event_ts_ms",
-        "visitorid",
-        "event",
-        "itemid",
-        "transactionid",
-        "load_timestamp",
-    ),
+    "events_raw": ("event_ts_ms", "visitorid", "event", "itemid", "transactionid", "load_timestamp"),
     "item_properties_raw": ("event_ts_ms", "itemid", "property", "value", "load_timestamp"),
     "category_tree_raw": ("categoryid", "parentid", "load_timestamp"),
 }
@@ -28,14 +27,26 @@ def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> Dat
     return rows
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table of this name."""
+    store = TableStore(spark, data_dir)
+    return store.folder.exists(f"{name}.parquet") or store.has(name)
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's Parquet data lies. Fails if there is no such table."""
+    store, plain = TableStore(spark, data_dir), f"{name}.parquet"
+    return store.folder.path(plain) if store.folder.exists(plain) else store.location(name)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, optionally only some columns.
+    """Read a table, optionally only some columns.
 
     The schema comes from the files, so that an absent column is an error and not a run of nulls.
     """
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table_location(spark, data_dir, name))
     require_columns(rows, columns or RAW_TABLE_COLUMNS.get(name, ()), name)
     return rows.select(*columns) if columns else rows
 

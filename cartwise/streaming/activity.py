@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cartwise.operators.groups import summarise
-from cartwise.operators.sessions import STAGE_COUNTS, stage_ticks
-from cartwise.sources.batches import UpsertTable
+from cartwise.operators.spans import STAGE_COUNTS, stage_ticks
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
@@ -18,16 +16,3 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     counts = {count: F.sum(count) for count in STAGE_COUNTS}
     hours = summarise(stage_ticks(events), [F.window("event_datetime", "1 hour")], **counts)
     return hours.selectExpr("window.start AS hour_start", *STAGE_COUNTS)
-
-
-def upsert_into(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """A sink that upserts the rows of a streaming aggregate as they change."""
-
-    def store_changes(changed: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
-            # Spark saves the aggregate's state only when the batch is computed in full.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_id, changed)
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(store_changes)

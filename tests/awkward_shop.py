@@ -67,7 +67,8 @@ def tables(seed=7):
 def _events(draw):
     pauses = [0, 0, 0.001, 0.499, 0.5, 1, 20, 60, 150, 299, 300, 301, 1799, 1800, 1800.5, 1801]
     delays = [1, 1, 1, 60, 300, 3599, 3600, 3601, 5 * DAY, -DAY]
-    names = ["view"] * 8 + ["addtocart"] * 5 + ["transaction"] * 3 + ["VIEW", "AddToCart", " view", "", "ping"]
+    names = ["view"] * 8 + ["addtocart"] * 5 + ["transaction"] * 3
+    names += ["VIEW", "AddToCart", " view", "", "ping"]
     rows = []
     for visitor in [*range(-1, 60), 2**40, None]:
         for _ in range(draw.choice([1, 1, 2, 4, 22])):
@@ -215,7 +216,12 @@ def _exposures(draw, events):
 
 
 def _pulls(draw):
-    campaigns = {"hot": (300, [0, 0, 1, None]), "barren": (50, [0]), "brief": (3, [1]), "pending": (4, [None])}
+    campaigns = {
+        "hot": (300, [0, 0, 1, None]),
+        "barren": (50, [0]),
+        "brief": (3, [1]),
+        "pending": (4, [None]),
+    }
     rows = []
     for campaign, (count, rewards) in campaigns.items():
         for _ in range(count):

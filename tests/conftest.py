@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from cartwise.operators.ordered import MIN_RANGE_ROWS_SETTING
-from cartwise.session import build_session
+from cartwise.operators.ranges import MIN_RANGE_ROWS_SETTING
+from cartwise.session import build_session, temporary_setting
 from tests import awkward_shop
 
 
@@ -27,9 +27,8 @@ def spark():
 @pytest.fixture
 def tiny_ranges(spark):
     """Makes even a handful of rows take the path that large tables take."""
-    spark.conf.set(MIN_RANGE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MIN_RANGE_ROWS_SETTING)
+    with temporary_setting(spark, MIN_RANGE_ROWS_SETTING, "2"):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from importlib.util import find_spec
 import pytest
 
 from cartwise.jobs import JOBS
-from cartwise.operators.ordered import MIN_RANGE_ROWS_SETTING
+from cartwise.operators.ranges import MIN_RANGE_ROWS_SETTING
 from tests.helpers import assert_same_rows, run_sql
 
 NEED_A_HOLDOUT = {"time_splits", "encode_features", "run_all_stages"}
