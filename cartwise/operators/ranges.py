@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartwise.functions.expressions import Expression, named
 from cartwise.operators.groups import summarise
@@ -44,7 +43,10 @@ class KeyRanges:
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[Expression]) -> "KeyRanges":
         """Choose cuts from a sample of about 20 keys per range. The sample affects balance only."""
-        key = F.struct(*named({f"k{index}": part for index, part in enumerate(keys)})).alias("key")
+        key = F.struct(*named({f"k{index}": part for index, part in enumerate(keys)}))
+        # Cuts and keys must agree even in nullability, or every comparison would cast the key.
+        key_type = rows.select(key).dtypes[0][1]
+        key = key.cast(key_type).alias("key")
         size = rows.count()
         count = _range_count(rows.sparkSession, size)
         cuts_json = "[]"
@@ -56,7 +58,7 @@ class KeyRanges:
                 .selectExpr("to_json(cuts)", "size(cuts) + 1")
                 .first()
             )
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(rows.select(key).schema["key"].dataType))
+        cuts = F.from_json(F.lit(cuts_json), f"array<{key_type}>")
         return cls(rows.sparkSession, key, F.sort_array(cuts), count)
 
     def place(self, rows: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ FORMAT_OPTIONS = {
     },
     "json": {"ignoreNullFields": False, "timeZone": "UTC"},
 }
+# CSV holds null as nothing and empty text as "". Spark's reader tells the two apart only if its
+# stand-in for null is not itself empty.
+_READ_OPTIONS = {**FORMAT_OPTIONS, "csv": {**FORMAT_OPTIONS["csv"], "nullValue": "\0"}}
+
 _COMPLETE = "_COMPLETE"
 _LOGGED_REPORT_ROWS = 25
 
@@ -56,7 +60,7 @@ class TableStore:
         options = FORMAT_OPTIONS[require_format(file_format)]
         with self.publishing(name, note) as location:
             rows.write.options(**options).save(location, file_format)
-        return self.spark.read.options(**options).load(location, file_format, rows.schema)
+        return self.spark.read.load(location, file_format, rows.schema, **_READ_OPTIONS[file_format])
 
     def export(self, name: str, rows: DataFrame, file_format: str) -> DataFrame:
         """Replace the copy of a table that other tools pick up from ``exports/``."""
@@ -77,7 +81,7 @@ class TableStore:
 
     def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
         """The current version of a table."""
-        reader = self.spark.read.options(**FORMAT_OPTIONS[require_format(file_format)])
+        reader = self.spark.read.options(**_READ_OPTIONS[require_format(file_format)])
         return reader.load(self.location(name), file_format, schema)
 
     def has(self, name: str) -> bool:

@@ -2,19 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from cartwise.operators.ranges import MIN_RANGE_ROWS_SETTING
 from cartwise.session import build_session, temporary_setting
 from tests import awkward_shop
 
+# Every example costs several Spark jobs, so there are few of them and each is rich.
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Results are in UTC whatever the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -36,6 +44,11 @@ def shop_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_shop.write(tmp_path_factory.mktemp("awkward"), awkward_shop.tables())

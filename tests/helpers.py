@@ -1,10 +1,13 @@
 """Building small frames, and comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from cartwise.operators.events import clean_events
@@ -55,6 +58,26 @@ def run_sql(data_dir, statement):
         return pa.table(database.sql(statement))
 
 
+def plan_of(frame, mode="simple"):
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def newton_logistic(inputs, labels, loss_weight=0.05):
+    """The predictor of a class-balanced, L2-penalised logistic regression, by Newton's method."""
+    design = np.c_[inputs, np.ones(len(inputs))]
+    weights = loss_weight * len(labels) / (2 * np.bincount(labels)[labels])
+    penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
+    slopes = np.zeros(design.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ slopes))
+        gradient = penalty @ slopes + design.T @ (weights * (chance - labels))
+        slopes -= np.linalg.solve(penalty + design.T * (weights * chance * (1 - chance)) @ design, gradient)
+    return lambda rows: 1 / (1 + np.exp(-rows @ slopes[:-1] - slopes[-1]))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -1,8 +1,10 @@
 """Every job that SQL can state must return what its statement returns.
 
 Each is checked on realistic tables, on awkward ones cut into many tiny ranges, and on empty ones.
+None may pair all rows with all rows, or leave the JVM.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -11,7 +13,7 @@ import pytest
 
 from cartwise.jobs import JOBS
 from cartwise.operators.ranges import MIN_RANGE_ROWS_SETTING
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 NEED_A_HOLDOUT = {"time_splits", "encode_features", "run_all_stages"}
 
@@ -37,7 +39,8 @@ def results(request, spark, folders):
         session = spark.newSession()
         if tables == "awkward":
             session.conf.set(MIN_RANGE_ROWS_SETTING, "2")
-        return JOBS[name](session, folders[tables]).toArrow()
+        frame = JOBS[name](session, folders[tables])
+        return frame, frame.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -53,4 +56,6 @@ def test_job_matches_its_sql(results, folders, name, tables):
         with pytest.raises(ValueError, match="sides are empty"):
             result.result()
     else:
-        assert_same_rows(result.result(), run_sql(folders[tables], _statement(name)))
+        frame, rows = result.result()
+        assert_same_rows(rows, run_sql(folders[tables], _statement(name)))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(frame))
