@@ -91,7 +91,7 @@ def item_table(raw: DataFrame) -> DataFrame:
     )
 
 
-def _changes(properties: DataFrame, names: Sequence[str]) -> DataFrame:
+def property_changes(properties: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per item and instant, with a column for each named property; null if it did not change."""
     texts = {name: F.max(F.when(F.col("property") == name, F.col("value"))) for name in names}
     return summarise(properties.where(F.col("property").isin(*names)), ["itemid", "event_ts_ms"], **texts)
@@ -110,12 +110,12 @@ def _as_of_event(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_item_category(events: DataFrame, properties: DataFrame) -> DataFrame:
     """Add the ``categoryid`` that each event's item had at that millisecond; null if it had none."""
-    return _as_of_event(events, _changes(properties, ["categoryid"]))
+    return _as_of_event(events, property_changes(properties, ["categoryid"]))
 
 
 def with_item_state(events: DataFrame, properties: DataFrame) -> DataFrame:
     """Add the ``categoryid``, ``is_available`` and ``price`` that each event's item had at that time."""
-    changes = _changes(properties, ["categoryid", "available", "price"])
+    changes = property_changes(properties, ["categoryid", "available", "price"])
     changes = changes.withColumn("available", _changed_number("available", unreadable=0))
     return _as_of_event(events, changes.withColumnRenamed("available", "is_available"))
 

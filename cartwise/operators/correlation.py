@@ -17,19 +17,19 @@ from cartwise.sources.scratch import checkpoint
 # A feature with less than this share of its variance unexplained is a combination of the others.
 REDUNDANT_BELOW = 1e-8
 
-_ROUNDING_NOISE = 1e-12
+_ROUNDING_NOISE = 1e-10
 
 
 def target_correlations(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The Pearson correlation of each varying feature with a label, and its two-sided t-test."""
     pairs = long_form(rows, features, keep=[label]).dropna()
-    spreads = f"stddev_pop(value) * stddev_pop({label})"
+    pearson = f"try_divide(covar_pop(value, {label}), stddev_pop(value) * stddev_pop({label}))"
     measured = summarise(
         pairs,
         ["feature"],
         n="count(*)",
         varies="min(value) < max(value)",
-        r=f"if(count(*) > 2, try_divide(covar_pop(value, {label}), {spreads}), NULL)",
+        r=f"if(count(*) > 2 AND min({label}) < max({label}), {pearson}, NULL)",
     ).where("varies")
     perfect = F.expr(f"1 - abs(r) < {_ROUNDING_NOISE}")
     t = F.expr("r * sqrt(try_divide(n - 2, abs(1 - r * r)))")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import rounded_percent, total
-from cartwise.functions.expressions import named
+from cartwise.functions.arithmetic import ratio, rounded_percent, total
+from cartwise.functions.expressions import Expression, named
 from cartwise.functions.tails import is_significant, normal_upper_tail
 from cartwise.functions.utc import days_covered
 from cartwise.operators.features import LABEL
@@ -149,28 +149,51 @@ def ab_test_readout(units: DataFrame, by: Sequence[str] = ("experiment",)) -> Da
     )
 
 
-def experiment_funnel(units: DataFrame, funnels: DataFrame) -> DataFrame:
-    """Each arm's funnel over its visitors' valid sessions that end at or after their exposure.
+def _since_exposure(units: DataFrame, funnels: DataFrame, **amounts: Expression) -> DataFrame:
+    """Per arm: its ``units``, and their valid ``sessions`` that end at or after exposure, summed up.
 
     Exposures and sessions share one timeline per visitor, read backwards, so a running sum gives
     every unit its later sessions without pairing each exposure with each session.
     """
-    counts = {"sessions": "1", "cart_sessions": "has_addtocart", "purchase_sessions": "has_transaction"}
-    sessions = valid_only(funnels).selectExpr(
-        "visitorid", "session_end AS time", *[f"{value} AS {name}" for name, value in counts.items()]
-    )
+    amounts = {"sessions": 1, **amounts}
+    sessions = valid_only(funnels).select("visitorid", *named({"time": "session_end", **amounts}))
     exposures = units.selectExpr("visitorid", "exposed_at AS time", "experiment", "variant_name")
     from_then_on = Window.partitionBy("visitorid").orderBy(F.desc("time"))
     followed = (
         sessions.unionByName(exposures, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(from_then_on) for name in counts})
+        .withColumns({name: F.sum(name).over(from_then_on) for name in amounts})
         .where("variant_name IS NOT NULL")
     )
-    totals = {name: total(name) for name in counts}
-    return summarise(followed, ["experiment", "variant_name"], units="count(*)", **totals).withColumns(
-        {
-            "view_to_cart_pct": rounded_percent("cart_sessions", "sessions"),
-            "cart_to_transaction_pct": rounded_percent("purchase_sessions", "cart_sessions"),
-            "conversion_pct": rounded_percent("purchase_sessions", "sessions"),
-        }
+    totals = {name: total(name) for name in amounts}
+    return summarise(followed, ["experiment", "variant_name"], units="count(*)", **totals)
+
+
+def experiment_funnel(units: DataFrame, funnels: DataFrame) -> DataFrame:
+    """Each arm's funnel over its visitors' valid sessions from their first exposure on."""
+    return derive(
+        _since_exposure(units, funnels, cart_sessions="has_addtocart", purchase_sessions="has_transaction"),
+        view_to_cart_pct=rounded_percent("cart_sessions", "sessions"),
+        cart_to_transaction_pct=rounded_percent("purchase_sessions", "cart_sessions"),
+        conversion_pct=rounded_percent("purchase_sessions", "sessions"),
+    )
+
+
+def experiment_guardrails(units: DataFrame, sessions: DataFrame) -> DataFrame:
+    """What a treatment must not worsen: one-event visits, abandoned carts and time spent.
+
+    ``sessions`` needs both the funnel columns and ``total_events``.
+    """
+    arms = _since_exposure(
+        units,
+        sessions,
+        bounces="int(total_events = 1)",
+        carts="has_addtocart",
+        purchases="has_transaction",
+        seconds="session_duration_seconds",
     )
+    return derive(
+        arms,
+        bounce_rate=ratio("bounces", "sessions"),
+        cart_abandonment_rate=ratio("carts - purchases", "carts"),
+        avg_session_minutes=ratio("seconds", "60 * sessions"),
+    ).drop("bounces", "carts", "purchases", "seconds")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import as_fraction, exact
+from cartwise.functions.arithmetic import as_fraction, exact, percent
 from cartwise.functions.utc import monday_of, utc_date
 from cartwise.operators.evaluation import calibration_bin, score_counts
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, derive, summarise
 from cartwise.operators.quantiles import distribution
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.operators.significance import gap_p_value, pairs_won
@@ -26,6 +26,8 @@ class AlertLimits:
     min_auc: float = 0.75
     max_calibration_error: float = 0.15
     min_drift_p: float = 0.01
+    max_auc_decline_pct: float = 5
+    max_calibration_growth_pct: float = 50
     min_share_of_usual_conversion: float = 0.9
     min_coverage: float = 0.9
     max_missing_rate: float = 0.1
@@ -92,6 +94,31 @@ def _with_first_week(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return attach(counts, shares, [*by, "value"])
 
 
+def trend_alerts(
+    weeks: DataFrame, by: Sequence[str] = PER_MODEL, limits: AlertLimits = DEFAULT_LIMITS, lag_weeks: int = 2
+) -> DataFrame:
+    """Compare each week of a :func:`weekly_monitor` with the one ``lag_weeks`` before, if there is one.
+
+    This catches a model that decays fast while it is still within the absolute limits.
+    """
+    calendar = Window.partitionBy(*by).orderBy(F.unix_date("week_start"))
+    back_then = calendar.rangeBetween(-7 * lag_weeks, -7 * lag_weeks)
+
+    def change(figure: str) -> Column:
+        return percent(figure, F.max(figure).over(back_then)) - 100
+
+    changes = derive(
+        weeks.select(*by, "week_start", "roc_auc", "calibration_error"),
+        auc_change_pct=change("roc_auc"),
+        calibration_change_pct=change("calibration_error"),
+    )
+    return derive(
+        changes,
+        auc_alert=F.col("auc_change_pct") < -limits.max_auc_decline_pct,
+        calibration_alert=F.col("calibration_change_pct") > limits.max_calibration_growth_pct,
+    ).fillna(False, ["auc_alert", "calibration_alert"])
+
+
 def daily_monitor(
     log: DataFrame, inputs: Sequence[str] = LOGGED_INPUTS, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:

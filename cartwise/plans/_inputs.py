@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.operators.catalogue import clean_item_properties
 from cartwise.operators.events import EVENT_COLUMNS, clean_events
 from cartwise.operators.features import feature_table, with_engagement
-from cartwise.operators.funnels import funnel_table
+from cartwise.operators.funnels import funnel_table, with_validity
 from cartwise.operators.monitoring import LOGGED_INPUTS
 from cartwise.operators.scores import scored_only
-from cartwise.operators.sessions import session_table
+from cartwise.operators.sessions import session_summary, session_table
+from cartwise.operators.spans import STAGE_COUNTS
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import has_table, read_table
 
@@ -44,6 +45,14 @@ def read_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_events(spark, data_dir, "session_funnels", funnel_table)
 
 
+def read_sessions_with_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of both session tables. Only stored ones need a join for that."""
+    if not all(has_table(spark, data_dir, name) for name in ("sessions", "session_funnels")):
+        return with_validity(session_summary(read_events(spark, data_dir)))
+    counts = read_sessions(spark, data_dir).select("session_id", "total_events", *STAGE_COUNTS)
+    return read_funnels(spark, data_dir).join(counts, "session_id")
+
+
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table."""
     return _from_events(spark, data_dir, "ml_features", feature_table)

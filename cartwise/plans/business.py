@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import business, features, sketches
-from cartwise.plans._inputs import read_events, read_features, read_funnels, read_scores
+from cartwise.operators import audiences, business, features, sketches
+from cartwise.operators.significance import conversion_intervals
+from cartwise.plans._inputs import (
+    read_events,
+    read_features,
+    read_funnels,
+    read_properties,
+    read_scores,
+    read_sessions_with_funnels,
+)
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
 
@@ -33,6 +41,24 @@ def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.segment_lift(read_features(spark, data_dir), dimensions, quartiles)
 
 
+def visitor_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each visitor type's conversion with a 95% interval, to tell real gaps from noise."""
+    sessions = features.with_history_features(features.labelled(read_funnels(spark, data_dir)))
+    return conversion_intervals(sessions, ["user_type"], features.LABEL)
+
+
+def intervention_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the audience of each kind of intervention, to decide which to build first."""
+    return audiences.audience_sizes(read_sessions_with_funnels(spark, data_dir))
+
+
+def abandoned_cart_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, day by day, the items left in carts, at the price each had when it was carted."""
+    events, funnels = read_events(spark, data_dir), read_funnels(spark, data_dir)
+    items = audiences.abandoned_items(events, funnels, read_properties(spark, data_dir))
+    return audiences.abandoned_value_per_day(items)
+
+
 def approx_distinct_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily visitor sketches per stage, and estimate daily, weekly and total reach from them."""
     daily = sketches.daily_visitor_sketches(read_events(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the business value jobs return, in DuckDB SQL."""
 
+from cartwise.plans.catalogue_sql import VERSIONS, in_force
 from cartwise.plans.evaluation_sql import BUDGETS
 from cartwise.plans.shared_sql import EVENTS, FEATURES, SESSIONS, bin_number, quantile_edges
 
@@ -39,6 +40,47 @@ FROM (
 GROUP BY dimension, segment
 """
 
+VISITOR_TYPE_CONVERSION = f"""
+WITH {FEATURES}
+SELECT user_type, n AS sessions, conversions, p AS conv_rate, (centre - reach) / scale AS low,
+       (centre + reach) / scale AS high
+FROM (
+    SELECT user_type, count(*) AS n, sum(target)::BIGINT AS conversions, avg(target) AS p,
+           1.959963984540054::DOUBLE AS z, p + z * z / (2 * n) AS centre, 1 + z * z / n AS scale,
+           z * sqrt(p * (1 - p) / n + pow(z / (2 * n), 2)) AS reach
+    FROM features GROUP BY user_type
+)
+"""
+
+INTERVENTION_AUDIENCES = f"""
+WITH {SESSIONS}
+SELECT audience, count(*) AS sessions, count(DISTINCT visitorid) AS visitors, avg(target) AS conv_rate
+FROM (
+    SELECT 'cart_reminder' AS audience, * FROM valid_sessions WHERE addtocarts > 0 AND target = 0
+    UNION ALL SELECT 'exit_discount', * FROM valid_sessions WHERE addtocarts = 0 AND views >= 5
+    UNION ALL SELECT 'live_chat', * FROM valid_sessions
+              WHERE addtocarts > 0 AND session_duration_seconds > 300
+    UNION ALL SELECT 'free_shipping_hint', * FROM valid_sessions WHERE addtocarts > 0
+    UNION ALL SELECT 'recommendations', * FROM valid_sessions WHERE total_events = 1
+)
+GROUP BY audience
+"""
+
+ABANDONED_CART_VALUE = f"""
+WITH {SESSIONS}, {VERSIONS},
+left_in_cart AS (
+    SELECT session_id, session_start, itemid, min(event_ts_ms) AS event_ts_ms
+    FROM numbered JOIN valid_sessions USING (session_id)
+    WHERE event_type = 'addtocart' AND itemid IS NOT NULL AND target = 0
+    GROUP BY ALL
+)
+SELECT session_start::DATE AS session_date, count(DISTINCT session_id) AS sessions, count(*) AS items,
+       count(*) FILTER (is_number IS NOT TRUE) AS unpriced_items,
+       sum(if(is_number, try_cast(value AS DOUBLE), 0)) AS abandoned_value
+FROM left_in_cart e {in_force("price")}
+GROUP BY 1
+"""
+
 EXACT_DISTINCT_VISITORS = f"""
 WITH {EVENTS}
 SELECT grain, period_start, event_type, count(*) AS event_count, count(DISTINCT visitorid) AS visitors

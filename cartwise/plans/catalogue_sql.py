@@ -2,7 +2,7 @@
 
 from cartwise.plans.shared_sql import EVENTS, SESSIONS, quantile
 
-_VERSIONS = r"""
+VERSIONS = r"""
 versions AS (
     SELECT itemid, property, coalesce(value, '') AS value, event_ts_ms,
            regexp_full_match(value, ' *[+-]?[0-9]{1,15}(\.[0-9]+)? *') AS is_number,
@@ -10,7 +10,7 @@ versions AS (
     FROM item_properties_raw WHERE itemid IS NOT NULL AND property IS NOT NULL
 )"""
 
-LATEST = f"""{_VERSIONS},
+LATEST = f"""{VERSIONS},
 latest AS (
     SELECT *, count(*) OVER (PARTITION BY itemid, property) AS records FROM versions
     QUALIFY row_number() OVER (PARTITION BY itemid, property ORDER BY event_ts_ms DESC, value DESC) = 1
@@ -42,7 +42,7 @@ tree AS (
 )"""
 
 
-def _in_force(name: str) -> str:
+def in_force(name: str) -> str:
     """Join each event ``e`` to the version of a property that was in force, as ``<name>_then``."""
     return f"""
 ASOF LEFT JOIN (
@@ -103,11 +103,11 @@ FROM priced
 """
 
 EVENTS_WITH_ITEM_STATE = f"""
-WITH {EVENTS}, {_VERSIONS}
+WITH {EVENTS}, {VERSIONS}
 SELECT e.visitorid, e.event_ts_ms, e.event_type, e.itemid, categoryid_then.whole AS categoryid,
        if(available_then.value IS NULL, NULL, coalesce(available_then.whole, 0)) AS is_available,
        price_then.value AS price
-FROM events_clean e {_in_force("categoryid")} {_in_force("available")} {_in_force("price")}
+FROM events_clean e {in_force("categoryid")} {in_force("available")} {in_force("price")}
 """
 
 BUILD_CATEGORY_TREE = f"WITH {TREE} SELECT * EXCLUDE (path) FROM tree"
@@ -121,10 +121,10 @@ SELECT category_level, count(*) AS categories, (SELECT count(*) FROM tree) AS to
 FROM tree GROUP BY category_level
 """
 
-_TOUCHES = f"""{SESSIONS}, {_VERSIONS}, {TREE},
+_TOUCHES = f"""{SESSIONS}, {VERSIONS}, {TREE},
 touches AS (
     SELECT DISTINCT session_id, target, categoryid_then.whole AS categoryid
-    FROM numbered e {_in_force("categoryid")} JOIN valid_sessions USING (session_id)
+    FROM numbered e {in_force("categoryid")} JOIN valid_sessions USING (session_id)
     WHERE categoryid_then.whole IS NOT NULL
 )"""
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.concurrency import run_together
 from cartwise.operators import evaluation, monitoring, profiling, scores, sketches, targeting, thresholds
+from cartwise.operators.features import LABEL, with_calendar_features
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.plans._inputs import read_scores, read_scores_with_inputs
 from cartwise.sources.store import TableStore
@@ -23,6 +24,13 @@ def evaluate_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return metrics
 
 
+def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each model works equally well in every part of the day."""
+    segment = [*PER_MODEL, "part_of_day"]
+    metrics = evaluation.model_metrics(with_calendar_features(read_scores(spark, data_dir)), segment)
+    return metrics.select(*segment, "sessions", "positives", "roc_auc", "brier_score")
+
+
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full ROC and precision-recall curves and its best-separating threshold."""
     return evaluation.roc_pr_curves(read_scores(spark, data_dir))
@@ -44,6 +52,11 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(populations, SCORE, [*PER_MODEL, "population"]).drop("outliers")
 
 
+def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cumulative score curves of buyers and non-buyers, to see where they lie furthest apart."""
+    return profiling.ecdf(read_scores(spark, data_dir), SCORE, [*PER_MODEL, LABEL])
+
+
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's score percentiles in a single pass."""
     curve = sketches.approx_percentile_curve(read_scores(spark, data_dir), SCORE, PER_MODEL)
@@ -73,6 +86,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.threshold_sweep(read_scores(spark, data_dir)).drop("tn")
 
 
+def optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's thresholds for the best F1, for 90% precision and for 80% recall."""
+    return thresholds.optimal_thresholds(threshold_sweep(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count right and wrong decisions at the default threshold and at the best-F1 threshold."""
     return thresholds.confusion_matrix(read_scores(spark, data_dir))
@@ -123,6 +141,11 @@ def weekly_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_monitor(read_scores(spark, data_dir))
 
 
+def model_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise alerts when a model's ranking or calibration is much worse than two weeks before."""
+    return monitoring.trend_alerts(weekly_model_monitor(spark, data_dir))
+
+
 def daily_scoring_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise daily alerts when conversion drops, inputs go missing or too few sessions get a score."""
     return monitoring.daily_monitor(read_table(spark, data_dir, "score_log"))

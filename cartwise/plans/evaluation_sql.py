@@ -41,6 +41,27 @@ SELECT model_name, sessions, positives, roc_auc, avg_precision, brier_score, log
 FROM by_row LEFT JOIN by_score USING (model_name)
 """
 
+SEGMENT_MODEL_METRICS = f"""
+WITH {SCORES},
+segments AS (
+    SELECT *, hour(make_timestamp(epoch_us(session_start)) + INTERVAL 300 SECOND) AS hour,
+           CASE WHEN hour < 5 OR hour > 20 THEN 'night' WHEN hour < 12 THEN 'morning'
+                WHEN hour < 17 THEN 'afternoon' ELSE 'evening' END AS part_of_day
+    FROM scores
+)
+SELECT model_name, part_of_day, count(*) AS sessions, sum(target)::BIGINT AS positives, {_AUC} AS roc_auc,
+       avg(pow(score - target, 2)) AS brier_score
+FROM {_with_mid_ranks("segments", "model_name, part_of_day")} GROUP BY model_name, part_of_day
+"""
+
+SCORE_ECDF = f"""
+WITH {SCORES}
+SELECT DISTINCT model_name, target, dense_rank() OVER upward AS point, conversion_prob,
+       count(*) OVER (PARTITION BY model_name, target, score) AS sessions,
+       cume_dist() OVER upward AS cumulative_share
+FROM scores WINDOW upward AS (PARTITION BY model_name, target ORDER BY score)
+"""
+
 ROC_PR_CURVES = f"""
 WITH {_CURVES}
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS point,
@@ -148,6 +169,14 @@ SELECT * EXCLUDE (tn), row_number() OVER (PARTITION BY model_name ORDER BY f1 DE
 FROM sweep WINDOW steps AS (PARTITION BY model_name)
 """
 
+OPTIMAL_THRESHOLDS = f"""
+WITH {_SWEEP}
+SELECT model_name, max(f1) AS best_f1, first(threshold ORDER BY f1 DESC, step) AS best_f1_threshold,
+       min(threshold) FILTER ("precision" >= 0.9) AS high_precision_threshold,
+       max(threshold) FILTER (recall >= 0.8) AS high_recall_threshold
+FROM sweep GROUP BY model_name
+"""
+
 CONFUSION_MATRIX = f"""
 WITH {_SWEEP}
 SELECT *, tp / nullif(tp + fn, 0) AS sensitivity, tn / nullif(tn + fp, 0) AS specificity,
@@ -281,6 +310,17 @@ SELECT *, coalesce(roc_auc < 0.75, false) AS auc_alert, calibration_error > 0.15
 FROM measured
 """
 
+MODEL_TREND_ALERTS = f"""
+WITH monitored AS ({WEEKLY_MODEL_MONITOR})
+SELECT w.model_name, w.week_start, w.roc_auc, w.calibration_error,
+       100 * (w.roc_auc / nullif(earlier.roc_auc, 0) - 1) AS auc_change_pct,
+       100 * (w.calibration_error / nullif(earlier.calibration_error, 0) - 1) AS calibration_change_pct,
+       coalesce(auc_change_pct < -5, false) AS auc_alert,
+       coalesce(calibration_change_pct > 50, false) AS calibration_alert
+FROM monitored w
+LEFT JOIN monitored earlier ON earlier.model_name = w.model_name AND earlier.week_start = w.week_start - 14
+"""
+
 DAILY_SCORING_MONITOR = """
 SELECT make_timestamp(epoch_us(session_start))::DATE AS session_date, count(*) AS sessions,
        avg(target) AS conv_rate, count(*) FILTER (conversion_prob BETWEEN 0 AND 1) / count(*) AS coverage,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import bandits, business, experiments, features, funnels
 from cartwise.operators.groups import summarise
-from cartwise.plans._inputs import read_funnels
+from cartwise.plans._inputs import read_funnels, read_sessions_with_funnels
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import read_table
 
@@ -45,6 +45,12 @@ def experiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_funnel(_read_units(spark, data_dir), read_funnels(spark, data_dir))
 
 
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that no treatment raises bounces or cart abandonment, or shortens visits."""
+    sessions = read_sessions_with_funnels(spark, data_dir)
+    return experiments.experiment_guardrails(_read_units(spark, data_dir), sessions)
+
+
 def bandit_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each arm of the adaptive campaigns with its success rate and posterior."""
     return bandits.arm_report(_read_pulls(spark, data_dir)).drop("regret")

@@ -47,7 +47,7 @@ def _arm(variant: str) -> str:
         count(*) FILTER (variant_name = '{variant}' AND converted = 1) AS {arm}_conversions,
         {arm}_conversions / {n} AS {p},
         if({p} = 0, 0, ({centre} - {reach}) / {scale}) AS {arm}_low,
-       ({centre} + {reach}) / {scale} AS {arm}_high"""
+        ({centre} + {reach}) / {scale} AS {arm}_high"""
 
 
 AB_TEST_READOUT = f"""
@@ -91,6 +91,16 @@ FROM units u LEFT JOIN valid_sessions s ON u.visitorid = s.visitorid AND session
 GROUP BY 1, 2
 """
 
+EXPERIMENT_GUARDRAILS = f"""
+WITH {SESSIONS}, {_UNITS}
+SELECT experiment, variant_name, count(DISTINCT u.visitorid) AS units, count(session_id) AS sessions,
+       avg((total_events = 1)::INT) AS bounce_rate,
+       avg(1 - target) FILTER (has_addtocart = 1) AS cart_abandonment_rate,
+       avg(session_duration_seconds) / 60 AS avg_session_minutes
+FROM units u LEFT JOIN valid_sessions s ON u.visitorid = s.visitorid AND session_end >= exposed_at
+GROUP BY 1, 2
+"""
+
 _ARMS = """
 pulls AS (SELECT DISTINCT * FROM bandit_log WHERE reward IS NOT NULL),
 arms AS (

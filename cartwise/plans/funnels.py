@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.functions.utc import SATURDAY, monday_of, utc_date, utc_hour, utc_weekday
 from cartwise.operators import funnels, seasonality, significance
-from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, session_summary
-from cartwise.plans._inputs import read_events, read_funnels
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
+from cartwise.plans._inputs import read_events, read_funnels, read_sessions_with_funnels
 from cartwise.sources.store import TableStore
 
 
@@ -48,7 +48,7 @@ def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the length and activity of sessions that bought with those that did not."""
-    return funnels.behaviour_by_outcome(funnels.with_validity(session_summary(read_events(spark, data_dir))))
+    return funnels.behaviour_by_outcome(read_sessions_with_funnels(spark, data_dir))
 
 
 def conversion_speed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Jobs that explore the modelling features before any model is trained."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import correlation, profiling, quality
 from cartwise.operators.features import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, LABEL, NUMERIC_FEATURES
+from cartwise.operators.significance import ks_test
 from cartwise.plans._inputs import read_features
 
 # Above this many events a minute, a session is taken for a robot's when density is binned.
@@ -55,6 +57,13 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.target_correlations(read_features(spark, data_dir), CONTINUOUS_FEATURES, LABEL)
 
 
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each continuous feature is distributed differently for buyers and non-buyers."""
+    values = profiling.long_form(read_features(spark, data_dir), CONTINUOUS_FEATURES, keep=[LABEL])
+    tests = ks_test(values, "value", F.col(LABEL) == 1, ["feature"])
+    return tests.withColumnsRenamed({"first_size": "buyers", "second_size": "non_buyers"})
+
+
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find redundant features through their correlation matrix and variance inflation factors."""
     return correlation.collinearity(read_features(spark, data_dir), NUMERIC_FEATURES)

@@ -1,7 +1,14 @@
 """What the feature profiling jobs return, in DuckDB SQL."""
 
 from cartwise.operators.features import CONTINUOUS_FEATURES
-from cartwise.plans.shared_sql import FEATURES, bin_number, quantile, quantile_edges, student_tails
+from cartwise.plans.shared_sql import (
+    FEATURES,
+    bin_number,
+    kolmogorov_tail,
+    quantile,
+    quantile_edges,
+    student_tails,
+)
 
 _VALUES = f"""{FEATURES},
 observed AS (
@@ -116,3 +123,18 @@ FROM (
     FROM measured
 )
 """
+
+FEATURE_SEPARATION = f"""
+WITH {_VALUES},
+curves AS (
+    SELECT feature, target, sum(target) OVER upward / nullif(sum(target) OVER whole, 0) AS of_buyers,
+           sum(1 - target) OVER upward / nullif(sum(1 - target) OVER whole, 0) AS of_others
+    FROM observed WINDOW whole AS (PARTITION BY feature), upward AS (PARTITION BY feature ORDER BY value)
+)
+SELECT *, {kolmogorov_tail("ks_statistic * sqrt(buyers * non_buyers / (buyers + non_buyers))")} AS p_value
+FROM (
+    SELECT feature, sum(target)::BIGINT AS buyers, sum(1 - target)::BIGINT AS non_buyers,
+           max(abs(of_buyers - of_others)) AS ks_statistic
+    FROM curves GROUP BY feature
+)
+"""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cartwise.concurrency import run_together
 from cartwise.functions.arithmetic import total
 from cartwise.operators import events, profiling, quality, sessions
-from cartwise.operators.funnels import FUNNEL_COLUMNS, valid_only, with_validity
+from cartwise.operators.funnels import FUNNEL_COLUMNS, valid_only
 from cartwise.operators.groups import stack, summarise
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, SESSION_COLUMNS
-from cartwise.plans._inputs import read_events, read_funnels, read_sessions
+from cartwise.plans._inputs import read_events, read_funnels, read_sessions, read_sessions_with_funnels
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore, require_format
 from cartwise.sources.tables import read_table, require_columns, run_query
@@ -93,7 +93,7 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_session_tables(store: TableStore, data_dir: str) -> dict[str, DataFrame]:
-    built = checkpoint(with_validity(sessions.session_summary(read_events(store.spark, data_dir))))
+    built = checkpoint(read_sessions_with_funnels(store.spark, data_dir))
     writes = [partial(store.replace, name, built.select(*cols)) for name, cols in SESSION_TABLES.items()]
     return dict(zip(SESSION_TABLES, run_together(store.spark, *writes), strict=True))
 

@@ -1,5 +1,8 @@
 """What jobs leave in their output folder, how they build on each other, and the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cartwise import cli
@@ -12,6 +15,8 @@ from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 from tests.helpers import assert_same_rows, records, run_sql
 
+ROOT = Path(__file__).resolve().parents[1]
+
 OUTPUTS = {
     "load_raw_tables": [f"{feed.name}_{kind}" for feed in FEEDS for kind in ("raw", "rejected")],
     "clean_events": ["events_clean", "reports/event_row_counts", "reports/events_by_type"],
@@ -54,6 +59,7 @@ def test_jobs_run_on_the_tables_that_earlier_jobs_stored(spark, awkward_dir, tmp
         ("sessionize_events", clean, sessions_sql.SESSIONIZE_EVENTS),
         ("session_overview", built, sessions_sql.SESSION_OVERVIEW),
         ("funnel_stage_counts", built, funnels_sql.FUNNEL_STAGE_COUNTS),
+        ("behaviour_by_outcome", built, funnels_sql.BEHAVIOUR_BY_OUTCOME),
         ("prefix_features", built, features_sql.PREFIX_FEATURES),
     ]
     for name, folder, statement in cases:
@@ -85,6 +91,10 @@ def test_the_command_line_lists_every_job(capsys):
     assert listed == list(JOBS)
 
 
+def test_every_job_is_documented():
+    assert re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "jobs.md").read_text(), re.MULTILINE) == list(JOBS)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     query = "query=SELECT total_events FROM sessions WHERE visitorid = :robot"
