@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.arithmetic import flag
 from cartwise.functions.expressions import Expression, named
 from cartwise.operators.groups import summarise
 from cartwise.session import shuffle_partitions
@@ -31,54 +32,63 @@ _SAMPLES_PER_RANGE = 20
 class KeyRanges:
     """Cuts through the ascending order of some keys.
 
-    The cuts are a literal in the plan, so every pass and every retried task places a row alike.
-    There are at most 16,384 of them, which bounds all that is broadcast on their behalf.
+    The cuts are literals in the plan, so every pass and every retried task places a row alike.
+    There are fewer than 16,384 of them, which bounds all that is broadcast on their behalf.
     """
 
     spark: SparkSession
     key: Column
-    cuts: Column
-    count: int
+    key_type: str
+    cuts: list[str]
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[Expression]) -> "KeyRanges":
         """Choose cuts from a sample of about 20 keys per range. The sample affects balance only."""
         key = F.struct(*named({f"k{index}": part for index, part in enumerate(keys)}))
-        # Cuts and keys must agree even in nullability, or every comparison would cast the key.
-        key_type = rows.select(key).dtypes[0][1]
-        key = key.cast(key_type).alias("key")
         size = rows.count()
         count = _range_count(rows.sparkSession, size)
-        cuts_json = "[]"
+        cuts = []
         if count > 1:
-            sample = rows.sample(min(1.0, count * _SAMPLES_PER_RANGE / size), seed=0).select(key)
-            cuts_json, count = (
-                summarise(sample, keys="sort_array(collect_list(key))", step=f"ceil(count(*) / {count})")
-                .selectExpr("filter(keys, (key, index) -> index > 0 AND index % step = 0) AS cuts")
-                .selectExpr("to_json(cuts)", "size(cuts) + 1")
-                .first()
+            sample = summarise(
+                rows.sample(min(1.0, count * _SAMPLES_PER_RANGE / size), seed=0),
+                keys=F.sort_array(F.collect_list(key)),
+                step=f"ceil(count(*) / {count})",
             )
-        cuts = F.from_json(F.lit(cuts_json), f"array<{key_type}>")
-        return cls(rows.sparkSession, key, F.sort_array(cuts), count)
+            evenly_spaced = "filter(keys, (key, index) -> index > 0 AND index % step = 0)"
+            cuts = sample.selectExpr(f"transform({evenly_spaced}, cut -> to_json(cut))").first()[0]
+        return cls(rows.sparkSession, key, rows.select(key).dtypes[0][1], cuts)
+
+    @property
+    def count(self) -> int:
+        """The number of ranges."""
+        return len(self.cuts) + 1
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add each row's range: the number of cuts at or below its key, found by binary search."""
-        rows = rows.withColumns({RANGE: F.lit(0), "_key": self.key, "_cuts": self.cuts})
-        for bit in reversed(range((self.count - 1).bit_length())):
-            step = 2**bit
-            advance = f"if(get(_cuts, {RANGE} + {step - 1}) <= _key, {step}, 0)"
-            rows = rows.withColumn(RANGE, F.expr(f"{RANGE} + {advance}"))
-        return rows.drop("_key", "_cuts")
+        """Add each row's range: the number of cuts at or below its key.
+
+        A binary search finds the number bit by bit, each step holding only the cuts it may ask for.
+        """
+        # The cast gives the key the cuts' nullability once, where every comparison would otherwise.
+        rows = rows.withColumns({RANGE: F.lit(0), "_key": self.key.cast(self.key_type)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            in_upper_half = flag(F.get(midpoints, RANGE) <= F.col("_key"))
+            rows = rows.withColumn(RANGE, F.expr(f"2 * {RANGE}") + in_upper_half)
+        return rows.drop("_key")
 
     def cut_groups(self, name: str) -> DataFrame:
         """Every range after the first, with the leading key that may run into it from before."""
-        return self.spark.tvf.posexplode(self.cuts).selectExpr(f"pos + 1 AS {RANGE}", f"col.k0 AS `{name}`")
+        numbered = self.spark.tvf.posexplode(self._literal(self.cuts))
+        return numbered.selectExpr(f"pos + 1 AS {RANGE}", f"col.k0 AS `{name}`")
 
     def rows_of_cut_groups(self, rows: DataFrame, name: str) -> DataFrame:
         """The placed rows whose leading key, the column ``name``, may lie in several ranges."""
         groups = F.broadcast(self.cut_groups(name).select(name))
         return self.place(rows.join(groups, name, "left_semi"))
 
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.key_type}>")
+
 
 def _range_count(spark: SparkSession, rows: int) -> int:
     """Several ranges per shuffle partition, which evens out their random placement by hash."""

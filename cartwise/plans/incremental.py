@@ -1,9 +1,11 @@
 """Jobs that keep tables current load by load.
 
-Run again with the same ``output_dir``, they take up only the loads that came in since.
+Run again with the same ``output_dir``, they take up only the loads that came in since. A run ends
+by folding its changes into the plain table. Frequent runs should pass ``fold=False``, which leaves
+that to every sixteenth batch; the rows that the job returns are current either way.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +17,14 @@ from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+"""Combines the stored rows of a batch's keys, if there are any yet, with the batch's raw rows."""
 
 
-def _apply_loads(
-    store: TableStore, name: str, key: Sequence[str], raw: DataFrame, merge: Merge, batches: int
-) -> DataFrame:
-    """Replace the stored rows of each batch's keys by their merge with the batch's raw rows."""
-    table = UpsertTable(store, name, key, merge(None, raw).schema)
+def _apply_loads(table: UpsertTable, raw: DataFrame, merge: Merge, batches: int, fold: bool) -> DataFrame:
     for batch_id, batch in time_batches(raw, "load_timestamp", batches, after=table.last_batch()):
         stored = None if table.last_batch() is None else table.rows_for(batch)
         table.upsert(batch_id, merge(stored, batch))
-    return table.fold()
+    return table.fold() if fold else table.read()
 
 
 def _merge_sessions(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
@@ -39,17 +38,27 @@ def _merge_properties(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
 
 
 def merge_late_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    fold: bool = True,
 ) -> DataFrame:
     """Keep the session table current although late events extend, precede or join stored sessions."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
-    return _apply_loads(store, "current_sessions", ["visitorid"], raw, _merge_sessions, batches)
+    table = UpsertTable(store, "current_sessions", ["visitorid"], _merge_sessions(None, raw).schema)
+    return _apply_loads(table, raw, _merge_sessions, batches, fold)
 
 
 def upsert_item_properties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    fold: bool = True,
 ) -> DataFrame:
     """Keep the current item property values up to date without letting late old values win."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "item_properties_raw")
-    key = catalogue.PROPERTY_KEY
-    return _apply_loads(store, "current_item_properties", key, raw, _merge_properties, batches)
+    schema = _merge_properties(None, raw).schema
+    table = UpsertTable(store, "current_item_properties", catalogue.PROPERTY_KEY, schema)
+    return _apply_loads(table, raw, _merge_properties, batches, fold)

@@ -144,5 +144,6 @@ def export_session_extracts(
         repeats[name] = quality.duplicate_keys(rows, ["session_id"])
     store.report(session_nulls=quality.per_table(nulls), repeated_sessions=quality.per_table(repeats))
 
-    extracts = {name: store.export(name, rows, file_format) for name, rows in tables.items()}
+    exports = [partial(store.export, name, rows, file_format) for name, rows in tables.items()]
+    extracts = dict(zip(tables, run_together(spark, *exports), strict=True))
     return quality.reconcile(_control_totals(tables), _control_totals(extracts))

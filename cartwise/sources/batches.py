@@ -1,12 +1,12 @@
 """Tables that are built up batch by batch, where storing a batch twice changes nothing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwise.operators.groups import stack
+from cartwise.operators.groups import broadcast_if_small, stack
 from cartwise.sources.store import TableStore
 
 DEFAULT_BATCHES = 3
@@ -96,21 +96,12 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        unfolded, has_base = self._unfolded(), self._store.has(self._name)
-        base = self._store.read(self._name, schema=self._schema) if has_base else self._changes.read([])
-        if not unfolded:
-            return base
-        changes = stack(self._changes.read([i]).withColumn("_batch", F.lit(i)) for i in unfolded)
-        newest = (
-            changes.withColumn("_newest", F.max("_batch").over(Window.partitionBy(*self._key)))
-            .where("_batch = _newest")
-            .select(*self._schema.names)
-        )
-        return newest.unionByName(base.join(changes, self._key, "left_anti")) if has_base else newest
+        return self._current(lambda rows: rows)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in a frame."""
-        return self.read().join(keys.select(*self._key).distinct(), self._key, "left_semi")
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in a batch. A small batch does not shuffle the table."""
+        keys = broadcast_if_small(batch.select(*self._key).distinct())
+        return self._current(lambda rows: rows.join(keys, self._key, "left_semi"))
 
     def fold(self) -> DataFrame:
         """Bring the plain table up to date with all changes, and return it."""
@@ -119,6 +110,22 @@ class UpsertTable:
             self._store.replace(self._name, self.read(), note=str(unfolded[-1]))
         return self.read()
 
+    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of each key's newest change, or else of the plain table."""
+        unfolded, is_folded = self._unfolded(), self._store.has(self._name)
+        plain = self._store.read(self._name, schema=self._schema) if is_folded else self._changes.read([])
+        if not unfolded:
+            return restrict(plain)
+        changes = restrict(stack(self._changes.read([i]).withColumn("_batch", F.lit(i)) for i in unfolded))
+        newest = (
+            changes.withColumn("_newest", F.max("_batch").over(Window.partitionBy(*self._key)))
+            .where("_batch = _newest")
+            .select(*self._schema.names)
+        )
+        if not is_folded:
+            return newest
+        return newest.unionByName(restrict(plain).join(changes, self._key, "left_anti"))
+
     def _folded_up_to(self) -> int | None:
         note = self._store.note(self._name)
         if note == "":

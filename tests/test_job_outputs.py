@@ -1,6 +1,7 @@
 """What jobs leave in their output folder, how they build on each other, and the command line."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,11 @@ from cartwise import cli
 from cartwise.jobs import JOBS
 from cartwise.operators.monitoring import LOGGED_INPUTS
 from cartwise.operators.quality import reconcile, require_unique
-from cartwise.plans import evaluation_sql, features_sql, funnels_sql, sessions_sql
+from cartwise.plans import evaluation_sql, features_sql, funnels_sql, ingest_sql, sessions_sql
 from cartwise.sources.csv_feeds import FEEDS
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.helpers import assert_same_rows, by_key, records, run_sql
 
 ROOT = Path(__file__).resolve().parents[1]
 
@@ -50,6 +51,24 @@ def test_a_job_stores_its_tables_exports_and_reports(spark, awkward_dir, tmp_pat
     assert sorted(stored) == sorted(OUTPUTS[name])
 
 
+@pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir", "empty_dir"])
+def test_clean_events_get_unique_ids_and_are_accounted_for(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    clean = JOBS["clean_events"](spark, folder, str(tmp_path)).toArrow()
+    assert_same_rows(clean.drop(["event_id"]), run_sql(folder, sessions_sql.CLEAN_EVENTS_WITHOUT_IDS))
+    assert len(clean["event_id"].drop_null().unique()) == clean.num_rows
+    counts = TableStore(spark, str(tmp_path)).read("reports/event_row_counts", "json")
+    assert by_key(counts, "table_name", "row_count")["events_clean"] == clean.num_rows
+
+
+def test_rejection_reasons_add_up_to_the_rejected_lines(spark, awkward_dir):
+    rejected = Counter()
+    for row in JOBS["rejected_line_report"](spark, awkward_dir).collect():
+        rejected[row.feed] += row.lines
+    loads = run_sql(awkward_dir, ingest_sql.LOAD_RAW_TABLES).to_pylist()
+    assert rejected == {load["feed"]: load["rejected"] for load in loads}
+
+
 def test_jobs_run_on_the_tables_that_earlier_jobs_stored(spark, awkward_dir, tmp_path):
     clean, built = str(tmp_path / "clean"), str(tmp_path / "built")
     JOBS["clean_events"](spark, awkward_dir, clean)

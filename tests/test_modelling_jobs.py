@@ -1,15 +1,18 @@
 """The training jobs on realistic tables, judged on sessions that they did not learn from."""
 
+import math
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from cartwise.models import conversion
-from cartwise.operators.features import FEATURES
+from cartwise.operators.features import FEATURES, NUMERIC_FEATURES
 from cartwise.operators.groups import derive
 from cartwise.operators.splits import holdout
 from cartwise.plans import features_sql, modelling, uplift_sql
 from cartwise.plans._inputs import read_stored_features
+from cartwise.plans.profiling import feature_collinearity
 from cartwise.plans.uplift import train_uplift_models
 from cartwise.sources.store import TableStore
 from tests.helpers import assert_same_rows, by_key, newton_logistic, run_sql
@@ -41,6 +44,17 @@ def assert_useful_scores(scores, encoded):
     assert roc_auc(test.score, test.target) >= roc_auc(test.cart_within_window, test.target) - 0.05
 
 
+def test_inflation_factors_equal_those_of_a_regression_on_all_rows(spark, shop_dir, encoded):
+    pairs = feature_collinearity(spark, shop_dir).toPandas().set_index(["feature_a", "feature_b"])
+    centred = encoded[list(NUMERIC_FEATURES)].transform(lambda column: column - column.mean())
+    assert pairs.correlation.to_dict() == approx(centred.corr().unstack().to_dict(), nan_ok=True)
+    for name in NUMERIC_FEATURES:
+        own, others = centred[name], centred.drop(columns=name)
+        unexplained = (own - others @ np.linalg.lstsq(others, own)[0]).var() / own.var()
+        expected = 1 / unexplained if unexplained >= 1e-8 else math.nan
+        assert pairs.vif_a[name, name] == approx(expected, nan_ok=True)
+
+
 def test_the_baseline_is_the_unique_optimum(spark, shop_dir, encoded):
     train, test = (encoded[encoded.split == side] for side in ("train", "test"))
     optimum = newton_logistic(train[list(FEATURES)].to_numpy(), train.target.to_numpy())

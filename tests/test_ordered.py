@@ -74,3 +74,8 @@ def test_a_hot_group_of_equal_scores_is_spread_over_many_ranges(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 100) AS model", "0.5D AS score")
     sizes = KeyRanges.balanced(rows, ["model", "score", "id"]).place(rows).groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 20
+
+
+def test_ranks_are_exact_when_cuts_fall_inside_one_millisecond(spark):
+    rows = spark.range(500).selectExpr("id", "timestamp_micros(4000 - 7 * id) AS time")
+    assert by_key(ranked(rows, ["time", "id"]), "id", "rank") == {key: 500 - key for key in range(500)}

@@ -9,6 +9,8 @@ from cartwise.operators.groups import attach, broadcast_if_small
 from cartwise.operators.ranges import RANGE
 from cartwise.plans._inputs import read_features, read_funnels
 from cartwise.session import temporary_setting
+from cartwise.sources.batches import UpsertTable
+from cartwise.sources.store import TableStore
 from tests.helpers import plan_of
 
 
@@ -46,3 +48,11 @@ def test_a_summary_is_broadcast_only_up_to_its_size_limit(spark, max_rows, join)
     summary = broadcast_if_small(spark.range(10).selectExpr("id", "-id AS figure"), max_rows)
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert join in plan_of(attach(spark.range(100), summary, ["id"]))
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
+    rows = spark.range(1_000).selectExpr("id", "id % 7 AS visits")
+    table = UpsertTable(TableStore(spark), "visitors", ["id"], rows.schema, fold_every=1)
+    table.upsert(1, rows)
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffles(plan_of(table.rows_for(spark.range(5)))) == []

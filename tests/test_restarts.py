@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, at, by_key, raw_event, run_sql
 
 RESUMABLE_JOBS = {
     "merge_late_sessions": (incremental_sql.MERGE_LATE_SESSIONS, {}),
-    "upsert_item_properties": (incremental_sql.UPSERT_ITEM_PROPERTIES, {}),
+    "upsert_item_properties": (incremental_sql.UPSERT_ITEM_PROPERTIES, {"fold": False}),
     "stream_clean_events": (streams_sql.STREAM_CLEAN_EVENTS, {}),
     "stream_hourly_activity": (streams_sql.STREAM_HOURLY_ACTIVITY, {}),
     "stream_cart_abandonment": (streams_sql.STREAM_CART_ABANDONMENT, {"final": False}),
@@ -34,12 +34,12 @@ def forget_last_commit(output):
 
 @pytest.mark.parametrize("name", RESUMABLE_JOBS)
 def test_a_job_that_stopped_halfway_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, name):
-    statement, while_open = RESUMABLE_JOBS[name]
+    statement, first_run_options = RESUMABLE_JOBS[name]
     tables, output = awkward_shop.tables(), tmp_path / "out"
     logs = ("events_raw", "item_properties_raw")
     loaded = {log: [row for row in tables[log] if row[-1] <= at(9 * DAY + 20_000)] for log in logs}
 
-    JOBS[name](spark, awkward_shop.write(tmp_path / "half", loaded), str(output), **while_open)
+    JOBS[name](spark, awkward_shop.write(tmp_path / "half", loaded), str(output), **first_run_options)
     forget_last_commit(output)
     for _ in range(2):
         result = JOBS[name](spark, awkward_dir, str(output))
