@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -12,15 +13,14 @@ from cartwise.models.learners import BoostedTrees, Learner, predict
 from cartwise.models.training import TrainingSet
 from cartwise.operators.experiments import cart_intent
 from cartwise.operators.features import FEATURES, check_features, session_features, sessions_with_early_counts
+from cartwise.operators.groups import derive
 from cartwise.operators.ordered import as_of
-from cartwise.operators.uplift import with_uplift
 from cartwise.sources.scratch import checkpoint
 
 # Uplift is a difference between two models, which doubles their noise, so leaves must be larger.
 ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, min_leaf_rows=200)
 
 TRIAL_COLUMNS = ("contact_id", "treatment", "outcome", "split")
-_PREDICTIONS = {0: "pred_control", 1: "pred_treated"}
 
 
 def trial_population(contacts: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,22 +39,27 @@ def trial_population(contacts: DataFrame, events: DataFrame) -> DataFrame:
     return matched.join(cart_intent(session_features(sessions), abandoners_only=True), "session_id")
 
 
-def t_learner(
-    trial: DataFrame, features: Sequence[str] = FEATURES, learner: Learner = ARM_LEARNER
-) -> DataFrame:
-    """Fit ``outcome`` on each arm's ``train`` rows, and predict both arms for every row.
+class UpliftModel(NamedTuple):
+    """A model of the outcome for each arm, known as a T-learner. An arm without rows has none."""
 
-    Adds ``pred_control``, ``pred_treated`` and their difference ``uplift_score``. An arm without
-    training rows predicts 0.
-    """
-    check_features(features, also_denied=TRIAL_COLUMNS)
+    control: PipelineModel | None
+    treated: PipelineModel | None
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, features: Sequence[str] = FEATURES, learner: Learner = ARM_LEARNER
+    ) -> "UpliftModel":
+        """Fit ``outcome`` on the rows with ``treatment`` 0 and on those with 1, side by side."""
+        check_features(features, also_denied=TRIAL_COLUMNS)
+
+        def fit_arm(treatment: int) -> PipelineModel | None:
+            arm = train.where(F.col("treatment") == treatment)
+            return None if arm.isEmpty() else learner.fit(TrainingSet.of(arm, features, "outcome"))
 
-    def fit_arm(arm: int) -> PipelineModel | None:
-        train = trial.where(f"split = 'train' AND treatment = {arm}")
-        return None if train.isEmpty() else learner.fit(TrainingSet.of(train, features, "outcome"))
+        return cls(*run_together(train.sparkSession, partial(fit_arm, 0), partial(fit_arm, 1)))
 
-    models = run_together(trial.sparkSession, *[partial(fit_arm, arm) for arm in _PREDICTIONS])
-    scored = trial
-    for column, model in zip(_PREDICTIONS.values(), models, strict=True):
-        scored = scored.withColumn(column, F.lit(0.0)) if model is None else predict(model, scored, column)
-    return with_uplift(scored)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred_control``, ``pred_treated`` and ``uplift_score``. A missing model predicts 0."""
+        for column, model in {"pred_control": self.control, "pred_treated": self.treated}.items():
+            rows = rows.withColumn(column, F.lit(0.0)) if model is None else predict(model, rows, column)
+        return derive(rows, uplift_score="pred_treated - pred_control")

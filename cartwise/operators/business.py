@@ -36,8 +36,8 @@ def segment_lift(
     labelled = cells
     for name, column in quartiles.items():
         bins = bin_values(distribution(cells, column, weight="sessions"), 4)
-        segments = bins.selectExpr(f"value AS `{column}`", f"concat('Q', bin) AS `{name}`")
-        labelled = attach(labelled, segments, [column])
+        quartile_of = bins.selectExpr(f"value AS `{column}`", f"concat('Q', bin) AS `{name}`")
+        labelled = attach(labelled, quartile_of, [column])
     counts = ["sessions", "conversions"]
     segments = summarise(
         labelled.unpivot(counts, [*dimensions, *quartiles], "dimension", "segment"),
@@ -94,12 +94,18 @@ def targeting_impact(
 
 
 def experiment_roi(
-    units: DataFrame, order_value: float = ORDER_VALUE, contact_cost: float = CONTACT_COST
+    units: DataFrame,
+    order_value: float = ORDER_VALUE,
+    contact_cost: float = CONTACT_COST,
+    period_days: int | None = None,
 ) -> DataFrame:
-    """Monthly and yearly profit of rolling out each treatment, for ``all`` units and per device."""
+    """Monthly and yearly profit of rolling out each treatment, for ``all`` units and per device.
+
+    Traffic is measured over the dates of each test's exposures, unless ``period_days`` says otherwise.
+    """
     segments = F.expr("explode(array('all', concat('device:', coalesce(device, 'unknown'))))")
     totals = checkpoint(arm_totals(units.withColumn("segment", segments), ["experiment", "segment"]))
-    days = days_covered(F.min("first_exposure"), F.max("last_exposure"))
+    days = period_days or days_covered(F.min("first_exposure"), F.max("last_exposure"))
     timed = attach(totals, summarise(totals, ["experiment"], days=days), ["experiment"])
 
     monthly_units = F.expr(f"(control_units + treatment_units) * {DAYS_PER_MONTH} / days")

@@ -3,26 +3,14 @@
 To profile several columns in one pass, turn them into groups with :func:`long_form`.
 """
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.tails import zero_if_negligible
 from cartwise.operators.groups import attach, summarise
 from cartwise.operators.quantiles import bin_values, distribution, quantile
-from cartwise.sources.scratch import checkpoint
-
-# Outliers lie more than this many interquartile ranges beyond a quartile.
-FENCE_REACH = 1.5
-
-# A value this close to a fence or a bin edge counts as lying on it.
-EDGE_TOLERANCE = 1e-9
-
-# Beyond this many bandwidths a Gaussian kernel underflows to exactly 0 in double precision.
-_KERNEL_REACH = 39
 
 
 def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -94,124 +82,6 @@ def ecdf(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_fences(counts: DataFrame, by: Sequence[str], reach: float = FENCE_REACH) -> DataFrame:
-    """Mark the values of a distribution that lie within ``reach`` interquartile ranges as ``kept``."""
-    lower, upper = quantile(0.25), quantile(0.75)
-    margin = reach * (upper - lower)
-    fences = summarise(counts, by, lower_fence=lower - margin, upper_fence=upper + margin)
-    kept = f"value BETWEEN lower_fence - {EDGE_TOLERANCE} AND upper_fence + {EDGE_TOLERANCE}"
-    return attach(counts, fences, by).withColumn("kept", F.expr(kept))
-
-
-def outlier_summary(rows: DataFrame, value: str, by: Sequence[str], reach: float = FENCE_REACH) -> DataFrame:
-    """Each group's interquartile fences, and how many values fall below and above them."""
-    return summarise(
-        with_fences(distribution(rows, value, by), by, reach),
-        [*by, "lower_fence", "upper_fence"],
-        sessions="sum(n)",
-        low_outliers="sum(if(NOT kept AND value < lower_fence, n, 0))",
-        high_outliers="sum(if(NOT kept AND value > upper_fence, n, 0))",
-        outlier_pct="100 * sum(if(kept, 0, n)) / sum(n)",
-    )
-
-
-def _plotted_values(
-    rows: DataFrame, value: str, by: Sequence[str], fence_reach: float | None
-) -> tuple[DataFrame, DataFrame]:
-    """The counted values to plot, and the extent of each group that has at least two of them."""
-    counts = distribution(rows, value, by)
-    if fence_reach is None:
-        counts = counts.withColumn("kept", F.lit(True))
-    else:
-        counts = with_fences(counts, by, fence_reach)
-    counts = checkpoint(counts.selectExpr(*by, "double(value) AS value", "n", "kept"))
-    extents = summarise(
-        counts,
-        by,
-        least="min(value) FILTER (WHERE kept)",
-        greatest="max(value) FILTER (WHERE kept)",
-        size="sum(n) FILTER (WHERE kept)",
-        mass="sum(n * value) FILTER (WHERE kept)",
-        outliers="sum(if(kept, 0, n))",
-    ).where("least < greatest")
-    return counts.where("kept"), extents
-
-
-def histogram(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    bins: int = 50,
-    fence_reach: float | None = None,
-) -> DataFrame:
-    """Counts and density in equally wide bins, empty ones included.
-
-    A bin includes its lower edge, and the last also its upper one. With ``fence_reach``, values
-    outside the interquartile fences are only counted as ``outliers``. Groups left with fewer than
-    two distinct values are skipped.
-    """
-    counts, extents = _plotted_values(rows, value, by, fence_reach)
-    extents = checkpoint(extents.withColumn("width", F.expr(f"(greatest - least) / {bins}")))
-    number = f"int(least(floor((value - least + {EDGE_TOLERANCE}) / width) + 1, {bins})) AS bin"
-    spread = attach(counts, extents, by).where("width IS NOT NULL")
-    filled = summarise(spread, [*by, F.expr(number)], filled="sum(n)")
-    grid = extents.withColumn("bin", F.expr(f"explode(sequence(1, {bins}))"))
-    return attach(grid, filled, [*by, "bin"]).selectExpr(
-        *by,
-        "bin",
-        "least + (bin - 1) * width AS lo",
-        f"if(bin = {bins}, greatest, least + bin * width) AS hi",
-        "coalesce(filled, 0) AS sessions",
-        "coalesce(filled, 0) / (size * width) AS density",
-        "outliers",
-    )
-
-
-def kernel_density(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    points: int = 1_000,
-    fence_reach: float | None = None,
-) -> DataFrame:
-    """A Gaussian density estimate with Scott's bandwidth, on a grid twice as wide as the values.
-
-    Equal values are counted first, and each adds only to the grid points that its kernel reaches.
-    ``fence_reach`` and skipped groups are as in :func:`histogram`.
-    """
-    counts, extents = _plotted_values(rows, value, by, fence_reach)
-    deviation = "sqrt(sum(n * pow(value - mass / size, 2)) / (size - 1))"
-    grids = checkpoint(
-        summarise(
-            attach(counts, extents, by).where("size IS NOT NULL"),
-            [*by, "least", "greatest", "size"],
-            bandwidth=f"{deviation} * pow(size, -0.2D)",
-            origin="least - (greatest - least) / 2",
-            spacing=f"2 * (greatest - least) / {points - 1}",
-        )
-    )
-    reach = f"{_KERNEL_REACH} * bandwidth"
-    first = f"int(greatest(0, floor((value - {reach} - origin) / spacing)))"
-    last = f"int(least({points - 1}, ceil((value + {reach} - origin) / spacing)))"
-    x = "origin + point * spacing"
-    kernels = summarise(
-        attach(counts, grids, by)
-        .where("size IS NOT NULL")
-        .withColumn("point", F.expr(f"explode(sequence({first}, {last}))")),
-        [*by, "point"],
-        height=f"sum(n * exp(-pow(({x} - value) / bandwidth, 2) / 2))",
-    )
-    grid = grids.withColumn("point", F.expr(f"explode(sequence(0, {points - 1}))"))
-    density = F.expr("coalesce(height, 0) / (size * bandwidth)") / math.sqrt(2 * math.pi)
-    return attach(grid, kernels, [*by, "point"]).select(
-        *by,
-        "point",
-        zero_if_negligible(F.expr(x)).alias("x"),
-        "bandwidth",
-        zero_if_negligible(density).alias("density"),
-    )
-
-
 def conversion_by_bins(
     rows: DataFrame, value: str, outcome: str, by: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:

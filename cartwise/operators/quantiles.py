@@ -17,28 +17,36 @@ from cartwise.operators.ordered import ranked
 from cartwise.sources.scratch import checkpoint
 
 
-def distribution(
+def frequencies(
     rows: DataFrame,
-    value: str | Column,
+    value: Expression,
     by: Sequence[str] = (),
     sums: Mapping[str, Expression] | None = None,
     weight: Expression = 1,
 ) -> DataFrame:
-    """One row per group and distinct non-null ``value``, with counts in ascending order.
+    """One row per group and distinct non-null ``value``, with its count ``n`` and any further sums.
 
-    ``n`` counts the rows with that value, ``n_so_far`` those at or below it and ``n_total`` the
-    group's. Each entry of ``sums`` gets the same three columns, while ``rank`` and ``group_size``
-    count distinct values. ``weight`` is the number of rows that an input row stands for. The input
-    is read once.
+    ``weight`` is the number of rows that an input row stands for.
     """
-    sums = {"n": weight, **(sums or {})}
     value = as_column(value)
-    counted = summarise(
-        rows.where(value.isNotNull()),
-        [*by, value.alias("value")],
-        **{name: F.sum(as_column(term)) for name, term in sums.items()},
-    )
-    return ranked(checkpoint(counted), ["value"], by, {name: name for name in sums})
+    totals = {name: F.sum(as_column(term)) for name, term in {"n": weight, **(sums or {})}.items()}
+    return summarise(rows.where(value.isNotNull()), [*by, value.alias("value")], **totals)
+
+
+def distribution(
+    rows: DataFrame,
+    value: Expression,
+    by: Sequence[str] = (),
+    sums: Mapping[str, Expression] | None = None,
+    weight: Expression = 1,
+) -> DataFrame:
+    """The :func:`frequencies` with running totals in ascending order. The input is read once.
+
+    ``n_so_far`` counts the rows at or below a value and ``n_total`` those of its group. Each of the
+    ``sums`` gets the same two columns, while ``rank`` and ``group_size`` count distinct values.
+    """
+    counted = checkpoint(frequencies(rows, value, by, sums, weight))
+    return ranked(counted, ["value"], by, {name: name for name in ("n", *(sums or ()))})
 
 
 def quantile(share: float | Fraction) -> Column:

@@ -8,7 +8,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import band, fixed_point
+from cartwise.functions.arithmetic import band, fixed_point, ratio
+from cartwise.functions.expressions import named
 from cartwise.functions.tails import is_significant, student_both_tails
 from cartwise.operators.groups import attach, summarise
 from cartwise.operators.ordered import ranked
@@ -98,18 +99,19 @@ def effect_by_quantile(scored: DataFrame, value: str, bins: int = 4) -> DataFram
         control="sum(n - treated)",
         **{name: F.sum(name) for name in sums},
     ).where("treated > 0 AND control > 0")
-    effect = "(treated_orders / treated - control_orders / control)"
-    squares = " + ".join(f"{arm}_orders * (1 - {arm}_orders / {arm})" for arm in ("treated", "control"))
-    error = f"sqrt(try_divide({squares}, sessions - 2) * (1 / treated + 1 / control))"
+    effect = F.expr("treated_orders / treated - control_orders / control")
+    pooled_variance = ratio(
+        "treated_orders * (1 - treated_orders / treated) + control_orders * (1 - control_orders / control)",
+        "sessions - 2",
+    )
+    figures = {
+        "observed_effect": effect,
+        "predicted_uplift": "uplift / sessions",
+        "t_statistic": ratio(effect, F.sqrt(pooled_variance * F.expr("1 / treated + 1 / control"))),
+    }
     return (
-        segments.selectExpr(
-            "segment",
-            "sessions",
-            f"{effect} AS observed_effect",
-            "uplift / sessions AS predicted_uplift",
-            f"try_divide({effect}, {error}) AS t_statistic",
-        )
-        .withColumn("p_value", student_both_tails("t_statistic", F.col("sessions") - 2))
+        segments.select("segment", "sessions", *named(figures))
+        .withColumn("p_value", student_both_tails("t_statistic", "sessions - 2"))
         .withColumn("significant", is_significant("p_value"))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import audiences, business, features, sketches
 from cartwise.operators.significance import conversion_intervals
+from cartwise.operators.uplift import ORDER_VALUE
 from cartwise.plans._inputs import (
     read_events,
     read_features,
@@ -22,12 +23,21 @@ def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.traffic_summary(features.labelled(read_funnels(spark, data_dir)))
 
 
-def business_impact_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def business_impact_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    relative_lift: float = business.ASSUMED_RELATIVE_LIFT,
+    order_value: float = ORDER_VALUE,
+    contact_cost: float = business.CONTACT_COST,
+) -> DataFrame:
     """Project monthly revenue, cost and return of contacting top-scored traffic, per model and budget."""
     scores = read_scores(spark, data_dir)
     traffic = checkpoint(traffic_summary(spark, data_dir))
     TableStore(spark, output_dir).report(traffic=traffic)
-    return business.targeting_impact(scores, traffic)
+    return business.targeting_impact(
+        scores, traffic, relative_lift=relative_lift, order_value=order_value, contact_cost=contact_cost
+    )
 
 
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.concurrency import run_together
-from cartwise.operators import evaluation, monitoring, profiling, scores, sketches, targeting, thresholds
+from cartwise.operators import (
+    densities,
+    evaluation,
+    monitoring,
+    profiling,
+    scores,
+    sketches,
+    targeting,
+    thresholds,
+)
 from cartwise.operators.features import LABEL, with_calendar_features
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.plans._inputs import read_scores, read_scores_with_inputs
@@ -49,7 +58,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's scores in 50 equal bins, overall and for buyers and non-buyers."""
     populations = scores.with_populations(read_scores(spark, data_dir))
-    return profiling.histogram(populations, SCORE, [*PER_MODEL, "population"]).drop("outliers")
+    return densities.histogram(populations, SCORE, [*PER_MODEL, "population"]).drop("outliers")
 
 
 def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +83,9 @@ def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.risk_segments(read_scores(spark, data_dir))
 
 
-def high_risk_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_audience(spark: SparkSession, data_dir: str, min_risk: float = scores.HIGH_RISK) -> DataFrame:
     """Select the sessions least likely to buy as the audience for an intervention."""
-    return scores.high_risk_audience(read_scores(spark, data_dir)).select(
+    return scores.high_risk_audience(read_scores(spark, data_dir), min_risk).select(
         "session_id", "visitorid", "model_name", "risk_score", "audience_size", "audience_conv_rate"
     )
 

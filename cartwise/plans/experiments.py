@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import bandits, business, experiments, features, funnels
 from cartwise.operators.groups import summarise
+from cartwise.operators.splits import SEED
+from cartwise.operators.uplift import ORDER_VALUE
 from cartwise.plans._inputs import read_funnels, read_sessions_with_funnels
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import read_table
@@ -23,11 +25,13 @@ def sample_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.sample_size_plan(sessions, "user_type")
 
 
-def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_variants(
+    spark: SparkSession, data_dir: str, sample_size: int = experiments.MAX_SAMPLE, seed: int = SEED
+) -> DataFrame:
     """Assign cart-intent visitors to arms at random but repeatably, and draw the test sample."""
     carted = funnels.valid_only(read_funnels(spark, data_dir)).where(funnels.reached_early("addtocart"))
     visitors = checkpoint(summarise(carted, ["visitorid"], cart_sessions="count(*)"))
-    return experiments.assign_variants(visitors)
+    return experiments.assign_variants(visitors, sample_size=sample_size, seed=seed)
 
 
 def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +39,14 @@ def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ab_test_readout(_read_units(spark, data_dir))
 
 
-def experiment_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_roi(
+    spark: SparkSession,
+    data_dir: str,
+    order_value: float = ORDER_VALUE,
+    contact_cost: float = business.CONTACT_COST,
+) -> DataFrame:
     """Turn each test's measured lift into monthly and yearly profit, overall and per device."""
-    return business.experiment_roi(_read_units(spark, data_dir))
+    return business.experiment_roi(_read_units(spark, data_dir), order_value, contact_cost)
 
 
 def experiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

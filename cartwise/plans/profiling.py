@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import correlation, profiling, quality
+from cartwise.operators import correlation, densities, profiling, quality
 from cartwise.operators.features import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, LABEL, NUMERIC_FEATURES
 from cartwise.operators.significance import ks_test
 from cartwise.plans._inputs import read_features
@@ -23,19 +23,19 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each continuous feature's interquartile fences and count the values beyond them."""
-    return profiling.outlier_summary(_continuous_values(spark, data_dir), "value", ["feature"])
+    return densities.outlier_summary(_continuous_values(spark, data_dir), "value", ["feature"])
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each continuous feature in 50 equal bins after removing its outliers."""
     values = _continuous_values(spark, data_dir)
-    return profiling.histogram(values, "value", ["feature"], fence_reach=profiling.FENCE_REACH)
+    return densities.histogram(values, "value", ["feature"], fence_reach=densities.FENCE_REACH)
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density curve for each continuous feature after removing its outliers."""
     values = _continuous_values(spark, data_dir)
-    return profiling.kernel_density(values, "value", ["feature"], fence_reach=profiling.FENCE_REACH)
+    return densities.kernel_density(values, "value", ["feature"], fence_reach=densities.FENCE_REACH)
 
 
 def categorical_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.concurrency import run_together
-from cartwise.models.uplift import t_learner, trial_population
+from cartwise.models.uplift import UpliftModel, trial_population
 from cartwise.operators import experiments, profiling, splits, uplift
 from cartwise.operators.features import LABEL
 from cartwise.operators.groups import conversion_by
@@ -42,8 +42,8 @@ def train_uplift_models(spark: SparkSession, data_dir: str, output_dir: str | No
     eligible = checkpoint(trial_population(contacts, read_events(spark, data_dir)))
     trial = checkpoint(splits.split_stratified(eligible, "contact_id", ["treatment"]))
 
-    store = TableStore(spark, output_dir)
-    scored = store.replace("uplift_scores", t_learner(trial).select(*UPLIFT_SCORE_COLUMNS))
+    store, model = TableStore(spark, output_dir), UpliftModel.fit(trial.where("split = 'train'"))
+    scored = store.replace("uplift_scores", model.score(trial).select(*UPLIFT_SCORE_COLUMNS))
     test = scored.where("split = 'test'")
     run_together(
         spark,
@@ -77,6 +77,11 @@ def treatment_effect_by_engagement(spark: SparkSession, data_dir: str) -> DataFr
     return uplift.effect_by_quantile(_read_offers(spark, data_dir), "engagement_score")
 
 
-def treatment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_policy(
+    spark: SparkSession,
+    data_dir: str,
+    offer_cost: float = uplift.OFFER_COST,
+    order_value: float = uplift.ORDER_VALUE,
+) -> DataFrame:
     """Decide which sessions get the offer so that expected profit is greatest."""
-    return uplift.treatment_policy(_read_offers(spark, data_dir))
+    return uplift.treatment_policy(_read_offers(spark, data_dir), cost=offer_cost, order_value=order_value)

@@ -15,7 +15,7 @@ from cartwise.models.encoding import Encoding
 from cartwise.models.learners import BoostedTrees, Forest, Logistic, predict
 from cartwise.models.shapley import expected_margin
 from cartwise.models.training import TrainingSet
-from cartwise.models.uplift import t_learner
+from cartwise.models.uplift import UpliftModel
 from cartwise.operators.groups import derive, summarise
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
@@ -197,17 +197,16 @@ def test_attributions_refuse_models_they_cannot_explain(models, sessions, name):
 
 
 def test_uplift_has_the_sign_of_the_planted_effect(sessions):
-    trial = derive(sessions, split="if(id % 3 = 0, 'test', 'train')")
-    tested = t_learner(trial, INPUTS).where("split = 'test'")
+    tested = UpliftModel.fit(sessions.where("id % 3 > 0"), INPUTS).score(sessions.where("id % 3 = 0"))
     means = summarise(tested, [F.expr("clicks > 2 AS keen")], uplift="avg(uplift_score)")
     assert by_key(means, "keen", "uplift") == approx({True: 0.3, False: -0.2}, abs=0.1)
 
 
 def test_an_empty_arm_predicts_0_and_a_one_class_arm_its_class(sessions):
-    trial = derive(sessions, split="if(treatment = 1 AND outcome = 1, 'train', 'test')")
-    assert t_learner(trial, INPUTS).select("pred_control", "pred_treated").distinct().collect() == [(0, 1)]
+    model = UpliftModel.fit(sessions.where("treatment = 1 AND outcome = 1"), INPUTS)
+    assert model.score(sessions).select("pred_control", "pred_treated").distinct().collect() == [(0, 1)]
 
 
 def test_the_arm_cannot_be_a_feature(sessions):
     with pytest.raises(ValueError, match="cannot be features: treatment"):
-        t_learner(sessions, ["clicks", "treatment"])
+        UpliftModel.fit(sessions, ["clicks", "treatment"])

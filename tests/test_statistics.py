@@ -13,6 +13,7 @@ from pytest import approx
 from cartwise.operators import (
     business,
     correlation,
+    densities,
     evaluation,
     experiments,
     profiling,
@@ -57,14 +58,14 @@ def test_quantile_bins_agree_with_pandas(frame, sample):
 
 def test_histogram_agrees_with_numpy(frame, sample):
     density, edges = np.histogram(sample.noise, 20, density=True)
-    bins = profiling.histogram(frame, "noise", bins=20).orderBy("bin").collect()
+    bins = densities.histogram(frame, "noise", bins=20).orderBy("bin").collect()
     assert [row.density for row in bins] == approx(density)
     assert [row.hi for row in bins] == approx(edges[1:])
 
 
 def test_density_is_the_mean_of_all_kernels(frame, sample):
     bandwidth = sample.noise.std() * 400**-0.2
-    for row in profiling.kernel_density(frame, "noise", points=30).collect():
+    for row in densities.kernel_density(frame, "noise", points=30).collect():
         kernels = np.exp(-(((row.x - sample.noise) / bandwidth) ** 2) / 2)
         assert row.density == approx(kernels.mean() / bandwidth / math.sqrt(2 * math.pi), abs=1e-12)
 
