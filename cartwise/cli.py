@@ -66,7 +66,10 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartwise").setLevel(logging.INFO)
     spark = build_session(dict(arguments.conf))
-    result = job(spark, arguments.data_dir, **options)
+    try:
+        result = job(spark, arguments.data_dir, **options)
+    except (FileNotFoundError, ValueError) as problem:
+        parser.exit(1, f"{arguments.job} failed: {problem}\n")
     if arguments.export:
         result = TableStore(spark, arguments.output_dir).export(arguments.job, result, arguments.export)
     result.show(truncate=40)

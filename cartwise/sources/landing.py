@@ -3,10 +3,11 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.groups import derive
+from cartwise.functions.arithmetic import int_div
+from cartwise.operators.groups import broadcast_if_small, derive, summarise
 from cartwise.session import shuffle_partitions
 from cartwise.sources.csv_feeds import FEEDS, Delivery, Feed
 from cartwise.sources.files import Folder
@@ -16,7 +17,7 @@ from cartwise.sources.tables import has_table, read_table
 MIN_LINES_PER_PART = 10_000
 
 _PARTS_PER_PARTITION = 4
-_PART = ("feed", "file_name", "part")
+_PART = ("feed", "file", "part")
 
 
 def find_delivery(spark: SparkSession, csv_dir: str, feeds: Sequence[Feed] = FEEDS) -> Delivery:
@@ -31,6 +32,18 @@ def find_delivery(spark: SparkSession, csv_dir: str, feeds: Sequence[Feed] = FEE
     return delivery
 
 
+def _file_layout(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Each file's ``lines_per_part``, and as ``file`` a safe name that sorts like its own."""
+    files_of_feed = Window.partitionBy("feed")
+    number = F.row_number().over(files_of_feed.orderBy("file_name"))
+    parts = shuffle_partitions(lines.sparkSession) * _PARTS_PER_PARTITION
+    return derive(
+        summarise(lines, ["feed", "file_name"], lines="count(*)"),
+        file=F.format_string("%09d_%.100s", number, F.regexp_replace("file_name", r"[^\w.-]", "_")),
+        lines_per_part=F.greatest(int_div(F.sum("lines").over(files_of_feed), parts), F.lit(min_lines)),
+    )
+
+
 def unpack_landing(
     lines: DataFrame, folder: Folder, feeds: Sequence[Feed] = FEEDS, min_lines: int = MIN_LINES_PER_PART
 ) -> Delivery:
@@ -40,9 +53,10 @@ def unpack_landing(
     starts with its feed's declared header in place of line 1.
     """
     wanted = lines.where(F.col("feed").isin(*[feed.name for feed in feeds]))
-    parts = shuffle_partitions(lines.sparkSession) * _PARTS_PER_PARTITION
-    lines_per_part = max(min_lines, wanted.count() // parts)
-    placed = derive(wanted, part=f"lpad(greatest(line_no, 0) div {lines_per_part}, 19, '0')")
+    placed = derive(
+        wanted.join(broadcast_if_small(_file_layout(wanted, min_lines)), ["feed", "file_name"]),
+        part="lpad(greatest(line_no, 0) div lines_per_part, 19, '0')",
+    )
     header = F.coalesce(*[F.when(F.col("feed") == feed.name, ",".join(feed.columns)) for feed in feeds])
     headers = placed.select(*_PART).distinct().withColumn("line_text", header)
     (

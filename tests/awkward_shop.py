@@ -149,6 +149,8 @@ def _landing_lines(events):
         ],
         ("category_tree", "tree.csv.2"): ["categoryid,parentid", "2,9", "3,2", "4,3"],
         ("category_tree", "tree.csv"): ["categoryid,parentid", "1,", "2,x", "2,1", "2,1", "1,5", "3"],
+        ("category_tree", "tree:é}.csv"): ["categoryid,parentid", "20,1"],
+        ("category_tree", "tree" + "0" * 300): ["categoryid,parentid", "20,2"],
         ("returns", "returns_1.csv"): ["order", "1"],
     }
     lines = [

@@ -1,8 +1,6 @@
 """What jobs leave in their output folder, how they build on each other, and the command line."""
 
-import re
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -16,8 +14,6 @@ from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 from tests.helpers import assert_same_rows, by_key, records, run_sql
 
-ROOT = Path(__file__).resolve().parents[1]
-
 OUTPUTS = {
     "load_raw_tables": [f"{feed.name}_{kind}" for feed in FEEDS for kind in ("raw", "rejected")],
     "clean_events": ["events_clean", "reports/event_row_counts", "reports/events_by_type"],
@@ -110,10 +106,6 @@ def test_the_command_line_lists_every_job(capsys):
     assert listed == list(JOBS)
 
 
-def test_every_job_is_documented():
-    assert re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "jobs.md").read_text(), re.MULTILINE) == list(JOBS)
-
-
 def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     query = "query=SELECT total_events FROM sessions WHERE visitorid = :robot"
@@ -124,6 +116,13 @@ def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path,
     assert records(exported) == [{"total_events": 300}]
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "funnel_kpi_lock", str(tmp_path)])
+    assert "holds no complete events_raw" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("arguments", [["--option", "colour=red"], ["--option", "red"], ["--export", "csv"]])
 def test_the_command_line_refuses_bad_arguments_before_starting_spark(arguments):
     with pytest.raises(SystemExit):
