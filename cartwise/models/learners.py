@@ -7,6 +7,7 @@ nothing else to score feature rows.
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, SQLTransformer, VectorSlicer
@@ -21,6 +22,7 @@ from cartwise.sources.tables import require_columns
 
 _FORMULA_RESULT = "probability_of_1"
 _ROUNDING_NOISE = 1e-12
+_MAX_SCALED_PENALTY = 10
 _MIN_BINS = 32
 
 
@@ -40,13 +42,9 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Class-balanced logistic regression on standardised inputs.
+    """Class-balanced logistic regression on standardised inputs, saved as a plain formula.
 
     Minimises half the squared coefficients plus ``loss_weight`` times the summed log loss.
-
-    Several features are near or exact multiples of each other, which costs the solver a hundred
-    passes. It needs about fifteen on their principal components, and a rotation changes neither
-    the penalty nor the optimum. The coefficients are rotated back and saved as a plain formula.
     """
 
     loss_weight: float = 0.05
@@ -55,25 +53,40 @@ class Logistic(Learner):
 
     def _fit(self, data: TrainingSet) -> PipelineModel:
         encoding = data.encoding.standardised(data.rows)
-        examples = data.examples(encoding.stages(), data.balanced_weights())
-        rotation = PCA(k=len(encoding.features), inputCol=VECTOR, outputCol="components").fit(examples)
-        varying = max(1, int((rotation.explainedVariance.toArray() > _ROUNDING_NOISE).sum()))
-        slicer = VectorSlicer(inputCol="components", outputCol="varying", indices=list(range(varying)))
-        fitted = LogisticRegression(
-            featuresCol="varying",
+        solver = LogisticRegression(
             weightCol="weight",
             regParam=1 / (self.loss_weight * data.size),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(slicer.transform(rotation.transform(examples)))
-
-        coefficients = rotation.pc.toArray()[:, :varying] @ fitted.coefficients.toArray()
+        )
+        intercept, coefficients = _solve(solver, data.examples(encoding.stages(), data.balanced_weights()))
         terms = [
             f"{coefficient!r}D * `{input_column(feature)}`"
             for feature, coefficient in zip(encoding.features, coefficients.tolist(), strict=True)
         ]
-        return _formula_model(encoding, f"1 / (1 + exp(-({fitted.intercept!r}D + {' + '.join(terms)})))")
+        return _formula_model(encoding, f"1 / (1 + exp(-({intercept!r}D + {' + '.join(terms)})))")
+
+
+def _solve(solver: LogisticRegression, examples: DataFrame) -> tuple[float, np.ndarray]:
+    """The intercept and the coefficients, in as few passes as the inputs allow.
+
+    Several features are near or exact multiples of each other, which costs the solver a hundred
+    passes. It needs about fifteen on their principal components, and a rotation changes neither
+    the penalty nor the optimum. But Spark scales every input to unit variance, which on a small
+    table would blow up the penalty of a faint component and stall the solver.
+    """
+    width = len(examples.first()[VECTOR])
+    rotation = PCA(k=width, inputCol=VECTOR, outputCol="components").fit(examples)
+    variances = [width * share for share in rotation.explainedVariance if share > _ROUNDING_NOISE]
+    if solver.getRegParam() > _MAX_SCALED_PENALTY * min(variances, default=0):
+        fitted = solver.fit(examples)
+        return fitted.intercept, fitted.coefficients.toArray()
+
+    varying = list(range(len(variances)))
+    slicer = VectorSlicer(inputCol="components", outputCol=VECTOR, indices=varying)
+    fitted = solver.fit(slicer.transform(rotation.transform(examples).drop(VECTOR)))
+    return fitted.intercept, rotation.pc.toArray()[:, varying] @ fitted.coefficients.toArray()
 
 
 @dataclass(frozen=True)

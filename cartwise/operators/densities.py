@@ -82,7 +82,8 @@ def histogram(
     A bin includes its lower edge, and the last also its upper one.
     """
     values = _marked_values(rows, value, by, fence_reach)
-    extents = checkpoint(derive(_extents(values, by), width=f"(greatest - least) / {bins}"))
+    widths = derive(_extents(values, by), width=f"(greatest - least) / {bins}")
+    extents = checkpoint(widths.where("width > 0"))
     own_bin = F.expr(f"int(least(floor((value - least + {EDGE_TOLERANCE}) / width) + 1, {bins})) AS bin")
     filled = summarise(_shown(values, extents, by), [*by, own_bin], filled="sum(n)")
     all_bins = derive(extents, bin=f"explode(sequence(1, {bins}))")

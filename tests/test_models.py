@@ -93,6 +93,16 @@ def test_logistic_regression_reaches_the_optimum_despite_redundant_features(mode
     assert scores_of(models["logistic"], sessions) == approx(expected, abs=1e-5)
 
 
+def test_logistic_regression_converges_with_almost_identical_features(sessions, table):
+    few, rows = table.head(200), sessions.where("id < 200")
+    inputs = np.c_[few.clicks, few.clicks + few.noise / 10_000]
+    standardised = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)
+    expected = newton_logistic(standardised, few.target.to_numpy())(standardised)
+    rows = derive(rows, twin="clicks + noise / 10000")
+    model = Logistic(max_iterations=30).fit(TrainingSet.of(rows, ["clicks", "twin"]))
+    assert scores_of(model, rows) == approx(expected, abs=1e-5)
+
+
 def test_unordered_categories_need_one_split_to_single_out_a_middle_code(models, sessions):
     scores = predict(models["stump"], sessions.where("clicks = 0"), "p").select("channel", "p").distinct()
     of = by_key(scores, "channel", "p")
