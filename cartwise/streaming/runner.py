@@ -21,6 +21,9 @@ Query = Callable[[DataFrame], DataStreamWriter]
 # A backlog is cut into batches of about this many rows per shuffle partition, to limit the state.
 REPLAY_ROWS_PER_PARTITION = 1_000_000
 
+# A batch of a time-ordered log lies in few files. Small row groups let many tasks read them.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 _LAST_DELIVERY = "end"
 
 
@@ -72,5 +75,6 @@ class StreamRunner:
 
     def _draft(self, rows: DataFrame, *partition_by: str) -> str:
         draft = f"drafts/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._folder.path(draft))
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by)
+        writer.parquet(self._folder.path(draft))
         return draft
