@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.tails import zero_if_negligible
-from cartwise.operators.groups import attach, derive, summarise
+from cartwise.operators.groups import attach, broadcast_if_small, derive, summarise
 from cartwise.operators.quantiles import distribution, frequencies, quantile
 from cartwise.sources.scratch import checkpoint
 
@@ -71,7 +71,7 @@ def _extents(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _shown(values: DataFrame, extents: DataFrame, by: Sequence[str]) -> DataFrame:
     """The kept values of the groups that have an extent, with that extent's columns."""
-    return attach(values, extents, by).where("kept AND size IS NOT NULL")
+    return attach(values, broadcast_if_small(extents), by).where("kept AND size IS NOT NULL")
 
 
 def histogram(

@@ -10,7 +10,7 @@ from cartwise.functions.arithmetic import as_fraction, exact, percent
 from cartwise.functions.utc import monday_of, utc_date
 from cartwise.operators.evaluation import calibration_bin, score_counts
 from cartwise.operators.features import LABEL
-from cartwise.operators.groups import attach, derive, summarise
+from cartwise.operators.groups import attach, broadcast_if_small, derive, summarise
 from cartwise.operators.quantiles import distribution
 from cartwise.operators.scores import PER_MODEL, SCORE
 from cartwise.operators.significance import gap_p_value, pairs_won
@@ -82,7 +82,7 @@ def _with_first_week(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The first week's curve is looked up by score, so it is never copied once per week.
     """
-    dated = attach(counts, summarise(counts, by, first_week="min(week_start)"), by)
+    dated = attach(counts, broadcast_if_small(summarise(counts, by, first_week="min(week_start)")), by)
     curve = distribution(dated, "value", by, weight=F.expr("if(week_start = first_week, n, 0)"))
     shares = curve.selectExpr(
         *by,
