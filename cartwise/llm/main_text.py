@@ -108,19 +108,27 @@ def infer_wrappers(pages: DataFrame, shares: int = 256, max_parts: int = 5_000)
     return stored(patterns.drop("share"))
 
 
+def _varies(usage: Usage) -> bool:
+    return usage.text_hash is None or usage.pages < _TEMPLATE_PAGES
+
+
+def _weight(usage: Usage) -> float:
+    """A slot's mean characters outside links. Template text counts only where there is no other."""
+    return (usage.chars - usage.link_chars) / usage.pages * (1 if _varies(usage) else 0.01)
+
+
 class _Region:
     """An element of a page without its furniture, measured by what the host's pages put there."""
 
-    def __init__(self, pattern: Pattern, page_chars: float):
+    def __init__(self, pattern: Pattern, page_weight: float):
         self.pattern = pattern
         self.tag = pattern.label.lstrip(FURNITURE).partition(".")[0].partition(">")[0]
-        inner = (_Region(child, page_chars) for child in pattern.children())
+        inner = (_Region(child, page_weight) for child in pattern.children())
         self.inner = [region for region in inner if region.chars and region.is_content]
         if pattern.label == TEXT:
-            pages, chars, link_chars, text_hash = pattern.usage
+            pages, chars, link_chars, _ = pattern.usage
             self.chars, self.link_chars = chars / pages, link_chars / pages
-            self.varies = text_hash is None or pages < _TEMPLATE_PAGES
-            self.weight = (self.chars - self.link_chars) * (1 if self.varies else 0.01)
+            self.varies, self.weight = _varies(pattern.usage), _weight(pattern.usage)
         else:
             self.chars = sum(region.chars for region in self.inner)
             self.link_chars = sum(region.link_chars for region in self.inner)
@@ -128,7 +136,7 @@ class _Region:
             self.varies = any(region.varies for region in self.inner)
         self.is_headed = self.tag in ("h1", "main") or any(region.is_headed for region in self.inner)
         # Some sites wrap everything in a form, or in an element named after the sidebar beside it.
-        self.is_content = not pattern.label.startswith(FURNITURE) or (self.is_headed and 2 * self.weight > page_chars)
+        self.is_content = not pattern.label.startswith(FURNITURE) or (self.is_headed and 2 * self.weight > page_weight)
 
     def named(self, tag: str) -> list["_Region"]:
         """The outermost elements with this tag."""
@@ -167,11 +175,10 @@ def _main_text(html: str, wrapper: Pattern | None) -> str:
     page = wrappers.parse(html)
     if wrapper:
         wrappers.match(wrapper, page)
-    page_chars = 0
     for slot in page.slots():
         slot.usage = slot.usage or _own_usage(slot)
-        page_chars += (slot.usage.chars - slot.usage.link_chars) / slot.usage.pages
-    return " ".join(text for _, text, _ in sorted(_Region(page, page_chars).article().blocks()))
+    article = _Region(page, sum(_weight(slot.usage) for slot in page.slots())).article()
+    return " ".join(text for _, text, _ in sorted(article.blocks()))
 
 
 def _main_texts(htmls: pa.Array, wrappers_as_json: pa.Array) -> pa.Array:

@@ -104,17 +104,18 @@ def _matches(first: list[Pattern], second: list[Pattern]) -> list[tuple[int, int
 def _append(sequence: list[Pattern], part: Pattern) -> None:
     """Add a part. If its tag has come before, all from there on becomes one repeated group.
 
-    An unnamed container says little about what it holds, so it repeats only its neighbour or a group.
+    A group's members may come in any mix. An unnamed container says little about what it holds,
+    so it repeats only its neighbour or a group.
     """
     labels = {member.label for member in part.members()}
     for at in range(len(sequence) - 1, -1, -1):
         shared = [member.label for member in sequence[at].members() if member.label in labels]
         if shared and (at == len(sequence) - 1 or sequence[at].label == REPEAT or any(">" not in label for label in shared)):
-            if sequence[at].label != REPEAT:
-                sequence[at] = Pattern(REPEAT, [sequence[at]], sequence[at].optional)
+            group, optional = Pattern(REPEAT, sequence[at].members()), sequence[at].optional
             for later in [*sequence[at + 1 :], part]:
-                generalise(sequence[at], later)
-            del sequence[at + 1 :]
+                optional &= later.optional
+                generalise(group, later)
+            group.optional, sequence[at:] = optional, [group]
             return
     sequence.append(part)
 
