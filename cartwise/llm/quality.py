@@ -22,6 +22,7 @@ CHARACTER_ORDERS = (2, 3)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _FEATURE_BITS = 18
+_END_BUCKET, _REPEAT_BUCKET = 0, 1
 _FOLDS = 4
 
 
@@ -33,22 +34,38 @@ class QualityModel(NamedTuple):
     intercept: float
 
 
-def _features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows of unit length: n-gram buckets, the roots of their shares, and each row's bounds."""
+def _words_and_repeats(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and which of them lie in a window that their text holds more than once."""
+    words = split_words(texts, fold_case=False)
+    starts = window_starts(words.bounds, REPEAT_WORDS)
+    salts = owners(words.bounds)[starts].astype(np.uint64) * STEP
+    keys = window_hashes(words.hashes, REPEAT_WORDS)[starts] + salts
+    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    repeats = np.zeros(len(words.hashes), bool)
+    repeats[starts[counts[inverse] > 1, None] + np.arange(REPEAT_WORDS)] = True
+    return words, repeats
+
+
+def _features(texts: pa.Array, words: Words, repeats: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sparse rows of unit length: n-gram buckets, the roots of their shares, and each row's bounds.
+
+    A text's end and its repeated words are counted too, since no n-gram shows length or repetition.
+    """
     characters = np.frombuffer(words.data.decode().encode("utf-32-le"), "<u4")
     kinds = (
         (words.hashes, words.bounds, WORD_ORDERS),
         (characters, bounds_of(pc.utf8_length(texts).to_numpy()), CHARACTER_ORDERS),
     )
     cell_type = np.min_scalar_type(len(texts) << _FEATURE_BITS)
-    cells = []
+    first_cells = np.arange(len(texts) + 1, dtype=cell_type) << _FEATURE_BITS
+    cells = [first_cells[:-1] + _END_BUCKET, first_cells[owners(words.bounds)[repeats]] + _REPEAT_BUCKET]
     for items, bounds, orders in kinds:
-        rows = owners(bounds).astype(cell_type) << _FEATURE_BITS
+        rows = np.repeat(first_cells[:-1], np.diff(bounds))
         for order in orders:
             buckets = (window_hashes(items, order) >> np.uint64(64 - _FEATURE_BITS)).astype(cell_type)
             cells.append((rows[: len(buckets)] | buckets)[window_starts(bounds, order)])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    bounds = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=cell_type) << _FEATURE_BITS)
+    bounds = np.searchsorted(cells, first_cells)
     shares = counts / np.repeat(sums_between(counts, bounds), np.diff(bounds))
     return (cells % (1 << _FEATURE_BITS)).astype(np.int32), np.sqrt(shares, dtype=np.float32), bounds
 
@@ -100,7 +117,7 @@ def train_quality(
     if 0 < good.sum() < len(good):
         rows = []
         for some in text_ranges(texts):
-            buckets, values, bounds = _features(texts[some], split_words(texts[some], fold_case=False))
+            buckets, values, bounds = _features(texts[some], *_words_and_repeats(texts[some]))
             rows += zip(np.split(buckets, bounds[1:-1]), np.split(values, bounds[1:-1]))
         random, folds = np.random.default_rng(seed), np.arange(len(rows)) % _FOLDS
         for fold in range(_FOLDS):
@@ -111,17 +128,7 @@ def train_quality(
     return QualityModel(weights, *platt_scaling(margins, good))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    """How many words of each text lie in a window that it holds more than once."""
-    starts = window_starts(words.bounds, REPEAT_WORDS)
-    keys = window_hashes(words.hashes, REPEAT_WORDS)[starts] + owners(words.bounds)[starts].astype(np.uint64) * STEP
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(words.hashes), bool)
-    covered[starts[counts[inverse] > 1, None] + np.arange(REPEAT_WORDS)] = True
-    return sums_between(covered, words.bounds)
-
-
-def _counts(texts: pa.Array, words: Words) -> list[np.ndarray]:
+def _counts(texts: pa.Array, words: Words, repeats: np.ndarray) -> list[np.ndarray]:
     """The columns named in ``COUNTS``."""
     raw = texts.cast(pa.large_binary()).to_pylist()
     # Every byte of a multi-byte character lies in a word.
@@ -132,7 +139,7 @@ def _counts(texts: pa.Array, words: Words) -> list[np.ndarray]:
         sums_between(words.ends - words.starts, words.bounds) - extra_bytes,
         np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in raw]),
         np.array([len(own) - len(set(own)) for own in lines]),
-        _repeated_words(words),
+        sums_between(repeats, words.bounds),
     ]
 
 
@@ -160,10 +167,10 @@ def with_quality(
     @F.arrow_udf(", ".join([*(f"{name} long" for name in COUNTS), "quality_probability double"]))
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in (batch[some] for batch in batches for some in text_ranges(batch)):
-            words = split_words(texts, fold_case=False)
-            buckets, values, bounds = _features(texts, words)
+            words, repeats = _words_and_repeats(texts)
+            buckets, values, bounds = _features(texts, words, repeats)
             log_odds = model.slope * sums_between(model.weights[buckets] * values, bounds) + model.intercept
-            yield pa.StructArray.from_arrays([*_counts(texts, words), sigmoid(log_odds)], names)
+            yield pa.StructArray.from_arrays([*_counts(texts, words, repeats), sigmoid(log_odds)], names)
 
     measured = unused_name(documents, "measured")
     n_words = F.col("n_words")
