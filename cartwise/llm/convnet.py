@@ -39,7 +39,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two buckets for each word, and the texts' bounds. Padding follows every text."""
     words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC, fold_case=False)
     stems = ~hash_spans(words.data, words.starts, np.minimum(words.ends - words.starts, _STEM_BYTES))
@@ -84,7 +84,7 @@ def predict(network: Network, index: np.ndarray, texts: pa.Array) -> np.ndarray:
     """The chance of label 1 for each whole text. ``index`` is the network's :func:`embedding_index`."""
     margins = []
     for some in text_ranges(texts):
-        buckets, bounds = _word_buckets(texts[some])
+        buckets, bounds = word_buckets(texts[some])
         margins += [_pooled(network, rows)[0] @ network.output for rows in np.split(index[buckets], bounds[1:-1])]
     return sigmoid(np.array(margins, np.float64))
 
@@ -148,7 +148,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int, learning_rate: float,
     random = np.random.default_rng(seed)
     documents = []
     for some in text_ranges(texts):
-        buckets, bounds = _word_buckets(texts[some])
+        buckets, bounds = word_buckets(texts[some])
         documents += np.split(buckets, bounds[1:-1])
     network = _untrained(documents, labels, random)
     index, mask = embedding_index(network.buckets), _width_mask()
