@@ -79,7 +79,9 @@ class Codec:
 
     def __init__(self, source: str, ranks: dict[bytes, int], special: dict[str, int]):
         self._source = source
-        self._fast = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._fast = tiktoken.Encoding(
+            "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
+        )
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, in which the strings of special tokens become those tokens."""

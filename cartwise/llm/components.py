@@ -24,7 +24,11 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             return edges.select(high.alias("node"), low.alias("component"))
 
         least = broadcast_if_small(nodes.where(F.col("least") < F.col("node")).drop("most"))
-        large = store(edges.join(least, low == F.col("node"), "left").select(high, F.coalesce("least", low).alias("low")))
+        large = store(
+            edges.join(least, low == F.col("node"), "left").select(
+                high, F.coalesce("least", low).alias("low")
+            )
+        )
         lowest = large.groupBy("high").agg(F.min(low).alias("least"))
         moved = F.when(low == F.col("least"), high).otherwise(low)
         small = large.join(broadcast_if_small(store(lowest)), "high")

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartwise.llm.batches import bounds_of, text_ranges
+from cartwise.llm.batches import text_ranges
 from cartwise.llm.words import NOT_ALPHANUMERIC, hash_spans, owners, split_words
 
 WIDTHS = (1, 2, 3)
@@ -85,7 +85,9 @@ def predict(network: Network, index: np.ndarray, texts: pa.Array) -> np.ndarray:
     margins = []
     for some in text_ranges(texts):
         buckets, bounds = word_buckets(texts[some])
-        margins += [_pooled(network, rows)[0] @ network.output for rows in np.split(index[buckets], bounds[1:-1])]
+        margins += [
+            _pooled(network, rows)[0] @ network.output for rows in np.split(index[buckets], bounds[1:-1])
+        ]
     return sigmoid(np.array(margins, np.float64))
 
 
@@ -125,7 +127,9 @@ def _untrained(documents: list[np.ndarray], labels: np.ndarray, random: np.rando
     embeddings = random.normal(0, 0.01, (len(buckets) + 1, CHANNELS)).astype(np.float32)
     embeddings[np.arange(1, len(embeddings)), buckets % CHANNELS] += evidence
     embeddings[0] = 0
-    filters = random.normal(0, 0.02, _width_mask().shape) + np.tile(np.eye(CHANNELS), (len(WIDTHS), max(WIDTHS)))
+    filters = random.normal(0, 0.02, _width_mask().shape) + np.tile(
+        np.eye(CHANNELS), (len(WIDTHS), max(WIDTHS))
+    )
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     output = np.append(np.full(len(filters), 0.3), [0, prior - 1])
     bias = np.full(len(filters), -0.8, np.float32)

@@ -25,7 +25,13 @@ from cartwise.llm.frames import (
 from cartwise.llm.words import NOT_ALPHANUMERIC, merge_spans, owners, split_words, winnow
 
 _ITEM_PRINT = pa.schema(
-    {"item_id": pa.string(), "span": pa.int32(), "print": pa.int64(), "before": pa.int32(), "words": pa.binary()}
+    {
+        "item_id": pa.string(),
+        "span": pa.int32(),
+        "print": pa.int64(),
+        "before": pa.int32(),
+        "words": pa.binary(),
+    }
 )
 _OVERLAP = pa.struct(
     {
@@ -145,7 +151,8 @@ def with_contamination(
     name = unused_name(documents, "overlap")
     hits = broadcast_if_small(hits, F.size("hits").cast("long") * hit_bytes).select(F.struct("*").alias(name))
     overlaps = F.arrow_udf(
-        _overlaps, "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
+        _overlaps,
+        "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>",
     )
     n_hit = F.col("n_hit")
     return (

@@ -18,7 +18,9 @@ from cartwise.llm.frames import scratch_tables, unused_name, use_small_arrow_bat
 
 _STRINGS = ("warc_type", "record_id", "refers_to", "target_uri", "warc_date", "source_block_digest")
 _STRINGS += ("source_payload_digest", "block_digest", "problem")
-_DERIVED = pa.struct(dict.fromkeys(_STRINGS, pa.string()) | {"digests_match": pa.bool_(), "record": pa.binary()})
+_DERIVED = pa.struct(
+    dict.fromkeys(_STRINGS, pa.string()) | {"digests_match": pa.bool_(), "record": pa.binary()}
+)
 # The attribute that holds the address, for each tag that refers to another resource.
 _ADDRESS = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "form": "action"}
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -82,7 +84,9 @@ def _read_response(block: bytes) -> tuple[bytes, dict, str | None, str | None]:
     if not block.startswith(b"HTTP/"):
         return block, {}, None, None
     status, headers, payload = warc.split_message(block)
-    about, http = {"Status-Line": status, "Headers": headers, "Entity-Length": len(payload)}, warc.by_name(headers)
+    about, http = {
+        "Status-Line": status, "Headers": headers, "Entity-Length": len(payload)
+    }, warc.by_name(headers)
     content_type = http.get("content-type", "text/html").lower()
     if not content_type.startswith(("text/html", "application/xhtml", "text/plain")):
         return payload, about, None, None
@@ -119,7 +123,12 @@ def derive(record: bytes | None) -> list[dict]:
         warc.digest_matches(source["source_payload_digest"], payload),
     } - {None}
     source["digests_match"] = all(checks) if checks else None
-    envelope = {"Format": version, "WARC-Headers": headers, "Digests-Match": source["digests_match"], "HTTP-Response": about}
+    envelope = {
+        "Format": version,
+        "WARC-Headers": headers,
+        "Digests-Match": source["digests_match"],
+        "HTTP-Response": about,
+    }
     blocks = {"metadata": ("application/json", json.dumps({"Envelope": envelope}))}
     if text is not None:
         blocks["conversion"] = "text/plain; charset=utf-8", text
@@ -167,9 +176,13 @@ def derivative_records(records: DataFrame) -> DataFrame:
     through; those named like a result are replaced.
     """
     use_small_arrow_batches(records.sparkSession)
-    fields = ", ".join([*(f"{name}: string" for name in _STRINGS), "digests_match: boolean", "record: binary"])
+    fields = ", ".join(
+        [*(f"{name}: string" for name in _STRINGS), "digests_match: boolean", "record: binary"]
+    )
     derive_all, name = F.arrow_udf(_derive_all, f"array<struct<{fields}>>"), unused_name(records, "derived")
-    derived = records.withColumn(name, F.explode_outer(derive_all(F.col("record").cast("binary")))).dropna(subset=name)
+    derived = records.withColumn(
+        name, F.explode_outer(derive_all(F.col("record").cast("binary")))
+    ).dropna(subset=name)
     return derived.withColumns({field.name: F.col(name)[field.name] for field in _DERIVED}).drop(name)
 
 

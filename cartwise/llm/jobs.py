@@ -50,14 +50,18 @@ def _digest_ids(lists: pa.Array) -> pa.Array:
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that overflow a context of 4,096."""
-    counted = with_token_counts(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = with_token_counts(
+        _documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    )
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def score_by_language_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how much more each document reads like those labelled good than like the corpus; lower is better."""
+    """Score every document; the lower, the more it reads like those labelled good rather than like all."""
     labels = broadcast_if_small(binary_labels(read_table(spark, data_dir, "labels"), "quality"))
-    return cross_entropy_difference(_documents(spark, data_dir).join(labels, "doc_id", "left"), F.col("label") == 1)
+    return cross_entropy_difference(
+        _documents(spark, data_dir).join(labels, "doc_id", "left"), F.col("label") == 1
+    )
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,26 +83,39 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages of 50 words or more that an earlier one holds, and list them."""
     documents = _documents(spark, data_dir)
-    return remove_passages(documents, repeated_passages(documents)).select("doc_id", "n_removed_words", "passages", "text")
+    return remove_passages(documents, repeated_passages(documents)).select(
+        "doc_id", "n_removed_words", "passages", "text"
+    )
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = spread(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
-    return with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return with_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and judge it both at 0.5 and at its language's threshold."""
     scored = with_toxicity(_documents(spark, data_dir, "lang"), _training_labels(spark, data_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected")
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        predicted.alias("predicted"),
+        "threshold",
+        "rejected",
+    )
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its word, symbol and repetition counts and its chance of being good, and a verdict."""
+    """Give every document its word, symbol and repetition counts, chance of being good and verdict."""
     documents = _documents(spark, data_dir)
-    judged = quality.with_quality(documents, quality.train_quality(documents, _training_labels(spark, data_dir)))
+    judged = quality.with_quality(
+        documents, quality.train_quality(documents, _training_labels(spark, data_dir))
+    )
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "quality_probability")
 
 

@@ -30,12 +30,19 @@ _SLOT = pa.schema(
 
 def host_of(url: str = "url") -> Column:
     """The lower-case host of an address; null if it has none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit(""))
+    return F.nullif(
+        F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit("")
+    )
 
 
 def _own_usage(slot: Pattern) -> Usage:
     text = "\n".join(text for _, text, _ in slot.blocks)
-    return Usage(1, len(text), sum(linked for _, _, linked in slot.blocks), xxhash.xxh3_64_intdigest(text.encode()) >> 1)
+    return Usage(
+        1,
+        len(text),
+        sum(linked for _, _, linked in slot.blocks),
+        xxhash.xxh3_64_intdigest(text.encode()) >> 1,
+    )
 
 
 def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,13 +52,18 @@ def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = wrappers.parse(html)
             shape = json.dumps(page.to_lists())
             shape_id = xxhash.xxh3_128_digest(shape.encode())
-            rows += [(host, shape_id, None if at else shape, at, *_own_usage(slot)[1:]) for at, slot in enumerate(page.slots())]
+            rows += [
+                (host, shape_id, None if at else shape, at, *_own_usage(slot)[1:])
+                for at, slot in enumerate(page.slots())
+            ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SLOT)))
 
 
 def _align_sorted(max_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold each run of rows with one host and share into a wrapper, holding only that wrapper."""
-    schema = pa.schema({"host": pa.string(), "share": pa.int64(), "pages": pa.int64(), "wrapper": pa.string()})
+    schema = pa.schema(
+        {"host": pa.string(), "share": pa.int64(), "pages": pa.int64(), "wrapper": pa.string()}
+    )
     key, wrapper, pages, parts = None, None, 0, 0
 
     def finished() -> list[dict]:
@@ -84,7 +96,8 @@ def infer_wrappers(pages: DataFrame, shares: int = 256, max_parts: int = 5_000)
     use_small_arrow_batches(pages.sparkSession)
     slots = pages.select(host_of().alias("host"), whole_text("html").alias("html")).dropna(subset="host")
     slots = slots.mapInArrow(
-        _slot_rows, "host string, shape_id binary, shape string, slot long, chars long, link_chars long, text_hash long"
+        _slot_rows,
+        "host string, shape_id binary, shape string, slot long, chars long, link_chars long, text_hash long",
     )
     slots = slots.groupBy("host", "shape_id", "slot").agg(
         F.max("shape").alias("shape"),
@@ -103,7 +116,9 @@ def infer_wrappers(pages: DataFrame, shares: int = 256, max_parts: int = 5_000)
             patterns.withColumn("share", share)
             .repartition("host", "share")
             .sortWithinPartitions("host", "share", F.desc("pages"), "wrapper")
-            .mapInArrow(partial(_align_sorted, max_parts), "host string, share long, pages long, wrapper string")
+            .mapInArrow(
+                partial(_align_sorted, max_parts), "host string, share long, pages long, wrapper string"
+            )
         )
     return stored(patterns.drop("share"))
 
@@ -136,7 +151,9 @@ class _Region:
             self.varies = any(region.varies for region in self.inner)
         self.is_headed = self.tag in ("h1", "main") or any(region.is_headed for region in self.inner)
         # Some sites wrap everything in a form, or in an element named after the sidebar beside it.
-        self.is_content = not pattern.label.startswith(FURNITURE) or (self.is_headed and 2 * self.weight > page_weight)
+        self.is_content = not pattern.label.startswith(FURNITURE) or (
+            self.is_headed and 2 * self.weight > page_weight
+        )
 
     def named(self, tag: str) -> list["_Region"]:
         """The outermost elements with this tag."""
@@ -202,6 +219,7 @@ def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) ->
     use_small_arrow_batches(pages.sparkSession)
     known = infer_wrappers(pages) if host_wrappers is None else host_wrappers
     name = unused_name(pages, "known")
-    known = broadcast_if_small(known, F.octet_length(F.concat("host", "wrapper"))).select(F.struct("*").alias(name))
+    size = F.octet_length(F.concat("host", "wrapper"))
+    known = broadcast_if_small(known, size).select(F.struct("*").alias(name))
     text = F.arrow_udf(_main_texts, "string")(whole_text("html"), F.col(name)["wrapper"])
     return pages.join(known, host_of() == F.col(name)["host"], "left").withColumn("text", text).drop(name)

@@ -45,7 +45,8 @@ def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     while len(empty):
         attempts = np.arange(tried, tried + min(max(_PROBES_AT_ONCE // len(empty), 1), bins), dtype=np.uint64)
         own_bin = empty[:, None] % bins
-        donors = empty[:, None] - own_bin + _bin_of(mix((own_bin.astype(np.uint64) << _HALF | attempts) + STEP), bins)
+        probes = mix((own_bin.astype(np.uint64) << _HALF | attempts) + STEP)
+        donors = empty[:, None] - own_bin + _bin_of(probes, bins)
         first = donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]
         values[empty] = values[first]
         empty, tried = empty[~filled[first]], tried + len(attempts)

@@ -47,7 +47,9 @@ def _sketches(
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(own) for own in sets],
                 "digest": [xxhash.xxh3_128_digest(own) for own in sets],
-                "buckets": list_array(band_buckets(sets, bands, band_rows).ravel(), bands * np.arange(len(sets) + 1)),
+                "buckets": list_array(
+                    band_buckets(sets, bands, band_rows).ravel(), bands * np.arange(len(sets) + 1)
+                ),
             }
         )
 
@@ -57,17 +59,23 @@ def _are_linked(both_sizes: np.ndarray, differing: np.ndarray, min_percent: int)
     return 100 * (both_sizes - differing) >= min_percent * (both_sizes + differing)
 
 
-def _compare(shingle_words: int, min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(
+    shingle_words: int, min_percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, "leaf_text"):
         coded = batch["centre_text"].dictionary_encode()
         distinct = shingle_sets(coded.dictionary, shingle_words)
         centres = [distinct[index] for index in coded.indices.to_pylist()]
         leaves = shingle_sets(batch["leaf_text"], shingle_words)
         differences = [np.setxor1d(*pair, assume_unique=True) for pair in zip(centres, leaves)]
-        centre_sizes, sizes, differing = (np.array([len(own) for own in sets]) for sets in (centres, leaves, differences))
+        centre_sizes, sizes, differing = (
+            np.array([len(own) for own in sets]) for sets in (centres, leaves, differences)
+        )
         yield pa.record_batch(
             {
-                "star": np.array([xxhash.xxh3_64_intdigest(own) for own in centres], np.uint64).view(np.int64),
+                "star": pa.array(
+                    [xxhash.xxh3_64_intdigest(own) >> 1 for own in distinct]
+                ).take(coded.indices),
                 "centre": batch["centre"],
                 "leaf": batch["leaf"],
                 "linked": _are_linked(centre_sizes + sizes, differing, min_percent),
@@ -90,7 +98,10 @@ def _spanning_links(first: np.ndarray, second: np.ndarray) -> pa.Table:
 
 
 def _tile_links(min_percent: int, tile: pa.Table) -> pa.Table:
-    """Links between a tile's ``asking`` and ``asked`` leaves. Two differ where just one differs from the centre."""
+    """Links between a tile's ``asking`` and ``asked`` leaves.
+
+    Two leaves differ in the shingles in which just one of them differs from the centre.
+    """
     members, bounds = list_values(tile["difference"])
     asking, asked = (np.flatnonzero(tile[side].to_numpy()) for side in ("asking", "asked"))
     _, inverse, holders = np.unique(members, return_inverse=True, return_counts=True)
@@ -125,7 +136,8 @@ def _with_texts(edges: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     wanted = store(edges.select(F.explode(F.array("centre", "leaf")).alias("doc_id")).distinct())
     texts = store(texts.join(broadcast_if_small(wanted), "doc_id", "semi"))
     texts = without_repeats(texts, also_equal=["text"])
-    return edges.join(texts.toDF("leaf", "leaf_text"), "leaf").join(texts.toDF("centre", "centre_text"), "centre")
+    with_leaves = edges.join(texts.toDF("leaf", "leaf_text"), "leaf")
+    return with_leaves.join(texts.toDF("centre", "centre_text"), "centre")
 
 
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -157,7 +169,9 @@ def _links_between_leaves(leaves: DataFrame, min_percent: int, tile_shingles: in
         own_row.eqNullSafe(F.floor(F.col("tile") / columns)).alias("asking"),
         (own_column == F.col("tile") % columns).alias("asked"),
     )
-    return tiles.groupBy("star", "tile").applyInArrow(lambda tile: _tile_links(min_percent, tile), "node long, root long")
+    return tiles.groupBy("star", "tile").applyInArrow(
+        lambda tile: _tile_links(min_percent, tile), "node long, root long"
+    )
 
 
 def near_duplicate_groups(
@@ -197,12 +211,17 @@ def near_duplicate_groups(
         nodes = store(
             sketches.where(can_link)
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+            .agg(
+                F.min("doc_id").alias("node"),
+                F.count("*").alias("copies"),
+                F.first("buckets").alias("buckets"),
+            )
         )
         spokes = store(
             _with_texts(_star_edges(nodes, store), texts, store).mapInArrow(
                 partial(_compare, shingle_words, min_percent),
-                "star long, centre long, leaf long, linked boolean, size long, weight long, difference array<long>",
+                "star long, centre long, leaf long, linked boolean, "
+                "size long, weight long, difference array<long>",
             )
         )
         groups = connected_components(spokes.where("linked").select("centre", "leaf"), store)
@@ -213,8 +232,12 @@ def near_duplicate_groups(
         linkable = sketches.where(can_link).join(copied, "digest", "left")
         linkable = linkable.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
         linkable = _relabelled(_relabelled(linkable, "component_id", groups), "component_id", merged)
-        alone = sketches.where(~can_link).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        return stored(alone.unionByName(linkable).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        alone = sketches.where(~can_link).select(
+            "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
+        )
+        return stored(
+            alone.unionByName(linkable).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        )
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:

@@ -177,7 +177,10 @@ def with_quality(
     return (
         documents.withColumn(measured, measure(whole_text()))
         .withColumns({name: F.col(measured)[name] for name in names})
-        .withColumn("base_failed", (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words))
+        .withColumn(
+            "base_failed",
+            (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words),
+        )
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
         .drop(measured)
     )

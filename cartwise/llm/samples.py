@@ -44,7 +44,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
                 room -= size
             else:
                 passed_over.append(doc_id)
-        too_many = documents.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(passed_over, pa.int64())}))
+        too_many = documents.sparkSession.createDataFrame(
+            pa.table({"doc_id": pa.array(passed_over, pa.int64())})
+        )
         sample = rows.join(F.broadcast(too_many), "doc_id", "anti").withColumn("order", order[0]).toArrow()
     sample = sample.sort_by([("order", "ascending"), ("doc_id", "ascending")])
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())

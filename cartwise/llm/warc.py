@@ -63,7 +63,9 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
 def build_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A whole record. Headers without a value are left out, and line breaks in values become spaces."""
     lines = [f"{name}: {' '.join(value.splitlines())}" for name, value in headers if value is not None]
-    return BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode(), block, b""])
+    return BLANK_LINE.join(
+        ["\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode(), block, b""]
+    )
 
 
 def split_records(content: bytes) -> Iterator[bytes]:

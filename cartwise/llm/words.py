@@ -70,7 +70,9 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: boo
     glued[offsets] = False
     starts = np.flatnonzero(inside & ~glued[:-1])
     ends = np.flatnonzero(inside & ~glued[1:]) + 1
-    return Words(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets), data, starts, ends)
+    return Words(
+        hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets), data, starts, ends
+    )
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:

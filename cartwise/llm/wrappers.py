@@ -27,7 +27,15 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+# Without a class or id, these are labelled by what they start with, as in ``div>p``.
 _UNNAMED = frozenset({"div", "section", "table", "td", "tr"})
 _NOT_ELEMENTS = markup.VOID | {"html", "head", "body"}
 # Deeper elements are read as part of the one at this depth.
@@ -45,20 +53,28 @@ class Usage(NamedTuple):
     def plus(self, other: "Usage") -> "Usage":
         """The usage of both sets of pages together."""
         same = self.text_hash if self.text_hash == other.text_hash else None
-        return Usage(self.pages + other.pages, self.chars + other.chars, self.link_chars + other.link_chars, same)
+        return Usage(
+            self.pages + other.pages, self.chars + other.chars, self.link_chars + other.link_chars, same
+        )
 
 
 class Pattern:
-    """An element, a text slot or a repeated group. A page's slots hold (position, text, link chars) blocks."""
+    """An element, a text slot or a repeated group.
+
+    The slots of a page hold its ``blocks``, each a position, a text and its characters in links.
+    """
 
     __slots__ = ("label", "parts", "optional", "usage", "blocks")
 
-    def __init__(self, label: str, parts: list["Pattern"], optional: bool = False, usage: Usage | None = None):
+    def __init__(
+        self, label: str, parts: list["Pattern"], optional: bool = False, usage: Usage | None = None
+    ):
         self.label, self.parts, self.optional, self.usage, self.blocks = label, parts, optional, usage, []
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.parts))
-        return {TEXT: TEXT, REPEAT: f"({inner})+"}.get(self.label, f"<{self.label} {inner}>") + "?" * self.optional
+        written = {TEXT: TEXT, REPEAT: f"({inner})+"}.get(self.label, f"<{self.label} {inner}>")
+        return f"{written}?" if self.optional else written
 
     def members(self) -> list["Pattern"]:
         """What a repeated group is made of, or else the pattern itself."""
@@ -87,7 +103,9 @@ class Pattern:
     def from_lists(lists: list) -> "Pattern":
         """The reverse of :meth:`to_lists`."""
         label, parts, optional, usage = lists
-        return Pattern(label, [Pattern.from_lists(part) for part in parts], bool(optional), usage and Usage(*usage))
+        return Pattern(
+            label, [Pattern.from_lists(part) for part in parts], bool(optional), usage and Usage(*usage)
+        )
 
 
 def _matches(first: list[Pattern], second: list[Pattern]) -> list[tuple[int, int]]:
@@ -110,7 +128,8 @@ def _append(sequence: list[Pattern], part: Pattern) -> None:
     labels = {member.label for member in part.members()}
     for at in range(len(sequence) - 1, -1, -1):
         shared = [member.label for member in sequence[at].members() if member.label in labels]
-        if shared and (at == len(sequence) - 1 or sequence[at].label == REPEAT or any(">" not in label for label in shared)):
+        is_named = any(">" not in label for label in shared)
+        if is_named or (shared and (at == len(sequence) - 1 or sequence[at].label == REPEAT)):
             group, optional = Pattern(REPEAT, sequence[at].members()), sequence[at].optional
             for later in [*sequence[at + 1 :], part]:
                 optional &= later.optional
@@ -203,7 +222,8 @@ def parse(page: str) -> Pattern:
             link_depth = len(stack) if name == "a" and "href" in source.lower() else 0
         if not bare or bare[0] == "#":
             continue
-        label = _label(name, source, is_open["article"] > 0) if name == bare and name not in _NOT_ELEMENTS else ""
+        opens = name == bare and name not in _NOT_ELEMENTS
+        label = _label(name, source, is_open["article"] > 0) if opens else ""
         if bare in markup.INLINE and not is_open[bare] and not label.startswith(FURNITURE):
             continue
 

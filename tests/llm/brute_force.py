@@ -75,7 +75,9 @@ def quality_counts(text):
     own = words(text, fold_case=False)
     lines = [line for line in text.split("\n") if words(line)]
     times = Counter(windows(own, 5))
-    repeated = {at + step for at, window in enumerate(windows(own, 5)) if times[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows(own, 5)) if times[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -90,7 +92,12 @@ def contamination(texts, items):
     found, sizes = {}, set(map(len, holders))
     for doc_id, text in texts.items():
         own = alphanumeric_words(text)
-        hits = [(at, window) for size in sizes for at, window in enumerate(windows(own, size)) if window in holders]
+        hits = [
+            (at, window)
+            for size in sizes
+            for at, window in enumerate(windows(own, size))
+            if window in holders
+        ]
         hit_words = {at + step for at, window in hits for step in range(len(window))}
         item_ids = {str(item) for _, window in hits for item in holders[window] if item is not None}
         found[doc_id] = len(own), len(hit_words), sorted(item_ids)

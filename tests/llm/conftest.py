@@ -21,7 +21,9 @@ def large_corpus_dir():
 @pytest.fixture(scope="session")
 def corpus(corpus_dir):
     """The texts of the realistic documents, by id."""
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+    return {
+        row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    }
 
 
 @pytest.fixture

@@ -78,11 +78,15 @@ def test_a_word_counts_anywhere_in_a_long_text_and_never_for_a_neighbour(network
 
 
 def test_each_language_gets_the_threshold_that_its_labels_support(spark):
-    rows = [("de", 0.105, 0), ("de", 0.305, 1), (None, 0.705, 0), (None, 1.0, 1), ("en", 0.1, 0), ("en", 0.9, 1)] * 9
+    rows = [
+        ("de", 0.105, 0), ("de", 0.305, 1), (None, 0.705, 0), (None, 1.0, 1), ("en", 0.1, 0), ("en", 0.9, 1)
+    ] * 9
     scored = spark.createDataFrame([*rows, ("es", 0.05, 1)], "lang string, score double, label int")
     thresholds = toxicity.calibrate_thresholds(scored)
     assert dict(thresholds.collect()) == {"de": 0.3, None: 0.71, "en": 0.5, "es": 0.5}
-    new = spark.createDataFrame([("de", 0.3), (None, 0.6), ("fr", 0.5), ("en", 0.4)], "lang string, score double")
+    new = spark.createDataFrame(
+        [("de", 0.3), (None, 0.6), ("fr", 0.5), ("en", 0.4)], "lang string, score double"
+    )
     verdicts = toxicity.with_verdicts(new, thresholds).select("lang", "rejected")
     assert dict(verdicts.collect()) == {"de": True, None: False, "fr": True, "en": False}
 
@@ -106,7 +110,9 @@ def test_held_out_labels_and_languages_never_change_a_score(spark, corpus_dir, t
 
 def test_without_labels_odd_rows_are_all_clean(spark):
     rows, no_labels = [*enumerate(ODD_TEXTS), (None, "a"), (0, None)], spark.createDataFrame([], LABELS)
-    frame = documents(spark, rows, "label", "calibrated", "score").withColumn("lang", F.lit(None).cast("string"))
+    frame = documents(spark, rows, "label", "calibrated", "score").withColumn(
+        "lang", F.lit(None).cast("string")
+    )
     judged = toxicity.with_toxicity(frame, no_labels).collect()
     assert len(judged) == len(rows)
     assert all(0 <= row.score < 0.5 and not row.rejected and row.calibrated == "own" for row in judged)
@@ -115,7 +121,9 @@ def test_without_labels_odd_rows_are_all_clean(spark):
 
 def test_quality_counts_equal_plain_ones(spark, corpus):
     at_limit = prose(1, 40) + prose(2, 5) * 2
-    cases = [" ".join(words) for words in (at_limit, at_limit[1:], at_limit[:9], at_limit[:10], prose(3, 90_000))]
+    cases = [
+        " ".join(words) for words in (at_limit, at_limit[1:], at_limit[:9], at_limit[:10], prose(3, 90_000))
+    ]
     rows = [*enumerate([*ODD_TEXTS, *cases, "a\n a\na\r\na\n \n \nA #|é"]), (None, "x"), (3, "word")]
     frame = documents(spark, [*rows, *corpus.items()], "measured", "kept", "n_words")
     model = quality.train_quality(frame, spark.createDataFrame([], LABELS))

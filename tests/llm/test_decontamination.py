@@ -35,8 +35,12 @@ def test_repetitive_texts_and_items_of_every_length(spark, nothing_is_small):
     items = [(size, babble(size)) for size in range(3, 40)] + [(None, "x" * 3_000), (50, None), (51, "?!")]
     items += [(9, "Word"), (9, "Word")]
     texts = dict(enumerate([*ODD_TEXTS, *(babble(size) for size in range(120)), " ".join(prose(0, 90_000))]))
-    found = with_contamination(documents(spark, texts.items()), benchmark(spark, items)).drop("text").collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == brute_force.contamination(texts, items)
+    found = with_contamination(
+        documents(spark, texts.items()), benchmark(spark, items)
+    ).drop("text").collect()
+    assert {
+        r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found
+    } == brute_force.contamination(texts, items)
 
 
 def test_thirteen_words_and_a_twentieth_of_the_text_are_just_enough(spark):

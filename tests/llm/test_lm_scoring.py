@@ -11,7 +11,9 @@ from cartwise.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents
 
-TEXTS = dict(enumerate([*ODD_TEXTS, "the cat sat", "The cat sat on the mat", "the cat sat", "a b the cat b a"]))
+TEXTS = dict(
+    enumerate([*ODD_TEXTS, "the cat sat", "The cat sat on the mat", "the cat sat", "a b the cat b a"])
+)
 
 
 def assert_entropies(scored, expected):
@@ -23,7 +25,9 @@ def assert_entropies(scored, expected):
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_many_blocks_and_shards_give_the_models_of_the_whole_corpus(spark, order):
-    smoothing, frame = Smoothing(order, 0.3, 2.0), documents(spark, TEXTS.items(), "block", "in_target", "score")
+    smoothing, frame = Smoothing(order, 0.3, 2.0), documents(
+        spark, TEXTS.items(), "block", "in_target", "score"
+    )
     in_target = F.when(F.col("doc_id") > 0, F.col("doc_id") % 2 == 1)
     scored = cross_entropy_difference(frame.repartition(5), in_target, smoothing, shard_tokens=100)
     target = {doc_id: text for doc_id, text in TEXTS.items() if doc_id % 2}

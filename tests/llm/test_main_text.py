@@ -29,7 +29,8 @@ def paragraphs(number):
 def semantic_site(number):
     body = "<div class='ad-slot'>Buy now</div>".join(f"<p>{text}" for text in paragraphs(number))
     return f"""<title>Tab</title><body><header><h1>Site</h1><nav><a href=/>Home</a></nav></header>
-        <div id=cookieNotice>We use cookies {number}</div><main><article><header><h1>Title {number}</h1></header>
+        <div id=cookieNotice>We use cookies {number}</div>
+        <main><article><header><h1>Title {number}</h1></header>
         {body}<form><label>Mail</label></form><footer>Tags</footer></article>
         <section class=comments><article><p>{words(-number, 300)}</p></article></section></main>
         <aside>{words(number, 90)}</aside>"""
@@ -37,7 +38,8 @@ def semantic_site(number):
 
 def unnamed_site(number):
     body = "".join(f"<p>{text}</p>" for text in paragraphs(number))
-    return f"""<form><div><a href=/a>{words(number, 3)}</a> <a href=/b>News</a></div><div>{words("terms", 200)}</div>
+    return f"""<form><div><a href=/a>{words(number, 3)}</a> <a href=/b>News</a></div>
+        <div>{words("terms", 200)}</div>
         <div class=c7><h1>Title {number}</h1>{body}<div class=x>Please tell your friends about us.</div>
         <ul><li><a href=/1>{words(-number, 5)}</a><li><a href=/2>More</a></ul></div>
         <div>{words(number + 50, 4)}</div></form>"""
@@ -66,7 +68,21 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     assert str(reduce(generalise, map(parse, pages))) == expected
 
 
-SOUP = ["<div>", "</div>", "<p>", "</p>", "<li>", "<ul>", "<td>", "<b>", "<a href=x>", "</a>", "<br>", "<nav>", " w "]
+SOUP = [
+    "<div>",
+    "</div>",
+    "<p>",
+    "</p>",
+    "<li>",
+    "<ul>",
+    "<td>",
+    "<b>",
+    "<a href=x>",
+    "</a>",
+    "<br>",
+    "<nav>",
+    " w ",
+]
 
 
 @settings(max_examples=300)
@@ -98,7 +114,9 @@ def test_only_the_wrapper_shows_that_a_long_text_is_template(spark):
 
 def test_wrappers_count_every_page_in_any_partitioning(spark):
     crawl = spark.createDataFrame([(n, "http://a.test/", semantic_site(n)) for n in range(30)], PAGES)
-    (first,), (second,) = (infer_wrappers(pages, shares=2).collect() for pages in (crawl, crawl.repartition(3)))
+    (first,), (second,) = (
+        infer_wrappers(pages, shares=2).collect() for pages in (crawl, crawl.repartition(3))
+    )
     assert first == second and first.pages == 30
     assert Pattern.from_lists(json.loads(first.wrapper)).slots()[0].usage[:2] == (30, 30 * len("Site"))
 
@@ -110,7 +128,8 @@ def test_odd_pages(spark):
         "": "",
         "<script>let end = '</p>'</script><style>p {}</style><!-- <p>no</p> --><nav>menu</nav>": "",
         "bare 1 < 2 &amp;amp; &#233;&nbsp;&copy x": "bare 1 < 2 &amp; é © x",
-        "<p title='a > b'>un<b>bro</b><!-- -->ken\n\t text<p hidden>no<p>next<br>line": "unbroken text next line",
+        "<p title='a > b'>un<b>bro</b><!-- -->ken\n\t text": "unbroken text",
+        "<p hidden>no<p>next<br>line": "next line",
         "<div>" * 5_000 + "deep" + "</i>" * 5_000: "deep",
         "<p>cut off<a href='never closed": "cut off",
         f"<article><p>{long}": long,
@@ -122,7 +141,9 @@ def test_odd_pages(spark):
 
 
 def test_the_crawl_gives_the_text_of_each_article_element(spark, corpus_dir):
-    found = {row.page_id: (row.text, row.n_chars) for row in jobs.extract_main_text(spark, corpus_dir).collect()}
+    found = {
+        row.page_id: (row.text, row.n_chars) for row in jobs.extract_main_text(spark, corpus_dir).collect()
+    }
     for page in read_table(spark, corpus_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())

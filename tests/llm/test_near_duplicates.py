@@ -46,7 +46,9 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
 
 
 def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, corpus_dir, corpus):
-    assert groups_of(jobs.group_near_duplicates(spark, corpus_dir)) == brute_force.near_duplicate_groups(corpus, 2)
+    assert groups_of(
+        jobs.group_near_duplicates(spark, corpus_dir)
+    ) == brute_force.near_duplicate_groups(corpus, 2)
 
 
 def test_leaves_of_one_bucket_are_linked_although_its_centre_is_like_none(spark, nothing_is_small):
@@ -74,8 +76,20 @@ def test_odd_texts_the_exact_threshold_chains_and_a_flood_of_copies(spark):
 
 
 def test_dropping_keeps_one_of_repeated_rows_and_all_rows_without_an_id(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (None, "a b"), (3, "c"), (3, "d"), (4, "d"), (5, None)]
-    kept = drop_near_duplicates(documents(spark, rows, "row", "count").select("row", "text", "doc_id", "count"))
+    rows = [
+        (1, "a b"),
+        (1, "a b"),
+        (2, "A  b"),
+        (None, "a b"),
+        (None, "a b"),
+        (3, "c"),
+        (3, "d"),
+        (4, "d"),
+        (5, None),
+    ]
+    kept = drop_near_duplicates(
+        documents(spark, rows, "row", "count").select("row", "text", "doc_id", "count")
+    )
     assert kept.columns == ["row", "text", "doc_id", "count"]
     expected = [(1, "a b"), (3, "c"), (3, "d"), (5, None), (None, "a b"), (None, "a b")]
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == expected

@@ -55,7 +55,9 @@ def test_bit_parallel_edit_distance_equals_the_full_table(first, second):
 
 
 @many
-@given(st.lists(st.builds(chaining.Run, st.integers(0, 99), st.integers(0, 99), st.integers(1, 20)), max_size=25))
+@given(
+    st.lists(st.builds(chaining.Run, st.integers(0, 99), st.integers(0, 99), st.integers(1, 20)), max_size=25)
+)
 def test_the_fenwick_sweep_finds_the_best_chain_into_every_run(runs):
     runs, best = sorted(runs), []
     for run in runs:
@@ -68,7 +70,9 @@ def test_the_fenwick_sweep_finds_the_best_chain_into_every_run(runs):
 
 def test_a_later_copy_is_cut_out_and_names_its_source(cut):
     (row,) = cut[2]
-    assert (row.text, row.n_removed_words, row.found, row.cut) == ("Kept before.\nKept  after. ", 120, "own", "own")
+    assert (row.text, row.n_removed_words, row.found, row.cut) == (
+        "Kept before.\nKept  after. ", 120, "own", "own"
+    )
     assert row.passages == [(2, 122, 1, 30, 150, 1.0)]
 
 
@@ -101,7 +105,9 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_common_phrases(spark, not
     draw = random.Random(0)
     phrases = [prose(number, draw.randint(3, 30)) for number in range(7)]
     texts = [first + second for first in phrases for second in phrases]
-    texts += [sum(draw.choices(phrases, k=draw.randint(2, 12)), []) for _ in range(300)] + [phrases[0] * 30] * 2
+    texts += [
+        sum(draw.choices(phrases, k=draw.randint(2, 12)), []) for _ in range(300)
+    ] + [phrases[0] * 30] * 2
     texts = {doc_id: " ".join(words) for doc_id, words in enumerate(texts)}
     found = defaultdict(list)
     for passage in repeated_passages(documents(spark, texts.items())).collect():
@@ -116,7 +122,9 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_common_phrases(spark, not
 
 
 def test_the_corpus_keeps_its_other_words_and_loses_every_exact_repeat(spark, corpus_dir, corpus):
-    rows, exact = jobs.remove_repeated_passages(spark, corpus_dir).collect(), brute_force.repeated_words(corpus)
+    rows, exact = jobs.remove_repeated_passages(
+        spark, corpus_dir
+    ).collect(), brute_force.repeated_words(corpus)
     assert sorted(row.doc_id for row in rows) == sorted(corpus)
     for row in rows:
         removed, words = covered(row.passages), brute_force.words(corpus[row.doc_id], fold_case=False)

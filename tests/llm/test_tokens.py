@@ -46,7 +46,9 @@ def test_cutting_at_every_safe_place_changes_no_count(spark, name):
 
 
 def test_texts_are_cut_only_at_a_single_space_between_words():
-    assert split_safely("one two  three\n four five", 2, swallowed=0) == ["one", " two  three\n four", " five"]
+    assert split_safely("one two  three\n four five", 2, swallowed=0) == [
+        "one", " two  three\n four", " five"
+    ]
 
 
 def test_the_corpus_is_counted_like_the_library_does(spark, corpus_dir, corpus):
@@ -83,7 +85,9 @@ def test_odd_rows_are_encoded_in_leaves_and_decoded_to_their_texts(spark):
     rows = [*enumerate(texts), (None, texts[7]), (8, texts[8]), (8, texts[7])]
     encoded = bpe.encode_documents(documents(spark, rows, "ids", "leaf", "digest"), path, leaf_chars=40)
     found = [(row.doc_id, row.text, row.ids) for row in bpe.with_decoded_text(encoded, path).collect()]
-    expected = [(doc_id, text or "", library_encoder(ENCODING_TOKENIZER)(text or "")) for doc_id, text in rows]
+    expected = [
+        (doc_id, text or "", library_encoder(ENCODING_TOKENIZER)(text or "")) for doc_id, text in rows
+    ]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 

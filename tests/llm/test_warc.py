@@ -82,7 +82,9 @@ def test_bodies_are_unpacked_and_decoded(body, http, text):
     ],
 )
 def test_a_body_without_readable_text_gives_only_metadata(http, problem):
-    assert [(row["warc_type"], row["problem"]) for row in derive(response(PAGE, http))] == [("metadata", problem)]
+    assert [(row["warc_type"], row["problem"]) for row in derive(response(PAGE, http))] == [
+        ("metadata", problem)
+    ]
 
 
 def test_an_altered_response_no_longer_matches_its_digests():
@@ -92,9 +94,13 @@ def test_an_altered_response_no_longer_matches_its_digests():
 def test_odd_rows_are_reported_and_other_record_types_skipped(spark):
     long = b"word " * 300_000
     records = [None, b"", b"junk", response()[:-30], response(kind="request"), response(long), response(long)]
-    frame = spark.createDataFrame(list(enumerate(records)), "derived int, record binary").selectExpr("*", "1 problem")
+    frame = spark.createDataFrame(list(enumerate(records)), "derived int, record binary").selectExpr(
+        "*", "1 problem"
+    )
     rows = derivative_records(frame).orderBy("derived", "warc_type").collect()
-    assert [(row.derived, row.problem) for row in rows[:4]] == [(n, "not a whole WARC record") for n in range(4)]
+    assert [(row.derived, row.problem) for row in rows[:4]] == [
+        (n, "not a whole WARC record") for n in range(4)
+    ]
     assert [row.derived for row in rows[4:]] == [5, 5, 6, 6]
     assert rows[4].record == rows[6].record and parts(rows[4].record)[1] == long.strip()
     assert derivative_records(frame.where("derived < 0")).collect() == []
@@ -112,7 +118,9 @@ def test_files_round_trip_byte_for_byte(spark, tmp_path, compression):
     records = [response(bytes(range(256)), number=1), response(response(), number=2), response(b"", number=3)]
     frame = spark.createDataFrame([(record,) for record in [*records, None]], "record binary").coalesce(2)
     warc.write_warc(frame, str(tmp_path / "crawl"), compression)
-    assert sorted(row.record for row in warc.read_warc(spark, str(tmp_path / "crawl")).collect()) == sorted(records)
+    assert sorted(
+        row.record for row in warc.read_warc(spark, str(tmp_path / "crawl")).collect()
+    ) == sorted(records)
 
 
 def test_a_crawl_file_becomes_metadata_and_text_files(spark, tmp_path):

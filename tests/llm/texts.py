@@ -22,7 +22,9 @@ ODD_TEXTS = [
 def prose(seed, n_words):
     """A list of made-up words, of which two seeds share next to none."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=draw.randint(4, 9))) for _ in range(n_words)]
+    return [
+        "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=draw.randint(4, 9))) for _ in range(n_words)
+    ]
 
 
 def edited(words, places):
