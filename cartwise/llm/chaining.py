@@ -107,10 +107,15 @@ def chains(runs: list[Run], gap_cost: float) -> Iterator[list[Run]]:
             yield chain[::-1]
 
 
+def span(chain: list[Run]) -> int:
+    """How many words of the document a chain reaches over."""
+    return chain[-1].start + chain[-1].length - chain[0].start
+
+
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     """The Levenshtein distance, with a whole column of the table in the bits of an integer (Myers, 1999)."""
-    if not first:
-        return len(second)
+    if not first or first == second:
+        return len(second) - len(first)
     places = {}
     for place, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << place

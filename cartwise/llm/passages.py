@@ -62,6 +62,10 @@ class Matching(NamedTuple):
         """Any two texts with so many words in common have a seed in common."""
         return self.seed_words + self.seed_window - 1
 
+    def is_long(self, chain: list[chaining.Run]) -> bool:
+        """Whether a chain spans half a passage, and so is worth aligning across edits."""
+        return 2 * chaining.span(chain) >= self.min_words
+
 
 def _is_first(keys: np.ndarray) -> np.ndarray:
     first = np.zeros(len(keys), bool)
@@ -96,7 +100,7 @@ def _repeated_seeds(seeds: DataFrame, store: Store) -> DataFrame:
 
 
 def _promising_chains(matching: Matching, doc_id: int, matches: list[tuple[int, int, int]]) -> list[tuple] | None:
-    """The chains that are long, or lie where no seed seems new. None if the document has no passage."""
+    """The chains that are long or lie where no seed seems new, longest first. None if nothing repeats."""
     reach, window = matching.min_words, matching.seed_window
     stretches = merge_spans([(place, place + window) for place, _, _ in matches])
     familiar = {place for start, end in stretches if end - start > reach - matching.seed_span for place in range(start, end)}
@@ -105,14 +109,17 @@ def _promising_chains(matching: Matching, doc_id: int, matches: list[tuple[int,
         if source_id != doc_id:
             by_source[source_id].append((place, source_place))
 
+    candidates = [
+        (source_id, chain)
+        for source_id, own in by_source.items()
+        for chain in chaining.chains(chaining.runs_of(own, matching.seed_words, window), matching.gap_cost)
+        if matching.is_long(chain) or any(run.start in familiar for run in chain)
+    ]
     found = []
-    for source_id, own in by_source.items():
-        for chain in chaining.chains(chaining.runs_of(own, matching.seed_words, window), matching.gap_cost):
-            first, last = chain[0], chain[-1]
-            if 2 * (last.start + last.length - first.start) >= reach or any(run.start in familiar for run in chain):
-                start, end = max(first.source_start - reach, 0), last.source_start + last.length + reach
-                chunks = list(range(start // _CHUNK_WORDS, (end - 1) // _CHUNK_WORDS + 1))
-                found.append((source_id, chunks, np.array(chain, np.int32).tobytes()))
+    for source_id, chain in sorted(candidates, key=lambda candidate: -chaining.span(candidate[1])):
+        start, end = max(chain[0].source_start - reach, 0), chain[-1].source_start + chain[-1].length + reach
+        chunks = list(range(start // _CHUNK_WORDS, (end - 1) // _CHUNK_WORDS + 1))
+        found.append((source_id, chunks, np.array(chain, np.int32).tobytes()))
     return found if found or familiar else None
 
 
@@ -154,25 +161,43 @@ def _unsettled_windows(matching: Matching, words: np.ndarray, seen: np.ndarray,
     return list(zip(seeds.view(np.int64).tolist(), places.tolist(), _is_first(seeds).tolist()))
 
 
+def _fewest(passages: list[tuple]) -> list[tuple]:
+    """The fewest of the (source, start, end, ...) passages that cover the same words."""
+    kept = []
+    for passage in sorted(passages, key=lambda passage: (passage[1], -passage[2], passage)):
+        _, start, end, *_ = passage
+        if not kept or end > kept[-1][2]:
+            if len(kept) > 1 and start <= kept[-2][2]:
+                kept.pop()
+            kept.append(passage)
+    return kept
+
+
 def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tuple[list[tuple], list[tuple]]:
-    words = np.frombuffer(document["words"], _CODE)
+    """A document's passages and unsettled windows. A chain amid words that are covered can add nothing."""
+    words, least = np.frombuffer(document["words"], _CODE), matching.min_words
     chunks = {(chunk["source_id"], chunk["chunk"]): chunk["words"] for chunk in document["chunks"] or ()}
-    passages, settled, word_list = [], np.zeros(len(words), bool), words.tolist()
+    passages, (covered, settled) = [], np.zeros((2, len(words)), bool)
+    word_list = words.tolist()
     for chain in document["chains"]:
         source_id, offset = chain["source_id"], chain["chunks"][0] * _CHUNK_WORDS
-        source = np.frombuffer(b"".join(chunks.get((source_id, chunk), b"") for chunk in chain["chunks"]), _CODE)
-        runs = [chaining.Run(*run) for run in (np.frombuffer(chain["runs"], np.int32).reshape(-1, 3) - [0, offset, 0]).tolist()]
-        found = [
-            aligned
-            for aligned in chaining.align(runs, word_list, source.tolist(), matching.min_words, matching.max_gap_edits)
-            if aligned.end - aligned.start >= matching.min_words and aligned.identity >= matching.min_identity
-        ]
-        for exact in (exact for run in runs for exact in _exact_stretches(run, words, source, matching.min_words)):
-            settled[exact.start : exact.end - matching.min_words + 1] = True
-            if not any(aligned.start <= exact.start and exact.end <= aligned.end for aligned in found):
-                found.append(exact)
-        passages += [(source_id, a.start, a.end, a.source_start + offset, a.source_end + offset, a.identity) for a in found]
-    return passages, _unsettled_windows(matching, words, seen, settled)
+        runs = np.frombuffer(chain["runs"], np.int32).reshape(-1, 3) - [0, offset, 0]
+        runs = [chaining.Run(*run) for run in runs.tolist()]
+        if covered[max(runs[0].start - least, 0) : runs[-1].start + runs[-1].length + least].all():
+            continue
+        parts = [chunks.get((source_id, chunk), b"") for chunk in chain["chunks"]]
+        source = np.frombuffer(b"".join(parts), _CODE)
+        found = [exact for run in runs for exact in _exact_stretches(run, words, source, least)]
+        for exact in found:
+            settled[exact.start : exact.end - least + 1] = True
+        if matching.is_long(runs):
+            found += chaining.align(runs, word_list, source.tolist(), least, matching.max_gap_edits)
+        for aligned in found:
+            start, end, source_start, source_end, _ = aligned
+            if end - start >= least and aligned.identity >= matching.min_identity:
+                covered[start:end] = True
+                passages.append((source_id, start, end, source_start + offset, source_end + offset, aligned.identity))
+    return _fewest(passages), _unsettled_windows(matching, words, seen, settled)
 
 
 def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,8 +211,9 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _aligned_chains(chained: DataFrame, texts: DataFrame, matching: Matching, store: Store) -> DataFrame:
     """Bring each chained document together with the chunks of its sources, and align them."""
-    wanted = chained.select("doc_id", F.inline("chains")).select("doc_id", "source_id", F.explode("chunks").alias("chunk"))
-    sources = store(wanted.select(F.col("source_id").alias("doc_id")).distinct())
+    chains = chained.select("doc_id", F.inline("chains"))
+    wanted = chains.select("doc_id", "source_id", F.explode("chunks").alias("chunk")).distinct()
+    sources = store(chains.select(F.col("source_id").alias("doc_id")).distinct())
     coded = texts.join(broadcast_if_small(sources.union(chained.select("doc_id"))), "doc_id", "semi")
     words = F.arrow_udf(_word_codes, "binary")("text")
     coded = store(coded.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words")))
