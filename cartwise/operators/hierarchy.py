@@ -1,12 +1,22 @@
 """The category forest, and conversion measured along it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.operators.catalogue import with_item_category
-from cartwise.operators.funnels import valid_only
+from cartwise.operators.funnels import valid_only, with_validity
 from cartwise.operators.groups import attach, broadcast_if_small, conversion_by, summarise
-from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, join_sessions
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
+from cartwise.operators.spans import (
+    STAGE_COUNTS,
+    activity_spans,
+    combine_spans,
+    merge_spans,
+    slots_of_session,
+)
+from cartwise.sources.scratch import checkpoint
 
 MAX_LEVEL = 10
 
@@ -73,27 +83,31 @@ def category_level_stats(tree: DataFrame, edges: DataFrame) -> DataFrame:
     return listed.withColumn("unplaced", F.expr("listed - total_categories")).drop("listed")
 
 
-def category_touches(
-    events: DataFrame, funnels: DataFrame, properties: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
-) -> DataFrame:
-    """Pair valid sessions with the categories that their items had at the time. Pairs may repeat.
+class CategoryActivity(NamedTuple):
+    """The valid sessions, and their ``touches``: each stage's events per category, in one or more rows."""
+
+    sessions: DataFrame
+    touches: DataFrame
+
 
-    ``gap_s`` is the idle limit that the funnels were built with.
+def category_activity(
+    events: DataFrame, properties: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS
+) -> CategoryActivity:
+    """Pair valid sessions with the categories that their items had at the time.
+
+    The events are reduced to spans per category once, and the sessions are built from those too.
     """
-    on_items = events.dropna(subset=["itemid"]).select("visitorid", "event_datetime", "itemid", "event_ts_ms")
-    categorised = (
-        with_item_category(on_items, properties)
-        .dropna(subset=["categoryid"])
-        .select("visitorid", "event_datetime", "categoryid")
-    )
-    return join_sessions(categorised, valid_only(funnels), gap_s).select(
-        "visitorid", "session_start", "has_transaction", "categoryid"
-    )
+    needed = events.select("visitorid", "event_datetime", "event_type", "itemid", "event_ts_ms")
+    spans = checkpoint(activity_spans(with_item_category(needed, properties), gap_s, also_by=["categoryid"]))
+    sessions = valid_only(with_validity(merge_spans(combine_spans(spans, ["visitorid", "slot"]), gap_s)))
+    slots = sessions.select("visitorid", "session_start", "has_transaction", slots_of_session(gap_s))
+    known = spans.dropna(subset=["categoryid"]).select("visitorid", "slot", "categoryid", *STAGE_COUNTS)
+    return CategoryActivity(sessions, known.join(slots, ["visitorid", "slot"]).drop("slot"))
 
 
 def category_conversion(touches: DataFrame, tree: DataFrame) -> DataFrame:
     """Conversion of the sessions that touched each category, with its root if it has one."""
-    rates = conversion_by(touches.distinct(), ["categoryid"], "has_transaction")
+    rates = conversion_by(touches.drop(*STAGE_COUNTS).distinct(), ["categoryid"], "has_transaction")
     return rates.join(tree, "categoryid", "left").select(
         "categoryid", "root_category_id", "sessions", "conversions", "conv_rate"
     )

@@ -8,6 +8,7 @@ pieces, and leaves the caller to carry one small summary across each cut.
 summarises the pieces and the pass that numbers their rows would disagree about the cuts.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from cartwise.functions.arithmetic import flag
 from cartwise.functions.expressions import Expression, named
 from cartwise.operators.groups import summarise
 from cartwise.session import shuffle_partitions
+from cartwise.sources.scratch import checkpoint
 
 RANGE = "_range"
 MIN_RANGE_ROWS_SETTING = "spark.cartwise.minRowsPerRange"
@@ -43,20 +45,32 @@ class KeyRanges:
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[Expression]) -> "KeyRanges":
-        """Choose cuts from a sample of about 20 keys per range. The sample affects balance only."""
-        key = F.struct(*named({f"k{index}": part for index, part in enumerate(keys)}))
-        size = rows.count()
-        count = _range_count(rows.sparkSession, size)
+        """Choose cuts from a sample of about 20 keys per range. The sample affects balance only.
+
+        The rows are read once, keeping as many keys as the smallest ranges would need. Their number
+        tells the size, and they are thinned again if the ranges can be larger.
+        """
+        spark, key = rows.sparkSession, _as_key(keys)
+        share = min(1.0, _SAMPLES_PER_RANGE / _smallest_range(spark))
+        kept = checkpoint(rows.select(key.alias("key")).sample(share, seed=0))
+        size = kept.count()
+        count = _range_count(spark, round(size / share))
         cuts = []
         if count > 1:
             sample = summarise(
-                rows.sample(min(1.0, count * _SAMPLES_PER_RANGE / size), seed=0),
-                keys=F.sort_array(F.collect_list(key)),
+                kept.sample(min(1.0, count * _SAMPLES_PER_RANGE / size), seed=1),
+                keys=F.sort_array(F.collect_list("key")),
                 step=f"ceil(count(*) / {count})",
             )
             evenly_spaced = "filter(keys, (key, index) -> index > 0 AND index % step = 0)"
             cuts = sample.selectExpr(f"transform({evenly_spaced}, cut -> to_json(cut))").first()[0]
-        return cls(rows.sparkSession, key, rows.select(key).dtypes[0][1], cuts)
+        return cls(spark, key, kept.dtypes[0][1], cuts)
+
+    @classmethod
+    def at(cls, rows: DataFrame, number: Expression, cuts: Sequence[int]) -> "KeyRanges":
+        """Ranges of one whole number that start at the given ascending cuts."""
+        key, literals = _as_key([number]), [json.dumps({"k0": cut}) for cut in cuts]
+        return cls(rows.sparkSession, key, rows.select(key).dtypes[0][1], literals)
 
     @property
     def count(self) -> int:
@@ -90,7 +104,15 @@ class KeyRanges:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.key_type}>")
 
 
+def _as_key(parts: Sequence[Expression]) -> Column:
+    return F.struct(*named({f"k{index}": part for index, part in enumerate(parts)}))
+
+
+def _smallest_range(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(_MIN_RANGE_ROWS)))
+
+
 def _range_count(spark: SparkSession, rows: int) -> int:
     """Several ranges per shuffle partition, which evens out their random placement by hash."""
-    smallest = int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(_MIN_RANGE_ROWS)))
-    return max(1, min(rows // smallest, shuffle_partitions(spark) * _RANGES_PER_PARTITION, _MAX_RANGES))
+    most = min(shuffle_partitions(spark) * _RANGES_PER_PARTITION, _MAX_RANGES)
+    return max(1, min(rows // _smallest_range(spark), most))

@@ -17,6 +17,7 @@ from cartwise.operators.spans import (
     number_spans,
     session_id,
     slot_of,
+    slots_of_session,
 )
 
 IDLE_LIMIT_SECONDS = 1_800
@@ -69,8 +70,7 @@ def join_sessions(rows: DataFrame, sessions: DataFrame, gap_s: int = IDLE_LIMIT_
     once for every slot in which it occurs.
     """
     slotted = rows.withColumn("slot", slot_of("event_datetime", gap_s)).drop("event_datetime").distinct()
-    slots = F.sequence(slot_of("session_start", gap_s), slot_of("session_end", gap_s))
-    return slotted.join(sessions.withColumn("slot", F.explode(slots)), ["visitorid", "slot"]).drop("slot")
+    return slotted.join(sessions.select("*", slots_of_session(gap_s)), ["visitorid", "slot"]).drop("slot")
 
 
 def sessionize(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, tie_break: str | None = None) -> DataFrame:
@@ -82,9 +82,11 @@ def sessionize(events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, tie_break: st
     identical events; with it even a flood of copies is spread over many tasks.
     """
     ranges = KeyRanges.balanced(events, ["visitorid", *_EVENT_ORDER, tie_break or 0])
-    numbered = _number_within_ranges(ranges.place(events), gap_s)
+    shuffled = ranges.place(events.where("visitorid IS NOT NULL")).repartition("visitorid", RANGE)
+    numbered = _number_within_ranges(shuffled, gap_s)
     if ranges.count > 1:
-        shifts = _range_shifts(ranges.rows_of_cut_groups(events, "visitorid"), gap_s)
+        cut_visitors = F.broadcast(ranges.cut_groups("visitorid").select("visitorid").distinct())
+        shifts = _range_shifts(shuffled.join(cut_visitors, "visitorid"), gap_s)
         numbered = derive(
             numbered.join(F.broadcast(shifts), ["visitorid", RANGE], "left"),
             session_seq="session_seq + coalesce(earlier_sessions, 0)",
@@ -117,7 +119,8 @@ def _range_shifts(placed: DataFrame, gap_s: int) -> DataFrame:
     spans = summarise(
         placed,
         ["visitorid", RANGE, slot_of("event_datetime", gap_s).alias("slot")],
-        session_start="min(event_datetime)",
+        # Asking for whole rows lets Spark read the numbering's shuffle again, instead of the click log.
+        session_start=F.min(F.struct("event_datetime", F.xxhash64(*placed.columns)))["event_datetime"],
         session_end="max(event_datetime)",
         events="count(*)",
     )

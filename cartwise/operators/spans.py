@@ -8,6 +8,8 @@ many events they send. Only the spans meet in a per-visitor window.
 A span has the same columns as a session, so stored sessions can be merged with new spans.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ _SPAN_FIGURES = {
     "session_end": "max(event_datetime)",
     **{count: f"sum({count})" for count in STAGE_COUNTS},
     **{f"first_{stage}_time": f"min(if({stage}s > 0, event_datetime, NULL))" for stage in STAGES},
+    "last_transaction_time": "max(if(transactions > 0, event_datetime, NULL))",
 }
 
 # How a session's columns follow from its spans.
@@ -31,6 +34,8 @@ _SESSION_FIGURES = {
     "session_end": "max(session_end)",
     **{count: f"sum({count})" for count in STAGE_COUNTS},
     **{f"first_{stage}_time": f"min(first_{stage}_time)" for stage in STAGES},
+    "last_transaction_time": "max(last_transaction_time)",
+    "revenue": "sum(revenue)",
     **{f"{count}_so_far": f"min_by({count}_so_far, session_start)" for count in STAGE_COUNTS},
 }
 
@@ -42,10 +47,15 @@ def slot_of(time: str, gap_s: int, seconds_earlier: int = 0) -> Column:
     return F.expr(f"(unix_seconds({time}) - {seconds_earlier}) div {gap_s}")
 
 
-def stage_ticks(events: DataFrame) -> DataFrame:
+def slots_of_session(gap_s: int, until: str = "session_end") -> Column:
+    """One row with a ``slot`` for each slot from a session's start to a later instant."""
+    return F.explode(F.sequence(slot_of("session_start", gap_s), slot_of(until, gap_s))).alias("slot")
+
+
+def stage_ticks(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each event's visitor and time, with 1 in the count of its own stage and 0 in the others."""
     ticks = [f"bigint(event_type = '{stage}') AS {stage}s" for stage in STAGES]
-    return events.selectExpr("visitorid", "event_datetime", *ticks)
+    return events.selectExpr("visitorid", "event_datetime", *keep, *ticks)
 
 
 def ticks_per_second(ticks: DataFrame) -> DataFrame:
@@ -54,10 +64,16 @@ def ticks_per_second(ticks: DataFrame) -> DataFrame:
     return summarise(ticks, ["visitorid", "event_datetime"], **counts)
 
 
-def activity_spans(events: DataFrame, gap_s: int) -> DataFrame:
+def activity_spans(events: DataFrame, gap_s: int, also_by: Sequence[str] = ()) -> DataFrame:
     """One span per visitor and slot: its bounds, and the count and first time of every stage."""
     slot = slot_of("event_datetime", gap_s).alias("slot")
-    return summarise(stage_ticks(events), ["visitorid", slot], **_SPAN_FIGURES)
+    return summarise(stage_ticks(events, also_by), ["visitorid", slot, *also_by], **_SPAN_FIGURES)
+
+
+def combine_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One span for each group of spans, with those figures that they have."""
+    present = set(spans.columns)
+    return summarise(spans, by, **{name: how for name, how in _SESSION_FIGURES.items() if name in present})
 
 
 def spans_with_early_counts(seconds: DataFrame, gap_s: int, window_s: int) -> DataFrame:
@@ -105,10 +121,8 @@ def session_id() -> Column:
 
 def merge_spans(spans: DataFrame, gap_s: int) -> DataFrame:
     """Join each visitor's spans into sessions wherever they lie at most ``gap_s`` apart."""
-    present = set(spans.columns)
-    figures = {name: figure for name, figure in _SESSION_FIGURES.items() if name in present}
     return derive(
-        summarise(number_spans(spans, gap_s), ["visitorid", "session_seq"], **figures),
+        combine_spans(number_spans(spans, gap_s), ["visitorid", "session_seq"]),
         session_id=session_id(),
         session_duration_seconds="unix_seconds(session_end) - unix_seconds(session_start)",
         total_events="views + addtocarts + transactions",

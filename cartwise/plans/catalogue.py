@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import catalogue, hierarchy, quality
-from cartwise.plans._inputs import read_events, read_funnels, read_properties
+from cartwise.plans._inputs import read_events, read_properties
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
@@ -13,9 +13,8 @@ def _read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _touches_and_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events, funnels = read_events(spark, data_dir), read_funnels(spark, data_dir)
-    touches = hierarchy.category_touches(events, funnels, read_properties(spark, data_dir))
-    return touches, hierarchy.category_hierarchy(_read_edges(spark, data_dir))
+    activity = hierarchy.category_activity(read_events(spark, data_dir), read_properties(spark, data_dir))
+    return activity.touches, hierarchy.category_hierarchy(_read_edges(spark, data_dir))
 
 
 def latest_item_properties(spark: SparkSession, data_dir: str) -> DataFrame:

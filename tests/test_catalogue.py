@@ -1,7 +1,6 @@
 """Item attributes and the category hierarchy on hand-sized tables."""
 
 from cartwise.operators import catalogue, hierarchy
-from cartwise.operators.funnels import funnel_table
 from tests.helpers import START_MS, by_key, events_of
 
 PROPERTIES = "event_ts_ms long, itemid long, property string, value string"
@@ -64,6 +63,6 @@ def test_a_session_counts_once_in_an_ancestor_of_several_touched_categories(spar
     properties = spark.createDataFrame([(0, 20, "categoryid", "2"), (0, 30, "categoryid", "3")], PROPERTIES)
     clicks = [(1, 0, 20), (1, 1700, 30), (1, 1900, 30), (1, 9000, 30)]
     events = events_of(spark, [(visitor, "view", second, None, item) for visitor, second, item in clicks])
-    touches = hierarchy.category_touches(events, funnel_table(events), properties)
+    touches = hierarchy.category_activity(events, properties).touches
     sessions = by_key(hierarchy.subtree_conversion(touches, tree), "categoryid", "sessions")
     assert sessions == {1: 2, 2: 1, 3: 2, 4: 0}
