@@ -1,29 +1,24 @@
 """Jobs that keep tables current load by load.
 
-Run again with the same ``output_dir``, they take up only the loads that came in since. A run ends
-by folding its changes into the plain table. Frequent runs should pass ``fold=False``, which leaves
-that to every sixteenth batch; the rows that the job returns are current either way.
+Run again with the same ``output_dir``, they take up only the rows that came in since. These are stored
+as changes beside the plain table, which is rewritten once they have a quarter of its size, or if
+``fold`` is set. The rows that a job returns are current either way.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import catalogue
 from cartwise.operators.events import clean_events
 from cartwise.operators.sessions import extend_sessions
-from cartwise.sources.batches import DEFAULT_BATCHES, UpsertTable, time_batches
+from cartwise.sources.batches import UpsertTable
+from cartwise.sources.loads import DEFAULT_BATCHES, Merge, apply_loads
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-"""Combines the stored rows of a batch's keys, if there are any yet, with the batch's raw rows."""
-
 
 def _apply_loads(table: UpsertTable, raw: DataFrame, merge: Merge, batches: int, fold: bool) -> DataFrame:
-    for batch_id, batch in time_batches(raw, "load_timestamp", batches, after=table.last_batch()):
-        stored = None if table.last_batch() is None else table.rows_for(batch)
-        table.upsert(batch_id, merge(stored, batch))
+    apply_loads(table, raw, merge, batches)
+    table.fold_if_worthwhile()
     return table.fold() if fold else table.read()
 
 
@@ -42,7 +37,7 @@ def merge_late_sessions(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    fold: bool = True,
+    fold: bool = False,
 ) -> DataFrame:
     """Keep the session table current although late events extend, precede or join stored sessions."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
@@ -55,7 +50,7 @@ def upsert_item_properties(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
-    fold: bool = True,
+    fold: bool = False,
 ) -> DataFrame:
     """Keep the current item property values up to date without letting late old values win."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "item_properties_raw")

@@ -12,56 +12,54 @@ from cartwise.operators.features import KEYS
 from cartwise.operators.scores import HIGH_RISK, SCORE
 from cartwise.plans._inputs import read_stored_features
 from cartwise.session import temporary_setting
-from cartwise.sources.batches import DEFAULT_BATCHES, UpsertTable
-from cartwise.sources.files import Folder
+from cartwise.sources.batches import UpsertTable
+from cartwise.sources.loads import LOAD_TIME
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table, table_location
+from cartwise.streaming import feeds
 from cartwise.streaming.abandonment import MERGE_BEFORE_SHUFFLE_SETTING, abandoned_carts
 from cartwise.streaming.activity import hourly_activity
 from cartwise.streaming.decisions import DecisionCounter
-from cartwise.streaming.lateness import closing_heartbeat
-from cartwise.streaming.runner import StreamRunner
+from cartwise.streaming.runner import Query, StreamRunner
 from cartwise.streaming.sinks import append_to, upsert_into
 
-LOAD_TIME = "load_timestamp"
+# All that the live counts and sessions need of the click log.
+ACTIVITY_COLUMNS = ("event_ts_ms", "visitorid", "event", LOAD_TIME)
 
 
 def _clean(raw: DataFrame) -> DataFrame:
-    return clean_events(raw, keep=[LOAD_TIME])
+    unread = {name: F.lit(None) for name in ("itemid", "transactionid") if name not in raw.columns}
+    return clean_events(raw.withColumns(unread), keep=[LOAD_TIME])
 
 
-def _in_any_order(runner: StreamRunner, raw: DataFrame, data_dir: str) -> None:
-    """Stream a folder of files where it lies. A single file has to be cut into batches first."""
-    location = table_location(raw.sparkSession, data_dir, "events_raw")
-    if Folder(raw.sparkSession, location).is_folder():
-        runner.follow(location, raw.schema, max(1, len(raw.inputFiles()) // DEFAULT_BATCHES))
-    else:
-        runner.replay(raw, LOAD_TIME)
+def _in_any_order(store: TableStore, name: str, query: Query, raw: DataFrame, data_dir: str) -> None:
+    location = table_location(store.spark, data_dir, "events_raw")
+    feeds.feed_in_any_order(StreamRunner(store, name, raw.schema, query), raw, location)
 
 
-def _in_load_order(runner: StreamRunner, raw: DataFrame, final: bool) -> None:
-    runner.replay(raw, LOAD_TIME, last_row=closing_heartbeat(_clean(raw)) if final else None)
+def _in_load_order(store: TableStore, name: str, query: Query, data_dir: str, final: bool) -> None:
+    raw = read_table(store.spark, data_dir, "events_raw", ACTIVITY_COLUMNS)
+    location = table_location(store.spark, data_dir, "events_raw")
+    feeds.feed_in_load_order(StreamRunner(store, name, raw.schema, query), raw, _clean(raw), location, final)
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean events as they arrive and append each to the event table exactly once."""
     store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
     table = store.folder.path("live_events.parquet")
-    runner = StreamRunner(store, "live_events", lambda stream: append_to(_clean(stream), table))
-    _in_any_order(runner, raw, data_dir)
+    _in_any_order(store, "live_events", lambda stream: append_to(_clean(stream), table), raw, data_dir)
     return spark.read.schema(_clean(raw).schema).parquet(table)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of views, carts and purchases current, correcting hours for late events."""
-    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
+    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw", ACTIVITY_COLUMNS)
 
     def hours(rows: DataFrame) -> DataFrame:
         return hourly_activity(_clean(rows))
 
     table = UpsertTable(store, "hourly_activity", ["hour_start"], hours(raw).schema)
-    runner = StreamRunner(store, "hourly_activity", lambda stream: upsert_into(hours(stream), table))
-    _in_any_order(runner, raw, data_dir)
+    _in_any_order(store, "hourly_activity", lambda stream: upsert_into(hours(stream), table), raw, data_dir)
     return table.fold()
 
 
@@ -78,9 +76,10 @@ def stream_cart_abandonment(
         return abandoned_carts(_clean(rows))
 
     table = store.folder.path("cart_reminders.parquet")
-    runner = StreamRunner(store, "cart_reminders", lambda stream: append_to(reminders(stream), table))
     with temporary_setting(spark, MERGE_BEFORE_SHUFFLE_SETTING, "true"):
-        _in_load_order(runner, raw, final)
+        _in_load_order(
+            store, "cart_reminders", lambda rows: append_to(reminders(rows), table), data_dir, final
+        )
     return spark.read.schema(reminders(raw).schema).parquet(table)
 
 
@@ -91,10 +90,9 @@ def stream_decision_counts(
 
     Pass ``final=False`` if more loads will follow, to leave the last sessions open.
     """
-    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
+    store = TableStore(spark, output_dir)
     counter = DecisionCounter(store, "decision_counts")
-    runner = StreamRunner(store, "decision_counts", lambda stream: counter.sink(_clean(stream)))
-    _in_load_order(runner, raw, final)
+    _in_load_order(store, "decision_counts", lambda stream: counter.sink(_clean(stream)), data_dir, final)
     return counter.results()
 
 
@@ -103,16 +101,18 @@ def stream_session_scoring(
 ) -> DataFrame:
     """Score feature rows as they arrive with a saved model, flagging a high risk of not buying.
 
-    The model is trained first unless the output folder already holds it.
+    The model is trained first unless the output folder already holds it. Late events can change or
+    renumber sessions, so a resumed run appends newer revisions of their scores, and returns the newest.
     """
     store, features = TableStore(spark, output_dir), read_stored_features(spark, data_dir)
     model = conversion.load_or_train(store, model_name, features)
 
     def score(rows: DataFrame) -> DataFrame:
         is_high_risk = (F.col("risk_score") >= HIGH_RISK).alias("is_high_risk")
-        return conversion.score_sessions(model, rows).select(*KEYS, SCORE, "risk_score", is_high_risk)
+        scored = conversion.score_sessions(model, rows)
+        return scored.select(*KEYS, SCORE, "risk_score", is_high_risk, "revision", "withdrawn")
 
-    table = store.folder.path("live_scores.parquet")
-    runner = StreamRunner(store, "live_scores", lambda stream: append_to(score(stream), table))
-    runner.replay(features, "session_start")
-    return spark.read.schema(score(features).schema).parquet(table)
+    table, revisions = store.folder.path("live_scores.parquet"), feeds.as_revision(features)
+    runner = StreamRunner(store, "live_scores", revisions.schema, lambda rows: append_to(score(rows), table))
+    feeds.feed_revisions(runner, features, "session_id", "session_start")
+    return feeds.in_force(spark.read.schema(score(revisions).schema).parquet(table), "session_id")

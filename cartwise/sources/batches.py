@@ -1,86 +1,68 @@
 """Tables that are built up batch by batch, where storing a batch twice changes nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwise.operators.groups import broadcast_if_small, stack
+from cartwise.sources.files import Folder
 from cartwise.sources.store import TableStore
 
-DEFAULT_BATCHES = 3
-
-
-def rows_after(rows: DataFrame, time: str, instant: int | None) -> DataFrame:
-    """The rows later than an instant in epoch microseconds; all of them without one."""
-    return rows if instant is None else rows.where(f"`{time}` > timestamp_micros({instant})")
-
-
-def batch_ends(rows: DataFrame, time: str, count: int = DEFAULT_BATCHES) -> list[int]:
-    """The last instants, in epoch microseconds, of up to ``count`` batches that share no instant."""
-    instants = rows.select(F.unix_micros(time).alias("instant")).distinct()
-    spread = F.percentile_approx("instant", [(index + 1) / count for index in range(count)])
-    ends, last = instants.agg(spread, F.max("instant")).first()
-    return [] if last is None else sorted({*ends[:-1], last})
-
-
-def time_batches(
-    rows: DataFrame, time: str, count: int = DEFAULT_BATCHES, after: int | None = None
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the rows into successive batches, each with its last instant as its id.
-
-    Passing the id of the last batch that was handled as ``after`` continues from there.
-    """
-    for end in batch_ends(rows_after(rows, time, after), time, count):
-        yield end, rows_after(rows, time, after).where(f"`{time}` <= timestamp_micros({end})")
-        after = end
-
 
 class AppendTable:
-    """An append-only table with one folder per batch."""
+    """An append-only Parquet table with one folder per batch. Appending lists no other batch."""
 
     def __init__(self, store: TableStore, name: str, schema: StructType):
-        self._store, self._name, self._schema = store, name, schema
+        self._spark, self._schema = store.spark, schema
+        self.folder = Folder(store.spark, store.folder.path(name))
+        self.folder.make()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch unless it is already there."""
-        if not self._store.has(self._batch(batch_id)):
-            self._store.replace(self._batch(batch_id), rows.select(*self._schema.names))
+        if not self.folder.exists(f"batch_{batch_id}"):
+            # Spark's readers pass over names that start with an underscore.
+            draft = f"_draft_{uuid.uuid4().hex}"
+            rows.select(*self._schema.names).write.parquet(self.folder.path(draft))
+            self.folder.move(draft, f"batch_{batch_id}")
 
-    def batch_ids(self, after: int | None = None) -> list[int]:
+    def batch_ids(self) -> list[int]:
         """The stored batches in ascending order."""
-        folders = [name for name in self._store.folder.children(self._name) if name.startswith("batch_")]
-        ids = sorted(int(name.removeprefix("batch_")) for name in folders)
-        return [i for i in ids if (after is None or i > after) and self._store.has(self._batch(i))]
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        chosen = self.batch_ids() if batch_ids is None else batch_ids
-        locations = [self._store.location(self._batch(i)) for i in chosen]
-        return self._store.spark.read.schema(self._schema).parquet(*locations)
+        folders = [name for name in self.folder.children() if name.startswith("batch_")]
+        return sorted(int(name.removeprefix("batch_")) for name in folders)
 
-    def _batch(self, batch_id: int) -> str:
-        return f"{self._name}/batch_{batch_id}"
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        location = self.folder.path("" if batch_id is None else f"batch_{batch_id}")
+        return self._spark.read.schema(self._schema).parquet(location, recursiveFileLookup=True)
 
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it holds.
 
-    A batch writes only its own rows, as a change beside the table. Every ``fold_every`` batches,
-    and on :meth:`fold`, the changes are folded into a new version of the plain table.
+    A batch writes only its own rows, as a change beside the plain table. Every ``merge_every`` batches
+    the changes are merged into one. They are folded into a new version of the plain table only once
+    they have ``fold_share`` of its size, so a small batch leaves that table's files as they are.
     """
 
     def __init__(
-        self, store: TableStore, name: str, key: Sequence[str], schema: StructType, fold_every: int = 16
+        self,
+        store: TableStore,
+        name: str,
+        key: Sequence[str],
+        schema: StructType,
+        merge_every: int = 16,
+        fold_share: float = 0.25,
     ):
-        self._store, self._name, self._key, self._schema = store, name, list(key), schema
-        self._changes = AppendTable(store, f"{name}_changes", schema)
-        self._fold_every = fold_every
+        self.store, self.name, self.key, self._schema = store, name, list(key), schema
+        self._merged = f"{name}_changes/merged"
+        self._merge_every, self._fold_share = merge_every, fold_share
 
     def last_batch(self) -> int | None:
         """The id of the newest batch applied, or None before the first."""
-        return max(self._unfolded(), default=self._folded_up_to())
+        return max([*self._tables(), *self._changes().batch_ids()], default=None)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table already reflects this batch. Batch ids must ascend."""
@@ -90,9 +72,9 @@ class UpsertTable:
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch unless it already was."""
         if not self.has_applied(batch_id):
-            self._changes.append(batch_id, rows)
-        if len(self._unfolded()) >= self._fold_every:
-            self.fold()
+            self._changes().append(batch_id, rows)
+        if len(self._changes().batch_ids()) >= self._merge_every and not self.fold_if_worthwhile():
+            self.store.replace(self._merged, self._changed(lambda rows: rows), note=str(self.last_batch()))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -100,37 +82,62 @@ class UpsertTable:
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in a batch. A small batch does not shuffle the table."""
-        keys = broadcast_if_small(batch.select(*self._key).distinct())
-        return self._current(lambda rows: rows.join(keys, self._key, "left_semi"))
+        keys = broadcast_if_small(batch.select(*self.key).distinct())
+        return self._current(lambda rows: rows.join(keys, self.key, "left_semi"))
 
     def fold(self) -> DataFrame:
         """Bring the plain table up to date with all changes, and return it."""
-        unfolded = self._unfolded()
-        if unfolded:
-            self._store.replace(self._name, self.read(), note=str(unfolded[-1]))
+        last = self.last_batch()
+        if last is not None and self._tables().get(last) != self.name:
+            self.store.replace(self.name, self.read(), note=str(last))
         return self.read()
 
+    def fold_if_worthwhile(self) -> bool:
+        """Fold if the changes have grown to their share of the plain table, and say whether they had."""
+        spark, tables = self.store.spark, self._tables().values()
+        sizes = {name: Folder(spark, self.store.location(name)).size() for name in tables}
+        changed = sizes.get(self._merged, 0) + self._changes().folder.size()
+        if changed < self._fold_share * sizes.get(self.name, 0):
+            return False
+        self.fold()
+        return True
+
     def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows of each key's newest change, or else of the plain table."""
-        unfolded, is_folded = self._unfolded(), self._store.has(self._name)
-        plain = self._store.read(self._name, schema=self._schema) if is_folded else self._changes.read([])
-        if not unfolded:
-            return restrict(plain)
-        changes = restrict(stack(self._changes.read([i]).withColumn("_batch", F.lit(i)) for i in unfolded))
-        newest = (
-            changes.withColumn("_newest", F.max("_batch").over(Window.partitionBy(*self._key)))
+        changed = self._changed(restrict)
+        if not self.store.has(self.name):
+            return self._changes().read() if changed is None else changed
+        plain = restrict(self.store.read(self.name, schema=self._schema))
+        return plain if changed is None else changed.unionByName(plain.join(changed, self.key, "left_anti"))
+
+    def _changed(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The rows of each key's newest change that is not folded yet; None if there is none."""
+        changes = self._changes()
+        by_batch = {batch_id: changes.read(batch_id) for batch_id in changes.batch_ids()}
+        for batch_id, name in self._tables().items():
+            if name == self._merged:
+                by_batch[batch_id] = self.store.read(name, schema=self._schema)
+        if not by_batch:
+            return None
+        return (
+            restrict(stack(rows.withColumn("_batch", F.lit(batch_id)) for batch_id, rows in by_batch.items()))
+            .withColumn("_newest", F.max("_batch").over(Window.partitionBy(*self.key)))
             .where("_batch = _newest")
             .select(*self._schema.names)
         )
-        if not is_folded:
-            return newest
-        return newest.unionByName(restrict(plain).join(changes, self._key, "left_anti"))
-
-    def _folded_up_to(self) -> int | None:
-        note = self._store.note(self._name)
-        if note == "":
-            raise ValueError(f"{self._name} was written by a full refresh, so batches cannot extend it")
-        return None if note is None else int(note)
-
-    def _unfolded(self) -> list[int]:
-        return self._changes.batch_ids(after=self._folded_up_to())
+
+    def _tables(self) -> dict[int, str]:
+        """The plain table, and the merged changes if they are newer, by the last batch in each."""
+        tables = {}
+        for name in (self.name, self._merged):
+            note = self.store.note(name)
+            if note is not None and not note.isdigit():
+                raise ValueError(f"{name} was written by a full refresh, so batches cannot extend it")
+            if note is not None and int(note) > max(tables, default=-1):
+                tables[int(note)] = name
+        return tables
+
+    def _changes(self) -> AppendTable:
+        """The batches since the last merge or fold, in a folder of their own that so stays small."""
+        since = max(self._tables(), default="start")
+        return AppendTable(self.store, f"{self.name}_changes/after_{since}", self._schema)

@@ -38,6 +38,14 @@ class Folder:
         listing = self.file_system.listStatus(self.entry(relative))
         return sorted(status.getPath().getName() for status in listing)
 
+    def size(self) -> int:
+        """The bytes in all files at or under the location."""
+        return self.file_system.getContentSummary(self.entry()).getLength()
+
+    def changed_at(self) -> int:
+        """When the file or folder itself last changed, in epoch milliseconds."""
+        return self.file_system.getFileStatus(self.entry()).getModificationTime()
+
     def make(self, relative: str = "") -> None:
         """Create a folder and its parents."""
         self.file_system.mkdirs(self.entry(relative))

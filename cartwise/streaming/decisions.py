@@ -8,9 +8,6 @@ Once a load has been seen, all that happened before its *horizon*, the load time
 limit, is complete. A session's counts are final when the horizon passes its decision time.
 """
 
-import json
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,11 +28,6 @@ _RESULT_SCHEMA = """
 """
 
 
-class _Progress(NamedTuple):
-    batch_id: int = -1
-    horizon: int = 0
-
-
 class DecisionCounter:
     """Appends one row per session to a table, from clean events that arrive in load order."""
 
@@ -57,24 +49,24 @@ class DecisionCounter:
 
     def advance(self, events: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. A batch that was cut short at any point can be offered again."""
-        before = _Progress(*json.loads(self._store.note(self._recent) or "[]"))
-        if batch_id <= before.batch_id:
+        own_state, last_state = (f"{self._recent}/batch_{number}" for number in (batch_id, batch_id - 1))
+        if self._store.has(own_state):
             return
+        last_horizon = int(self._store.note(last_state)) if batch_id else 0
         newest_load = events.selectExpr("unix_seconds(max(load_timestamp))").first()[0] or 0
-        horizon = max(before.horizon, newest_load - self._lateness_s)
+        horizon = max(last_horizon, newest_load - self._lateness_s)
 
         second = F.unix_seconds("event_datetime")
-        ticks = stage_ticks(punctual(events, self._lateness_s).where(second >= before.horizon))
-        if self._store.has(self._recent):
-            ticks = ticks.union(self._store.read(self._recent, schema=ticks.schema))
-        now_final = F.unix_seconds("decision_time").between(before.horizon, horizon - 1)
+        ticks = stage_ticks(punctual(events, self._lateness_s).where(second >= last_horizon))
+        if batch_id:
+            ticks = ticks.union(self._store.read(last_state, schema=ticks.schema))
+        now_final = F.unix_seconds("decision_time").between(last_horizon, horizon - 1)
         self._results.append(batch_id, self._counts(ticks).where(now_final))
 
         # One more idle limit tells where undecided sessions start. A longer session then seems to
         # start at its oldest remembered second, but that lies before anything still to be emitted.
         needed = ticks.where(second >= horizon - self._window_s - self._gap_s)
-        progress = json.dumps(_Progress(batch_id, horizon))
-        self._store.replace(self._recent, ticks_per_second(needed), note=progress)
+        self._store.replace(own_state, ticks_per_second(needed), note=str(horizon))
 
     def results(self) -> DataFrame:
         """Everything emitted so far."""

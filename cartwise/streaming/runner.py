@@ -1,18 +1,22 @@
-"""Running a streaming query over stored rows until it has caught up."""
+"""Running a streaming query over stored rows until it has caught up.
+
+A folder of files is streamed where it lies, and Spark remembers which files it has read. Other rows
+are copied into the query's inbox in batches, and are recognised there by their content.
+"""
 
 import math
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartwise.functions.arithmetic import band
+from cartwise.operators.ranges import RANGE
 from cartwise.session import shuffle_partitions
-from cartwise.sources.batches import DEFAULT_BATCHES, batch_ends, rows_after
 from cartwise.sources.files import Folder
+from cartwise.sources.loads import DEFAULT_BATCHES, batch_cuts
 from cartwise.sources.store import TableStore
 
 Query = Callable[[DataFrame], DataStreamWriter]
@@ -24,54 +28,91 @@ REPLAY_ROWS_PER_PARTITION = 1_000_000
 # A batch of a time-ordered log lies in few files. Small row groups let many tasks read them.
 _ROW_GROUP_BYTES = 4 * 2**20
 
+# Spark would otherwise pass over a new file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 _LAST_DELIVERY = "end"
 
 
-class StreamRunner:
-    """A named streaming query that resumes from its checkpoint under ``streams/<name>`` of a store."""
+class FollowedFolder(NamedTuple):
+    """A folder to which Parquet files are only ever added."""
 
-    def __init__(self, store: TableStore, name: str, query: Query):
-        self._spark, self._name, self._query = store.spark, name, query
-        self._folder = Folder(store.spark, store.folder.path(f"streams/{name}"))
+    location: str
+    files_per_batch: int
 
-    def follow(self, location: str, schema: StructType, files_per_batch: int | None = None) -> None:
-        """Process, in any order, the Parquet files under a folder that the query has not seen yet."""
-        source = self._spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            source = source.option("maxFilesPerTrigger", files_per_batch)
-        writer = self._query(source.parquet(location)).trigger(availableNow=True)
-        writer.start(checkpointLocation=self._folder.path("checkpoint")).awaitTermination()
 
-    def replay(self, rows: DataFrame, time: str, last_row: DataFrame | None = None) -> None:
-        """Process the rows that are newer than those seen so far, in order of ``time``.
+class StreamRunner:
+    """A named streaming query that resumes from its checkpoint under ``streams/<name>`` of a store."""
 
-        A file stream takes whatever files it finds in no useful order. So each batch is moved into
-        the query's inbox whole, and the query catches up before the next arrives. A ``last_row``
-        is delivered after all others and ends the input for good.
-        """
+    def __init__(self, store: TableStore, name: str, schema: StructType, query: Query):
+        self.store, self.name, self._schema, self._query = store, name, schema, query
+        self._folder = Folder(store.spark, store.folder.path(f"streams/{name}"))
         self._folder.make("inbox")
-        delivered = set(self._folder.children("inbox"))
-        unseen = rows_after(rows, time, max(map(int, delivered - {_LAST_DELIVERY}), default=None))
-        backlog = unseen.count()
-        if backlog and _LAST_DELIVERY in delivered:
-            raise RuntimeError(f"The input of {self._name} was declared ended, so it takes no more rows")
-
-        drafts = self._draft_batches(unseen, time, backlog) if backlog else {}
-        if last_row is not None and _LAST_DELIVERY not in delivered:
-            drafts[_LAST_DELIVERY] = self._draft(last_row)
-        inbox = self._folder.path("inbox")
-        if delivered or not drafts:
-            self.follow(inbox, rows.schema)
-        for name, draft in drafts.items():
-            self._folder.move(draft, f"inbox/{name}")
-            self.follow(inbox, rows.schema)
-
-    def _draft_batches(self, rows: DataFrame, time: str, size: int) -> dict[str, str]:
-        """Write the rows out in one pass, and return each batch's folder by its last instant."""
-        needed = math.ceil(size / (shuffle_partitions(self._spark) * REPLAY_ROWS_PER_PARTITION))
-        ends = {str(end): end for end in batch_ends(rows, time, max(needed, DEFAULT_BATCHES))}
-        draft = self._draft(rows.withColumn("batch", band(F.unix_micros(time), ends)), "batch")
-        return {name: f"{draft}/batch={name}" for name in ends}
+        self.deliveries = len(self._folder.children("inbox"))
+        self._drafts: dict[str, str] = {}
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether the row that ends the input has been delivered."""
+        return self._folder.exists(f"inbox/{_LAST_DELIVERY}")
+
+    def source(self, proposed: str | None) -> str | None:
+        """The folder that the query follows, if any. The first run's proposal holds for good."""
+        if not self._folder.exists("source"):
+            self._folder.write_marker("source", proposed or "")
+        return self._folder.read_marker("source") or None
+
+    def delivered(self) -> DataFrame:
+        """The rows in the inbox."""
+        reader = self.store.spark.read.schema(self._schema)
+        return reader.parquet(self._folder.path("inbox"), recursiveFileLookup=True)
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        """The rows that the inbox lacks. A repeated row is lacking as often as it has not come yet."""
+        rows = rows.select(*self._schema.names)
+        return rows.exceptAll(self.delivered()) if self.deliveries else rows
+
+    def enqueue(self, rows: DataFrame, time: str, instants: DataFrame) -> None:
+        """Write rows out in one pass, as batches in order of ``time`` for the next :meth:`run`.
+
+        ``instants`` has distinct times and the ``size`` of each. It only decides where batches are cut.
+        """
+        size = instants.selectExpr("sum(size)").first()[0] or 0
+        needed = math.ceil(size / (shuffle_partitions(self.store.spark) * REPLAY_ROWS_PER_PARTITION))
+        placed = batch_cuts(instants, time, max(needed, DEFAULT_BATCHES)).place(rows)
+        draft = self._draft(placed.withColumnRenamed(RANGE, "batch"), "batch")
+        batches = [name for name in self._folder.children(draft) if name.startswith("batch=")]
+        for batch in sorted(batches, key=lambda name: int(name.removeprefix("batch="))):
+            self._drafts[str(self.deliveries + len(self._drafts))] = f"{draft}/{batch}"
+
+    def enqueue_last(self, row: DataFrame) -> None:
+        """Add a row that comes after all others and ends the input for good."""
+        if not self.has_ended:
+            self._drafts[_LAST_DELIVERY] = self._draft(row)
+
+    def run(self, followed: FollowedFolder | None = None) -> None:
+        """Catch up with the followed folder and the inbox, and then with each enqueued batch in turn.
+
+        A file stream takes the files that it finds in no useful order. So a batch is moved into the
+        inbox whole, and only when the query has nothing else to do.
+        """
+        reader = self.store.spark.readStream.schema(self._schema)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        source = reader.parquet(self._folder.path("inbox"))
+        if followed:
+            limited = reader.option("maxFilesPerTrigger", followed.files_per_batch)
+            source = source.union(limited.parquet(followed.location))
+        query = self._query(source).start(checkpointLocation=self._folder.path("checkpoint"))
+        try:
+            query.processAllAvailable()
+            for name in list(self._drafts):
+                self._folder.move(self._drafts.pop(name), f"inbox/{name}")
+                self.deliveries += 1
+                # The first wait may be ended by a look at the inbox that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
     def _draft(self, rows: DataFrame, *partition_by: str) -> str:
         draft = f"drafts/{uuid.uuid4().hex}"

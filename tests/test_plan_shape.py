@@ -52,7 +52,7 @@ def test_a_summary_is_broadcast_only_up_to_its_size_limit(spark, max_rows, join)
 
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
     rows = spark.range(1_000).selectExpr("id", "id % 7 AS visits")
-    table = UpsertTable(TableStore(spark), "visitors", ["id"], rows.schema, fold_every=1)
+    table = UpsertTable(TableStore(spark), "visitors", ["id"], rows.schema, merge_every=1)
     table.upsert(1, rows)
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert shuffles(plan_of(table.rows_for(spark.range(5)))) == []

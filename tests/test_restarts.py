@@ -1,8 +1,11 @@
 """Streams, incremental tables and the staged run must survive a stop at any point."""
 
+import os
+import statistics
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +18,7 @@ from tests.helpers import assert_same_rows, at, by_key, raw_event, run_sql
 
 RESUMABLE_JOBS = {
     "merge_late_sessions": (incremental_sql.MERGE_LATE_SESSIONS, {}),
-    "upsert_item_properties": (incremental_sql.UPSERT_ITEM_PROPERTIES, {"fold": False}),
+    "upsert_item_properties": (incremental_sql.UPSERT_ITEM_PROPERTIES, {"fold": True}),
     "stream_clean_events": (streams_sql.STREAM_CLEAN_EVENTS, {}),
     "stream_hourly_activity": (streams_sql.STREAM_HOURLY_ACTIVITY, {}),
     "stream_cart_abandonment": (streams_sql.STREAM_CART_ABANDONMENT, {"final": False}),
@@ -46,6 +49,64 @@ def test_a_job_that_stopped_halfway_ends_like_an_unbroken_one(spark, awkward_dir
         assert_same_rows(result.toArrow(), run_sql(awkward_dir, statement))
 
 
+LOGS = ("events_raw", "item_properties_raw")
+ORDERED_STREAMS = ("stream_cart_abandonment", "stream_decision_counts")
+
+
+def half_of_a_load(rows):
+    """All loads before the largest one, and every second row of that."""
+    largest = statistics.mode(row[-1] for row in rows)
+    return [row for row in rows if row[-1] < largest] + [row for row in rows if row[-1] == largest][::2]
+
+
+def out_of_order(rows):
+    """Some loads whole, some in part and some not at all."""
+    return rows[::2]
+
+
+@pytest.mark.parametrize("arrived", [half_of_a_load, out_of_order])
+@pytest.mark.parametrize("name", RESUMABLE_JOBS)
+def test_rows_that_come_at_or_before_the_last_load_seen_are_never_lost(
+    spark, awkward_dir, tmp_path, name, arrived
+):
+    statement, first_run_options = RESUMABLE_JOBS[name]
+    tables, output = awkward_shop.tables(), str(tmp_path / "out")
+    part = awkward_shop.write(tmp_path / "part", {log: arrived(tables[log]) for log in LOGS})
+    JOBS[name](spark, part, output, **first_run_options)
+    if arrived is out_of_order and name in ORDERED_STREAMS:
+        with pytest.raises(ValueError, match="replay into a new output folder"):
+            JOBS[name](spark, awkward_dir, output)
+    else:
+        assert_same_rows(JOBS[name](spark, awkward_dir, output).toArrow(), run_sql(awkward_dir, statement))
+
+
+def test_a_small_load_leaves_the_stored_files_as_they_are(spark, shop_dir, tmp_path):
+    log, folder = pq.read_table(f"{shop_dir}/events_raw.parquet").sort_by("load_timestamp"), str(tmp_path)
+
+    def files_after(rows):
+        pq.write_table(rows, tmp_path / "events_raw.parquet")
+        result = JOBS["merge_late_sessions"](spark, folder, f"{folder}/out")
+        assert_same_rows(result.toArrow(), run_sql(folder, incremental_sql.MERGE_LATE_SESSIONS))
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/current_sessions/*/*")}
+
+    assert files_after(log[:-20]) == files_after(log) != {}
+
+
+@pytest.mark.parametrize(
+    ("name", "dates"), [(name, range(4)) for name in ORDERED_STREAMS] + [(ORDERED_STREAMS[0], [2, 3, 0, 1])]
+)
+def test_only_a_folder_that_is_not_in_load_order_is_copied(spark, awkward_dir, tmp_path, name, dates):
+    log = pq.read_table(f"{awkward_dir}/events_raw.parquet").sort_by("load_timestamp")
+    (folder := tmp_path / "events_raw.parquet").mkdir()
+    for month, part in zip(dates, log.to_batches(len(log) // 4 + 1), strict=True):
+        pq.write_table(pa.table(part), folder / f"{month}.parquet")
+        os.utime(folder / f"{month}.parquet", (0, at(30 * DAY * month).timestamp()))
+    result = JOBS[name](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result.toArrow(), run_sql(awkward_dir, RESUMABLE_JOBS[name][0]))
+    copied = {path.name for path in tmp_path.glob("out/streams/*/inbox/*")} - {"end"}
+    assert bool(copied) == (list(dates) != sorted(dates))
+
+
 def test_a_folder_of_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
     log, folder = pq.read_table(f"{awkward_dir}/events_raw.parquet"), tmp_path / "events_raw.parquet"
     folder.mkdir()
@@ -55,7 +116,7 @@ def test_a_folder_of_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
         result = streams.stream_clean_events(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_CLEAN_EVENTS))
     assert len(list(tmp_path.glob("out/streams/*/checkpoint/commits/[0-9]*"))) == 4
-    assert not list(tmp_path.glob("out/streams/*/inbox"))
+    assert not list(tmp_path.glob("out/streams/*/inbox/*"))
 
 
 class LiveShop:
@@ -94,8 +155,10 @@ def test_decision_counts_come_once_and_while_the_session_goes_on(spark, tmp_path
     assert shop.load(10_000, (1, "view", 10_000), final=True) == decided
 
 
-def test_streamed_scores_equal_the_saved_models_batch_scores(spark, awkward_dir, tmp_path):
-    streams.stream_session_scoring(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize("arrived", [list, out_of_order])
+def test_streamed_scores_equal_the_saved_models_batch_scores(spark, awkward_dir, tmp_path, arrived):
+    part = awkward_shop.write(tmp_path / "part", {"events_raw": arrived(awkward_shop.tables()["events_raw"])})
+    streams.stream_session_scoring(spark, part, str(tmp_path))
     forget_last_commit(tmp_path)
     live = by_key(streams.stream_session_scoring(spark, awkward_dir, str(tmp_path)), "session_id")
     bulk = JOBS["score_with_saved_model"](spark, awkward_dir, str(tmp_path))
@@ -112,19 +175,19 @@ def test_the_staged_run_resumes_and_then_starts_afresh(spark, awkward_dir, tmp_p
         return {name: Path(store.location(name)).name for name in names if store.has(name)}
 
     def die_while_writing(_):
-        spark.range(3).write.parquet(str(tmp_path / "sessions" / "v1"))
+        spark.range(3).write.parquet(str(tmp_path / "ml_features" / "v1"))
         raise InterruptedError
 
     assert run(stop_after="item_properties_raw").count() == len(versions()) == 2
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(stages.sessions, "session_table", die_while_writing)
+        patched.setattr(stages.features, "session_features", die_while_writing)
         run()
-    assert "sessions" not in versions()
+    assert "ml_features" not in versions()
 
     assert_same_rows(run().toArrow(), expected)
-    assert versions() == {**dict.fromkeys(names, "v1"), "sessions": "v2"}
+    assert versions() == {**dict.fromkeys(names, "v1"), "ml_features": "v2"}
     assert_same_rows(run().toArrow(), expected)
-    assert versions() == {**dict.fromkeys(names, "v2"), "sessions": "v3"}
+    assert versions() == {**dict.fromkeys(names, "v2"), "ml_features": "v3"}
 
 
 def test_a_stage_fails_clearly_when_its_input_lacks_a_column(spark, awkward_dir, tmp_path):

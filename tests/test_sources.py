@@ -10,10 +10,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from cartwise.operators.ranges import RANGE
 from cartwise.session import temporary_setting
 from cartwise.sources import csv_feeds
-from cartwise.sources.batches import UpsertTable, time_batches
+from cartwise.sources.batches import UpsertTable
 from cartwise.sources.landing import find_delivery, unpack_landing
+from cartwise.sources.loads import batch_cuts
 from cartwise.sources.scratch import shared_folder, staging_folder
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table, run_query
@@ -91,18 +93,21 @@ def test_a_cluster_must_name_a_shared_folder():
 @pytest.mark.parametrize("loads", [[0], [0, 1], [0] * 50 + [1, 2], [0, 1] + [2] * 50, list(range(10))])
 def test_batches_cover_all_rows_in_order_without_sharing_an_instant(spark, loads):
     rows = spark.createDataFrame([(load, at(load)) for load in loads], "load int, loaded timestamp")
-    batches = [ids(batch) for _, batch in time_batches(rows, "loaded")]
+    cuts = batch_cuts(rows.distinct(), "loaded")
+    batches = [ids(cuts.place(rows).where(f"{RANGE} = {batch}")) for batch in range(cuts.count)]
+    assert all(batches)
     assert len(batches) == min(3, len(set(loads)))
     assert sum(batches, []) == loads
     assert sum(len(set(batch)) for batch in batches) == len(set(loads))
 
 
-@pytest.mark.parametrize("fold_every", [1, 2, 16])
-def test_an_upsert_replaces_whole_keys_and_ignores_a_repeated_batch(spark, store, fold_every):
+@pytest.mark.parametrize("fold_share", [0, 100])
+@pytest.mark.parametrize("merge_every", [1, 2, 16])
+def test_an_upsert_replaces_whole_keys_and_ignores_a_repeated_batch(spark, store, merge_every, fold_share):
     schema = StructType.fromDDL("visitor int, visit string")
     batches = {1: [(1, "a"), (1, "b"), (2, "c")], 2: [(1, "ab"), (3, "d")], 3: [(3, "e"), (3, "f")]}
     for batch_id in (1, 2, 2, 3, 1):
-        table = UpsertTable(store, "visits", ["visitor"], schema, fold_every)
+        table = UpsertTable(store, "visits", ["visitor"], schema, merge_every, fold_share)
         table.upsert(batch_id, spark.createDataFrame(batches[batch_id], schema))
     expected = [(1, "ab"), (2, "c"), (3, "e"), (3, "f")]
     assert sorted(table.read().collect()) == sorted(table.fold().collect()) == expected
