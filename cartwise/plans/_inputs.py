@@ -1,9 +1,12 @@
 """The frames that many jobs start from.
 
-A table that an earlier job stored in the data folder is read as it is. Otherwise it is derived
-lazily from the raw tables, so Spark prunes what a job does not use.
+A table that an earlier job stored in the data folder is read if its note shows that it was built from
+the folder's click log as that is now, with the standard limits. Otherwise it is derived lazily from
+the log, so Spark prunes what a job does not use.
 """
 
+import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +14,60 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.operators.catalogue import clean_item_properties
 from cartwise.operators.events import EVENT_COLUMNS, clean_events
 from cartwise.operators.features import feature_table, with_engagement
-from cartwise.operators.funnels import funnel_table, with_validity
+from cartwise.operators.funnels import DECISION_WINDOW_SECONDS, funnel_table, with_validity
 from cartwise.operators.monitoring import LOGGED_INPUTS
 from cartwise.operators.scores import scored_only
-from cartwise.operators.sessions import session_summary, session_table
+from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, session_summary, session_table
 from cartwise.operators.spans import STAGE_COUNTS
 from cartwise.sources.scratch import checkpoint
-from cartwise.sources.tables import has_table, read_table
+from cartwise.sources.tables import fingerprint, has_table, read_table, table_note
+
+logger = logging.getLogger(__name__)
+
+STANDARD_LIMITS = {"gap_s": IDLE_LIMIT_SECONDS, "window_s": DECISION_WINDOW_SECONDS}
+
+
+def _recorded(spark: SparkSession, folder: str, name: str) -> dict:
+    return {"log": None, "limits": STANDARD_LIMITS, **json.loads(table_note(spark, folder, name) or "{}")}
+
+
+def _click_log(spark: SparkSession, data_dir: str) -> str | None:
+    """The fingerprint of the folder's click log; None if it has none."""
+    if has_table(spark, data_dir, "events_raw"):
+        return fingerprint(spark, data_dir, "events_raw")
+    if has_table(spark, data_dir, "events_clean"):
+        return _recorded(spark, data_dir, "events_clean")["log"] or fingerprint(
+            spark, data_dir, "events_clean"
+        )
+    return None
+
+
+def origin(spark: SparkSession, data_dir: str, **limits: int) -> str:
+    """The note for a table that is about to be built from the folder's click log. Take it before reading."""
+    return json.dumps({"log": _click_log(spark, data_dir), "limits": STANDARD_LIMITS | limits})
+
+
+def is_current(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> bool:
+    """Whether a table in ``folder``, by default the data folder, may stand in for the click log.
+
+    Where there is no log to build it from, a table with other limits than the standard ones is an error.
+    """
+    if not has_table(spark, folder or data_dir, name):
+        return False
+    recorded, log = _recorded(spark, folder or data_dir, name), _click_log(spark, data_dir)
+    if recorded["limits"] == STANDARD_LIMITS and log in (None, recorded["log"]):
+        return True
+    if log is None:
+        raise ValueError(
+            f"{name} was built with {recorded['limits']}, and there is no click log to rebuild it"
+        )
+    logger.warning("Passing over %s, which is not from the current click log with standard limits", name)
+    return False
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean click events."""
-    if has_table(spark, data_dir, "events_clean"):
+    if is_current(spark, data_dir, "events_clean"):
         return read_table(spark, data_dir, "events_clean", EVENT_COLUMNS)
     return clean_events(read_table(spark, data_dir, "events_raw"))
 
@@ -30,7 +75,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _from_events(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    if has_table(spark, data_dir, name):
+    if is_current(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     return build(read_events(spark, data_dir))
 
@@ -47,7 +92,7 @@ def read_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sessions_with_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of both session tables. Only stored ones need a join for that."""
-    if not all(has_table(spark, data_dir, name) for name in ("sessions", "session_funnels")):
+    if not all(is_current(spark, data_dir, name) for name in ("sessions", "session_funnels")):
         return with_validity(session_summary(read_events(spark, data_dir)))
     counts = read_sessions(spark, data_dir).select("session_id", "total_events", *STAGE_COUNTS)
     return read_funnels(spark, data_dir).join(counts, "session_id")
@@ -61,7 +106,7 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table, for jobs that pass over it several times."""
     features = read_features(spark, data_dir)
-    return features if has_table(spark, data_dir, "ml_features") else checkpoint(features)
+    return features if is_current(spark, data_dir, "ml_features") else checkpoint(features)
 
 
 def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.concurrency import run_together
 from cartwise.functions.arithmetic import total
@@ -11,7 +10,14 @@ from cartwise.operators import events, profiling, quality, sessions
 from cartwise.operators.funnels import FUNNEL_COLUMNS, valid_only
 from cartwise.operators.groups import stack, summarise
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, SESSION_COLUMNS
-from cartwise.plans._inputs import read_events, read_funnels, read_sessions, read_sessions_with_funnels
+from cartwise.plans._inputs import (
+    is_current,
+    origin,
+    read_events,
+    read_funnels,
+    read_sessions,
+    read_sessions_with_funnels,
+)
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore, require_format
 from cartwise.sources.tables import read_table, require_columns, run_query
@@ -31,8 +37,9 @@ LONG_CART_PARAMETERS = {"min_carts": 1, "min_seconds": 300}
 
 def clean_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the typed event table that all later steps build on, and report what was kept."""
-    store, raw = TableStore(spark, output_dir), read_table(spark, data_dir, "events_raw")
-    clean = store.replace("events_clean", events.event_table(raw))
+    store, note = TableStore(spark, output_dir), origin(spark, data_dir)
+    raw = read_table(spark, data_dir, "events_raw")
+    clean = store.replace("events_clean", events.event_table(raw), note=note)
     store.report(
         event_row_counts=quality.row_counts({"events_raw": raw, "events_clean": clean}),
         events_by_type=quality.table_overview(clean, "event_datetime", by=["event_type"]),
@@ -44,8 +51,7 @@ def sessionize_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
     """Replace the table that gives every clean event its session and its position in it."""
-    clean = read_events(spark, data_dir).withColumn("file_row", F.col("_metadata.row_index"))
-    numbered = sessions.sessionize(clean, gap_s, tie_break="file_row").drop("file_row")
+    numbered = sessions.sessionize(read_events(spark, data_dir), gap_s, tie_break="_metadata.row_index")
     return TableStore(spark, output_dir).replace("events_sessionized", numbered)
 
 
@@ -53,8 +59,8 @@ def build_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
     """Replace the session table: bounds, duration and event counts of every visit."""
-    store = TableStore(spark, output_dir)
-    stored = store.replace("sessions", sessions.session_table(read_events(spark, data_dir), gap_s))
+    store, note = TableStore(spark, output_dir), origin(spark, data_dir, gap_s=gap_s)
+    stored = store.replace("sessions", sessions.session_table(read_events(spark, data_dir), gap_s), note=note)
     store.report(session_overview=sessions.session_overview(stored).drop("unique_visitors"))
     return stored
 
@@ -93,9 +99,15 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_session_tables(store: TableStore, data_dir: str) -> dict[str, DataFrame]:
-    built = checkpoint(read_sessions_with_funnels(store.spark, data_dir))
-    writes = [partial(store.replace, name, built.select(*cols)) for name, cols in SESSION_TABLES.items()]
-    return dict(zip(SESSION_TABLES, run_together(store.spark, *writes), strict=True))
+    """Both session tables from storage. They are written only if neither folder holds current ones."""
+    spark = store.spark
+    for folder in (data_dir, store.folder.location):
+        if all(is_current(spark, data_dir, name, folder) for name in SESSION_TABLES):
+            return {name: read_table(spark, folder, name) for name in SESSION_TABLES}
+    replace = partial(store.replace, note=origin(spark, data_dir))
+    built = checkpoint(read_sessions_with_funnels(spark, data_dir))
+    writes = [partial(replace, name, built.select(*columns)) for name, columns in SESSION_TABLES.items()]
+    return dict(zip(SESSION_TABLES, run_together(spark, *writes), strict=True))
 
 
 def parameterised_session_query(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.concurrency import run_together
 from cartwise.models.conversion import best_model_predictions
 from cartwise.operators import catalogue, events, features, funnels, hierarchy, quality, sessions
+from cartwise.plans._inputs import origin
 from cartwise.sources.csv_feeds import FEEDS, Feed, load_feed
 from cartwise.sources.landing import open_delivery
 from cartwise.sources.store import TableStore
@@ -17,10 +18,14 @@ from cartwise.sources.tables import RAW_TABLE_COLUMNS, require_columns
 
 logger = logging.getLogger(__name__)
 
+# The one pass over the events from which sessions, funnels and features follow. It is not counted.
+SUMMARIES = "session_summaries"
+
 # What a stage's table must hold for later stages to build on it.
 REQUIRED_COLUMNS = {
     **RAW_TABLE_COLUMNS,
     "events_clean": ("event_id", *events.EVENT_COLUMNS),
+    SUMMARIES: (*sessions.SESSION_COLUMNS, *funnels.FUNNEL_COLUMNS, "views_so_far", "addtocarts_so_far"),
     "session_funnels": funnels.FUNNEL_COLUMNS,
     "ml_features": (*features.KEYS, features.LABEL, *features.FEATURES),
 }
@@ -45,9 +50,12 @@ def _layers(store: TableStore) -> list[list[Derivation]]:
         ],
         [
             Derivation("events_sessionized", "events_clean", sessionize),
-            Derivation("sessions", "events_clean", sessions.session_table),
-            Derivation("session_funnels", "events_clean", funnels.funnel_table),
-            Derivation("ml_features", "events_clean", features.feature_table),
+            Derivation(SUMMARIES, "events_clean", features.sessions_with_early_counts),
+        ],
+        [
+            Derivation("sessions", SUMMARIES, lambda rows: rows.select(*sessions.SESSION_COLUMNS)),
+            Derivation("session_funnels", SUMMARIES, lambda rows: rows.select(*funnels.FUNNEL_COLUMNS)),
+            Derivation("ml_features", SUMMARIES, features.session_features),
         ],
         [
             Derivation("kpi_lock", "session_funnels", funnels.kpi_lock),
@@ -75,7 +83,8 @@ class _Run:
 
     def build(self, stage: Derivation) -> None:
         rows = require_columns(self._store.read(stage.source), REQUIRED_COLUMNS[stage.source], stage.source)
-        self._store.replace(stage.table, stage.build(rows))
+        note = origin(self._store.spark, self._store.folder.location)
+        self._store.replace(stage.table, stage.build(rows), note=note)
         self._store.folder.write_marker(f"{self._markers}/{stage.table}")
 
 
@@ -106,5 +115,5 @@ def run_all_stages(
             run_together(spark, *[partial(run.load, feed, delivery[feed.name]) for feed in feeds])
     for layer in layers:
         run_together(spark, *[partial(run.build, stage) for stage in layer if stage.table in due])
-    counts = quality.row_counts({name: store.read(name) for name in wanted})
+    counts = quality.row_counts({name: store.read(name) for name in wanted if name != SUMMARIES})
     return counts.withColumnRenamed("table_name", "stage")

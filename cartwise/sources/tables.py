@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.sources.files import Folder
 from cartwise.sources.store import TableStore
 
 RAW_TABLE_COLUMNS = {
@@ -39,6 +40,18 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return store.folder.path(plain) if store.folder.exists(plain) else store.location(name)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when a table grows or is replaced, found without reading any of its rows."""
+    table = Folder(spark, table_location(spark, data_dir, name))
+    return f"{table.location.rpartition('/')[2]}, {table.size()} bytes, changed at {table.changed_at()}"
+
+
+def table_note(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The note that a job stored with a table. A plain Parquet table has none."""
+    store = TableStore(spark, data_dir)
+    return None if store.folder.exists(f"{name}.parquet") else store.note(name)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
