@@ -4,6 +4,8 @@ Every learner returns a ``PipelineModel`` that holds its own encoding, so a save
 nothing else to score feature rows.
 """
 
+import math
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -24,6 +26,8 @@ _FORMULA_RESULT = "probability_of_1"
 _ROUNDING_NOISE = 1e-12
 _MAX_SCALED_PENALTY = 10
 _MIN_BINS = 32
+# Spark takes only shares below a half, at which no split is possible any more.
+_LARGEST_LEAF_SHARE = 0.4999999
 
 
 class Learner(ABC):
@@ -33,7 +37,7 @@ class Learner(ABC):
         """Train on the data. If it holds one class only, the model always predicts that class."""
         if data.positives and data.negatives:
             return self._fit(data)
-        return _formula_model(data.encoding, f"{min(data.positives, 1)}D")
+        return _formula_model(data.encoding.standardised(data.rows), f"{min(data.positives, 1)}D")
 
     @abstractmethod
     def _fit(self, data: TrainingSet) -> PipelineModel:
@@ -60,7 +64,9 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        intercept, coefficients = _solve(solver, data.examples(encoding.stages(), data.balanced_weights()))
+        examples = data.examples(encoding.stages(), data.balanced_weights(), fold=True)
+        intercept, coefficients = _solve(solver, examples)
+        coefficients = np.where(np.abs(coefficients) < _ROUNDING_NOISE, 0.0, coefficients)
         terms = [
             f"{coefficient!r}D * `{input_column(feature)}`"
             for feature, coefficient in zip(encoding.features, coefficients.tolist(), strict=True)
@@ -93,45 +99,64 @@ def _solve(solver: LogisticRegression, examples: DataFrame) -> tuple[float, np.n
 class BoostedTrees(Learner):
     """Gradient-boosted trees for log loss.
 
-    Boosting stops once a tree lowers the loss on the validation slice by less than the share
-    ``min_improvement``. If that slice or the rest lacks a class, nothing can judge the trees, and
-    all rows train a short ensemble of ``unvalidated_trees`` instead.
+    A trial on the earlier rows finds the number of trees. It ends when ``patience`` trees in a row have
+    lowered the loss on the latest ``validation_share`` of the rows by less than the share
+    ``min_improvement`` a tree. The model is then fitted on all rows, with as many trees as did best.
 
     Spark adds the first tree at full weight, whatever the learning rate, so the noise in its small
-    leaves would never be averaged out. A leaf must therefore weigh as much as ``min_leaf_rows``
-    positive rows, or a tenth of all rows if that is less.
+    leaves would never be averaged out. If the table weighs as much as n positive rows, a leaf must
+    therefore weigh as much as ``leaf_size`` times the square root of n.
     """
 
     max_trees: int
     unordered_categories: bool = False
     subsample: float = 1.0
     weigh_positives: bool = True
-    min_leaf_rows: int = 20
+    leaf_size: float = 0.7
     depth: int = 6
     learning_rate: float = 0.05
+    validation_share: float = 0.15
     min_improvement: float = 1e-3
-    unvalidated_trees: int = 10
+    patience: int = 5
     seed: int = SEED
 
     def _fit(self, data: TrainingSet) -> PipelineModel:
         positive_weight = data.negatives / data.positives if self.weigh_positives else 1.0
-        total_weight = data.negatives + data.positives * positive_weight
+        leaf_share = self.leaf_size / math.sqrt(data.positives + data.negatives / positive_weight)
         trees = GBTClassifier(
             weightCol="weight",
-            maxIter=self.max_trees if data.can_validate else min(self.max_trees, self.unvalidated_trees),
             maxDepth=self.depth,
             maxBins=_bins_for(data.encoding),
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.subsample)),
-            minWeightFractionPerNode=min(self.min_leaf_rows * positive_weight / total_weight, 0.1),
-            validationTol=self.min_improvement,
+            minWeightFractionPerNode=min(leaf_share, _LARGEST_LEAF_SHARE),
             seed=self.seed,
         )
-        if data.can_validate:
-            trees.setValidationIndicatorCol("validation")
         stages = data.encoding.stages(unordered=self.unordered_categories)
-        return PipelineModel([*stages, trees.fit(data.examples(stages, (1.0, positive_weight)))])
+        latest = data.is_latest(self.validation_share)
+        examples = data.examples(stages, (1.0, positive_weight), fold=self.subsample == 1, validation=latest)
+        return PipelineModel(
+            [*stages, trees.fit(examples, {trees.maxIter: self._tree_count(trees, examples)})]
+        )
+
+    def _tree_count(self, trees: GBTClassifier, examples: DataFrame) -> int:
+        """Spark's own stopping has no patience and its models cannot be continued, so trials double."""
+        size = 6 * self.patience
+        while True:
+            trial = trees.fit(examples.where("NOT validation"), {trees.maxIter: min(size, self.max_trees)})
+            if count := self.best_count(trial.evaluateEachIteration(examples.where("validation"))):
+                return count
+            size *= 2
+
+    def best_count(self, losses: list[float]) -> int | None:
+        """How many trees to keep, given the validation loss after each; None if more should be tried."""
+        best = np.minimum.accumulate(losses)
+        earlier, later = best[: -self.patience], best[self.patience :]
+        stalled = np.flatnonzero(earlier - later < self.patience * self.min_improvement * earlier)
+        if len(stalled):
+            return int(np.argmin(losses[: stalled[0] + self.patience + 1])) + 1
+        return int(np.argmin(losses)) + 1 if len(losses) >= self.max_trees else None
 
 
 @dataclass(frozen=True)
@@ -151,7 +176,9 @@ class Forest(Learner):
             seed=self.seed,
         )
         stages = data.encoding.stages(unordered=True)
-        return PipelineModel([*stages, forest.fit(data.examples(stages, data.balanced_weights()))])
+        return PipelineModel(
+            [*stages, forest.fit(data.examples(stages, data.balanced_weights(), fold=False))]
+        )
 
 
 def _bins_for(encoding: Encoding) -> int:
@@ -179,6 +206,16 @@ def only_class(model: PipelineModel) -> int | None:
     return {_formula("0D"): 0, _formula("1D"): 1}.get(model.stages[-1].getStatement())
 
 
+def linear_terms(model: PipelineModel) -> tuple[float, list[float]]:
+    """A logistic model's intercept and coefficients, read back from its formula."""
+    if has_trees(model) or only_class(model) is not None:
+        raise ValueError("Only a logistic model has coefficients")
+    intercept, *coefficients = re.findall(
+        r"(?:\(|\+ )(-?[\d.]+(?:e[+-]\d+)?)D ", model.stages[-1].getStatement()
+    )
+    return float(intercept), list(map(float, coefficients))
+
+
 def predict(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
     """Add the model's probability of class 1 to a batch or a stream of feature rows."""
     scored = model.transform(require_columns(rows, features_of(model), "The table to score"))

@@ -5,71 +5,44 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import total
-from cartwise.functions.expressions import named
-from cartwise.functions.utc import utc_date
 from cartwise.models.encoding import VECTOR, Encoding
 from cartwise.operators.features import FEATURES, LABEL, check_features
 from cartwise.operators.groups import summarise
-from cartwise.session import shuffle_partitions
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import require_columns
 
-VALIDATION_SHARE = 0.15
+# The training period is cut into this many equal steps, between which the latest rows are split off.
+_TIME_STEPS = 65_536
 
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, and the same rows ``folded``: identical ones as one with a count of ``copies``.
-
-    Most sessions look alike, and the learners take the count as a weight. Their many passes thus
-    cost in proportion to the distinct rows rather than to the traffic. The latest days are marked
-    as the ``validation`` slice, which tells boosted trees when to stop.
-    """
+    """Training rows: their features, a 0/1 ``label``, and the ``moment`` that puts them in order of time."""
 
     rows: DataFrame
-    folded: DataFrame
     encoding: Encoding
     positives: int
     negatives: int
-    can_validate: bool
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> "TrainingSet":
         """Prepare stored rows that have a ``session_start`` and a 0/1 label."""
         check_features(features, also_denied=[label])
         require_columns(train, [*features, label, "session_start"], "The training table")
-        outcome_and_day = named({"label": F.col(label), "_day": F.unix_date(utc_date("session_start"))})
-        folded = checkpoint(summarise(train, [*features, *outcome_and_day], copies="count(*)"))
-        census = summarise(
-            folded,
-            distinct_rows="count(*)",
-            positives=total("copies * label"),
-            negatives=total("copies * (1 - label)"),
-            last_fitted_day=F.percentile("_day", 1 - VALIDATION_SHARE, F.col("copies")),
-            both_seen_from="greatest(min(_day) FILTER (WHERE label = 0), min(_day) FILTER (WHERE label = 1))",
-            both_seen_until="least(max(_day) FILTER (WHERE label = 0), max(_day) FILTER (WHERE label = 1))",
-        ).first()
-        if not census.distinct_rows:
+        # A hash of the whole row orders the sessions that start in the same second.
+        moment = F.unix_seconds("session_start") + F.pmod(F.xxhash64(*train.columns), 2**20) / 2**20
+        rows = train.select(*features, F.col(label).alias("label"), moment.alias("moment"))
+        positives, negatives = summarise(rows, positives=total("label"), negatives=total("1 - label")).first()
+        if not positives + negatives:
             raise ValueError("The training table is empty")
-
-        # A fixed layout makes the seeded draws independent of the order in which rows arrived.
-        useful_tasks = math.ceil(census.distinct_rows / _MIN_ROWS_PER_TASK)
-        tasks = min(useful_tasks, shuffle_partitions(train.sparkSession))
-        laid_out = folded.repartition(tasks, *features).sortWithinPartitions(*folded.columns)
-        return cls(
-            rows=train,
-            folded=laid_out.withColumn("validation", F.col("_day") > census.last_fitted_day),
-            encoding=Encoding.fit(folded, features),
-            positives=census.positives,
-            negatives=census.negatives,
-            can_validate=census.both_seen_from <= census.last_fitted_day < census.both_seen_until,
-        )
+        return cls(rows, Encoding.fit(rows, features), positives, negatives)
 
     @property
     def size(self) -> int:
@@ -80,9 +53,36 @@ class TrainingSet:
         """The weights of a negative and a positive row that make each class weigh half of all rows."""
         return self.size / (2 * self.negatives), self.size / (2 * self.positives)
 
-    def examples(self, stages: Sequence[Transformer], class_weights: tuple[float, float]) -> DataFrame:
-        """The folded rows as weighted vectors, stored so that a lost executor costs only a re-read."""
+    def is_latest(self, share: float) -> Column:
+        """Marks the latest ``share`` of the rows: at least one and never all, however short the period."""
+        first, last = self.rows.agg(F.min("moment"), F.max("moment")).first()
+        step = F.floor((F.col("moment") - first) / ((last - first) or 1) * _TIME_STEPS)
+        cut = self.rows.agg(F.percentile(step, 1 - share)).first()[0]
+        return step > min(cut, _TIME_STEPS - 1)
+
+    def examples(
+        self,
+        stages: Sequence[Transformer],
+        class_weights: tuple[float, float],
+        fold: bool,
+        validation: Column | None = None,
+    ) -> DataFrame:
+        """The rows as weighted vectors, stored so that a lost executor costs only a re-read.
+
+        Most sessions look alike. With ``fold``, identical ones become one row of their joint weight,
+        which changes nothing for a learner that draws no rows and makes each of its passes cheaper.
+        """
+        marked = self.rows.withColumn("validation", F.lit(False) if validation is None else validation)
+        if fold:
+            rows = checkpoint(summarise(marked, marked.drop("moment").columns, copies="count(*)"))
+        else:
+            rows = marked.withColumn("copies", F.lit(1))
+        # Seeded draws follow the layout, so it depends on nothing but the rows themselves.
+        size = rows.count() if fold else self.size
+        tasks = math.ceil(max(math.sqrt(size / _MIN_ROWS_PER_TASK), size / _MAX_ROWS_PER_TASK))
+        laid_out = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+
         negative, positive = class_weights
         weight = f"copies * if(label = 1, {positive!r}D, {negative!r}D) AS weight"
-        vectors = PipelineModel(list(stages)).transform(self.folded)
+        vectors = PipelineModel(list(stages)).transform(laid_out)
         return checkpoint(vectors.selectExpr(VECTOR, "label", "validation", weight))
