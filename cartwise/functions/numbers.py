@@ -17,6 +17,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_FORM), text.try_cast("double"))
 
 
+def parse_price(text: Column) -> Column:
+    """A plain decimal number that is not negative."""
+    return F.when(parse_decimal(text) >= 0, parse_decimal(text))
+
+
 def parse_integer_part(text: Column) -> Column:
     """The digits before the point of a plain decimal number."""
     return F.regexp_extract(text, DECIMAL_FORM, 1).try_cast("bigint")

@@ -1,4 +1,4 @@
-"""Which features tree models rely on, overall and for each session."""
+"""Which features models rely on, overall and for each session."""
 
 import math
 from collections import defaultdict
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.expressions import named
-from cartwise.models.encoding import VECTOR, features_of
-from cartwise.models.learners import has_trees, only_class
+from cartwise.models.encoding import VECTOR, features_of, input_column
+from cartwise.models.learners import has_trees, linear_terms, only_class
 from cartwise.models.shapley import Condition, Leaf, expected_margin, shapley_values
 from cartwise.operators.evaluation import PROBABILITY_FLOOR
-from cartwise.operators.groups import attach, summarise
+from cartwise.operators.groups import attach, derive, summarise
 from cartwise.sources.scratch import checkpoint, staging_folder
 
 
@@ -126,3 +126,29 @@ def _explained(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "contributions": contributions(vector_to_array(VECTOR)),
     }
     return model.transform(rows).select(*rows.columns, *named(figures))
+
+
+def linear_attributions(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Split each row's logistic log-odds into the intercept and a coefficient times each input."""
+    features = features_of(model)
+    if (certain := only_class(model)) is not None:
+        intercept, coefficients = (1 - 2 * certain) * math.log(PROBABILITY_FLOOR), [0.0] * len(features)
+    else:
+        intercept, coefficients = linear_terms(model)
+    values = [F.col(input_column(feature)) for feature in features]
+    terms = [coefficient * value for coefficient, value in zip(coefficients, values, strict=True)]
+    encoded = model.transform(rows)
+    typical = summarise(encoded, typical=F.array(*[F.avg(F.abs(term)) for term in terms]))
+    explained = derive(encoded, inputs=F.array(*values), margin=sum(terms, intercept))
+    parts = attach(explained.select(*keep, "inputs", "margin"), typical)
+    coefficient = F.get(F.lit(coefficients), "index")
+    return parts.select("*", F.posexplode("inputs").alias("index", "feature_value")).select(
+        *keep,
+        F.get(F.lit(features), "index").alias("feature"),
+        "feature_value",
+        coefficient.alias("coefficient"),
+        (coefficient * F.col("feature_value")).alias("contribution"),
+        F.lit(intercept).alias("base_value"),
+        "margin",
+        F.get("typical", "index").alias("mean_abs_contribution"),
+    )

@@ -2,43 +2,55 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.arithmetic import total
 from cartwise.functions.expressions import Expression, as_column
 from cartwise.functions.numbers import parse_decimal
-from cartwise.functions.utc import utc_date
+from cartwise.functions.utc import SECONDS_PER_DAY, utc_date
 from cartwise.operators.catalogue import property_changes
+from cartwise.operators.features import LABEL
 from cartwise.operators.funnels import valid_only
 from cartwise.operators.groups import summarise
 from cartwise.operators.ordered import as_of
+from cartwise.operators.scores import HIGH_RISK
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, join_sessions
 from cartwise.sources.scratch import checkpoint
 
-# Whom each kind of intervention is meant for. A session may belong to several audiences.
+# Whom each kind of intervention is meant for, by what is known at the moment that triggers it. A session
+# may belong to several audiences.
 AUDIENCES = {
     "cart_reminder": "has_addtocart = 1 AND has_transaction = 0",
-    "exit_discount": "has_addtocart = 0 AND views >= 5",
-    "live_chat": "has_addtocart = 1 AND session_duration_seconds > 300",
+    "exit_discount": "addtocarts_so_far = 0 AND views_so_far >= 3",
+    "live_chat": "addtocarts_so_far > 0 AND transactions_so_far = 0 AND session_duration_seconds > 300",
     "free_shipping_hint": "has_addtocart = 1",
-    "recommendations": "total_events = 1",
+    "recommendations": "views_so_far + addtocarts_so_far <= 1",
 }
+SCORED_AUDIENCES = {"urgency_notice": f"risk_score >= {HIGH_RISK}D"}
 
+FOLLOW_UP_DAYS = 7
 
-def audience_sizes(sessions: DataFrame, audiences: Mapping[str, Expression] = AUDIENCES) -> DataFrame:
-    """Valid sessions, visitors and current conversion of each non-empty audience.
 
-    ``sessions`` needs both the funnel columns and the event counts.
+def audience_sizes(
+    sessions: DataFrame, audiences: Mapping[str, Expression] = AUDIENCES, days: int = FOLLOW_UP_DAYS
+) -> DataFrame:
+    """Sessions and visitors of each non-empty audience, and the share that buys without any intervention.
+
+    ``sessions`` are labelled and have the columns that the audiences name. A reminder is triggered only
+    once its session is over, so a purchase also counts in a session that starts up to ``days`` later.
     """
+    timeline = Window.partitionBy("visitorid").orderBy(F.unix_seconds("session_start"))
+    followed = sessions.withColumn(
+        "buys", F.max(LABEL).over(timeline.rangeBetween(0, days * SECONDS_PER_DAY))
+    )
     labels = [F.when(as_column(belongs), audience) for audience, belongs in audiences.items()]
-    members = valid_only(sessions).withColumn("audience", F.explode(F.array(*labels)))
     return summarise(
-        members.where("audience IS NOT NULL"),
+        followed.withColumn("audience", F.explode(F.array(*labels))).where("audience IS NOT NULL"),
         ["audience"],
         sessions="count(*)",
         visitors="count(DISTINCT visitorid)",
-        conv_rate="avg(has_transaction)",
+        conv_rate="avg(buys)",
     )
 
 

@@ -1,7 +1,7 @@
 """Histograms and smooth density curves over all rows, and the fences that keep outliers out of them.
 
 Equal values are counted first. With a ``fence_reach``, values beyond the interquartile fences are
-left out. Groups that have fewer than two distinct values to show are skipped.
+left out. Groups with fewer than two distinct values to show are skipped, unless a span is given.
 """
 
 import math
@@ -56,13 +56,14 @@ def _marked_values(rows: DataFrame, value: str, by: Sequence[str], fence_reach:
     return checkpoint(marked.select(*by, "value", "n", "kept"))
 
 
-def _extents(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _extents(values: DataFrame, by: Sequence[str], span: tuple[float, float] | None = None) -> DataFrame:
     """The range, number and mean of the kept values, for each group that has something to show."""
+    low, high = span or (None, None)
     return summarise(
         values,
         by,
-        least="min(value) FILTER (WHERE kept)",
-        greatest="max(value) FILTER (WHERE kept)",
+        least=F.least(F.expr("min(value) FILTER (WHERE kept)"), F.lit(low)),
+        greatest=F.greatest(F.expr("max(value) FILTER (WHERE kept)"), F.lit(high)),
         size="sum(n) FILTER (WHERE kept)",
         mean="sum(n * value) FILTER (WHERE kept) / sum(n) FILTER (WHERE kept)",
         outliers="sum(if(kept, 0, n))",
@@ -75,14 +76,20 @@ def _shown(values: DataFrame, extents: DataFrame, by: Sequence[str]) -> DataFram
 
 
 def histogram(
-    rows: DataFrame, value: str, by: Sequence[str] = (), bins: int = 50, fence_reach: float | None = None
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    bins: int = 50,
+    fence_reach: float | None = None,
+    span: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Counts and density in equally wide bins, empty ones included, beside the number of ``outliers``.
 
-    A bin includes its lower edge, and the last also its upper one.
+    A bin includes its lower edge, and the last also its upper one. The bins reach from a group's least
+    to its greatest value, and at least over ``span``, with which a constant group is shown too.
     """
     values = _marked_values(rows, value, by, fence_reach)
-    widths = derive(_extents(values, by), width=f"(greatest - least) / {bins}")
+    widths = derive(_extents(values, by, span), width=f"(greatest - least) / {bins}")
     extents = checkpoint(widths.where("width > 0"))
     own_bin = F.expr(f"int(least(floor((value - least + {EDGE_TOLERANCE}) / width) + 1, {bins})) AS bin")
     filled = summarise(_shown(values, extents, by), [*by, own_bin], filled="sum(n)")

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.arithmetic import ratio, rounded_percent, total
 from cartwise.functions.expressions import Expression, named
 from cartwise.functions.tails import is_significant, normal_upper_tail
 from cartwise.functions.utc import days_covered
 from cartwise.operators.features import LABEL
-from cartwise.operators.funnels import valid_only
 from cartwise.operators.groups import attach, derive, summarise
 from cartwise.operators.significance import wilson_interval
 from cartwise.operators.splits import SEED, lottery_ticket
@@ -114,18 +112,18 @@ def experiment_units(log: DataFrame) -> DataFrame:
     return units.select("experiment", "visitorid", "earliest.*", "last_exposed_at", "converted")
 
 
-def arm_totals(units: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Units, conversions and rate of both arms side by side, with the time they span."""
+def arm_totals(units: DataFrame, by: Sequence[str], **more: Expression) -> DataFrame:
+    """Units, conversions and rate of both arms side by side, the time they span, and further figures."""
     figures = {"first_exposure": F.min("exposed_at"), "last_exposure": F.max("last_exposed_at")}
     for variant in (CONTROL, TREATMENT):
         size = f"count_if(variant_name = '{variant}')"
         wins = f"count_if(variant_name = '{variant}' AND converted)"
         arm = {"units": size, "conversions": wins, "rate": f"try_divide({wins}, {size})"}
         figures |= {f"{variant.lower()}_{name}": figure for name, figure in arm.items()}
-    return summarise(units, by, **figures)
+    return summarise(units, by, **figures, **more)
 
 
-def ab_test_readout(units: DataFrame, by: Sequence[str] = ("experiment",)) -> DataFrame:
+def ab_test_readout(units: DataFrame, by: Sequence[str] = ("experiment",), **more: Expression) -> DataFrame:
     """Rates with Wilson intervals, lift, and a one-sided pooled z-test that treatment is better."""
     columns = {}
     for arm in (CONTROL.lower(), TREATMENT.lower()):
@@ -142,58 +140,8 @@ def ab_test_readout(units: DataFrame, by: Sequence[str] = ("experiment",)) -> Da
         ),
     }
     return (
-        arm_totals(units, by)
-        .select(*by, *named(columns))
+        arm_totals(units, by, **more)
+        .select(*by, *named(columns), *more)
         .withColumn("p_value", normal_upper_tail("z_score"))
-        .withColumn("significant", is_significant("p_value"))
+        .select(*by, *columns, "p_value", is_significant("p_value").alias("significant"), *more)
     )
-
-
-def _since_exposure(units: DataFrame, funnels: DataFrame, **amounts: Expression) -> DataFrame:
-    """Per arm: its ``units``, and their valid ``sessions`` that end at or after exposure, summed up.
-
-    Exposures and sessions share one timeline per visitor, read backwards, so a running sum gives
-    every unit its later sessions without pairing each exposure with each session.
-    """
-    amounts = {"sessions": 1, **amounts}
-    sessions = valid_only(funnels).select("visitorid", *named({"time": "session_end", **amounts}))
-    exposures = units.selectExpr("visitorid", "exposed_at AS time", "experiment", "variant_name")
-    from_then_on = Window.partitionBy("visitorid").orderBy(F.desc("time"))
-    followed = (
-        sessions.unionByName(exposures, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(from_then_on) for name in amounts})
-        .where("variant_name IS NOT NULL")
-    )
-    totals = {name: total(name) for name in amounts}
-    return summarise(followed, ["experiment", "variant_name"], units="count(*)", **totals)
-
-
-def experiment_funnel(units: DataFrame, funnels: DataFrame) -> DataFrame:
-    """Each arm's funnel over its visitors' valid sessions from their first exposure on."""
-    return derive(
-        _since_exposure(units, funnels, cart_sessions="has_addtocart", purchase_sessions="has_transaction"),
-        view_to_cart_pct=rounded_percent("cart_sessions", "sessions"),
-        cart_to_transaction_pct=rounded_percent("purchase_sessions", "cart_sessions"),
-        conversion_pct=rounded_percent("purchase_sessions", "sessions"),
-    )
-
-
-def experiment_guardrails(units: DataFrame, sessions: DataFrame) -> DataFrame:
-    """What a treatment must not worsen: one-event visits, abandoned carts and time spent.
-
-    ``sessions`` needs both the funnel columns and ``total_events``.
-    """
-    arms = _since_exposure(
-        units,
-        sessions,
-        bounces="int(total_events = 1)",
-        carts="has_addtocart",
-        purchases="has_transaction",
-        seconds="session_duration_seconds",
-    )
-    return derive(
-        arms,
-        bounce_rate=ratio("bounces", "sessions"),
-        cart_abandonment_rate=ratio("carts - purchases", "carts"),
-        avg_session_minutes=ratio("seconds", "60 * sessions"),
-    ).drop("bounces", "carts", "purchases", "seconds")

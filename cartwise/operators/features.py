@@ -68,15 +68,25 @@ CONTINUOUS_FEATURES = (
 
 # The deny-list: columns that give away how a session ended.
 OUTCOME_COLUMNS = (
+    "has_view",
     "has_addtocart",
     "has_transaction",
+    "total_events",
+    "views",
+    "addtocarts",
     "transactions",
+    "transactions_so_far",
+    "revenue",
     "first_view_time",
     "first_addtocart_time",
     "first_transaction_time",
+    "last_transaction_time",
     "view_to_cart_seconds",
     "cart_to_transaction_seconds",
     "session_end",
+    "session_duration_seconds",
+    "invalid_reason",
+    "valid_funnel",
     "decision_time",
 )
 

@@ -85,6 +85,26 @@ def conversion_rates(funnels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def segment_funnels(visits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Stage counts and rates per segment with a view, from one row of stage flags per session and segment.
+
+    A stage counts only together with those before it, so the counts never rise.
+    """
+    counts = summarise(
+        visits.where("has_view = 1"),
+        by,
+        view_sessions="count(*)",
+        cart_sessions="sum(has_addtocart)",
+        purchase_sessions="sum(has_addtocart * has_transaction)",
+    )
+    return derive(
+        counts,
+        view_to_cart_pct=rounded_percent("cart_sessions", "view_sessions"),
+        cart_to_transaction_pct=rounded_percent("purchase_sessions", "cart_sessions"),
+        conversion_pct=rounded_percent("purchase_sessions", "view_sessions"),
+    )
+
+
 def kpi_lock(funnels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The canonical figures against which later analyses are reconciled."""
     return conversion_rates(funnels, by).drop(*[f"with_{stage}" for stage in STAGES])

@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import audiences, business, features, sketches
+from cartwise.operators import audiences, business, features, revenue, sketches
+from cartwise.operators.scores import with_risk
 from cartwise.operators.significance import conversion_intervals
 from cartwise.operators.uplift import ORDER_VALUE
-from cartwise.plans._inputs import (
-    read_events,
-    read_features,
-    read_funnels,
-    read_properties,
-    read_scores,
-    read_sessions_with_funnels,
-)
+from cartwise.plans._inputs import read_events, read_features, read_funnels, read_properties, read_scores
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
+from cartwise.sources.tables import read_table
 
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +54,19 @@ def visitor_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intervention_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the audience of each kind of intervention, to decide which to build first."""
-    return audiences.audience_sizes(read_sessions_with_funnels(spark, data_dir))
+    sessions = features.labelled(features.sessions_with_early_counts(read_events(spark, data_dir)))
+    by_score = audiences.audience_sizes(with_risk(read_scores(spark, data_dir)), audiences.SCORED_AUDIENCES)
+    return audiences.audience_sizes(sessions).union(by_score)
+
+
+def intervention_roi_monitor(
+    spark: SparkSession, data_dir: str, min_roi_pct: int = revenue.MIN_ROI_PERCENT
+) -> DataFrame:
+    """Measure each live offer's weekly return against its holdout, and alert after two poor weeks."""
+    decisions, orders = (
+        read_table(spark, data_dir, name) for name in ("intervention_log", "credited_orders")
+    )
+    return revenue.weekly_offer_returns(decisions, orders, min_roi_pct)
 
 
 def abandoned_cart_value(spark: SparkSession, data_dir: str) -> DataFrame:

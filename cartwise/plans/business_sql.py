@@ -52,20 +52,60 @@ FROM (
 )
 """
 
+
+def _followed(sessions: str) -> str:
+    return f"""
+    SELECT *, EXISTS (
+        FROM {sessions} later
+        WHERE later.visitorid = s.visitorid AND later.target = 1
+          AND epoch_us(later.session_start) // 1000000 - epoch_us(s.session_start) // 1000000
+              BETWEEN 0 AND 7 * 86400
+    )::INT AS buys
+    FROM {sessions} s"""
+
+
 INTERVENTION_AUDIENCES = f"""
-WITH {SESSIONS}
-SELECT audience, count(*) AS sessions, count(DISTINCT visitorid) AS visitors, avg(target) AS conv_rate
+WITH {SESSIONS},
+scored AS (FROM score_log WHERE conversion_prob BETWEEN 0 AND 1),
+web AS ({_followed("valid_sessions")}),
+app AS ({_followed("scored")})
+SELECT audience, count(*) AS sessions, count(DISTINCT visitorid) AS visitors, avg(buys) AS conv_rate
 FROM (
-    SELECT 'cart_reminder' AS audience, * FROM valid_sessions WHERE addtocarts > 0 AND target = 0
-    UNION ALL SELECT 'exit_discount', * FROM valid_sessions WHERE addtocarts = 0 AND views >= 5
-    UNION ALL SELECT 'live_chat', * FROM valid_sessions
-              WHERE addtocarts > 0 AND session_duration_seconds > 300
-    UNION ALL SELECT 'free_shipping_hint', * FROM valid_sessions WHERE addtocarts > 0
-    UNION ALL SELECT 'recommendations', * FROM valid_sessions WHERE total_events = 1
+    SELECT 'cart_reminder' AS audience, visitorid, buys FROM web WHERE addtocarts > 0 AND target = 0
+    UNION ALL SELECT 'exit_discount', visitorid, buys FROM web
+              WHERE addtocarts_so_far = 0 AND views_so_far > 2
+    UNION ALL SELECT 'live_chat', visitorid, buys FROM web
+              WHERE addtocarts_so_far > 0 AND session_duration_seconds > 300
+                AND coalesce(date_diff('second', session_start, first_transaction_time) > 300, true)
+    UNION ALL SELECT 'free_shipping_hint', visitorid, buys FROM web WHERE addtocarts > 0
+    UNION ALL SELECT 'recommendations', visitorid, buys FROM web WHERE views_so_far + addtocarts_so_far < 2
+    UNION ALL SELECT 'urgency_notice', visitorid, buys FROM app WHERE 1 - conversion_prob >= 0.9
 )
 GROUP BY audience
 """
 
+INTERVENTION_ROI_MONITOR = """
+WITH decisions AS (
+    SELECT *, date_trunc('week', make_timestamp(epoch_us(decided_at)))::DATE AS week_start,
+           (SELECT coalesce(sum(amount_cents), 0) FROM (SELECT DISTINCT * FROM credited_orders) o
+            WHERE o.decision_id = d.decision_id) AS cents
+    FROM (SELECT DISTINCT * FROM intervention_log) d
+),
+weeks AS (
+    SELECT offer, week_start, count(*) FILTER (treatment = 1) AS treated, count(*) - treated AS held_out,
+           sum(if(treatment = 1, cents, 0)) / 100 AS treated_revenue,
+           sum(if(treatment = 0, cents, 0)) / 100 AS held_out_revenue,
+           coalesce(sum(cost_cents) FILTER (treatment = 1), 0) / 100 AS cost,
+           treated_revenue - nullif(treated, 0) * held_out_revenue / nullif(held_out, 0)
+               AS incremental_revenue,
+           if(cost > 0, 100 * (incremental_revenue - cost) / cost, NULL) AS roi_pct,
+           coalesce(round(roi_pct, 9) < 150, false) AS below_limit
+    FROM decisions GROUP BY 1, 2
+)
+SELECT w.*, w.below_limit AND coalesce(earlier.below_limit, false) AS roi_alert
+FROM weeks w LEFT JOIN weeks earlier ON earlier.offer = w.offer AND earlier.week_start = w.week_start - 7
+"""
+
 ABANDONED_CART_VALUE = f"""
 WITH {SESSIONS}, {VERSIONS},
 left_in_cart AS (

@@ -10,6 +10,9 @@ versions AS (
     FROM item_properties_raw WHERE itemid IS NOT NULL AND property IS NOT NULL
 )"""
 
+PRICE_THEN = """if(price_then.is_number AND try_cast(price_then.value AS DOUBLE) >= 0,
+                   try_cast(price_then.value AS DOUBLE), NULL)"""
+
 LATEST = f"""{VERSIONS},
 latest AS (
     SELECT *, count(*) OVER (PARTITION BY itemid, property) AS records FROM versions

@@ -56,9 +56,9 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's scores in 50 equal bins, overall and for buyers and non-buyers."""
+    """Count each model's scores in 50 bins from 0 to 1, overall and for buyers and non-buyers."""
     populations = scores.with_populations(read_scores(spark, data_dir))
-    return densities.histogram(populations, SCORE, [*PER_MODEL, "population"]).drop("outliers")
+    return densities.histogram(populations, SCORE, [*PER_MODEL, "population"], span=(0, 1)).drop("outliers")
 
 
 def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,7 @@ FROM populations GROUP BY ALL
 SCORE_HISTOGRAMS = f"""
 WITH {_POPULATIONS},
 extents AS (
-    SELECT model_name, population, count(*) AS n, min(score) AS low, (max(score) - min(score)) / 50 AS width
-    FROM populations GROUP BY ALL HAVING width > 0
+    SELECT model_name, population, count(*) AS n, 0 AS low, 1 / 50 AS width FROM populations GROUP BY 1, 2
 ),
 bins AS (
     SELECT *, low + (bin - 1) * width AS lo, low + bin * width AS hi

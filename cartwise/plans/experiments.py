@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import bandits, business, experiments, features, funnels
+from cartwise.operators import bandits, business, experiments, features, funnels, guardrails, revenue
 from cartwise.operators.groups import summarise
 from cartwise.operators.splits import SEED
 from cartwise.operators.uplift import ORDER_VALUE
-from cartwise.plans._inputs import read_funnels, read_sessions_with_funnels
+from cartwise.plans._inputs import read_events, read_funnels, read_properties
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.tables import read_table
 
@@ -15,6 +15,10 @@ def _read_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_units(read_table(spark, data_dir, "experiment_log"))
 
 
+def _read_sessions_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.sessions_with_revenue(read_events(spark, data_dir), read_properties(spark, data_dir))
+
+
 def _read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandits.settled_pulls(read_table(spark, data_dir, "bandit_log"))
 
@@ -51,13 +55,19 @@ def experiment_roi(
 
 def experiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guard each test with the click log: compare its arms' funnels from first exposure on."""
-    return experiments.experiment_funnel(_read_units(spark, data_dir), read_funnels(spark, data_dir))
+    return guardrails.experiment_funnel(_read_units(spark, data_dir), read_funnels(spark, data_dir))
 
 
 def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that no treatment raises bounces or cart abandonment, or shortens visits."""
-    sessions = read_sessions_with_funnels(spark, data_dir)
-    return experiments.experiment_guardrails(_read_units(spark, data_dir), sessions)
+    """Test whether a treatment raises bounces or cart abandonment, shortens visits or lowers revenue."""
+    sessions = _read_sessions_with_revenue(spark, data_dir)
+    return guardrails.experiment_guardrails(_read_units(spark, data_dir), sessions)
+
+
+def ab_test_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read out every test by device and visitor type, with revenue, and test whether the lifts differ."""
+    sessions = _read_sessions_with_revenue(spark, data_dir)
+    return guardrails.ab_test_heterogeneity(_read_units(spark, data_dir), sessions)
 
 
 def bandit_arm_report(spark: SparkSession, data_dir: str) -> DataFrame:

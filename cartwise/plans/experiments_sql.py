@@ -1,6 +1,7 @@
 """What the experiment and adaptive campaign jobs return, in DuckDB SQL."""
 
-from cartwise.plans.shared_sql import FEATURES, SESSIONS, half_up, normal_tail
+from cartwise.plans.catalogue_sql import PRICE_THEN, VERSIONS, in_force
+from cartwise.plans.shared_sql import FEATURES, SESSIONS, chi_square_tail, half_up, normal_tail
 
 _UNITS = """
 exposures AS (
@@ -91,14 +92,94 @@ FROM units u LEFT JOIN valid_sessions s ON u.visitorid = s.visitorid AND session
 GROUP BY 1, 2
 """
 
+_PAID_SESSIONS = f"""{SESSIONS}, {VERSIONS},
+takings AS (
+    SELECT session_id, sum({PRICE_THEN}) AS taken
+    FROM numbered e {in_force("price")} WHERE event_type = 'transaction' GROUP BY 1
+),
+paid_sessions AS (
+    SELECT *, coalesce(taken, 0) AS revenue FROM valid_sessions LEFT JOIN takings USING (session_id)
+)"""
+
 EXPERIMENT_GUARDRAILS = f"""
-WITH {SESSIONS}, {_UNITS}
-SELECT experiment, variant_name, count(DISTINCT u.visitorid) AS units, count(session_id) AS sessions,
-       avg((total_events = 1)::INT) AS bounce_rate,
-       avg(1 - target) FILTER (has_addtocart = 1) AS cart_abandonment_rate,
-       avg(session_duration_seconds) / 60 AS avg_session_minutes
-FROM units u LEFT JOIN valid_sessions s ON u.visitorid = s.visitorid AND session_end >= exposed_at
-GROUP BY 1, 2
+WITH {_PAID_SESSIONS}, {_UNITS},
+sums AS (
+    SELECT experiment, variant_name, count(session_id) AS visits, count(first_addtocart_time) AS carts,
+           count(first_transaction_time) AS orders, count(*) FILTER (total_events = 1) AS bounces,
+           coalesce(sum(session_duration_seconds), 0) / 60 AS length, coalesce(sum(revenue), 0) AS money
+    FROM units u LEFT JOIN paid_sessions s ON u.visitorid = s.visitorid AND session_end >= exposed_at
+    GROUP BY experiment, variant_name, u.visitorid
+),
+rails AS (
+    SELECT *, sum(y) OVER arm / nullif(sum(x) OVER arm, 0) AS value
+    FROM (
+        SELECT *, 'bounce_rate' AS guardrail, 1 AS harm, bounces::DOUBLE AS y, visits AS x FROM sums
+        UNION ALL SELECT *, 'cart_abandonment_rate', 1, carts - orders, carts FROM sums
+        UNION ALL SELECT *, 'avg_session_minutes', -1, length, visits FROM sums
+        UNION ALL SELECT *, 'revenue_per_session', -1, money, visits FROM sums
+        UNION ALL SELECT *, 'order_value', -1, money, orders FROM sums
+    )
+    WINDOW arm AS (PARTITION BY experiment, guardrail, variant_name)
+),
+arms AS (
+    SELECT experiment, guardrail, harm, variant_name, max(value) AS value,
+           var_samp(y - value * x) FILTER (x > 0) * count(*) FILTER (x > 0) / pow(sum(x), 2) AS variance
+    FROM rails GROUP BY 1, 2, 3, 4
+),
+compared AS (
+    SELECT experiment, guardrail, max(value) FILTER (variant_name = 'Control') AS control,
+           max(value) FILTER (variant_name = 'Treatment') AS treatment, treatment - control AS difference,
+           if(count(variance) = 2, harm * difference / nullif(sqrt(sum(variance)), 0), NULL) AS z
+    FROM arms GROUP BY experiment, guardrail, harm
+)
+SELECT * EXCLUDE (z), coalesce(p_value < 0.05, false) AS breached
+FROM (SELECT *, {normal_tail("z")} AS p_value FROM compared)
+"""
+
+
+def _money(variant: str, name: str, per: str) -> str:
+    in_arm = f"FILTER (variant_name = '{variant}')"
+    return f"sum(money) {in_arm} / nullif(sum({per}) {in_arm}, 0) AS {variant.lower()}_{name}"
+
+
+AB_TEST_HETEROGENEITY = f"""
+WITH {_PAID_SESSIONS}, {_UNITS},
+followed AS (
+    SELECT experiment, u.visitorid, variant_name, converted, coalesce(device, 'unknown') AS device,
+           count(*) FILTER (session_end < exposed_at) AS past,
+           count(*) FILTER (session_end >= exposed_at) AS visits,
+           count(*) FILTER (session_end >= exposed_at AND target = 1) AS orders,
+           coalesce(sum(revenue) FILTER (session_end >= exposed_at), 0) AS money
+    FROM units u LEFT JOIN paid_sessions s USING (visitorid) GROUP BY 1, 2, 3, 4, 5
+),
+segmented AS (
+    SELECT *, 'device' AS dimension, device AS segment FROM followed
+    UNION ALL SELECT *, 'user_type', CASE WHEN past > 10 THEN 'power' WHEN past > 2 THEN 'regular'
+                                          WHEN past > 0 THEN 'casual' ELSE 'new' END FROM followed
+),
+tests AS (
+    SELECT experiment, dimension, segment, {_arm("Control")}, {_arm("Treatment")},
+           treatment_rate - control_rate AS lift,
+           lift / nullif(stddev_pop(converted), 0)
+               * sqrt(control_units * treatment_units / count(*)) AS z_score,
+           {_money("Control", "revenue_per_session", "visits")},
+           {_money("Treatment", "revenue_per_session", "visits")},
+           {_money("Control", "order_value", "orders")}, {_money("Treatment", "order_value", "orders")},
+           nullif(control_rate * (1 - control_rate) / control_units
+                  + treatment_rate * (1 - treatment_rate) / treatment_units, 0) AS v
+    FROM segmented GROUP BY 1, 2, 3
+),
+spread AS (
+    SELECT experiment, dimension, count(v) - 1 AS degrees,
+           greatest(sum(lift * lift / v) - pow(sum(lift / v), 2) / sum(1 / v), 0) AS q
+    FROM tests GROUP BY 1, 2 HAVING count(v) > 1
+)
+SELECT experiment, dimension, segment, COLUMNS('_(units|conversions|rate)$'), 100 * lift AS lift_points,
+       z_score, p_value, coalesce(p_value < 0.05, false) AS significant,
+       COLUMNS('_(revenue_per_session|order_value)$'), heterogeneity_p
+FROM (SELECT *, {normal_tail("z_score")} AS p_value FROM tests)
+LEFT JOIN (SELECT *, {chi_square_tail("q", "degrees")} AS heterogeneity_p FROM spread)
+USING (experiment, dimension)
 """
 
 _ARMS = """

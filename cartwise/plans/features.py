@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.models.encoding import Encoding
-from cartwise.operators import features, splits
+from cartwise.operators import features, hierarchy, recency, splits
 from cartwise.operators.features import FEATURES, LABEL
 from cartwise.operators.funnels import DECISION_WINDOW_SECONDS
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
-from cartwise.plans._inputs import read_events, read_features, read_funnels, read_stored_features
+from cartwise.plans._inputs import (
+    origin,
+    read_events,
+    read_features,
+    read_funnels,
+    read_properties,
+    read_stored_features,
+)
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
@@ -21,8 +28,22 @@ def build_ml_features(
     window_s: int = DECISION_WINDOW_SECONDS,
 ) -> DataFrame:
     """Replace the modelling table: a label and 24 leak-free features for each valid session."""
+    note = origin(spark, data_dir, gap_s=gap_s, window_s=window_s)
     table = features.feature_table(read_events(spark, data_dir), gap_s, window_s)
-    return TableStore(spark, output_dir).replace("ml_features", table)
+    return TableStore(spark, output_dir).replace("ml_features", table, note=note)
+
+
+def build_item_recency_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the table of each valid session's early items and of its visitor's time away."""
+    tree = hierarchy.category_table(read_table(spark, data_dir, "category_tree_raw"))
+    table = recency.item_recency_features(
+        read_events(spark, data_dir), read_properties(spark, data_dir), tree
+    )
+    return TableStore(spark, output_dir).replace(
+        "item_recency_features", table.drop("visitorid", "session_start")
+    )
 
 
 def prefix_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the feature jobs return, in DuckDB SQL."""
 
 from cartwise.operators import features
+from cartwise.plans.catalogue_sql import PRICE_THEN, TREE, VERSIONS, in_force
 from cartwise.plans.shared_sql import FEATURES, SESSIONS, quantile
 
 _HOLDOUT = "if(session_start >= max(session_start) OVER () - INTERVAL 14 DAY, 'test', 'train')"
@@ -56,3 +57,34 @@ divided AS (SELECT *, {_HOLDOUT} AS split FROM features),
 coded AS (SELECT * REPLACE ({", ".join(map(_code, features.CATEGORICAL_FEATURES))}) FROM divided)
 SELECT session_id, split, {", ".join(map(_z_score, features.FEATURES))} FROM coded
 """
+
+BUILD_ITEM_RECENCY_FEATURES = f"""
+WITH {SESSIONS}, {VERSIONS}, {TREE},
+seen AS (
+    SELECT session_id, session_start, e.itemid, categoryid_then.whole AS categoryid, {PRICE_THEN} AS price
+    FROM numbered e {in_force("categoryid")} {in_force("price")} JOIN valid_sessions USING (session_id)
+    WHERE early AND event_type != 'transaction'
+),
+described AS (
+    SELECT session_id, count(DISTINCT itemid) AS items, count(DISTINCT categoryid) AS categories,
+           avg(price) AS mean_price,
+           max((SELECT count(*) FROM events_clean v
+                WHERE v.itemid = seen.itemid AND event_type = 'view' AND event_datetime < session_start
+           )) AS views
+    FROM seen GROUP BY 1
+),
+favourites AS (
+    SELECT session_id, categoryid FROM seen WHERE categoryid IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY count(*) DESC, categoryid) = 1
+)
+SELECT s.session_id, target, coalesce(items, 0) AS items_seen, coalesce(categories, 0) AS categories_seen,
+       categoryid AS main_categoryid, root_category_id, mean_price, coalesce(d.views, 0) AS max_item_views,
+       date_diff('second', visit.event_datetime, session_start) AS seconds_since_last_visit,
+       date_diff('second', purchase.event_datetime, session_start) AS seconds_since_last_purchase
+FROM valid_sessions s
+LEFT JOIN described d USING (session_id) LEFT JOIN favourites USING (session_id)
+LEFT JOIN tree USING (categoryid)
+ASOF LEFT JOIN events_clean visit ON visit.visitorid = s.visitorid AND visit.event_datetime < session_start
+ASOF LEFT JOIN (FROM events_clean WHERE event_type = 'transaction') purchase
+  ON purchase.visitorid = s.visitorid AND purchase.event_datetime < session_start
+"""

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.functions.utc import SATURDAY, monday_of, utc_date, utc_hour, utc_weekday
-from cartwise.operators import funnels, seasonality, significance
+from cartwise.operators import features, funnels, hierarchy, seasonality, significance
+from cartwise.operators.events import STAGES
+from cartwise.operators.groups import summarise
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
-from cartwise.plans._inputs import read_events, read_funnels, read_sessions_with_funnels
+from cartwise.plans._inputs import (
+    origin,
+    read_events,
+    read_funnels,
+    read_properties,
+    read_sessions_with_funnels,
+)
 from cartwise.sources.store import TableStore
 
 
@@ -13,8 +21,9 @@ def build_session_funnels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_s: int = IDLE_LIMIT_SECONDS
 ) -> DataFrame:
     """Replace the funnel table, marking sessions whose stages are missing or out of order."""
-    store = TableStore(spark, output_dir)
-    stored = store.replace("session_funnels", funnels.funnel_table(read_events(spark, data_dir), gap_s))
+    store, note = TableStore(spark, output_dir), origin(spark, data_dir, gap_s=gap_s)
+    table = funnels.funnel_table(read_events(spark, data_dir), gap_s)
+    stored = store.replace("session_funnels", table, note=note)
     store.report(funnel_rates=funnels.conversion_rates(stored))
     return stored
 
@@ -41,6 +50,20 @@ def funnel_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.stage_counts(read_funnels(spark, data_dir))
 
 
+def stratified_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each category, visitor type and part of day loses its buyers, stage by stage."""
+    sessions, touches = hierarchy.category_activity(
+        read_events(spark, data_dir), read_properties(spark, data_dir)
+    )
+    flags = {f"has_{stage}": f"int(sum({stage}s) > 0)" for stage in STAGES}
+    described = features.with_calendar_features(features.with_history_features(sessions))
+    whole = described.unpivot(list(flags), list(features.CATEGORICAL_FEATURES), "dimension", "segment")
+    in_category = summarise(touches, ["visitorid", "session_start", "categoryid"], **flags).selectExpr(
+        *flags, "'category' AS dimension", "string(categoryid) AS segment"
+    )
+    return funnels.segment_funnels(whole.unionByName(in_category), ["dimension", "segment"])
+
+
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where valid sessions leave the funnel."""
     return funnels.funnel_dropoff(read_funnels(spark, data_dir))

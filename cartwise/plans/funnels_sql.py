@@ -1,6 +1,7 @@
 """What the funnel jobs return, in DuckDB SQL."""
 
-from cartwise.plans.shared_sql import SESSIONS, chi_square_tail, half_up, normal_tail
+from cartwise.plans.catalogue_sql import VERSIONS, in_force
+from cartwise.plans.shared_sql import FEATURES, SESSIONS, chi_square_tail, half_up, normal_tail
 
 BUILD_SESSION_FUNNELS = f"""
 WITH {SESSIONS}
@@ -174,3 +175,20 @@ test AS (
 SELECT a AS workday_sessions, b AS weekend_sessions, u AS u_statistic, {normal_tail("z", sides=2)} AS p_value
 FROM test
 """
+
+STRATIFIED_FUNNELS = f"""
+WITH {FEATURES}, {VERSIONS},
+placed AS (
+    SELECT session_id, event_type, unnest(['user_type', 'part_of_day', 'category']) AS dimension,
+           unnest([user_type, part_of_day, categoryid_then.whole::VARCHAR]) AS segment
+    FROM numbered e {in_force("categoryid")} JOIN features USING (session_id)
+),
+reached AS (SELECT dimension, segment, list(event_type) AS stages FROM placed GROUP BY 1, 2, session_id)
+SELECT dimension, segment, count(*) AS view_sessions,
+       count(*) FILTER ('addtocart' IN stages) AS cart_sessions,
+       count(*) FILTER ('addtocart' IN stages AND 'transaction' IN stages) AS purchase_sessions,
+       {half_up("100 * cart_sessions", "view_sessions")} AS view_to_cart_pct,
+       {half_up("100 * purchase_sessions", "cart_sessions")} AS cart_to_transaction_pct,
+       {half_up("100 * purchase_sessions", "view_sessions")} AS conversion_pct
+FROM reached WHERE segment IS NOT NULL AND 'view' IN stages GROUP BY 1, 2
+"""

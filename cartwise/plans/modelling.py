@@ -1,13 +1,15 @@
 """Jobs that train conversion models on past sessions and judge them on the last 14 days."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwise.models import conversion, explain
+from cartwise.models import backtest, calibration, conversion, explain
 from cartwise.models.conversion import candidates
 from cartwise.models.learners import Forest
+from cartwise.operators.evaluation import calibration_curve, model_metrics
 from cartwise.operators.features import KEYS, LABEL
 from cartwise.operators.scores import SCORE
-from cartwise.operators.splits import holdout
+from cartwise.operators.splits import holdout, split_last_days
 from cartwise.plans._inputs import read_stored_features
 from cartwise.sources.store import TableStore
 
@@ -61,3 +63,49 @@ def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.feature_attributions(model, test, keep=["session_id", LABEL]).select(
         "session_id", "feature", LABEL, "contribution", "base_value", "margin", "mean_abs_contribution"
     )
+
+
+def logistic_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every held-out session's logistic score as additive contributions of its features."""
+    train, test = holdout(read_stored_features(spark, data_dir))
+    (model,) = conversion.fit_models(train, candidates("logistic")).values()
+    parts, leading = explain.linear_attributions(model, test, keep=["session_id", LABEL]), [
+        "session_id", "feature"
+    ]
+    return parts.select(*leading, *parts.drop(*leading).columns)
+
+
+def calibrate_conversion_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "logistic"
+) -> DataFrame:
+    """Turn a class-weighted model's scores into chances of a purchase, learning only from the past."""
+    store, divided = TableStore(spark, output_dir), split_last_days(read_stored_features(spark, data_dir))
+    train = divided.where("split = 'train'").drop("split")
+    model = calibration.calibrate(conversion.fit_models(train, candidates(model_name))[model_name], train)
+    with store.publishing(f"models/{model_name}_calibrated") as location:
+        model.save(location)
+
+    probabilities = [calibration.RAW, calibration.CALIBRATED]
+    scored = calibration.with_calibrated_scores(model, divided)
+    stored = store.replace("calibrated_scores", scored.select("session_id", "split", LABEL, *probabilities))
+    tested = stored.where("split = 'test'").unpivot(LABEL, probabilities, "model_name", SCORE)
+    store.report(calibration_metrics=model_metrics(tested), calibration_curve=calibration_curve(tested))
+    return stored
+
+
+def backtest_conversion_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "logistic",
+    folds: int = backtest.FOLDS,
+) -> DataFrame:
+    """Retrain a model before each of the last five fortnights, and score each from its past alone."""
+    result = backtest.backtest(
+        read_stored_features(spark, data_dir), candidates(model_name)[model_name], folds
+    )
+    store = TableStore(spark, output_dir)
+    store.report(backtest_folds=result.folds, backtest_stability=backtest.stability(result.folds))
+    return result.scores.join(F.broadcast(result.folds), "fold").selectExpr(
+        "session_id", "fold", LABEL, "train_rows", SCORE, "roc_auc AS fold_roc_auc"
+    )

@@ -33,11 +33,13 @@ _COLUMNS = {
     "experiment_log": "exposure_id long, experiment text, visitorid long, exposed_at time,"
     " variant_name text, device text, outcome int",
     "bandit_log": "pull_id long, campaign text, arm text, pulled_at time, reward int",
+    "intervention_log": "decision_id long, offer text, decided_at time, treatment int, cost_cents long",
+    "credited_orders": "order_id long, decision_id long, booked_at time, amount_cents long",
 }
 
 
 def write(folder, rows_by_table):
-    """Write all nine tables into a folder; those without rows are written empty."""
+    """Write all tables into a folder; those without rows are written empty."""
     folder.mkdir(exist_ok=True)
     for table, columns in _COLUMNS.items():
         schema = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
@@ -61,7 +63,8 @@ def tables(seed=7):
         "experiment_log": _exposures(draw, events),
         "bandit_log": _pulls(draw),
     }
-    return {table: draw.sample(listed, len(listed)) for table, listed in rows.items()}
+    shuffled = {table: draw.sample(listed, len(listed)) for table, listed in rows.items()}
+    return shuffled | {"intervention_log": _decisions(draw), "credited_orders": _bookings(draw)}
 
 
 def _events(draw):
@@ -230,3 +233,20 @@ def _pulls(draw):
             instant = at(draw.choice([5, 5, draw.randrange(100)]))
             rows.append((len(rows), campaign, draw.choice(["a", "B", "é"]), instant, draw.choice(rewards)))
     return rows + rows[:25]
+
+
+def _decisions(draw):
+    offers = {"paid": ([0, 1, 1], [40, 70, None]), "free": ([0, 1], [0, None]), "no_holdout": ([1], [50])}
+    rows = []
+    for number in range(400):
+        offer, day = draw.choice(["paid", *offers]), draw.choice([*range(21), *range(28, 49)])
+        rows.append(
+            (number, offer, at(day * DAY + draw.choice([0, DAY - 1])), *map(draw.choice, offers[offer]))
+        )
+    return rows + rows[:30]
+
+
+def _bookings(draw):
+    decisions, amounts = [None, *range(420)], [300, 900, 2_000, -300, None]
+    rows = [(number, draw.choice(decisions), at(60 * DAY), draw.choice(amounts)) for number in range(200)]
+    return rows + rows[:30]

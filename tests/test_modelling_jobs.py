@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from cartwise.models import conversion
-from cartwise.operators.features import FEATURES, NUMERIC_FEATURES
+from cartwise.models import calibration, conversion
+from cartwise.operators.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from cartwise.operators.groups import derive
 from cartwise.operators.splits import holdout
 from cartwise.plans import features_sql, modelling, uplift_sql
@@ -122,6 +122,82 @@ def test_contributions_add_up_for_every_held_out_session(spark, shop_dir, encode
     assert np.allclose(sizes, parts.mean_abs_contribution)
 
 
+def test_logistic_contributions_are_those_of_the_unique_optimum(spark, shop_dir, encoded):
+    train, test = (encoded[encoded.split == side] for side in ("train", "test"))
+    optimum = newton_logistic(train[list(FEATURES)].to_numpy(), train.target.to_numpy())
+    intercept, *one_up = -np.log(1 / optimum(np.eye(25, 24, -1)) - 1)
+    parts = modelling.logistic_attributions(spark, shop_dir).toPandas()
+    wide = parts.pivot(index="session_id", columns="feature").loc[test.index]
+    values, coefficients = test[list(FEATURES)].to_numpy(), np.array(one_up) - intercept
+    expected = {
+        "feature_value": values,
+        "coefficient": coefficients,
+        "contribution": values * coefficients,
+        "base_value": intercept,
+        "mean_abs_contribution": np.abs(values * coefficients).mean(axis=0),
+    }
+    assert len(parts) == values.size
+    for column, figures in expected.items():
+        assert np.allclose(wide[column][list(FEATURES)], figures, rtol=0, atol=1e-4), column
+    assert np.allclose(
+        wide.base_value.hour + wide.contribution.sum(axis=1), wide.margin.hour, rtol=0, atol=1e-9
+    )
+
+
+def test_calibration_keeps_the_ranking_and_beats_the_raw_brier_score(spark, shop_dir, encoded, tmp_path):
+    scores = modelling.calibrate_conversion_scores(spark, shop_dir, str(tmp_path)).toPandas()
+    train, test = (scores[scores.split == side] for side in ("train", "test"))
+    assert sorted(scores.session_id) == list(encoded.index)
+    assert scores.sort_values("raw_prob").calibrated_prob.is_monotonic_increasing
+    assert train.calibrated_prob.mean() == approx(train.target.mean(), rel=1e-3)
+    assert roc_auc(test.calibrated_prob, test.target) == approx(roc_auc(test.raw_prob, test.target))
+
+    store = TableStore(spark, str(tmp_path))
+    brier = {name: ((test[name] - test.target) ** 2).mean() for name in ("raw_prob", "calibrated_prob")}
+    assert brier["calibrated_prob"] < brier["raw_prob"] / 2
+    assert by_key(
+        store.read("reports/calibration_metrics", "json"), "model_name", "brier_score"
+    ) == approx(brier)
+    curve = store.read("reports/calibration_curve", "json").toPandas()
+    assert curve.groupby("model_name").sessions.sum().to_dict() == dict.fromkeys(brier, len(test))
+    saved = conversion.load_model(store, "logistic_calibrated")
+    again = calibration.with_calibrated_scores(saved, read_stored_features(spark, shop_dir))
+    assert by_key(again, "session_id", "calibrated_prob") == dict(
+        zip(scores.session_id, scores.calibrated_prob)
+    )
+
+
+def test_each_fold_is_scored_by_the_optimum_of_its_own_past(spark, shop_dir, tmp_path):
+    table = run_sql(shop_dir, features_sql.BUILD_ML_FEATURES).to_pandas().set_index("session_id")
+    scores = modelling.backtest_conversion_model(
+        spark, shop_dir, str(tmp_path)
+    ).toPandas().set_index("session_id")
+    days_before_end = (table.session_start.max() - table.session_start) / np.timedelta64(1, "D")
+    assert len(scores) == (days_before_end <= 70).sum()
+    for fold, tested in scores.groupby("fold"):
+        train = table[days_before_end > 14 * (6 - fold)]
+        codes = {name: np.searchsorted(np.unique(train[name]), table[name]) for name in CATEGORICAL_FEATURES}
+        inputs = table[list(FEATURES)].assign(**codes)
+        inputs = (inputs - inputs.loc[train.index].mean()) / inputs.loc[train.index].std(ddof=0)
+        optimum = newton_logistic(inputs.loc[train.index].to_numpy(), train.target.to_numpy())
+        assert list(tested.conversion_prob) == approx(optimum(inputs.loc[tested.index].to_numpy()), abs=1e-4)
+        assert set(tested.train_rows) == {len(train)}
+        assert tested.fold_roc_auc.unique() == approx([roc_auc(tested.conversion_prob, tested.target)])
+    stability = TableStore(spark, str(tmp_path)).read("reports/backtest_stability", "json").first()
+    aucs = scores.groupby("fold").fold_roc_auc.first()
+    assert (stability.mean_roc_auc, stability.stddev_roc_auc) == approx((aucs.mean(), aucs.std()))
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_folds_with_an_empty_side_are_named_and_give_no_rows(spark, request, tables, tmp_path):
+    scores = modelling.backtest_conversion_model(spark, request.getfixturevalue(tables), str(tmp_path))
+    skipped = by_key(
+        TableStore(spark, str(tmp_path)).read("reports/backtest_folds", "json"), "fold", "skipped"
+    )
+    assert sorted(skipped) == [1, 2, 3, 4, 5] and skipped[1]
+    assert {row.fold for row in scores.collect()} == {fold for fold in skipped if not skipped[fold]}
+
+
 def test_contacts_are_matched_to_the_session_that_they_followed(spark, awkward_dir, tiny_ranges):
     expected = run_sql(awkward_dir, uplift_sql.TRIAL_CONTACTS)
     assert expected.num_rows > 0

@@ -1,6 +1,7 @@
 """The learners on made-up sessions with a planted signal, against brute-force versions."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from cartwise.models import conversion, explain
+from cartwise.models import calibration, conversion, explain
 from cartwise.models.encoding import Encoding
 from cartwise.models.learners import BoostedTrees, Forest, Logistic, predict
 from cartwise.models.shapley import expected_margin
 from cartwise.models.training import TrainingSet
-from cartwise.models.uplift import UpliftModel
+from cartwise.models.uplift import ARM_LEARNER, UpliftModel
 from cartwise.operators.groups import derive, summarise
 from cartwise.sources.scratch import checkpoint
 from cartwise.sources.store import TableStore
@@ -128,13 +129,44 @@ def test_training_does_not_depend_on_row_order(models, sessions):
     assert scores_of(again, sessions) == approx(scores_of(models["ordinal"], sessions), abs=1e-12)
 
 
-def test_the_latest_days_validate_and_stop_boosting_on_noise(sessions):
-    data = TrainingSet.of(derive(sessions, target="treatment"), INPUTS)
-    slices = summarise(data.folded, ["validation"], rows="sum(copies)", first="min(_day)", last="max(_day)")
+@pytest.mark.parametrize("seconds_apart", [900, 1, 0])
+def test_the_latest_rows_validate_however_short_the_period(sessions, seconds_apart):
+    data = TrainingSet.of(derive(sessions, session_start=f"timestamp_seconds(id * {seconds_apart})"), INPUTS)
+    sides = [data.is_latest(0.15).alias("validation")]
+    slices = summarise(data.rows, sides, rows="count(*)", first="min(moment)", last="max(moment)")
     fitted, latest = slices.orderBy("validation").collect()
     assert fitted.last < latest.first
-    assert (fitted.rows + latest.rows, latest.rows) == (3_000, approx(450, abs=96))
-    assert BoostedTrees(max_trees=600).fit(data).stages[-1].getNumTrees < 10
+    assert (fitted.rows + latest.rows, latest.rows) == (3_000, approx(450, abs=2))
+
+
+def test_boosting_stops_early_on_noise(sessions):
+    data = TrainingSet.of(derive(sessions, target="treatment"), INPUTS)
+    assert BoostedTrees(max_trees=600, patience=2).fit(data).stages[-1].getNumTrees < 10
+
+
+def test_a_table_of_one_day_is_boosted_for_as_long_as_that_helps(sessions):
+    one_day = derive(sessions, session_start="timestamp_seconds(id)")
+    assert BoostedTrees(max_trees=15, depth=1).fit(
+        TrainingSet.of(one_day, INPUTS)
+    ).stages[-1].getNumTrees == 15
+
+
+@pytest.mark.parametrize(
+    ("losses", "count"),
+    [
+        ([9, 8, 8, 8.1, 7], None),
+        ([9, 8, 8, 8.1, 7, 7.2, 7.1, 7, 1], 5),
+        ([9, 8, 7.999, 7.998, 7.997], 5),
+        ([9, 8, 7, 6, 5, 4, 3, 2, 1, 1.1], 9),
+    ],
+)
+def test_a_flat_round_or_two_do_not_stop_boosting(losses, count):
+    assert BoostedTrees(max_trees=10, patience=3).best_count(losses) == count
+
+
+def test_rows_are_drawn_one_by_one_and_not_as_groups_of_equal_rows(sessions):
+    model = BoostedTrees(max_trees=1, subsample=0.5).fit(TrainingSet.of(sessions, ["flat"]))
+    assert scores_of(model, sessions.limit(1)) == approx([0.5], abs=0.05)
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -144,7 +176,14 @@ def test_one_class_training_predicts_that_class(spark, sessions, label):
         assert set(scores_of(model, sessions)) == {label}
     assert {row.importance for row in explain.feature_importance(spark, fitted).collect()} == {0}
     parts = explain.feature_attributions(fitted["boosted_subsampled"], sessions.where("id < 3"), ["id"])
-    assert {(row.contribution, row.margin - row.base_value) for row in parts.collect()} == {(0, 0)}
+    linear = explain.linear_attributions(fitted["logistic"], sessions.where("id < 3"), ["id"])
+    certainty = (1 - 2 * label) * math.log(1e-15)
+    for rows in (parts.collect(), linear.collect()):
+        assert {(row.contribution, row.margin, row.base_value) for row in rows} == {(0, certainty, certainty)}
+    calibrated = calibration.with_calibrated_scores(
+        calibration.calibrate(fitted["logistic"], sessions), sessions
+    )
+    assert calibrated.select("raw_prob", "calibrated_prob").distinct().collect() == [(label, label)]
 
 
 def test_features_that_never_vary_give_even_odds(sessions):
@@ -194,8 +233,8 @@ def test_attributions_equal_shapley_values_over_all_subsets(spark, models, sessi
 def test_the_base_value_is_the_weighted_mean_margin_of_the_fitted_rows(spark, sessions):
     data = TrainingSet.of(sessions, INPUTS)
     model = BoostedTrees(max_trees=2, depth=3).fit(data)
-    fitted = model.transform(data.folded.where("NOT validation")).collect()
-    weights = [row.copies * (data.negatives / data.positives if row.label else 1) for row in fitted]
+    fitted = model.transform(data.rows).collect()
+    weights = [data.negatives / data.positives if row.label else 1 for row in fitted]
     mean = np.average([2 * row.rawPrediction[1] for row in fitted], weights=weights)
     assert expected_margin(explain.boosted_leaves(spark, model.stages[-1])) == approx(mean)
 
@@ -212,6 +251,13 @@ def test_uplift_has_the_sign_of_the_planted_effect(sessions):
     assert by_key(means, "keen", "uplift") == approx({True: 0.3, False: -0.2}, abs=0.1)
 
 
+def test_an_arms_newest_rows_shape_its_trees(sessions):
+    arm = derive(sessions, treatment=1, flat="int(id >= 2700)", outcome="if(id >= 2700, 1, outcome)")
+    model = UpliftModel.fit(arm, ["flat"], replace(ARM_LEARNER, max_trees=2))
+    chances = by_key(model.score(arm).select("flat", "pred_treated").distinct(), "flat", "pred_treated")
+    assert chances[0] < 0.4 and chances[1] > 0.8
+
+
 def test_an_empty_arm_predicts_0_and_a_one_class_arm_its_class(sessions):
     model = UpliftModel.fit(sessions.where("treatment = 1 AND outcome = 1"), INPUTS)
     assert model.score(sessions).select("pred_control", "pred_treated").distinct().collect() == [(0, 1)]
