@@ -128,3 +128,19 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        count_tokens,
+        score_by_language_models,
+        group_near_duplicates,
+        encode_and_decode,
+        remove_repeated_passages,
+        extract_main_text,
+        score_toxicity,
+        judge_quality,
+        find_contamination,
+    )
+}
