@@ -103,18 +103,26 @@ def _uses(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of more than one document, and the log of how much label 1 raises their use."""
-    in_all, in_positive, most = np.zeros((3, _NO_WORD), np.int32)
+    """The buckets of more than one document, and the log of how much label 1 raises their use.
+
+    So that chance proves little, a bucket's document with most uses is left out and a few imagined
+    uses are added: average ones for a stem, and for a word those that its stem suggests.
+    """
+    in_all, in_positive, most, stem_of = np.zeros((4, _NO_WORD + 1), np.int32)
+    stem_of[:] = _NO_WORD
     for document, label in zip(documents, labels):
         own, uses = _uses(document)
         in_all[own] += uses
         in_positive[own] += uses * label
         most[own] = np.maximum(most[own], uses)
-    buckets = np.flatnonzero(in_all > most)
-    rate = (in_positive.sum() + 1) / (in_all.sum() + 2)
-    # Leaving out the document with most uses, and adding average ones, lets chance prove little.
-    for_label = (in_positive - most)[buckets].clip(0) + _PRIOR_USES * rate
-    return buckets, np.log(for_label / (((in_all - most)[buckets] + _PRIOR_USES) * rate)).clip(0)
+        stem_of[document[:, 0]] = document[:, 1]
+
+    def positive_share(buckets: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+        for_label = (in_positive[buckets] - most[buckets]).clip(0) + _PRIOR_USES * prior
+        return for_label / (in_all[buckets] - most[buckets] + _PRIOR_USES)
+
+    buckets, rate = np.flatnonzero(in_all > most), (in_positive.sum() + 1) / (in_all.sum() + 2)
+    return buckets, np.log(positive_share(buckets, positive_share(stem_of[buckets], rate)) / rate).clip(0)
 
 
 def _untrained(documents: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> Network:
