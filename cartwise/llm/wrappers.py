@@ -40,6 +40,8 @@ _UNNAMED = frozenset({"div", "section", "table", "td", "tr"})
 _NOT_ELEMENTS = markup.VOID | {"html", "head", "body"}
 # Deeper elements are read as part of the one at this depth.
 _MAX_DEPTH = 60
+# A tag that comes again after more parts than this gets a place of its own.
+_MAX_PERIOD = 32
 
 
 class Usage(NamedTuple):
@@ -122,14 +124,17 @@ def _matches(first: list[Pattern], second: list[Pattern]) -> list[tuple[int, int
 def _append(sequence: list[Pattern], part: Pattern) -> None:
     """Add a part. If its tag has come before, all from there on becomes one repeated group.
 
-    A group's members may come in any mix. An unnamed container says little about what it holds,
-    so it repeats only its neighbour or a group.
+    A group's members may come in any mix. An unnamed container says little about what it holds, so it
+    repeats only a neighbour or a group, or when it comes for the fourth time.
     """
-    labels = {member.label for member in part.members()}
-    for at in range(len(sequence) - 1, -1, -1):
+    labels, times = {member.label for member in part.members()}, 1
+    for at in reversed(range(max(len(sequence) - _MAX_PERIOD, 0), len(sequence))):
         shared = [member.label for member in sequence[at].members() if member.label in labels]
+        if not shared:
+            continue
+        times += 1
         is_named = any(">" not in label for label in shared)
-        if is_named or (shared and (at == len(sequence) - 1 or sequence[at].label == REPEAT)):
+        if is_named or at == len(sequence) - 1 or sequence[at].label == REPEAT or times == 4:
             group, optional = Pattern(REPEAT, sequence[at].members()), sequence[at].optional
             for later in [*sequence[at + 1 :], part]:
                 optional &= later.optional

@@ -133,6 +133,7 @@ def test_odd_pages(spark):
         "<div>" * 5_000 + "deep" + "</i>" * 5_000: "deep",
         "<p>cut off<a href='never closed": "cut off",
         f"<article><p>{long}": long,
+        "<article>" + "<div><p>a</div><div>b</div>" * 10_000: " ".join("ab" * 10_000),
     }
     rows = [(n, [None, "no host", f"//host{n}.test"][n % 3], page) for n, page in enumerate(cases)]
     copies = [(99, "http://copies.test", semantic_site(0))] * 4
