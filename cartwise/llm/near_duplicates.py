@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.batches import bounds_of, list_array, list_values, text_batches
@@ -56,7 +56,8 @@ def _sketches(
 
 def _are_linked(both_sizes: np.ndarray, differing: np.ndarray, min_percent: int) -> np.ndarray:
     """Whether two sets are alike, from the sum of their sizes and the number of members in only one."""
-    return 100 * (both_sizes - differing) >= min_percent * (both_sizes + differing)
+    shared = (both_sizes - differing) // 2
+    return (shared > 0) & (100 * shared >= min_percent * (shared + differing))
 
 
 def _compare(
@@ -140,6 +141,12 @@ def _with_texts(edges: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return with_leaves.join(texts.toDF("centre", "centre_text"), "centre")
 
 
+def _links_through_ids(rows: DataFrame) -> DataFrame:
+    """Links between the nodes of different texts that have the same id."""
+    least = F.min("component_id").over(Window.partitionBy("doc_id"))
+    return rows.select("doc_id", "component_id").distinct().select("component_id", least)
+
+
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components."""
     joined = rows.join(broadcast_if_small(components.toDF(column, "component")), column, "left")
@@ -224,20 +231,18 @@ def near_duplicate_groups(
                 "size long, weight long, difference array<long>",
             )
         )
-        groups = connected_components(spokes.where("linked").select("centre", "leaf"), store)
+        copied = broadcast_if_small(nodes.where(F.col("copies") > 1).select("digest", "node"), F.lit(16))
+        rows = sketches.where(can_link).join(copied, "digest", "left")
+        rows = rows.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
+
+        links = spokes.where("linked").select("centre", "leaf").union(_links_through_ids(rows))
+        groups = connected_components(links, store)
         leaves = _relabelled(spokes.withColumn("group", F.col("leaf")), "group", groups)
         merged = connected_components(_links_between_leaves(leaves, min_percent, tile_shingles, store), store)
 
-        copied = broadcast_if_small(nodes.where(F.col("copies") > 1).select("digest", "node"), F.lit(16))
-        linkable = sketches.where(can_link).join(copied, "digest", "left")
-        linkable = linkable.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
-        linkable = _relabelled(_relabelled(linkable, "component_id", groups), "component_id", merged)
-        alone = sketches.where(~can_link).select(
-            "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
-        )
-        return stored(
-            alone.unionByName(linkable).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-        )
+        rows = _relabelled(_relabelled(rows, "component_id", groups), "component_id", merged)
+        alone = sketches.where(~can_link).selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
+        return stored(alone.unionByName(rows).withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:

@@ -95,5 +95,11 @@ def test_dropping_keeps_one_of_repeated_rows_and_all_rows_without_an_id(spark):
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == expected
 
 
+def test_texts_that_share_an_id_share_their_links_but_blank_ones_add_none(spark):
+    rows = [(1, "a"), (3, "a"), (3, "b"), (4, "b"), (4, ""), (5, "")]
+    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert sorted(found.collect()) == [(1, 1), (3, 1), (3, 1), (4, 1), (4, 4), (5, 5)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
