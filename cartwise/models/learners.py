@@ -102,6 +102,7 @@ class BoostedTrees(Learner):
     A trial on the earlier rows finds the number of trees. It ends when ``patience`` trees in a row have
     lowered the loss on the latest ``validation_share`` of the rows by less than the share
     ``min_improvement`` a tree. The model is then fitted on all rows, with as many trees as did best.
+    ``first_trial`` is a guess at the trial's length, which changes only the time taken.
 
     Spark adds the first tree at full weight, whatever the learning rate, so the noise in its small
     leaves would never be averaged out. If the table weighs as much as n positive rows, a leaf must
@@ -118,6 +119,7 @@ class BoostedTrees(Learner):
     validation_share: float = 0.15
     min_improvement: float = 1e-3
     patience: int = 5
+    first_trial: int = 30
     seed: int = SEED
 
     def _fit(self, data: TrainingSet) -> PipelineModel:
@@ -142,7 +144,7 @@ class BoostedTrees(Learner):
 
     def _tree_count(self, trees: GBTClassifier, examples: DataFrame) -> int:
         """Spark's own stopping has no patience and its models cannot be continued, so trials double."""
-        size = 6 * self.patience
+        size = self.first_trial
         while True:
             trial = trees.fit(examples.where("NOT validation"), {trees.maxIter: min(size, self.max_trees)})
             if count := self.best_count(trial.evaluateEachIteration(examples.where("validation"))):

@@ -18,7 +18,7 @@ from cartwise.operators.ordered import as_of
 from cartwise.sources.scratch import checkpoint
 
 # Uplift is a difference between two models, which doubles their noise, so leaves must be larger.
-ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, leaf_size=3)
+ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, leaf_size=3, first_trial=15)
 
 TRIAL_COLUMNS = ("contact_id", "treatment", "outcome", "split")
 

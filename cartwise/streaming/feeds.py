@@ -13,9 +13,8 @@ from cartwise.streaming.runner import FollowedFolder, StreamRunner
 
 def _growing_folder(raw: DataFrame, location: str) -> str | None:
     """The location, if files can be added there. A single file or a stored version is replaced instead."""
-    return location if location.endswith(".parquet") and Folder(
-        raw.sparkSession, location
-    ).is_folder() else None
+    is_plain_folder = location.endswith(".parquet") and Folder(raw.sparkSession, location).is_folder()
+    return location if is_plain_folder else None
 
 
 def _followed(
