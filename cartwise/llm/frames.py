@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.session import temporary_setting
 from cartwise.sources.scratch import checkpoint, new_scratch_folder, staging_folder
 
 BROADCAST_BYTES_SETTING = "spark.cartwise.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BYTES = 4 << 20
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -51,10 +53,14 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Write rows as Parquet, by default to the shared folder, and return them as read from there."""
+    """Write rows as Parquet, by default to the shared folder, and return them as read from there.
+
+    Nothing needs the write's shuffle files after that, so Spark is told to free them at once.
+    """
     spark = rows.sparkSession
     location = location or new_scratch_folder(spark)
-    rows.write.parquet(location, compression="zstd")
+    with temporary_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -169,8 +169,8 @@ def cross_entropy_difference(
     documents: DataFrame,
     target: Column | DataFrame,
     smoothing: Smoothing = Smoothing(),
-    block_tokens: int = 1_000_000,
-    shard_tokens: int = 2_000_000,
+    block_tokens: int = 500_000,
+    shard_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Score every row of ``doc_id`` and ``text``. The lower its ``score``, the more it is like the target.
 
