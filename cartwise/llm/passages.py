@@ -247,6 +247,19 @@ def _passages_of_windows(matches: DataFrame, min_words: int) -> DataFrame:
     return merged.select("doc_id", "source_id", *_BOUNDS, F.lit(1.0).alias("identity"))
 
 
+def _thinned(passages: DataFrame, min_words: int) -> DataFrame:
+    """Drop passages that others cover. A run of one word would otherwise give one for each of its words.
+
+    Of those that start within one passage length, the first and the last cover all between them.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    adding = passages.withColumn("reached", F.zeroifnull(reached)).where(F.col("end") > F.col("reached"))
+    cell = F.floor(F.col("start") / min_words)
+    is_inner = F.coalesce(F.lag(cell).over(in_order) == F.lead(cell).over(in_order), F.lit(False))
+    return adding.withColumn("inner", is_inner).where(~F.col("inner")).select(*passages.columns)
+
+
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The passages of each ``text`` that a document with a smaller ``doc_id`` also holds.
 
@@ -277,8 +290,10 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
         )
         aligned = store(_aligned_chains(chained, texts, matching, store))
         windows = _repeated_seeds(aligned.select("doc_id", F.inline("windows")), store)
-        exact = _passages_of_windows(windows, matching.min_words).join(aligned.select("doc_id", "text_hash"), "doc_id")
-        return stored(aligned.select("doc_id", "text_hash", F.inline("passages")).unionByName(exact).distinct())
+        exact = _passages_of_windows(windows, matching.min_words)
+        exact = exact.join(aligned.select("doc_id", "text_hash"), "doc_id")
+        passages = aligned.select("doc_id", "text_hash", F.inline("passages")).unionByName(exact)
+        return stored(_thinned(passages, matching.min_words))
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> str:
