@@ -147,12 +147,18 @@ def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
 
 def _extended(piece: Alignment, words: list[int], source: list[int], reach: int) -> Alignment:
     start, end, source_start, source_end, edits = piece
-    back = _extension(words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1])
+    back = _extension(
+        words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
+    )
     on = _extension(words[end : end + reach], source[source_end : source_end + reach])
-    return Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2])
+    return Alignment(
+        start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2]
+    )
 
 
-def align(chain: list[Run], words: list[int], source: list[int], reach: int, max_gap_edits: int) -> list[Alignment]:
+def align(
+    chain: list[Run], words: list[int], source: list[int], reach: int, max_gap_edits: int
+) -> list[Alignment]:
     """Align two documents along a chain, and up to ``reach`` words beyond its ends.
 
     The chain is cut at a gap that needs more than ``max_gap_edits`` edits and one for every three words,
@@ -168,7 +174,9 @@ def align(chain: list[Run], words: list[int], source: list[int], reach: int, max
             own, other = words[last.end : start], source[last.source_end : source_start]
             allowed = max(max_gap_edits, max(len(own), len(other)) // 3)
             if abs(len(own) - len(other)) <= allowed and (gap_edits := edit_distance(own, other)) <= allowed:
-                pieces[-1] = Alignment(last.start, end, last.source_start, source_end, last.edits + gap_edits + edits)
+                pieces[-1] = Alignment(
+                    last.start, end, last.source_start, source_end, last.edits + gap_edits + edits
+                )
                 continue
         pieces.append(Alignment(start, end, source_start, source_end, edits))
     return [_extended(piece, words, source, reach) for piece in pieces]

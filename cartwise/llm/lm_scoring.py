@@ -108,7 +108,9 @@ class _Block:
 
     def own_counts(self, key_at: np.ndarray) -> np.ndarray:
         """For every token, how often its key occurs in its own document."""
-        _, inverse, counts = np.unique(self.document * len(self.keys) + key_at, return_inverse=True, return_counts=True)
+        _, inverse, counts = np.unique(
+            self.document * len(self.keys) + key_at, return_inverse=True, return_counts=True
+        )
         return counts[inverse]
 
 
@@ -122,7 +124,9 @@ def _block_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
                 "block": pa.repeat(row["block"][0], len(used)),
                 "keys": [_pack_sorted(keys) for keys in np.split(block.keys, starts[1:])],
                 "target": [_pack(part) for part in np.split(block.counts(block.in_target), starts[1:])],
-                "background": [_pack(part) for part in np.split(block.counts(block.in_background), starts[1:])],
+                "background": [
+                    _pack(part) for part in np.split(block.counts(block.in_background), starts[1:])
+                ],
             }
         )
 
@@ -189,8 +193,12 @@ def cross_entropy_difference(
     use_small_arrow_batches(documents.sparkSession)
 
     def corpus(rows: DataFrame, doc_id: Column, in_target: Column, in_background: bool) -> DataFrame:
-        flags = F.coalesce(in_target, F.lit(False)).alias("in_target"), F.lit(in_background).alias("in_background")
-        return rows.select(doc_id.cast("long").alias("doc_id"), *flags, whole_text().alias("text"))
+        return rows.select(
+            doc_id.cast("long").alias("doc_id"),
+            F.coalesce(in_target, F.lit(False)).alias("in_target"),
+            F.lit(in_background).alias("in_background"),
+            whole_text().alias("text"),
+        )
 
     if isinstance(target, DataFrame):
         rows = corpus(documents, F.col("doc_id"), F.lit(False), True)
@@ -208,7 +216,8 @@ def cross_entropy_difference(
         )
         sizes = blocks.select(F.inline(F.arrays_zip("n_tokens", "in_target", "in_background")))
         wanted = F.lit(True), F.col("in_target"), F.col("in_background")
-        tokens, *by_model = (n or 0 for n in sizes.agg(*(F.sum(F.when(w, F.col("n_tokens"))) for w in wanted)).first())
+        counted = sizes.agg(*(F.zeroifnull(F.sum(F.when(side, F.col("n_tokens")))) for side in wanted))
+        tokens, *by_model = counted.first()
         shards = max(math.ceil(tokens * max(smoothing.order - 1, 1) / shard_tokens), 1)
         sums = store(
             blocks.mapInArrow(
@@ -216,7 +225,9 @@ def cross_entropy_difference(
                 "shard long, block binary, keys binary, target binary, background binary",
             )
             .groupBy("shard")
-            .applyInArrow(_corpus_counts, "shard long, block binary, target binary, background binary, n_words long")
+            .applyInArrow(
+                _corpus_counts, "shard long, block binary, target binary, background binary, n_words long"
+            )
         )
         totals = _Totals(sums.agg(F.sum("n_words")).first()[0] or 0, *by_model)
         scores = (

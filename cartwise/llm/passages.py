@@ -31,14 +31,25 @@ from cartwise.llm.frames import (
     whole_text,
     without_repeats,
 )
-from cartwise.llm.words import STEP, merge_spans, mix, owners, split_words, window_hashes, window_minima, winnow
+from cartwise.llm.words import (
+    STEP,
+    merge_spans,
+    mix,
+    owners,
+    split_words,
+    window_hashes,
+    window_minima,
+    winnow,
+)
 
 # Sources travel to the documents that need them in chunks of this many words.
 _CHUNK_WORDS = 64
 _CODE = np.dtype("<u4")
 _CHAINS = pa.list_(pa.struct({"source_id": pa.int64(), "chunks": pa.list_(pa.int32()), "runs": pa.binary()}))
 _BOUNDS = ("start", "end", "source_start", "source_end")
-_PASSAGES = pa.list_(pa.struct({"source_id": pa.int64(), **dict.fromkeys(_BOUNDS, pa.int32()), "identity": pa.float64()}))
+_PASSAGES = pa.list_(
+    pa.struct({"source_id": pa.int64(), **dict.fromkeys(_BOUNDS, pa.int32()), "identity": pa.float64()})
+)
 _WINDOWS = pa.list_(pa.struct({"seed": pa.int64(), "place": pa.int32(), "first": pa.bool_()}))
 
 
@@ -76,7 +87,9 @@ def _is_first(keys: np.ndarray) -> np.ndarray:
 def _seeds(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = split_words(batch["text"])
-        places, seeds = winnow(words.hashes.astype(_CODE), words.bounds, matching.seed_words, matching.seed_window)
+        places, seeds = winnow(
+            words.hashes.astype(_CODE), words.bounds, matching.seed_words, matching.seed_window
+        )
         rows = owners(words.bounds)[places]
         yield pa.record_batch(
             {
@@ -92,18 +105,27 @@ def _repeated_seeds(seeds: DataFrame, store: Store) -> DataFrame:
     """Of seeds that several documents hold, each occurrence but the first, and where that first one is."""
     holders = seeds.where("first").groupBy("seed")
     holders = holders.agg(
-        F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.count("*").alias("n")
+        F.min("doc_id").alias("source_id"),
+        F.min_by("place", "doc_id").alias("source_place"),
+        F.count("*").alias("n"),
     )
     matches = seeds.join(store(holders.where(F.col("n") > 1).drop("n")), "seed")
     is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("place") != F.col("source_place"))
     return matches.where(is_later).select("doc_id", "place", "source_id", "source_place")
 
 
-def _promising_chains(matching: Matching, doc_id: int, matches: list[tuple[int, int, int]]) -> list[tuple] | None:
+def _promising_chains(
+    matching: Matching, doc_id: int, matches: list[tuple[int, int, int]]
+) -> list[tuple] | None:
     """The chains that are long or lie where no seed seems new, longest first. None if nothing repeats."""
     reach, window = matching.min_words, matching.seed_window
     stretches = merge_spans([(place, place + window) for place, _, _ in matches])
-    familiar = {place for start, end in stretches if end - start > reach - matching.seed_span for place in range(start, end)}
+    familiar = {
+        place
+        for start, end in stretches
+        if end - start > reach - matching.seed_span
+        for place in range(start, end)
+    }
     by_source = defaultdict(list)
     for place, source_id, source_place in matches:
         if source_id != doc_id:
@@ -128,27 +150,38 @@ def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         bounds = (batch["matches"].offsets.to_numpy() - batch["matches"].offsets[0].as_py()).tolist()
         matches = list(zip(*(field.to_numpy().tolist() for field in batch["matches"].flatten().flatten())))
         by_document = [sorted(matches[start:end]) for start, end in zip(bounds, bounds[1:])]
-        chains = [_promising_chains(matching, *document) for document in zip(batch["doc_id"].to_pylist(), by_document)]
+        chains = [
+            _promising_chains(matching, *document)
+            for document in zip(batch["doc_id"].to_pylist(), by_document)
+        ]
         seen = pa.array([[place for place, _, _ in own] for own in by_document], pa.list_(pa.int32()))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "seen": seen, "chains": pa.array(chains, _CHAINS)}).drop_null()
+        columns = {"doc_id": batch["doc_id"], "seen": seen, "chains": pa.array(chains, _CHAINS)}
+        yield pa.record_batch(columns).drop_null()
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
-    return pa.array([own.tobytes() for own in np.split(words.hashes.astype(_CODE), words.bounds[1:-1])], pa.binary())
+    return pa.array(
+        [own.tobytes() for own in np.split(words.hashes.astype(_CODE), words.bounds[1:-1])], pa.binary()
+    )
 
 
-def _exact_stretches(run: chaining.Run, words: np.ndarray, source: np.ndarray, least: int) -> list[chaining.Alignment]:
+def _exact_stretches(
+    run: chaining.Run, words: np.ndarray, source: np.ndarray, least: int
+) -> list[chaining.Alignment]:
     """The stretches of at least ``least`` equal words on a run's diagonal, in and around the run."""
     shift = run.source_start - run.start
     start = max(run.start - least, 0, -shift)
     end = min(run.start + run.length + least, len(words), len(source) - shift)
-    breaks = [start - 1, *(start + np.flatnonzero(words[start:end] != source[start + shift : end + shift])).tolist(), end]
+    differing = start + np.flatnonzero(words[start:end] != source[start + shift : end + shift])
+    breaks = [start - 1, *differing.tolist(), end]
     stretches = ((before + 1, after) for before, after in zip(breaks, breaks[1:]) if after - before > least)
     return [chaining.Alignment(start, end, start + shift, end + shift, 0) for start, end in stretches]
 
 
-def _unsettled_windows(matching: Matching, words: np.ndarray, seen: np.ndarray, settled: np.ndarray) -> list[tuple]:
+def _unsettled_windows(
+    matching: Matching, words: np.ndarray, seen: np.ndarray, settled: np.ndarray
+) -> list[tuple]:
     """As seeds, the windows of passage length that hold no new seed and are not yet known to be repeats."""
     chosen = window_minima(window_hashes(words, matching.seed_words), matching.seed_window)
     new_so_far = np.concatenate([[0], np.cumsum(~np.isin(chosen, seen))])
@@ -157,7 +190,8 @@ def _unsettled_windows(matching: Matching, words: np.ndarray, seen: np.ndarray,
     places = places[~settled[places]]
     if not len(places):
         return []
-    seeds = window_hashes(words[places[0] : places[-1] + matching.min_words], matching.min_words)[places - places[0]]
+    reached = words[places[0] : places[-1] + matching.min_words]
+    seeds = window_hashes(reached, matching.min_words)[places - places[0]]
     return list(zip(seeds.view(np.int64).tolist(), places.tolist(), _is_first(seeds).tolist()))
 
 
@@ -196,7 +230,9 @@ def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tup
             start, end, source_start, source_end, _ = aligned
             if end - start >= least and aligned.identity >= matching.min_identity:
                 covered[start:end] = True
-                passages.append((source_id, start, end, source_start + offset, source_end + offset, aligned.identity))
+                passages.append(
+                    (source_id, start, end, source_start + offset, source_end + offset, aligned.identity)
+                )
     return _fewest(passages), _unsettled_windows(matching, words, seen, settled)
 
 
@@ -222,13 +258,16 @@ def _aligned_chains(chained: DataFrame, texts: DataFrame, matching: Matching, st
     chunks = (
         coded.join(broadcast_if_small(sources), "doc_id", "semi")
         .withColumn("starts", F.sequence(F.lit(1), F.length("words"), F.lit(size)))
-        .select("doc_id", F.posexplode(F.transform("starts", lambda start: F.substring("words", start, size))))
+        .select(
+            "doc_id", F.posexplode(F.transform("starts", lambda start: F.substring("words", start, size)))
+        )
         .toDF("source_id", "chunk", "words")
     )
     delivered = wanted.join(chunks, ["source_id", "chunk"]).groupBy("doc_id")
     delivered = delivered.agg(F.collect_list(F.struct(*chunks.columns)).alias("chunks"))
-    documents = coded.join(broadcast_if_small(chained.select("doc_id")), "doc_id", "semi").join(chained, "doc_id")
-    return documents.join(delivered, "doc_id", "left").mapInArrow(
+    documents = coded.join(broadcast_if_small(chained.select("doc_id")), "doc_id", "semi")
+    documents = documents.join(chained, "doc_id").join(delivered, "doc_id", "left")
+    return documents.mapInArrow(
         partial(_align, matching),
         "doc_id long, text_hash long, passages array<struct<source_id: long, start: int, end: int, "
         "source_start: int, source_end: int, identity: double>>, "
@@ -241,7 +280,8 @@ def _passages_of_windows(matches: DataFrame, min_words: int) -> DataFrame:
     matches = matches.where(F.col("doc_id") != F.col("source_id"))
     diagonal = ["doc_id", "source_id", F.col("place") - F.col("source_place")]
     stretch = F.col("place") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("place"))
-    bounds = F.min("place"), F.max("place") + min_words, F.min("source_place"), F.max("source_place") + min_words
+    bounds = [F.min("place"), F.max("place") + min_words]
+    bounds += [F.min("source_place"), F.max("source_place") + min_words]
     merged = matches.withColumn("stretch", stretch).groupBy(*diagonal, "stretch")
     merged = merged.agg(*(bound.alias(name) for bound, name in zip(bounds, _BOUNDS)))
     return merged.select("doc_id", "source_id", *_BOUNDS, F.lit(1.0).alias("identity"))
@@ -278,14 +318,17 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
     texts = without_repeats(ids_and_texts(documents).where(F.col("doc_id").isNotNull()))
     with scratch_tables(documents.sparkSession) as store:
         # Seeds are cheaper to make twice, for the two sides of their join, than to store.
-        seeds = texts.mapInArrow(partial(_seeds, matching), "doc_id long, seed long, place int, first boolean")
+        seeds = texts.mapInArrow(
+            partial(_seeds, matching), "doc_id long, seed long, place int, first boolean"
+        )
         chained = store(
             _repeated_seeds(seeds, store)
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("matches"))
             .mapInArrow(
                 partial(_chain, matching),
-                "doc_id long, seen array<int>, chains array<struct<source_id: long, chunks: array<int>, runs: binary>>",
+                "doc_id long, seen array<int>, "
+                "chains array<struct<source_id: long, chunks: array<int>, runs: binary>>",
             )
         )
         aligned = store(_aligned_chains(chained, texts, matching, store))
@@ -316,7 +359,9 @@ def _cut_all(texts: pa.Array, passages: pa.Array) -> pa.Array:
             continue
         words = split_words(texts.slice(row, 1), fold_case=False)
         spans = merge_spans([(passage["start"], passage["end"]) for passage in own])
-        results.append((_cut(words.data, words.starts, words.ends, spans), sum(end - start for start, end in spans)))
+        results.append(
+            (_cut(words.data, words.starts, words.ends, spans), sum(end - start for start, end in spans))
+        )
     return pa.array(results, pa.struct({"text": pa.string(), "n_removed_words": pa.int64()}))
 
 
@@ -328,9 +373,12 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     are cut alike. Other columns pass through; those named like a result are replaced.
     """
     fields = F.struct("start", "end", "source_id", "source_start", "source_end", "identity")
-    by_text = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(fields)).alias("passages"))
+    by_text = passages.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_list(fields)).alias("passages")
+    )
     found, cut = unused_name(documents, "found"), unused_name(documents, "cut")
-    by_text = broadcast_if_small(by_text, 64 * F.size("passages").cast("long")).select(F.struct("*").alias(found))
+    size = 64 * F.size("passages").cast("long")
+    by_text = broadcast_if_small(by_text, size).select(F.struct("*").alias(found))
 
     def own(field: str) -> Column:
         return F.col(found)[field]
