@@ -37,9 +37,9 @@ GUARDRAILS = {
 def followed_units(units: DataFrame, funnels: DataFrame, **amounts: Expression) -> DataFrame:
     """Add sums over each unit's valid ``sessions`` that end at or after its exposure.
 
-    The others are counted as ``earlier_sessions``.
-    Exposures and sessions share one timeline per visitor, read backwards, so a running sum gives
-    every unit its later sessions without pairing each exposure with each session.
+    The others are counted as ``earlier_sessions``. Exposures and sessions share one timeline per
+    visitor, read backwards, so a running sum gives every unit its later sessions without pairing each
+    exposure with each session.
     """
     amounts = {"sessions": 1, **amounts}
     sessions = valid_only(funnels).select("visitorid", *named({"time": "session_end", **amounts}))
