@@ -213,5 +213,9 @@ def test_predicted_uplift_orders_held_out_contacts_by_real_effect(spark, large_s
         for half in (test.head(len(test) // 2), test.tail(len(test) // 2))
     )
     assert upper > lower
-    outputs = ["exports/uplift_scores_csv", "reports/uplift_segments", "reports/qini", "reports/policy"]
-    assert all(map(TableStore(spark, str(tmp_path)).has, outputs))
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("exports/uplift_scores_csv", "csv").count() == len(scored)
+    assert by_key(store.read("reports/uplift_segments", "json"), "segment", "sessions")["All"] == len(test)
+    assert store.read("reports/qini", "json").first().uplift_rank == len(test) // 10
+    gains, policy = 85 * test.uplift_score - 2.5, store.read("reports/policy", "json").first()
+    assert (policy.treated, policy.expected_profit) == ((gains > 0).sum(), approx(gains[gains > 0].sum()))
