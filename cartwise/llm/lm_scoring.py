@@ -7,6 +7,10 @@ counts are scaled to the target's size. A document is judged without its own cou
 The models grow with the corpus, so they are never broadcast. Documents are tokenised into blocks.
 Each block sends the counts of its distinct n-grams to shards, the shards add them up, and the block
 gets the totals back. A frequent n-gram thus travels once a block, however often it occurs.
+
+With very many shards, each would hear from every block, and about next to nothing. The counts then go
+through levels of relays. A relay adds up one range of n-grams for one team of senders, passes the sums
+on in narrower ranges, and hands the totals back. No task's input grows with the corpus.
 """
 
 import math
@@ -22,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.batches import bounds_of, list_array, list_values, sums_between, text_batches
-from cartwise.llm.frames import scratch_tables, stored, use_small_arrow_batches, whole_text
+from cartwise.llm.frames import Store, scratch_tables, stored, use_small_arrow_batches, whole_text
 from cartwise.llm.words import STEP, mix, owners, split_words
 
 # Stands before every document and is predicted after its last word.
 _BOUNDARY = np.uint64(1)
+_MODELS = ("target", "background")
+_MESSAGE = "shard long, sender binary, team long, keys binary, target binary, background binary"
+_REPLY = "shard long, sender binary, target binary, background binary, n_words long"
 
 
 class Smoothing(NamedTuple):
@@ -114,33 +121,87 @@ class _Block:
         return counts[inverse]
 
 
+def _messages(
+    sender: pa.Scalar, team: pa.Scalar, keys: np.ndarray, counts: list[np.ndarray], shards: int
+) -> pa.RecordBatch:
+    """Ascending keys with both models' counts, as one row for each shard whose range they touch."""
+    used, starts = np.unique((keys >> np.uint64(32)) * shards >> np.uint64(32), return_index=True)
+    columns = {
+        "shard": used.astype(np.int64),
+        "sender": pa.repeat(sender, len(used)),
+        "team": pa.repeat(team, len(used)),
+        "keys": [_pack_sorted(part) for part in np.split(keys, starts[1:])],
+    }
+    for model, own in zip(_MODELS, counts):
+        columns[model] = [_pack(part) for part in np.split(own, starts[1:])]
+    return pa.record_batch(columns)
+
+
+def _end_to_end(rows: pa.Table, model: str) -> np.ndarray:
+    return np.concatenate([_unpack(packed) for packed in rows[model]])
+
+
+class _Inbox:
+    """The messages to one shard or relay, and the distinct ``keys`` in them."""
+
+    def __init__(self, messages: pa.Table):
+        keys = [_unpack(packed).cumsum() for packed in messages["keys"]]
+        self._messages, self._cuts = messages, bounds_of([len(own) for own in keys])[1:-1]
+        self.keys, self._key_at = np.unique(np.concatenate(keys), return_inverse=True)
+
+    def sums(self) -> list[np.ndarray]:
+        """For each model, every key's count over all the senders."""
+        return [np.bincount(self._key_at, _end_to_end(self._messages, model)) for model in _MODELS]
+
+    def replies(self, totals: list[np.ndarray], n_words: int) -> pa.Table:
+        """Answer each message with the totals of its keys. The first reply carries ``n_words``."""
+        columns = {name: self._messages[name] for name in ("shard", "sender")}
+        for model, own in zip(_MODELS, totals):
+            columns[model] = [_pack(part) for part in np.split(own[self._key_at], self._cuts)]
+        return pa.table({**columns, "n_words": [n_words, *[0] * len(self._cuts)]})
+
+
 def _block_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         block = _Block(row, order)
-        used, starts = np.unique((block.keys >> np.uint64(32)) * shards >> np.uint64(32), return_index=True)
-        yield pa.record_batch(
-            {
-                "shard": used.astype(np.int64),
-                "block": pa.repeat(row["block"][0], len(used)),
-                "keys": [_pack_sorted(keys) for keys in np.split(block.keys, starts[1:])],
-                "target": [_pack(part) for part in np.split(block.counts(block.in_target), starts[1:])],
-                "background": [
-                    _pack(part) for part in np.split(block.counts(block.in_background), starts[1:])
-                ],
-            }
-        )
+        counts = [block.counts(block.in_target), block.counts(block.in_background)]
+        yield _messages(row["block"][0], row["team"][0], block.keys, counts, shards)
 
 
-def _corpus_counts(shard: pa.Table) -> pa.Table:
-    """Replace each block's counts by their sums over all blocks. The first row counts the shard's words."""
-    keys = [_unpack(packed).cumsum() for packed in shard["keys"]]
-    cuts = bounds_of([len(own) for own in keys])[1:-1]
-    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    columns = {"shard": shard["shard"], "block": shard["block"]}
-    for model in ("target", "background"):
-        sums = np.bincount(inverse, np.concatenate([_unpack(packed) for packed in shard[model]]))
-        columns[model] = [_pack(part) for part in np.split(sums[inverse], cuts)]
-    return pa.table({**columns, "n_words": [np.count_nonzero(distinct % 2), *[0] * len(cuts)]})
+def _add_up(messages: pa.Table) -> pa.Table:
+    inbox = _Inbox(messages)
+    return inbox.replies(inbox.sums(), np.count_nonzero(inbox.keys % 2))
+
+
+def _pass_on(shards: int, messages: pa.Table) -> pa.Table:
+    inbox = _Inbox(messages)
+    return pa.table(_messages(messages["relay"][0], messages["team"][0], inbox.keys, inbox.sums(), shards))
+
+
+def _hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+    replies = replies.sort_by("shard")
+    totals = [_end_to_end(replies, model) for model in _MODELS]
+    return _Inbox(messages).replies(totals, replies["n_words"].to_numpy().sum())
+
+
+def _corpus_counts(messages: DataFrame, shards: int, teams: int, fan_out: int, store: Store) -> DataFrame:
+    """The replies to all messages: each one's counts, summed over the whole corpus."""
+    if teams == 1:
+        return store(messages.groupBy("shard").applyInArrow(_add_up, _REPLY))
+    relay = F.concat_ws("/", "shard", F.pmod("team", F.lit(teams))).cast("binary")
+    relays = store(messages.withColumn("relay", relay)).groupBy("relay")
+    passed_on = relays.applyInArrow(lambda own: _pass_on(shards * fan_out, own), _MESSAGE)
+    replies = _corpus_counts(passed_on, shards * fan_out, teams // fan_out, fan_out, store)
+    return store(relays.cogroup(replies.groupBy("sender")).applyInArrow(_hand_back, _REPLY))
+
+
+def _fan_out_and_teams(shards: int, max_fan_out: int) -> tuple[int, int]:
+    """The even fan-out that reaches the shards in the fewest levels, and the teams of the first level."""
+    levels = 1
+    while max_fan_out**levels < shards:
+        levels += 1
+    fan_out = min(math.ceil(shards ** (1 / levels)), max_fan_out)
+    return fan_out, fan_out ** (levels - 1)
 
 
 def _score_block(smoothing: Smoothing, totals: _Totals, row: pa.Table, sums: pa.Table) -> pa.Table:
@@ -150,7 +211,7 @@ def _score_block(smoothing: Smoothing, totals: _Totals, row: pa.Table, sums: pa.
 
     def entropy(model: str, included: np.ndarray, tokens: int) -> np.ndarray:
         scale = totals.target_tokens / max(tokens, 1)
-        by_key = np.concatenate([_unpack(packed) for packed in sums[model]]).astype(np.float64)
+        by_key = _end_to_end(sums, model).astype(np.float64)
         counts = [scale * (by_key[key_at] - included * mine) for key_at, mine in zip(block.key_at, own)]
         size = scale * (tokens - included * lengths[block.document])
         chances = (counts[0] + smoothing.word_prior) / (size + smoothing.word_prior * totals.vocabulary)
@@ -175,6 +236,7 @@ def cross_entropy_difference(
     smoothing: Smoothing = Smoothing(),
     block_tokens: int = 500_000,
     shard_tokens: int = 1_000_000,
+    max_fan_out: int = 1024,
 ) -> DataFrame:
     """Score every row of ``doc_id`` and ``text``. The lower its ``score``, the more it is like the target.
 
@@ -182,14 +244,15 @@ def cross_entropy_difference(
     separate table with a ``text`` column. Tokens are words between ASCII white space, with A to Z
     lower-cased, and one end mark. The result has ``doc_id``, ``n_tokens``, ``target_entropy`` and
     ``background_entropy`` in bits a token, and their difference. The two sizes set only how much a
-    task holds at once, about 200 bytes a token; on large corpora, larger ones shuffle fewer bytes.
+    task holds at once, about 200 bytes a token, and ``max_fan_out`` to how many others a block or a
+    relay writes. None of the three changes a score.
 
     A null or empty text is only its end mark, and a null condition is false. Rows with null or repeated
     ids are each counted and scored; equal rows get equal scores. With an empty target both models are
     uniform and all scores 0. An empty table gives an empty one, and other columns are ignored.
     """
-    if smoothing.order < 1:
-        raise ValueError("The order must be at least 1")
+    if smoothing.order < 1 or max_fan_out < 2:
+        raise ValueError("The order must be at least 1, and max_fan_out at least 2")
     use_small_arrow_batches(documents.sparkSession)
 
     def corpus(rows: DataFrame, doc_id: Column, in_target: Column, in_background: bool) -> DataFrame:
@@ -219,20 +282,15 @@ def cross_entropy_difference(
         counted = sizes.agg(*(F.zeroifnull(F.sum(F.when(side, F.col("n_tokens")))) for side in wanted))
         tokens, *by_model = counted.first()
         shards = max(math.ceil(tokens * max(smoothing.order - 1, 1) / shard_tokens), 1)
-        sums = store(
-            blocks.mapInArrow(
-                partial(_block_counts, smoothing.order, shards),
-                "shard long, block binary, keys binary, target binary, background binary",
-            )
-            .groupBy("shard")
-            .applyInArrow(
-                _corpus_counts, "shard long, block binary, target binary, background binary, n_words long"
-            )
+        fan_out, teams = _fan_out_and_teams(shards, max_fan_out)
+        messages = blocks.withColumn("team", F.xxhash64("block")).mapInArrow(
+            partial(_block_counts, smoothing.order, fan_out), _MESSAGE
         )
+        sums = _corpus_counts(messages, fan_out, teams, fan_out, store)
         totals = _Totals(sums.agg(F.sum("n_words")).first()[0] or 0, *by_model)
         scores = (
             blocks.groupBy("block")
-            .cogroup(sums.groupBy("block"))
+            .cogroup(sums.groupBy("sender"))
             .applyInArrow(
                 lambda row, own_sums: _score_block(smoothing, totals, row, own_sums),
                 "doc_id long, n_tokens long, target_entropy double, background_entropy double",

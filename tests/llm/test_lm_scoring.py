@@ -1,5 +1,7 @@
 """Cross-entropy differences against models that are counted in plain Python."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,10 @@ from pytest import approx
 
 from cartwise.llm import jobs
 from cartwise.llm.lm_scoring import Smoothing, cross_entropy_difference
+from cartwise.session import temporary_setting
 from cartwise.sources.tables import read_table
 from tests.llm import brute_force
-from tests.llm.texts import ODD_TEXTS, documents
+from tests.llm.texts import ODD_TEXTS, documents, prose
 
 TEXTS = dict(
     enumerate([*ODD_TEXTS, "the cat sat", "The cat sat on the mat", "the cat sat", "a b the cat b a"])
@@ -58,3 +61,16 @@ def test_documents_labelled_good_score_lower_without_counting_themselves(spark,
     rows = scored.join(read_table(spark, corpus_dir, "labels"), "doc_id").toPandas()
     good, bad = (rows.score[rows.quality == quality].to_numpy() for quality in (1, 0))
     assert np.less.outer(good, bad).mean() > 0.8
+
+
+@pytest.mark.parametrize("max_fan_out", [3, 6])
+def test_levels_of_relays_change_no_score(spark, max_fan_out):
+    draw, words = random.Random(0), prose("relays", 50)
+    rows = [(n, ["the", *draw.choices(words, k=draw.randrange(40))]) for n in range(100)]
+    frame, target = documents(spark, [*rows, (100, None)]), F.col("doc_id") % 4 == 0
+    direct = cross_entropy_difference(frame, target)
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        relayed = cross_entropy_difference(
+            frame, target, block_tokens=50, shard_tokens=100, max_fan_out=max_fan_out
+        )
+    assert sorted(relayed.collect()) == sorted(direct.collect())
