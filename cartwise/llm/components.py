@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.frames import Store, broadcast_if_small
+from cartwise.llm.frames import Store
+from cartwise.llm.lookups import look_up
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -23,13 +24,10 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         if nodes.where(F.col("least") != F.col("most")).count() == 0:
             return edges.select(high.alias("node"), low.alias("component"))
 
-        least = broadcast_if_small(nodes.where(F.col("least") < F.col("node")).drop("most"))
-        large = store(
-            edges.join(least, low == F.col("node"), "left").select(
-                high, F.coalesce("least", low).alias("low")
-            )
-        )
+        least = nodes.where(F.col("least") < F.col("node")).select(F.col("node").alias("low"), "least")
+        large = look_up(edges, least, ["low"], spread_by=["high"], how="left")
+        large = store(large.select(high, F.coalesce("least", low).alias("low")))
         lowest = large.groupBy("high").agg(F.min(low).alias("least"))
         moved = F.when(low == F.col("least"), high).otherwise(low)
-        small = large.join(broadcast_if_small(store(lowest)), "high")
+        small = look_up(large, store(lowest), ["high"], spread_by=["low"])
         edges = store(small.select(moved.alias("high"), F.col("least").alias("low")).distinct())

@@ -22,6 +22,7 @@ from cartwise.llm.frames import (
     use_small_arrow_batches,
     whole_text,
 )
+from cartwise.llm.lookups import look_up
 from cartwise.llm.words import NOT_ALPHANUMERIC, merge_spans, owners, split_words, winnow
 
 _ITEM_PRINT = pa.schema(
@@ -143,7 +144,7 @@ def with_contamination(
         )
         hit_bytes = 64 + 16 * span_words
         hits = stored(
-            trained.join(broadcast_if_small(tested, F.lit(hit_bytes)), ["print", "span"])
+            look_up(trained, tested, ["print", "span"], spread_by=["key"], extra_bytes=F.lit(hit_bytes))
             .groupBy("key")
             .agg(F.collect_set(F.struct("place", "span", "item_id", "before", "words")).alias("hits"))
         )

@@ -29,9 +29,9 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the rows' own columns has."""
-    taken = {column.lower() for column in rows.columns}
+def unused_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A name for a helper column that no column of the rows, or of the other tables, has."""
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
     while name in taken:
         name += "_"
     return name
@@ -71,15 +71,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, folder.path(uuid.uuid4().hex))
 
 
-def broadcast_if_small(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
-    """Mark a join side for broadcast if it measures at most 32 MB; a larger one is shuffled.
+def is_small(rows: DataFrame, extra_bytes: Column | None = None) -> bool:
+    """Whether a join side measures at most 32 MB, and so may be broadcast.
 
     ``extra_bytes`` gives the size of a row's strings and lists. The rows should be cheap to read.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     extra = F.lit(0) if extra_bytes is None else F.coalesce(extra_bytes, F.lit(0))
     size = rows.agg(F.sum(extra + 8 * (len(rows.columns) + 1))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return size <= limit
+
+
+def broadcast_if_small(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it :func:`is_small`; a larger one is shuffled."""
+    return F.broadcast(rows) if is_small(rows, extra_bytes) else rows
 
 
 def without_repeats(documents: DataFrame, also_equal: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm import wrappers
-from cartwise.llm.frames import broadcast_if_small, stored, unused_name, use_small_arrow_batches, whole_text
+from cartwise.llm.frames import stored, unused_name, use_small_arrow_batches, whole_text
+from cartwise.llm.lookups import look_up
 from cartwise.llm.wrappers import FURNITURE, TEXT, Pattern, Usage
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -218,8 +219,14 @@ def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) ->
     """
     use_small_arrow_batches(pages.sparkSession)
     known = infer_wrappers(pages) if host_wrappers is None else host_wrappers
-    name = unused_name(pages, "known")
-    size = F.octet_length(F.concat("host", "wrapper"))
-    known = broadcast_if_small(known, size).select(F.struct("*").alias(name))
-    text = F.arrow_udf(_main_texts, "string")(whole_text("html"), F.col(name)["wrapper"])
-    return pages.join(known, host_of() == F.col(name)["host"], "left").withColumn("text", text).drop(name)
+    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
+    matched = look_up(
+        pages.withColumn(host, host_of()),
+        known.select("host", "wrapper").toDF(host, wrapper),
+        [host],
+        spread_by=["url", "html"],
+        how="left",
+        extra_bytes=F.octet_length(F.concat(host, wrapper)),
+    )
+    text = F.arrow_udf(_main_texts, "string")(whole_text("html"), wrapper)
+    return matched.withColumn("text", text).drop(host, wrapper)

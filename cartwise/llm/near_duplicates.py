@@ -29,6 +29,7 @@ from cartwise.llm.frames import (
     use_small_arrow_batches,
     without_repeats,
 )
+from cartwise.llm.lookups import look_up, salted_join
 from cartwise.llm.minhash import band_buckets, shingle_sets
 from cartwise.llm.words import owners
 
@@ -126,10 +127,10 @@ def _tile_links(min_percent: int, tile: pa.Table) -> pa.Table:
 def _star_edges(nodes: DataFrame, store: Store) -> DataFrame:
     """The distinct pairs of a bucket's ``centre`` and another member, the ``leaf``."""
     members = nodes.select(F.col("node").alias("leaf"), F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("leaf").alias("centre"), F.count("*").alias("members"))
-    centres = store(buckets.where(F.col("members") > 1).drop("members"))
-    edges = members.join(centres, "bucket").where(F.col("leaf") != F.col("centre"))
-    return store(edges.select("centre", "leaf").distinct())
+    buckets = members.groupBy("bucket").agg(F.min("leaf").alias("centre"), F.count("*").alias("n"))
+    centres = store(buckets.where(F.col("n") > 1))
+    edges = salted_join(members, centres.drop("n"), ["bucket"], spread_by=["leaf"], tally=centres)
+    return store(edges.where(F.col("leaf") != F.col("centre")).select("centre", "leaf").distinct())
 
 
 def _with_texts(edges: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -138,7 +139,8 @@ def _with_texts(edges: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     texts = store(texts.join(broadcast_if_small(wanted), "doc_id", "semi"))
     texts = without_repeats(texts, also_equal=["text"])
     with_leaves = edges.join(texts.toDF("leaf", "leaf_text"), "leaf")
-    return with_leaves.join(texts.toDF("centre", "centre_text"), "centre")
+    centres, tally = texts.toDF("centre", "centre_text"), edges.withColumn("n", F.lit(1))
+    return salted_join(with_leaves, centres, ["centre"], spread_by=["leaf"], tally=tally)
 
 
 def _links_through_ids(rows: DataFrame) -> DataFrame:
@@ -147,9 +149,9 @@ def _links_through_ids(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "component_id").distinct().select("component_id", least)
 
 
-def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components."""
-    joined = rows.join(broadcast_if_small(components.toDF(column, "component")), column, "left")
+def _relabelled(rows: DataFrame, column: str, components: DataFrame, member: str = "doc_id") -> DataFrame:
+    """Replace the nodes in a column by their components. ``member`` tells a node's rows apart."""
+    joined = look_up(rows, components.toDF(column, "component"), [column], spread_by=[member], how="left")
     return joined.withColumn(column, F.coalesce("component", column)).drop("component")
 
 
@@ -161,7 +163,7 @@ def _links_between_leaves(leaves: DataFrame, min_percent: int, tile_shingles: in
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
     )
-    leaves = leaves.join(broadcast_if_small(store(stars.where(F.col("rows") > 0))), "star")
+    leaves = look_up(leaves, store(stars.where(F.col("rows") > 0)), ["star"], spread_by=["leaf"])
 
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
@@ -231,13 +233,14 @@ def near_duplicate_groups(
                 "size long, weight long, difference array<long>",
             )
         )
-        copied = broadcast_if_small(nodes.where(F.col("copies") > 1).select("digest", "node"), F.lit(16))
-        rows = sketches.where(can_link).join(copied, "digest", "left")
+        copied = nodes.where(F.col("copies") > 1).select("digest", "node")
+        rows = sketches.where(can_link)
+        rows = look_up(rows, copied, ["digest"], spread_by=["doc_id"], how="left", extra_bytes=F.lit(16))
         rows = rows.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
 
         links = spokes.where("linked").select("centre", "leaf").union(_links_through_ids(rows))
         groups = connected_components(links, store)
-        leaves = _relabelled(spokes.withColumn("group", F.col("leaf")), "group", groups)
+        leaves = _relabelled(spokes.withColumn("group", F.col("leaf")), "group", groups, member="centre")
         merged = connected_components(_links_between_leaves(leaves, min_percent, tile_shingles, store), store)
 
         rows = _relabelled(_relabelled(rows, "component_id", groups), "component_id", merged)

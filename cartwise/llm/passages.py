@@ -31,6 +31,7 @@ from cartwise.llm.frames import (
     whole_text,
     without_repeats,
 )
+from cartwise.llm.lookups import salted_join
 from cartwise.llm.words import (
     STEP,
     merge_spans,
@@ -109,7 +110,8 @@ def _repeated_seeds(seeds: DataFrame, store: Store) -> DataFrame:
         F.min_by("place", "doc_id").alias("source_place"),
         F.count("*").alias("n"),
     )
-    matches = seeds.join(store(holders.where(F.col("n") > 1).drop("n")), "seed")
+    holders = store(holders.where(F.col("n") > 1))
+    matches = salted_join(seeds, holders.drop("n"), ["seed"], spread_by=["doc_id"], tally=holders)
     is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("place") != F.col("source_place"))
     return matches.where(is_later).select("doc_id", "place", "source_id", "source_place")
 
@@ -248,7 +250,7 @@ def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _aligned_chains(chained: DataFrame, texts: DataFrame, matching: Matching, store: Store) -> DataFrame:
     """Bring each chained document together with the chunks of its sources, and align them."""
     chains = chained.select("doc_id", F.inline("chains"))
-    wanted = chains.select("doc_id", "source_id", F.explode("chunks").alias("chunk")).distinct()
+    wanted = chains.select("doc_id", "source_id", F.explode("chunks").alias("chunk"))
     sources = store(chains.select(F.col("source_id").alias("doc_id")).distinct())
     coded = texts.join(broadcast_if_small(sources.union(chained.select("doc_id"))), "doc_id", "semi")
     words = F.arrow_udf(_word_codes, "binary")("text")
@@ -263,8 +265,9 @@ def _aligned_chains(chained: DataFrame, texts: DataFrame, matching: Matching, st
         )
         .toDF("source_id", "chunk", "words")
     )
-    delivered = wanted.join(chunks, ["source_id", "chunk"]).groupBy("doc_id")
-    delivered = delivered.agg(F.collect_list(F.struct(*chunks.columns)).alias("chunks"))
+    keys, tally = ["source_id", "chunk"], wanted.withColumn("n", F.lit(1))
+    delivered = salted_join(wanted.distinct(), chunks, keys, spread_by=["doc_id"], tally=tally)
+    delivered = delivered.groupBy("doc_id").agg(F.collect_list(F.struct(*chunks.columns)).alias("chunks"))
     documents = coded.join(broadcast_if_small(chained.select("doc_id")), "doc_id", "semi")
     documents = documents.join(chained, "doc_id").join(delivered, "doc_id", "left")
     return documents.mapInArrow(
