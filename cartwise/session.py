@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark split a skewed join even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions, Spark would otherwise average away the sizes that show the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default encoding this one has statistics, so filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
