@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 # Beyond a chain's ends, a difference of up to this many words is crossed if this many agree after it.
 _SKIP_WORDS = 4
-_AGREEING_WORDS = 3
+AGREEING_WORDS = 3
 _SKIPS = sorted(
     ((own, other) for own in range(_SKIP_WORDS + 1) for other in range(_SKIP_WORDS + 1) if own or other),
     key=lambda skip: (max(skip), abs(skip[0] - skip[1])),
@@ -136,9 +136,9 @@ def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
         while own < len(words) and other < len(source) and words[own] == source[other]:
             own, other = own + 1, other + 1
         for skip, source_skip in _SKIPS:
-            ahead = words[own + skip : own + skip + _AGREEING_WORDS]
+            ahead = words[own + skip : own + skip + AGREEING_WORDS]
             start = other + source_skip
-            if len(ahead) == _AGREEING_WORDS and ahead == source[start : start + _AGREEING_WORDS]:
+            if len(ahead) == AGREEING_WORDS and ahead == source[start : start + AGREEING_WORDS]:
                 own, other = own + skip, start
                 break
         else:
@@ -180,3 +180,56 @@ def align(
                 continue
         pieces.append(Alignment(start, end, source_start, source_end, edits))
     return [_extended(piece, words, source, reach) for piece in pieces]
+
+
+def _ends(words: list[int], source: list[int], max_edits: int) -> list[tuple[int, int, int]]:
+    """Where an alignment from the starts of two sequences may end, and with how many edits.
+
+    Each further edit takes every diagonal as far as it goes (Ukkonen, 1985). An alignment may end after
+    three agreeing words, or after as many as it has made edits since it last might have ended.
+    """
+    ends, front, size, source_size = [], {0: (0, 0)}, len(words), len(source)
+    for edits in range(max_edits + 1):
+        following = {}
+        for shift, (start, credit) in front.items():
+            own, limit = start, min(size, source_size - shift)
+            if own > limit:
+                continue
+            while own < limit and words[own] == source[own + shift]:
+                own += 1
+            credit += own - start
+            if credit >= 0 or own - start >= AGREEING_WORDS:
+                ends.append((own, own + shift, edits))
+                credit = 0
+            for to, reached in ((shift, own + 1), (shift - 1, own + 1), (shift + 1, own)):
+                if to not in following or following[to] < (reached, credit - 1):
+                    following[to] = reached, credit - 1
+        front = following
+    return ends
+
+
+def passage_around(
+    core: Alignment, words: list[int], source: list[int], min_words: int, min_identity: float
+) -> Alignment | None:
+    """The best alignment that holds the core and is long and alike enough, however its edits are spread."""
+    start, end, source_start, source_end, edits = core
+    reach, max_edits = 2 * min_words, int(min_words / min_identity) - min_words
+    before = words[max(start - reach, 0) : start], source[max(source_start - reach, 0) : source_start]
+    backs = _ends(before[0][::-1], before[1][::-1], max_edits)
+    ons = _ends(words[end : end + reach], source[source_end : source_end + reach], max_edits)
+    grown = (
+        Alignment(start - back, end + on, source_start - other_back, source_end + other_on, edits + a + b)
+        for back, other_back, a in backs
+        for on, other_on, b in ons
+        if back + end - start + on >= min_words
+    )
+    # A word that agrees by chance just beyond a word-for-word passage does not belong to it.
+    longer = 1 if edits or end - start < min_words else -1
+    return max(
+        (found for found in grown if found.identity >= min_identity),
+        key=lambda found: (
+            min(found.end - found.start, found.source_end - found.source_start) - 2 * found.edits,
+            longer * (found.end - found.start),
+        ),
+        default=None,
+    )

@@ -1,8 +1,9 @@
 """Finding and removing passages that an earlier document already holds, word for word or nearly so.
 
-1. Winnowed word k-mers are the seeds. Every occurrence is joined to the seed's first occurrence in
-   the corpus, so matches grow with the text and not with the square of a passage's copies.
-2. A document's matches with each source are chained, and the promising chains are aligned.
+1. All word k-mers are seeds, with a k so small that every passage keeps some of them unedited. Every
+   occurrence is joined to the seed's first occurrence in the corpus, so matches grow with the text and
+   not with the square of a passage's copies.
+2. A document's matches with each source are chained, and all chains that may lie in a passage are aligned.
 3. A passage made only of phrases that still earlier documents hold has no match with its own first
    holder. Windows of full passage length that hold no new seed, and that step 2 did not find word
    for word, are therefore joined in the same way. With that, no exact repeat is missed.
@@ -10,7 +11,8 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,16 +34,7 @@ from cartwise.llm.frames import (
     without_repeats,
 )
 from cartwise.llm.lookups import salted_join
-from cartwise.llm.words import (
-    STEP,
-    merge_spans,
-    mix,
-    owners,
-    split_words,
-    window_hashes,
-    window_minima,
-    winnow,
-)
+from cartwise.llm.words import STEP, merge_spans, mix, owners, split_words, window_hashes, window_starts
 
 # Sources travel to the documents that need them in chunks of this many words.
 _CHUNK_WORDS = 64
@@ -54,29 +47,42 @@ _PASSAGES = pa.list_(
 _WINDOWS = pa.list_(pa.struct({"seed": pa.int64(), "place": pa.int32(), "first": pa.bool_()}))
 
 
+@cache
+def _intact_grams(min_words: int, min_identity: float) -> dict[int, int]:
+    """For each k, the fewest k-mers that the edits in a passage leave intact, if they must leave any."""
+    edits = {size: int(size * (1 - min_identity) + 1e-9) for size in range(min_words, 2 * min_words + 1)}
+    fewest = {
+        k: min(size - n - (n + 1) * (k - 1) for size, n in edits.items()) for k in range(1, min_words + 1)
+    }
+    return {k: count for k, count in fewest.items() if count > 0}
+
+
 class Matching(NamedTuple):
     """What counts as a repeated passage, and how it is searched for.
 
-    A passage has at least ``min_words`` words, of which at least ``min_identity`` need no edit. Every
-    ``seed_window`` consecutive k-mers of ``seed_words`` words give a seed. Chains pay ``gap_cost`` for
-    each word between their seeds, and always bridge a gap of up to ``max_gap_edits`` edits.
+    A passage has at least ``min_words`` words, of which at least ``min_identity`` need no edit. The seeds
+    follow from these two. Chains pay ``gap_cost`` for each word between their seeds, and always bridge
+    a gap of up to ``max_gap_edits`` edits.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 10
     gap_cost: float = 0.05
     max_gap_edits: int = 8
 
     @property
-    def seed_span(self) -> int:
-        """Any two texts with so many words in common have a seed in common."""
-        return self.seed_words + self.seed_window - 1
+    def seed_words(self) -> int:
+        """The longest run of words that every passage shares with its source."""
+        return max(_intact_grams(self.min_words, self.min_identity))
 
-    def is_long(self, chain: list[chaining.Run]) -> bool:
-        """Whether a chain spans half a passage, and so is worth aligning across edits."""
-        return 2 * chaining.span(chain) >= self.min_words
+    @property
+    def reach(self) -> int:
+        """The most words that the source of a shortest passage can have."""
+        return int(self.min_words / self.min_identity)
+
+    def least_shared(self, k: int) -> int:
+        """Every passage has at least so many k-mers in common with its source."""
+        return _intact_grams(self.min_words, self.min_identity).get(k, 0)
 
 
 def _is_first(keys: np.ndarray) -> np.ndarray:
@@ -88,9 +94,8 @@ def _is_first(keys: np.ndarray) -> np.ndarray:
 def _seeds(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = split_words(batch["text"])
-        places, seeds = winnow(
-            words.hashes.astype(_CODE), words.bounds, matching.seed_words, matching.seed_window
-        )
+        places = window_starts(words.bounds, matching.seed_words)
+        seeds = window_hashes(words.hashes.astype(_CODE), matching.seed_words)[places]
         rows = owners(words.bounds)[places]
         yield pa.record_batch(
             {
@@ -116,35 +121,39 @@ def _repeated_seeds(seeds: DataFrame, store: Store) -> DataFrame:
     return matches.where(is_later).select("doc_id", "place", "source_id", "source_place")
 
 
+def _crowded(matching: Matching, seen: np.ndarray) -> np.ndarray:
+    """Which of the sorted places of repeated seeds have enough others nearby to lie in a passage."""
+    least = matching.least_shared(matching.seed_words)
+    if len(seen) < least:
+        return np.zeros(len(seen), bool)
+    is_close = seen[least - 1 :] - seen[: len(seen) - least + 1] < 2 * matching.min_words
+    return np.convolve(is_close, np.ones(least, bool))
+
+
 def _promising_chains(
     matching: Matching, doc_id: int, matches: list[tuple[int, int, int]]
 ) -> list[tuple] | None:
-    """The chains that are long or lie where no seed seems new, longest first. None if nothing repeats."""
-    reach, window = matching.min_words, matching.seed_window
-    stretches = merge_spans([(place, place + window) for place, _, _ in matches])
-    familiar = {
-        place
-        for start, end in stretches
-        if end - start > reach - matching.seed_span
-        for place in range(start, end)
-    }
+    """The chains that may lie in a passage, longest first. None if too little repeats for any."""
+    reach, seed_words = matching.reach, matching.seed_words
+    crowded = _crowded(matching, np.array([place for place, _, _ in matches]))
+    if not crowded.any():
+        return None
     by_source = defaultdict(list)
-    for place, source_id, source_place in matches:
+    for place, source_id, source_place in compress(matches, crowded.tolist()):
         if source_id != doc_id:
             by_source[source_id].append((place, source_place))
 
     candidates = [
         (source_id, chain)
         for source_id, own in by_source.items()
-        for chain in chaining.chains(chaining.runs_of(own, matching.seed_words, window), matching.gap_cost)
-        if matching.is_long(chain) or any(run.start in familiar for run in chain)
+        for chain in chaining.chains(chaining.runs_of(own, seed_words, seed_words), matching.gap_cost)
     ]
     found = []
     for source_id, chain in sorted(candidates, key=lambda candidate: -chaining.span(candidate[1])):
         start, end = max(chain[0].source_start - reach, 0), chain[-1].source_start + chain[-1].length + reach
         chunks = list(range(start // _CHUNK_WORDS, (end - 1) // _CHUNK_WORDS + 1))
         found.append((source_id, chunks, np.array(chain, np.int32).tobytes()))
-    return found if found or familiar else None
+    return found
 
 
 def _chain(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +194,10 @@ def _unsettled_windows(
     matching: Matching, words: np.ndarray, seen: np.ndarray, settled: np.ndarray
 ) -> list[tuple]:
     """As seeds, the windows of passage length that hold no new seed and are not yet known to be repeats."""
-    chosen = window_minima(window_hashes(words, matching.seed_words), matching.seed_window)
-    new_so_far = np.concatenate([[0], np.cumsum(~np.isin(chosen, seen))])
-    inside = matching.min_words - matching.seed_span + 1
+    is_new = np.ones(len(words) - matching.seed_words + 1, bool)
+    is_new[seen] = False
+    new_so_far = np.concatenate([[0], np.cumsum(is_new)])
+    inside = matching.min_words - matching.seed_words + 1
     places = np.flatnonzero(new_so_far[inside:] == new_so_far[:-inside])
     places = places[~settled[places]]
     if not len(places):
@@ -209,6 +219,28 @@ def _fewest(passages: list[tuple]) -> list[tuple]:
     return kept
 
 
+def _shares_enough(matching: Matching, runs: list[chaining.Run], words: list[int], source: list[int]) -> bool:
+    """Whether the source holds as many of the word pairs around a chain as any passage needs."""
+    nearby = words[max(runs[0].start - matching.reach, 0) : runs[-1].start + runs[-1].length + matching.reach]
+    return sum(map(set(pairwise(source)).__contains__, pairwise(nearby))) >= matching.least_shared(2)
+
+
+def _passages_along(
+    matching: Matching, runs: list[chaining.Run], words: list[int], source: list[int]
+) -> list[chaining.Alignment]:
+    """The passages around the pieces of a chain, and around each run whose piece as a whole gives none."""
+    limits = matching.min_words, matching.min_identity
+    pieces = chaining.align(runs, words, source, matching.reach, matching.max_gap_edits)
+    found = [grown for piece in pieces if (grown := chaining.passage_around(piece, words, source, *limits))]
+    for start, source_start, length in runs:
+        core = chaining.Alignment(start, start + length, source_start, source_start + length, 0)
+        if core in pieces or any(other.start <= start and core.end <= other.end for other in reversed(found)):
+            continue
+        if grown := chaining.passage_around(core, words, source, *limits):
+            found.append(grown)
+    return found
+
+
 def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tuple[list[tuple], list[tuple]]:
     """A document's passages and unsettled windows. A chain amid words that are covered can add nothing."""
     words, least = np.frombuffer(document["words"], _CODE), matching.min_words
@@ -223,18 +255,18 @@ def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tup
             continue
         parts = [chunks.get((source_id, chunk), b"") for chunk in chain["chunks"]]
         source = np.frombuffer(b"".join(parts), _CODE)
+        source_list = source.tolist()
+        if not _shares_enough(matching, runs, word_list, source_list):
+            continue
         found = [exact for run in runs for exact in _exact_stretches(run, words, source, least)]
         for exact in found:
             settled[exact.start : exact.end - least + 1] = True
-        if matching.is_long(runs):
-            found += chaining.align(runs, word_list, source.tolist(), least, matching.max_gap_edits)
-        for aligned in found:
+        for aligned in found + _passages_along(matching, runs, word_list, source_list):
             start, end, source_start, source_end, _ = aligned
-            if end - start >= least and aligned.identity >= matching.min_identity:
-                covered[start:end] = True
-                passages.append(
-                    (source_id, start, end, source_start + offset, source_end + offset, aligned.identity)
-                )
+            covered[start:end] = True
+            passages.append(
+                (source_id, start, end, source_start + offset, source_end + offset, aligned.identity)
+            )
     return _fewest(passages), _unsettled_windows(matching, words, seen, settled)
 
 
@@ -309,14 +341,14 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
     Words lie between ASCII white space, with A to Z lower-cased. A row has ``doc_id``, the
     ``text_hash`` of its text, word positions ``start`` and ``end`` (from 0, end excluded), the same
     for the ``source_id``, and the alignment's ``identity``. Passages may overlap. Every word of an exact
-    repeat is covered; an edited one is found where its intact seeds span half the least length.
+    repeat is covered; an edited one is aligned from any one of its intact seeds, and ends in agreeing words.
 
     Repeats within one document do not count. Null, empty and short texts have no passages, and rows
     without an id take no part. Of rows that share an id, only the smallest text takes part. An empty
     table gives an empty one, and other columns are ignored.
     """
-    if not 0 < matching.seed_words <= matching.seed_span <= matching.min_words:
-        raise ValueError("A passage must be at least as long as seed_words + seed_window - 1")
+    if matching.min_words < 1 or not 0 < matching.min_identity <= 1:
+        raise ValueError("A passage needs at least one word, and an identity above 0 and at most 1")
     use_small_arrow_batches(documents.sparkSession)
     texts = without_repeats(ids_and_texts(documents).where(F.col("doc_id").isNotNull()))
     with scratch_tables(documents.sparkSession) as store:

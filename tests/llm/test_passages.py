@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from cartwise.llm import chaining, jobs
-from cartwise.llm.passages import remove_passages, repeated_passages
+from cartwise.llm.passages import Matching, remove_passages, repeated_passages
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 
@@ -80,6 +80,41 @@ def test_an_edited_passage_is_aligned_across_substitutions_insertions_and_deleti
     assert cut[3][0].passages == [(20, 139, 1, 30, 150, approx(1 - 7 / 120))]
 
 
+def edited_copies():
+    """Pairs of a made-up passage and a copy of it in which 10% to 20% of the words are edited."""
+    draw, pairs = random.Random(0), []
+    for size in (50, 60, 100, 300):
+        for step in (5, 6, 8, 10):
+            passage = prose(f"every {step} of {size}", size)
+            pairs.append((passage, edited(passage, range(2, size - 1, step))))
+    for number in range(60):
+        size = draw.choice([50, 60, 70])
+        passage = prose(f"scattered {number}", size)
+        copy = list(passage)
+        for place in sorted(draw.sample(range(3, size - 3), size // draw.choice([5, 7, 10])), reverse=True):
+            shorter = [[]] if len(copy) > 50 else []
+            copy[place : place + 1] = draw.choice([["changed"], ["added", passage[place]], *shorter])
+        pairs.append((passage, copy))
+    return pairs
+
+
+def texts_left(spark, texts):
+    frame = documents(spark, enumerate(texts))
+    return [row.text for row in remove_passages(frame, repeated_passages(frame)).orderBy("doc_id").collect()]
+
+
+def test_copies_with_up_to_a_fifth_of_their_words_edited_are_cut_whole(spark):
+    passages, copies = zip(*edited_copies())
+    unlike = edited(PASSAGE, range(1, 120, 4))
+    kept = [" ".join(words) for words in (*passages, PASSAGE, unlike)]
+    left = texts_left(spark, [*kept, *(["own", *copy, "words"] for copy in copies)])
+    assert left == kept + ["own words"] * len(copies)
+
+
+def test_seeds_follow_from_the_length_and_identity_of_a_passage():
+    assert [Matching(50, identity).seed_words for identity in (0.7, 0.8, 0.9, 1)] == [3, 4, 8, 50]
+
+
 def test_fifty_words_are_a_passage_and_forty_nine_are_not(cut):
     assert (cut[4][0].n_removed_words, cut[5][0].n_removed_words) == (0, 50)
 
