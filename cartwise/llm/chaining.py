@@ -20,6 +20,11 @@ class Run(NamedTuple):
     source_start: int
     length: int
 
+    def as_alignment(self) -> "Alignment":
+        """The alignment without edits that a run of touching seeds stands for."""
+        start, source_start, length = self
+        return Alignment(start, start + length, source_start, source_start + length, 0)
+
 
 class Alignment(NamedTuple):
     """Half-open word ranges of a document and its source, and the edits that turn one into the other."""

@@ -7,21 +7,25 @@
 3. A passage made only of phrases that still earlier documents hold has no match with its own first
    holder. Windows of full passage length that hold no new seed, and that step 2 did not find word
    for word, are therefore joined in the same way. With that, no exact repeat is missed.
+4. An edited copy of such a passage has no exact window either. Seeds that step 2 left uncovered therefore
+   meet all their earlier holders, each with the words around it, and are chained and aligned with them.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import compress, pairwise
+from itertools import compress, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwise.llm import chaining
-from cartwise.llm.batches import list_values, text_batches
+from cartwise.llm.batches import bounds_of, list_values, text_batches
 from cartwise.llm.frames import (
     Store,
     broadcast_if_small,
@@ -33,8 +37,9 @@ from cartwise.llm.frames import (
     whole_text,
     without_repeats,
 )
-from cartwise.llm.lookups import salted_join
+from cartwise.llm.lookups import look_up, salted_join
 from cartwise.llm.words import STEP, merge_spans, mix, owners, split_words, window_hashes, window_starts
+from cartwise.session import shuffle_partitions
 
 # Sources travel to the documents that need them in chunks of this many words.
 _CHUNK_WORDS = 64
@@ -45,6 +50,14 @@ _PASSAGES = pa.list_(
     pa.struct({"source_id": pa.int64(), **dict.fromkeys(_BOUNDS, pa.int32()), "identity": pa.float64()})
 )
 _WINDOWS = pa.list_(pa.struct({"seed": pa.int64(), "place": pa.int32(), "first": pa.bool_()}))
+# The holders of a seed are dealt into shares of about this many, and each share is searched.
+_HOLDERS_PER_SHARE = 16_384
+_CONTEXT = pa.schema(
+    dict.fromkeys(("seed", "doc_id", "text_hash"), pa.int64())
+    | dict.fromkeys(("shares", "offset", "at"), pa.int32())
+    | dict.fromkeys(("words", "covered"), pa.binary())
+)
+_FOUND = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "passages": _PASSAGES})
 
 
 @cache
@@ -84,6 +97,10 @@ class Matching(NamedTuple):
         """Every passage has at least so many k-mers in common with its source."""
         return _intact_grams(self.min_words, self.min_identity).get(k, 0)
 
+    def passage_around(self, core: chaining.Alignment, *texts: list[int]) -> chaining.Alignment | None:
+        """The best passage that holds the core, given the words of its document and of its source."""
+        return chaining.passage_around(core, *texts, self.min_words, self.min_identity)
+
 
 def _is_first(keys: np.ndarray) -> np.ndarray:
     first = np.zeros(len(keys), bool)
@@ -229,20 +246,26 @@ def _passages_along(
     matching: Matching, runs: list[chaining.Run], words: list[int], source: list[int]
 ) -> list[chaining.Alignment]:
     """The passages around the pieces of a chain, and around each run whose piece as a whole gives none."""
-    limits = matching.min_words, matching.min_identity
     pieces = chaining.align(runs, words, source, matching.reach, matching.max_gap_edits)
-    found = [grown for piece in pieces if (grown := chaining.passage_around(piece, words, source, *limits))]
-    for start, source_start, length in runs:
-        core = chaining.Alignment(start, start + length, source_start, source_start + length, 0)
-        if core in pieces or any(other.start <= start and core.end <= other.end for other in reversed(found)):
+    found = [grown for piece in pieces if (grown := matching.passage_around(piece, words, source))]
+    for core in (run.as_alignment() for run in runs):
+        if core in pieces or any(done.start <= core.start < core.end <= done.end for done in reversed(found)):
             continue
-        if grown := chaining.passage_around(core, words, source, *limits):
+        if grown := matching.passage_around(core, words, source):
             found.append(grown)
     return found
 
 
-def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tuple[list[tuple], list[tuple]]:
-    """A document's passages and unsettled windows. A chain amid words that are covered can add nothing."""
+def _is_open(covered: np.ndarray, size: int) -> np.ndarray:
+    """Whether any of the ``size`` words from each place on is not covered."""
+    return np.convolve(~covered, np.ones(size, bool), "valid")
+
+
+def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tuple[list, list, list]:
+    """A document's passages, its unsettled windows, and the places of seeds that may lie in further passages.
+
+    A chain amid words that are covered can add nothing.
+    """
     words, least = np.frombuffer(document["words"], _CODE), matching.min_words
     chunks = {(chunk["source_id"], chunk["chunk"]): chunk["words"] for chunk in document["chunks"] or ()}
     passages, (covered, settled) = [], np.zeros((2, len(words)), bool)
@@ -267,15 +290,17 @@ def _align_document(matching: Matching, document: dict, seen: np.ndarray) -> tup
             passages.append(
                 (source_id, start, end, source_start + offset, source_end + offset, aligned.identity)
             )
-    return _fewest(passages), _unsettled_windows(matching, words, seen, settled)
+    still_open = seen[_crowded(matching, seen) & _is_open(covered, matching.seed_words)[seen]]
+    return _fewest(passages), _unsettled_windows(matching, words, seen, settled), still_open.tolist()
 
 
 def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen, bounds = list_values(batch["seen"])
         documents = zip(batch.select(["words", "chains", "chunks"]).to_pylist(), np.split(seen, bounds[1:-1]))
-        passages, windows = zip(*(_align_document(matching, *document) for document in documents))
+        passages, windows, still_open = zip(*(_align_document(matching, *document) for document in documents))
         found = {"passages": pa.array(passages, _PASSAGES), "windows": pa.array(windows, _WINDOWS)}
+        found["open"] = pa.array(still_open, pa.list_(pa.int32()))
         yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **found})
 
 
@@ -306,8 +331,183 @@ def _aligned_chains(chained: DataFrame, texts: DataFrame, matching: Matching, st
         partial(_align, matching),
         "doc_id long, text_hash long, passages array<struct<source_id: long, start: int, end: int, "
         "source_start: int, source_end: int, identity: double>>, "
-        "windows array<struct<seed: long, place: int, first: boolean>>",
+        "windows array<struct<seed: long, place: int, first: boolean>>, open array<int>",
+    )
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 2_048)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
+def _map_rows(table: DataFrame, make: Callable, schema: pa.Schema) -> DataFrame:
+    """Stream each partition through a function from rows as dictionaries to rows as tuples."""
+    return table.mapInArrow(
+        lambda batches: _in_batches(make(row for batch in batches for row in batch.to_pylist()), schema),
+        from_arrow_schema(schema),
+    )
+
+
+def _contexts(matching: Matching, documents: Iterator[dict]) -> Iterator[tuple]:
+    """The words around each listed seed and, where the seed is open, which of them are covered."""
+    reach = 2 * matching.min_words
+    for document in documents:
+        words = split_words(pa.array([document["text"]])).hashes.astype(_CODE)
+        covered, own = np.zeros(len(words), bool), (document["doc_id"], document["text_hash"])
+        for passage in document["passages"] or ():
+            covered[passage["start"] : passage["end"]] = True
+        for seed, shares, place, is_open in map(dict.values, document["seeds"]):
+            start, end = max(place - reach, 0), place + matching.seed_words + reach
+            known = covered[start:end].tobytes() if is_open else None
+            yield seed, *own, shares, start, place - start, words[start:end].tobytes(), known
+
+
+class _Holders:
+    """The contexts in which documents hold one seed, in order of their ids, indexed by short word runs."""
+
+    def __init__(self, matching: Matching, rows: list[dict]):
+        self.matching, self.rows = matching, rows
+        self.gram = min(chaining.AGREEING_WORDS, matching.seed_words)
+        self.ids = [row["doc_id"] for row in rows]
+        self.bounds = bounds_of([len(row["words"]) // _CODE.itemsize for row in rows])
+        self.seed_places = self.bounds[:-1] + [row["at"] for row in rows]
+        self.words_before = np.array([self._word_before(row) for row in rows])
+        self.index = self._keys(b"".join(row["words"] for row in rows))
+        self.index |= np.arange(len(self.index), dtype=np.uint32)
+        self.index.sort()
+
+    @staticmethod
+    def _word_before(row: dict) -> int:
+        return int(np.frombuffer(row["words"], _CODE)[row["at"] - 1]) if row["at"] else -1
+
+    def _not_met_before(self, row: dict, numbers: np.ndarray) -> np.ndarray:
+        """The holders but those that also share the open seed one word earlier, and are tried there."""
+        words, at, size = np.frombuffer(row["words"], _CODE), row["at"], self.matching.seed_words
+        if not at or all(row["covered"][at - 1 : at - 1 + size]) or words[at - 1] == words[at + size - 1]:
+            return numbers
+        return numbers[self.words_before[numbers] != words[at - 1]]
+
+    def _keys(self, words: bytes) -> np.ndarray:
+        """The hash of each run in the upper half of a number, leaving the lower half for its place."""
+        return window_hashes(np.frombuffer(words, _CODE), self.gram) << np.uint64(32)
+
+    def _candidates(self, row: dict, covered: np.ndarray) -> Iterator[int]:
+        """The earlier holders that may cover more of a context, those with rare runs in common first.
+
+        Such a holder shares a run that is still open. It also shares one outside any stretch that is too
+        short for a passage, so a common line alone makes no candidates. The rule that gives fewer is used.
+        """
+        keys, earlier = self._keys(row["words"]), self.bounds[bisect_left(self.ids, row["doc_id"])]
+        starts, ends = self.index.searchsorted(keys), self.index.searchsorted(keys | np.uint64(earlier))
+        counts, width = ends - starts, min(self.matching.min_words - self.gram, len(keys))
+        so_far, outside = bounds_of(counts), counts.copy()
+        commonest = (so_far[width:] - so_far[: len(so_far) - width]).argmax()
+        outside[commonest : commonest + width] = 0
+        counts = min(outside, counts * _is_open(covered, self.gram), key=np.sum)
+        sizes = np.frexp(counts)[1] // 4
+        for size in np.unique(sizes[counts > 0]):
+            some = counts * (sizes == size)
+            at = owners(bounds := bounds_of(some))
+            places = self.index[starts[at] + np.arange(len(at)) - bounds[at]].astype(np.uint32)
+            numbers = self.bounds.searchsorted(places, "right") - 1
+            shifts = places - self.seed_places[numbers] - (at - row["at"])
+            in_line = abs(shifts) <= 2 * (self.matching.reach - self.matching.min_words)
+            yield from self._not_met_before(row, np.unique(numbers[in_line])).tolist()
+
+    def _aligned(self, row: dict, holder: dict, covered: np.ndarray) -> list[chaining.Alignment]:
+        """The passage through the seed of both contexts, unless all that they share from there is covered."""
+        matching, size, at = self.matching, self.matching.seed_words, row["at"]
+        words, source = (np.frombuffer(own["words"], _CODE).tolist() for own in (row, holder))
+        to_open = int(covered[at:].argmin()) + 1
+        if covered[at + to_open - 1] or words[at:][:to_open] != source[holder["at"] :][:to_open]:
+            return []
+        if not _shares_enough(matching, [chaining.Run(0, 0, len(words))], words, source):
+            return []
+        seeds, source_seeds = (zip(*(own[step:] for step in range(size))) for own in (words, source))
+        places = dict(zip(source_seeds, range(len(source))))
+        matches = {place: places[seed] for place, seed in enumerate(seeds) if seed in places}
+        runs = chaining.runs_of(sorted((matches | {at: holder["at"]}).items()), size, size)
+        own = max(run for run in runs if run.source_start - holder["at"] == run.start - at <= 0)
+        chain = next(chain for chain in chaining.chains(runs, matching.gap_cost) if own in chain)
+        pieces = chaining.align(chain, words, source, matching.reach, matching.max_gap_edits)
+        cores = [piece for piece in pieces if piece.start <= at < piece.end]
+        for core in dict.fromkeys([*cores, own.as_alignment()]):
+            if grown := matching.passage_around(core, words, source):
+                return [grown]
+        return []
+
+    def passages(self, row: dict) -> Iterator[tuple]:
+        """The passages in which earlier holders cover further words of a context."""
+        covered, tried = np.frombuffer(row["covered"], bool).copy(), set()
+        candidates = self._candidates(row, covered)
+        while (number := next((number for number in candidates if number not in tried), None)) is not None:
+            tried.add(number)
+            holder = self.rows[number]
+            for found in self._aligned(row, holder, covered):
+                if not covered[found.start : found.end].all():
+                    covered[found.start : found.end] = True
+                    candidates = self._candidates(row, covered)
+                    offsets = row["offset"], row["offset"], holder["offset"], holder["offset"]
+                    yield holder["doc_id"], *map(sum, zip(found, offsets)), found.identity
+
+
+def _search_holders(matching: Matching, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Search each run of rows with one seed and share: first come its holders, then its open contexts."""
+    for _, group in groupby(rows, lambda row: (row["seed"], row["share"])):
+        distinct, holders = {}, None
+        for row in group:
+            if row["covered"] is None:
+                distinct.setdefault((row["at"], row["words"]), row)
+            elif distinct:
+                holders = holders or _Holders(matching, list(distinct.values()))
+                if found := _fewest(list(holders.passages(row))):
+                    yield row["doc_id"], row["text_hash"], found
+
+
+def _passages_of_later_holders(
+    matches: DataFrame, aligned: DataFrame, texts: DataFrame, matching: Matching, store: Store
+) -> DataFrame:
+    """Align the open seeds with their earlier holders other than the first, which chaining has tried."""
+    opened = aligned.select("doc_id", F.explode("open").alias("place"), F.lit(True).alias("open"))
+    held = matches.join(opened, ["doc_id", "place"], "left").fillna(False, "open")
+    # A seed that follows the same seed wherever it stands would only bring the same pairs together again.
+    step = [F.col("source_id"), F.col("open").cast("long")]
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    before = F.lag(F.array(*step, F.col("place") + 1, F.col("source_place") + 1)).over(in_order)
+    leads = ~before.eqNullSafe(F.array(*step, "place", "source_place"))
+    # One word said many times is one seed at every place, and is aligned by the two ends of the run.
+    here, onward, back = (F.array(*step, F.col("place") + by, "source_place") for by in (0, 1, -1))
+    is_inner = here.eqNullSafe(F.lag(onward).over(in_order)) & here.eqNullSafe(F.lead(back).over(in_order))
+    marks = {"seed": F.xxhash64("source_id", "source_place"), "leads": leads, "inner": is_inner}
+    held = held.withColumns(marks).where(~F.col("inner"))
+    held = store(held.select("seed", "doc_id", "place", "open", "leads"))
+    seeds = held.groupBy("seed").agg(
+        F.bool_or("leads").alias("leads"),
+        F.min("doc_id").alias("earliest"),
+        F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_open"),
+        F.count("*").alias("n"),
+    )
+    seeds = seeds.where(F.col("leads") & (F.col("earliest") < F.col("last_open")))
+    shares = F.ceil(F.col("n") / _HOLDERS_PER_SHARE).cast("int").alias("shares")
+    held = look_up(held, store(seeds.select("seed", "last_open", shares)), ["seed"], spread_by=["doc_id"])
+    listed = held.where(F.col("doc_id") <= F.col("last_open")).groupBy("doc_id")
+    listed = listed.agg(F.collect_list(F.struct("seed", "shares", "place", "open")).alias("seeds"))
+    documents = texts.join(listed, "doc_id").join(aligned.select("doc_id", "passages"), "doc_id", "left")
+    documents = documents.withColumn("text_hash", F.xxhash64("text"))
+    contexts = _map_rows(documents, partial(_contexts, matching), _CONTEXT)
+
+    # Copy -1 of a context is a holder in one share. An open context also goes to every share, to search it.
+    copies = F.sequence(F.lit(-1), F.when(F.col("covered").isNull(), -1).otherwise(F.col("shares") - 1))
+    searches = F.col("copy") >= 0
+    share = F.when(searches, F.col("copy")).otherwise(F.pmod(F.xxhash64("words"), F.col("shares")))
+    dealt = (
+        contexts.withColumn("copy", F.explode(copies))
+        .withColumns({"share": share, "covered": F.when(searches, F.col("covered"))})
+        .repartition(shuffle_partitions(texts.sparkSession), "seed", "share")
+        .sortWithinPartitions("seed", "share", "copy", "doc_id", "offset", "at")
     )
+    found = _map_rows(dealt, partial(_search_holders, matching), _FOUND)
+    return found.select("doc_id", "text_hash", F.inline("passages"))
 
 
 def _passages_of_windows(matches: DataFrame, min_words: int) -> DataFrame:
@@ -327,7 +527,8 @@ def _thinned(passages: DataFrame, min_words: int) -> DataFrame:
 
     Of those that start within one passage length, the first and the last cover all between them.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start")
+    ties = F.desc("identity"), "source_id", "source_start", "source_end"
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *ties)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     adding = passages.withColumn("reached", F.zeroifnull(reached)).where(F.col("end") > F.col("reached"))
     cell = F.floor(F.col("start") / min_words)
@@ -356,9 +557,9 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
         seeds = texts.mapInArrow(
             partial(_seeds, matching), "doc_id long, seed long, place int, first boolean"
         )
+        matches = store(_repeated_seeds(seeds, store))
         chained = store(
-            _repeated_seeds(seeds, store)
-            .groupBy("doc_id")
+            matches.groupBy("doc_id")
             .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("matches"))
             .mapInArrow(
                 partial(_chain, matching),
@@ -371,7 +572,8 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
         exact = _passages_of_windows(windows, matching.min_words)
         exact = exact.join(aligned.select("doc_id", "text_hash"), "doc_id")
         passages = aligned.select("doc_id", "text_hash", F.inline("passages")).unionByName(exact)
-        return stored(_thinned(passages, matching.min_words))
+        later = _passages_of_later_holders(matches, aligned, texts, matching, store)
+        return stored(_thinned(passages.unionByName(later), matching.min_words))
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> str:

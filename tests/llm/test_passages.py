@@ -111,6 +111,20 @@ def test_copies_with_up_to_a_fifth_of_their_words_edited_are_cut_whole(spark):
     assert left == kept + ["own words"] * len(copies)
 
 
+def test_an_edited_copy_finds_its_source_though_earlier_documents_hold_it_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("cartwise.llm.passages._HOLDERS_PER_SHARE", 3, raising=False)
+    rows = []
+    for first, places in ((0, {33, 66}), (100, range(2, 100, 5))):
+        passage = prose(f"in pieces {first}", 100)
+        pieces = [passage[start : start + 40] for start in (0, 20, 40, 60)] * 5
+        rows += [(first + n, piece + prose(f"own {first + n}", 20)) for n, piece in enumerate(pieces)]
+        rows += [(first + 50, passage), (first + 51, edited(passage, places))]
+    frame = documents(spark, rows)
+    found = remove_passages(frame, repeated_passages(frame)).where("n_removed_words > 0").collect()
+    sources = {row.doc_id: (row.text, {passage.source_id for passage in row.passages}) for row in found}
+    assert sources == {51: ("", {50}), 151: ("", {150})}
+
+
 def test_seeds_follow_from_the_length_and_identity_of_a_passage():
     assert [Matching(50, identity).seed_words for identity in (0.7, 0.8, 0.9, 1)] == [3, 4, 8, 50]
 
