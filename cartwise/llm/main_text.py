@@ -7,7 +7,6 @@ page is matched with its host's wrapper, whose slots tell the template from the
 
 import json
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -15,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm import wrappers
-from cartwise.llm.frames import stored, unused_name, use_small_arrow_batches, whole_text
+from cartwise.llm.frames import (
+    Store,
+    scratch_tables,
+    stored,
+    unused_name,
+    use_small_arrow_batches,
+    whole_text,
+)
 from cartwise.llm.lookups import look_up
 from cartwise.llm.wrappers import FURNITURE, TEXT, Pattern, Usage
 
@@ -26,6 +32,7 @@ _TEMPLATE_PAGES = 3
 _SLOT = pa.schema(
     {"host": pa.string(), "shape_id": pa.binary(), "shape": pa.string(), "slot": pa.int64()}
     | dict.fromkeys(("chars", "link_chars", "text_hash"), pa.int64())
+    | {"names": pa.list_(pa.string())}
 )
 
 
@@ -53,19 +60,20 @@ def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = wrappers.parse(html)
             shape = json.dumps(page.to_lists())
             shape_id = xxhash.xxh3_128_digest(shape.encode())
+            names = sorted(page.names())
             rows += [
-                (host, shape_id, None if at else shape, at, *_own_usage(slot)[1:])
+                (host, shape_id, None if at else shape, at, *_own_usage(slot)[1:], None if at else names)
                 for at, slot in enumerate(page.slots())
             ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SLOT)))
 
 
-def _align_sorted(max_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold each run of rows with one host and share into a wrapper, holding only that wrapper."""
     schema = pa.schema(
         {"host": pa.string(), "share": pa.int64(), "pages": pa.int64(), "wrapper": pa.string()}
     )
-    key, wrapper, pages, parts = None, None, 0, 0
+    key, wrapper, pages = None, None, 0
 
     def finished() -> list[dict]:
         return [dict(zip(schema.names, (*key, pages, json.dumps(wrapper.to_lists()))))] if key else []
@@ -76,32 +84,47 @@ def _align_sorted(max_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             pattern = Pattern.from_lists(json.loads(row["wrapper"]))
             for slot, usage in zip(pattern.slots(), row.get("usages", ())):
                 slot.usage = Usage(*(usage[field] for field in Usage._fields))
+            if row.get("rare"):
+                wrappers.anonymise(pattern, set(row["rare"]))
             if (row["host"], row["share"]) != key:
                 done += finished()
-                key, wrapper, pages, parts = (row["host"], row["share"]), pattern, row["pages"], 0
-            elif parts < max_parts:
-                parts = sum(1 for _ in wrappers.generalise(wrapper, pattern).walk())
+                key, wrapper, pages = (row["host"], row["share"]), pattern, row["pages"]
+            else:
+                wrappers.generalise(wrapper, pattern)
                 pages += row["pages"]
         yield pa.RecordBatch.from_pylist(done, schema)
     yield pa.RecordBatch.from_pylist(finished(), schema)
 
 
-def infer_wrappers(pages: DataFrame, shares: int = 256, max_parts: int = 5_000) -> DataFrame:
+def _with_rare_names(shapes: DataFrame, store: Store) -> DataFrame:
+    """Add each shape's ``rare`` names: those on too few of the host's pages to mark a part of a template."""
+    keys = ["host", "name"]
+    named = shapes.select("host", "shape_id", "pages", F.explode("names").alias("name"))
+    counts = named.groupBy(*keys).agg(F.sum("pages").alias("pages"))
+    rare = store(counts.where(F.col("pages") < _TEMPLATE_PAGES).select(*keys))
+    named = look_up(named, rare, keys, spread_by=["shape_id"], extra_bytes=F.octet_length(F.concat(*keys)))
+    by_shape = named.groupBy("host", "shape_id").agg(F.collect_list("name").alias("rare"))
+    return shapes.drop("names").join(by_shape, ["host", "shape_id"], "left")
+
+
+def infer_wrappers(pages: DataFrame, shares: int = 256) -> DataFrame:
     """One row of ``host``, ``pages`` and ``wrapper``, as JSON, from rows of ``url`` and ``html``.
 
     A host's shapes are dealt into up to ``shares`` partial wrappers and aligned most frequent first,
-    so the result does not depend on the partitioning. A wrapper that has reached ``max_parts`` has no
-    template left to find and stops growing; what it lacks of a page is judged on that page alone.
-    Pages without a host or without text add nothing.
+    so the result does not depend on the partitioning. Every page is counted. A class or id that fewer
+    than three of a host's pages have is replaced by a number, so ids made for one page do not grow the
+    wrapper. Pages without a host or without text add nothing.
     """
     use_small_arrow_batches(pages.sparkSession)
     slots = pages.select(host_of().alias("host"), whole_text("html").alias("html")).dropna(subset="host")
     slots = slots.mapInArrow(
         _slot_rows,
-        "host string, shape_id binary, shape string, slot long, chars long, link_chars long, text_hash long",
+        "host string, shape_id binary, shape string, slot long, chars long, link_chars long, "
+        "text_hash long, names array<string>",
     )
     slots = slots.groupBy("host", "shape_id", "slot").agg(
         F.max("shape").alias("shape"),
+        F.max("names").alias("names"),
         F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
         F.sum("link_chars").alias("link_chars"),
@@ -109,19 +132,20 @@ def infer_wrappers(pages: DataFrame, shares: int = 256, max_parts: int = 5_000)
     )
     patterns = slots.groupBy("host", "shape_id").agg(
         F.max("shape").alias("wrapper"),
+        F.max("names").alias("names"),
         F.max("pages").alias("pages"),
         F.sort_array(F.collect_list(F.struct("slot", *Usage._fields))).alias("usages"),
     )
-    for share in (F.pmod(F.xxhash64("shape_id"), F.lit(shares)), F.lit(0).cast("long")):
-        patterns = (
-            patterns.withColumn("share", share)
-            .repartition("host", "share")
-            .sortWithinPartitions("host", "share", F.desc("pages"), "wrapper")
-            .mapInArrow(
-                partial(_align_sorted, max_parts), "host string, share long, pages long, wrapper string"
+    with scratch_tables(pages.sparkSession) as store:
+        patterns = _with_rare_names(store(patterns), store)
+        for share in (F.pmod(F.xxhash64("shape_id"), F.lit(shares)), F.lit(0).cast("long")):
+            patterns = (
+                patterns.withColumn("share", share)
+                .repartition("host", "share")
+                .sortWithinPartitions("host", "share", F.desc("pages"), "wrapper")
+                .mapInArrow(_align_sorted, "host string, share long, pages long, wrapper string")
             )
-        )
-    return stored(patterns.drop("share"))
+        return stored(patterns.drop("share"))
 
 
 def _varies(usage: Usage) -> bool:
@@ -189,10 +213,16 @@ class _Region:
                 yield from region.blocks()
 
 
-def _main_text(html: str, wrapper: Pattern | None) -> str:
+def _main_text(html: str, wrapper: Pattern | None, names: set[str] | None) -> str:
     page = wrappers.parse(html)
     if wrapper:
+        rare = page.names() - names
+        renamed = wrappers.anonymise(page, rare) if rare else []
         wrappers.match(wrapper, page)
+        # Elements that share only a number may be unrelated, so other pages count only if all agree.
+        for slot in (slot for element in renamed for slot in element.slots()):
+            if slot.usage and (_varies(slot.usage) or slot.usage.text_hash != _own_usage(slot).text_hash):
+                slot.usage = None
     for slot in page.slots():
         slot.usage = slot.usage or _own_usage(slot)
     article = _Region(page, sum(_weight(slot.usage) for slot in page.slots())).article()
@@ -202,8 +232,9 @@ def _main_text(html: str, wrapper: Pattern | None) -> str:
 def _main_texts(htmls: pa.Array, wrappers_as_json: pa.Array) -> pa.Array:
     coded = wrappers_as_json.dictionary_encode()
     known = {at: Pattern.from_lists(json.loads(text)) for at, text in enumerate(coded.dictionary.to_pylist())}
+    names = {at: wrapper.names() for at, wrapper in known.items()}
     pages = zip(htmls.to_pylist(), coded.indices.to_pylist())
-    return pa.array([_main_text(html, known.get(at)) for html, at in pages], pa.string())
+    return pa.array([_main_text(html, known.get(at), names.get(at)) for html, at in pages], pa.string())
 
 
 def with_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:

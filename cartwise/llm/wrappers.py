@@ -7,7 +7,7 @@ optional. The result, a wrapper, also remembers how the pages filled each slot.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -97,6 +97,10 @@ class Pattern:
         """The text slots within, in page order."""
         return [pattern for pattern in self.walk() if pattern.label == TEXT]
 
+    def names(self) -> set[str]:
+        """The labels within that carry a class or id."""
+        return {pattern.label for pattern in self.walk() if "." in pattern.label}
+
     def to_lists(self) -> list:
         """The pattern without its blocks, as JSON can hold it."""
         return [self.label, [part.to_lists() for part in self.parts], int(self.optional), self.usage]
@@ -189,6 +193,20 @@ def match(wrapper: Pattern, page: Pattern) -> None:
                 match(known, member)
 
 
+def anonymise(page: Pattern, names: Container[str]) -> list[Pattern]:
+    """Label the elements with these names by their tag and their number among such siblings; return them."""
+    renamed = []
+    for parent in page.walk():
+        numbers = {}
+        for child in parent.children() if parent.label != REPEAT else ():
+            if child.label in names:
+                tag = child.label.partition(".")[0]
+                of_tag = numbers.setdefault(tag, {})
+                child.label = f"{tag}.{of_tag.setdefault(child.label, len(of_tag))}"
+                renamed.append(child)
+    return renamed
+
+
 def _label(name: str, source: str, in_article: bool) -> str:
     """The tag's name and first class or id, without the digits that differ from page to page."""
     given = markup.attributes(source) if len(source) > len(name) + 2 else {}

@@ -121,6 +121,19 @@ def test_wrappers_count_every_page_in_any_partitioning(spark):
     assert Pattern.from_lists(json.loads(first.wrapper)).slots()[0].usage[:2] == (30, 30 * len("Site"))
 
 
+def test_ids_made_for_single_pages_neither_grow_the_wrapper_nor_keep_pages_out_of_it(spark):
+    def with_slugs(number):
+        return "".join(f"<h2 id={slug}>{slug}</h2>" for slug in prose(f"slugs {number}", 30))
+
+    rows = [(n, "http://a.test/", unnamed_site(n) if n < 4 else with_slugs(n)) for n in range(154)]
+    known = infer_wrappers(spark.createDataFrame(rows, PAGES))
+    (host,) = known.collect()
+    assert host.pages == len(rows)
+    assert len(list(Pattern.from_lists(json.loads(host.wrapper)).walk())) < 200
+    expected = [" ".join([f"Title {n}", *paragraphs(n)]) for n in range(4)] + [words("slugs 4", 30)]
+    assert texts_of(spark, rows[:5], known) == expected
+
+
 def test_odd_pages(spark):
     long = words("long", 80_000)
     cases = {
