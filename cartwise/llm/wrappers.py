@@ -38,8 +38,11 @@ _ENDS = {
 # Without a class or id, these are labelled by what they start with, as in ``div>p``.
 _UNNAMED = frozenset({"div", "section", "table", "td", "tr"})
 _NOT_ELEMENTS = markup.VOID | {"html", "head", "body"}
-# Deeper elements are read as part of the one at this depth.
+# Deeper elements are read as part of the one around them, unless they mark furniture or the article.
 _MAX_DEPTH = 60
+_ARTICLE_TAGS = frozenset({"article", "h1", "main"})
+# Still deeper furniture stands beside the marked element around it, which bounds the depth of recursion.
+_MAX_MARKED_DEPTH = 90
 # A tag that comes again after more parts than this gets a place of its own.
 _MAX_PERIOD = 32
 
@@ -220,20 +223,33 @@ def _label(name: str, source: str, in_article: bool) -> str:
     return FURNITURE * is_furniture + ".".join([name, *re.sub(r"[\d>]+", "", names).split()[:1]])
 
 
+def _opened(name: str, label: str, parent: Pattern, around: tuple) -> tuple[Pattern, tuple]:
+    """The element that takes the content of a tag inside the parent, and the elements around it."""
+    depth = len(around) + 1
+    if depth >= _MAX_DEPTH and not label.startswith(FURNITURE) and name not in _ARTICLE_TAGS:
+        return parent, around
+    if depth < _MAX_MARKED_DEPTH:
+        return Pattern(label, []), (*around, parent)
+    if label.startswith(FURNITURE):
+        return Pattern(label, []), around
+    return parent, around
+
+
 def parse(page: str) -> Pattern:
     """The expression that matches one page. Inline tags and elements without text leave no trace in it."""
-    stack, is_open = [("", Pattern(PAGE, []))], Counter()
+    # Each open tag has its name, the element that takes its content, and the elements around that one.
+    stack, is_open = [("", Pattern(PAGE, []), ())], Counter()
     pieces, link_chars, link_depth = [], 0, 0
 
     def close() -> str:
-        name, element = stack.pop()
+        name, element, around = stack.pop()
         is_open[name] -= 1
         if element.parts and element is not stack[-1][1]:
             if element.label in _UNNAMED:
                 first = element.children()[0]
                 is_link = first.label == TEXT and 2 * first.blocks[0][2] > len(first.blocks[0][1])
                 element.label += ">" + ("a" if is_link else first.label.partition(">")[0])
-            _append(stack[-1][1].parts, element)
+            _append(around[-1].parts, element)
         return name
 
     for position, (text, name, source) in enumerate(markup.tokens(page)):
@@ -259,7 +275,7 @@ def parse(page: str) -> Pattern:
             while name not in markup.INLINE and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(name, ())):
                 close()
             if not (name == "svg" and source.endswith("/>")):
-                stack.append((name, Pattern(label, []) if len(stack) < _MAX_DEPTH else stack[-1][1]))
+                stack.append((name, *_opened(name, label, *stack[-1][1:])))
                 is_open[name] += 1
         elif name != bare and is_open[bare]:
             while close() != bare:

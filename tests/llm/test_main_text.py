@@ -134,6 +134,14 @@ def test_ids_made_for_single_pages_neither_grow_the_wrapper_nor_keep_pages_out_o
     assert texts_of(spark, rows[:5], known) == expected
 
 
+def test_furniture_and_articles_keep_their_marks_at_any_depth(spark):
+    body = "<p>first</p><nav>menu</nav><div class=comments><article>reply</article></div><p>last<footer>end"
+    pages = ["<div>" * depth + semantic_site(1) for depth in (58, 70, 5_000)]
+    pages += [tag * 5_000 + body for tag in ("<div>", "<article>")] + ["<p>only</p>" + "<nav>menu" * 5_000]
+    expected = [" ".join(["Title 1", *paragraphs(1)])] * 3 + ["first last"] * 2 + ["only"]
+    assert texts_of(spark, [(n, f"//host{n}.test", page) for n, page in enumerate(pages)]) == expected
+
+
 def test_odd_pages(spark):
     long = words("long", 80_000)
     cases = {
