@@ -9,9 +9,12 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from cartwise.llm import chaining, jobs
+from cartwise.llm.frames import stored
 from cartwise.llm.passages import Matching, remove_passages, repeated_passages
+from cartwise.llm.seeds import seed_matches
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
+from tests.test_stored_inputs import event_log
 
 many = settings(max_examples=300)
 PASSAGE, OTHER, LONG = prose("passage", 120), prose("other", 70), prose("long", 80_000)
@@ -184,3 +187,32 @@ def test_the_corpus_keeps_its_other_words_and_loses_every_exact_repeat(spark, co
 
 def test_an_empty_table_has_no_passages(spark):
     assert remove_passages(documents(spark, []), repeated_passages(documents(spark, []))).collect() == []
+
+
+def test_words_that_never_repeat_are_not_shuffled_one_by_one(spark, tmp_path):
+    frame = documents(spark, [(doc_id, prose(doc_id, 2_000)) for doc_id in range(50)])
+    with event_log(spark, tmp_path) as events:
+        assert repeated_passages(frame).collect() == []
+    written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(task["Shuffle Records Written"] for task in written) < 1_000
+    assert sum(task["Shuffle Bytes Written"] for task in written) < 12 * 100_000
+
+
+def test_every_seed_meets_its_first_occurrence_in_its_own_block_or_another(spark):
+    draw, holders = random.Random(0), defaultdict(list)
+    ids = [2**63 - 1, *draw.sample(range(-500, 500), 60), -(2**63)]
+    rows = [(doc_id, draw.choices("abcdefg", k=draw.randint(0, 90))) for doc_id in ids]
+    for doc_id, words in sorted(rows):
+        for place in range(len(words) - 3):
+            holders[tuple(words[place : place + 4])].append((doc_id, place))
+    expected = [(*later, *own[0]) for own in holders.values() if own[0][0] != own[-1][0] for later in own[1:]]
+    matches = seed_matches(documents(spark, rows).repartition(5), 4, 0, stored)
+    found = matches.select("doc_id", "place", "source_id", "source_place").collect()
+    assert sorted(found) == sorted(expected)
+
+
+def test_passages_are_found_alike_in_several_waves(spark, monkeypatch):
+    monkeypatch.setattr("cartwise.llm.passages._MIN_WAVE_BYTES", 1)
+    pieces = [" ".join(PASSAGE[start : start + 40]) for start in (0, 20, 40, 60, 80)]
+    left = texts_left(spark, [*pieces, PASSAGE, edited(PASSAGE, {33, 66, 99})])
+    assert left == [*pieces, " ".join(PASSAGE), ""]
