@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -216,3 +217,31 @@ def test_passages_are_found_alike_in_several_waves(spark, monkeypatch):
     pieces = [" ".join(PASSAGE[start : start + 40]) for start in (0, 20, 40, 60, 80)]
     left = texts_left(spark, [*pieces, PASSAGE, edited(PASSAGE, {33, 66, 99})])
     assert left == [*pieces, " ".join(PASSAGE), ""]
+
+
+def test_unrelated_words_around_a_common_line_are_not_searched_edit_by_edit():
+    compared = []
+
+    class Word(int):
+        __hash__ = int.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return int(self) == int(other)
+
+    words, source = (
+        list(map(Word, [*range(own, own + 60), *range(30), *range(own + 60, own + 120)])) for own in (99, 900)
+    )
+    assert Matching().passage_around(chaining.Alignment(60, 90, 60, 90, 0), words, source) is None
+    assert len(compared) < 20
+
+
+def test_giving_up_on_unrelated_words_loses_no_end_of_an_alignment():
+    draw, pairs = random.Random(0), []
+    for _ in range(5_000):
+        vocabulary = range(draw.choice([3, 10, 40, 1_000]))
+        head, tail, *own = (draw.choices(vocabulary, k=draw.randint(0, most)) for most in (3, 5, 30, 30))
+        pairs.append([head + middle + tail for middle in own])
+    quick = [chaining._ends(*pair, 12) for pair in pairs]
+    with patch.object(chaining, "_may_agree_again", lambda *_: True):
+        assert [chaining._ends(*pair, 12) for pair in pairs] == quick
