@@ -16,6 +16,7 @@ from cartwise.operators.features import FEATURES, check_features, session_featur
 from cartwise.operators.groups import derive
 from cartwise.operators.ordered import as_of
 from cartwise.sources.scratch import checkpoint
+from cartwise.sources.sizing import shuffles_over, tasks_for
 
 # Uplift is a difference between two models, which doubles their noise, so leaves must be larger.
 ARM_LEARNER = BoostedTrees(max_trees=400, weigh_positives=False, leaf_size=3, first_trial=15)
@@ -27,16 +28,18 @@ def trial_population(contacts: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct contacts with a known outcome that followed an abandoned cart, with its features.
 
     A contact belongs to its visitor's latest session so far. It is kept if that session is valid,
-    carted by decision time and did not buy.
+    carted by decision time and did not buy. The rows are computed now, and stored.
     """
     known = contacts.dropna(subset=["visitorid", "outcome"]).selectExpr(
         "contact_id", "treatment", "outcome", "visitorid", "unix_micros(contacted_at) AS time"
     )
     contacted = known.select("visitorid").distinct()
-    sessions = checkpoint(sessions_with_early_counts(events).join(contacted, "visitorid", "left_semi"))
-    starts = sessions.selectExpr("visitorid", "unix_micros(session_start) AS time", "session_id")
-    matched = as_of(known, starts, "visitorid", "time").drop("visitorid", "time").distinct()
-    return matched.join(cart_intent(session_features(sessions), abandoners_only=True), "session_id")
+    with shuffles_over(events.sparkSession, tasks_for(events)):
+        sessions = checkpoint(sessions_with_early_counts(events).join(contacted, "visitorid", "left_semi"))
+        starts = sessions.selectExpr("visitorid", "unix_micros(session_start) AS time", "session_id")
+        matched = as_of(known, starts, "visitorid", "time").drop("visitorid", "time").distinct()
+        abandoned = cart_intent(session_features(sessions), abandoners_only=True)
+        return checkpoint(matched.join(abandoned, "session_id"))
 
 
 class UpliftModel(NamedTuple):

@@ -15,6 +15,7 @@ from cartwise.operators.funnels import DECISION_WINDOW_SECONDS, valid_only, with
 from cartwise.operators.groups import derive
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS
 from cartwise.operators.spans import merge_spans, spans_with_early_counts, stage_ticks, ticks_per_second
+from cartwise.sources.sizing import dealt, tasks_for
 from cartwise.sources.tables import require_columns
 
 KEYS = ("session_id", "visitorid", "session_start")
@@ -100,8 +101,9 @@ def sessions_with_early_counts(
     events: DataFrame, gap_s: int = IDLE_LIMIT_SECONDS, window_s: int = DECISION_WINDOW_SECONDS
 ) -> DataFrame:
     """Every session with its funnel, and each stage's count up to decision time as ``<count>_so_far``."""
-    spans = spans_with_early_counts(ticks_per_second(stage_ticks(events)), gap_s, window_s)
-    return with_validity(merge_spans(spans, gap_s))
+    tasks = tasks_for(events)
+    spans = spans_with_early_counts(ticks_per_second(stage_ticks(events), tasks), gap_s, window_s, tasks)
+    return with_validity(merge_spans(dealt(spans, tasks, "visitorid"), gap_s))
 
 
 def labelled(funnels: DataFrame) -> DataFrame:

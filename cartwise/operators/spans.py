@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.events import STAGES
 from cartwise.operators.groups import derive, summarise
+from cartwise.sources.sizing import dealt
 
 STAGE_COUNTS = ("views", "addtocarts", "transactions")
 SPAN_COLUMNS = ("visitorid", "session_start", "session_end", *STAGE_COUNTS)
 
+# A flood of events in one second is dealt to at most this many tasks.
+_FLOOD_SHARES = 256
+
 # How a span's columns follow from its ticks.
 _SPAN_FIGURES = {
     "session_start": "min(event_datetime)",
@@ -58,10 +62,18 @@ def stage_ticks(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.selectExpr("visitorid", "event_datetime", *keep, *ticks)
 
 
-def ticks_per_second(ticks: DataFrame) -> DataFrame:
-    """Add up the ticks of each visitor and second, which folds bursts and copies into one row."""
-    counts = {count: f"sum({count})" for count in STAGE_COUNTS}
-    return summarise(ticks, ["visitorid", "event_datetime"], **counts)
+def ticks_per_second(ticks: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add up the ticks of each visitor and second, which folds bursts and copies into one row.
+
+    Most seconds occur once, so adding up before the shuffle holds nearly a whole input split in memory.
+    With ``tasks`` the ticks are shuffled first. Splits are then kept apart, to spread a flood of copies,
+    and a second may be left with a row for each share of the splits.
+    """
+    counts, keys = {count: f"sum({count})" for count in STAGE_COUNTS}, ["visitorid", "event_datetime"]
+    if not tasks:
+        return summarise(ticks, keys, **counts)
+    shared = dealt(ticks.withColumn("share", F.spark_partition_id() % _FLOOD_SHARES), tasks, *keys, "share")
+    return summarise(shared, [*keys, "share"], **counts).drop("share")
 
 
 def activity_spans(events: DataFrame, gap_s: int, also_by: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +88,9 @@ def combine_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarise(spans, by, **{name: how for name, how in _SESSION_FIGURES.items() if name in present})
 
 
-def spans_with_early_counts(seconds: DataFrame, gap_s: int, window_s: int) -> DataFrame:
+def spans_with_early_counts(
+    seconds: DataFrame, gap_s: int, window_s: int, tasks: int | None = None
+) -> DataFrame:
     """Spans that also count each stage up to ``window_s`` seconds after their own start.
 
     The input is :func:`ticks_per_second`. A window can reach into the next slot, so the seconds
@@ -88,7 +102,7 @@ def spans_with_early_counts(seconds: DataFrame, gap_s: int, window_s: int) -> Da
     slots = F.sequence(slot_of("event_datetime", gap_s, seconds_earlier=window_s), own_slot)
     first_second = F.expr("min(if(at_home, unix_seconds(event_datetime), NULL))")
     placed = (
-        seconds.withColumn("slot", F.explode(slots))
+        dealt(seconds.withColumn("slot", F.explode(slots)), tasks, "visitorid", "slot")
         .withColumn("at_home", F.col("slot") == own_slot)
         .withColumn("first_second", first_second.over(Window.partitionBy("visitorid", "slot")))
         .where("first_second IS NOT NULL")

@@ -39,7 +39,7 @@ def cart_abandoner_audience(spark: SparkSession, data_dir: str, output_dir: str
 def train_uplift_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the logged offer trial which cart abandoners the offer persuades."""
     contacts = read_table(spark, data_dir, "contact_log")
-    eligible = checkpoint(trial_population(contacts, read_events(spark, data_dir)))
+    eligible = trial_population(contacts, read_events(spark, data_dir))
     trial = checkpoint(splits.split_stratified(eligible, "contact_id", ["treatment"]))
 
     store, model = TableStore(spark, output_dir), UpliftModel.fit(trial.where("split = 'train'"))
