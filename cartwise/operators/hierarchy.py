@@ -17,6 +17,7 @@ from cartwise.operators.spans import (
     slots_of_session,
 )
 from cartwise.sources.scratch import checkpoint
+from cartwise.sources.sizing import dealt, shuffles_over, tasks_for
 
 MAX_LEVEL = 10
 
@@ -98,11 +99,16 @@ def category_activity(
     The events are reduced to spans per category once, and the sessions are built from those too.
     """
     needed = events.select("visitorid", "event_datetime", "event_type", "itemid", "event_ts_ms")
-    spans = checkpoint(activity_spans(with_item_category(needed, properties), gap_s, also_by=["categoryid"]))
-    sessions = valid_only(with_validity(merge_spans(combine_spans(spans, ["visitorid", "slot"]), gap_s)))
+    tasks, keys = tasks_for(events), ["visitorid", "slot"]
+    with shuffles_over(events.sparkSession, tasks):
+        categorised = with_item_category(needed, properties)
+        spans = checkpoint(activity_spans(categorised, gap_s, also_by=["categoryid"]))
+    whole = dealt(combine_spans(dealt(spans, tasks, *keys), keys), tasks, "visitorid")
+    sessions = valid_only(with_validity(merge_spans(whole, gap_s)))
     slots = sessions.select("visitorid", "session_start", "has_transaction", slots_of_session(gap_s))
-    known = spans.dropna(subset=["categoryid"]).select("visitorid", "slot", "categoryid", *STAGE_COUNTS)
-    return CategoryActivity(sessions, known.join(slots, ["visitorid", "slot"]).drop("slot"))
+    known = spans.dropna(subset=["categoryid"]).select(*keys, "categoryid", *STAGE_COUNTS)
+    touches = dealt(known, tasks, *keys).join(dealt(slots, tasks, *keys), keys)
+    return CategoryActivity(sessions, touches.drop("slot"))
 
 
 def category_conversion(touches: DataFrame, tree: DataFrame) -> DataFrame:

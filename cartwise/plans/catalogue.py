@@ -1,9 +1,13 @@
 """Jobs on the item catalogue and the category hierarchy."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import catalogue, hierarchy, quality
 from cartwise.plans._inputs import read_events, read_properties
+from cartwise.sources.scratch import checkpoint
+from cartwise.sources.sizing import shuffles_over, tasks_for
 from cartwise.sources.store import TableStore
 from cartwise.sources.tables import read_table
 
@@ -12,9 +16,15 @@ def _read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "category_tree_raw")
 
 
-def _touches_and_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    activity = hierarchy.category_activity(read_events(spark, data_dir), read_properties(spark, data_dir))
-    return activity.touches, hierarchy.category_hierarchy(_read_edges(spark, data_dir))
+def _per_category(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Compute a report on the touches and the tree now, in as many tasks as the click log calls for."""
+    events = read_events(spark, data_dir)
+    activity = hierarchy.category_activity(events, read_properties(spark, data_dir))
+    tree = checkpoint(hierarchy.category_hierarchy(_read_edges(spark, data_dir)))
+    with shuffles_over(spark, tasks_for(events)):
+        return checkpoint(report(activity.touches, tree))
 
 
 def latest_item_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +90,9 @@ def category_level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare session conversion across categories, using each item's category at event time."""
-    return hierarchy.category_conversion(*_touches_and_tree(spark, data_dir))
+    return _per_category(spark, data_dir, hierarchy.category_conversion)
 
 
 def category_subtree_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll session conversion up the hierarchy without counting a session twice."""
-    return hierarchy.subtree_conversion(*_touches_and_tree(spark, data_dir))
+    return _per_category(spark, data_dir, hierarchy.subtree_conversion)

@@ -2,13 +2,15 @@
 
 import pytest
 
+from cartwise.jobs import JOBS
 from cartwise.models.uplift import trial_population
+from cartwise.plans import catalogue_sql
 from cartwise.plans._inputs import read_events
 from cartwise.session import temporary_setting
 from cartwise.sources.files import Folder
 from cartwise.sources.sizing import TASK_BYTES_SETTING, tasks_for
 from cartwise.sources.tables import read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 from tests.test_stored_inputs import event_log
 
 
@@ -44,3 +46,9 @@ def test_contacts_meet_their_sessions_in_small_tasks(spark, shop_dir, tmp_path):
     rows, largest_share = in_small_tasks(spark, shop_dir, tmp_path, population)
     assert largest_share < 0.25
     assert_same_rows(rows, population(spark, shop_dir).toArrow())
+
+
+def test_categories_are_rolled_up_in_small_tasks(spark, shop_dir, tmp_path):
+    rows, largest_share = in_small_tasks(spark, shop_dir, tmp_path, JOBS["category_subtree_conversion"])
+    assert largest_share < 0.4
+    assert_same_rows(rows, run_sql(shop_dir, catalogue_sql.CATEGORY_SUBTREE_CONVERSION))
