@@ -17,6 +17,7 @@ from cartwise.operators.ordered import as_of
 from cartwise.operators.scores import HIGH_RISK
 from cartwise.operators.sessions import IDLE_LIMIT_SECONDS, join_sessions
 from cartwise.sources.scratch import checkpoint
+from cartwise.sources.sizing import dealt, tasks_for
 
 # Whom each kind of intervention is meant for, by what is known at the moment that triggers it. A session
 # may belong to several audiences.
@@ -41,12 +42,13 @@ def audience_sizes(
     once its session is over, so a purchase also counts in a session that starts up to ``days`` later.
     """
     timeline = Window.partitionBy("visitorid").orderBy(F.unix_seconds("session_start"))
-    followed = sessions.withColumn(
+    labels = [F.when(as_column(belongs), audience) for audience, belongs in audiences.items()]
+    needed = sessions.select("visitorid", "session_start", LABEL, F.array(*labels).alias("audiences"))
+    followed = dealt(needed, tasks_for(sessions), "visitorid").withColumn(
         "buys", F.max(LABEL).over(timeline.rangeBetween(0, days * SECONDS_PER_DAY))
     )
-    labels = [F.when(as_column(belongs), audience) for audience, belongs in audiences.items()]
     return summarise(
-        followed.withColumn("audience", F.explode(F.array(*labels))).where("audience IS NOT NULL"),
+        followed.withColumn("audience", F.explode("audiences")).where("audience IS NOT NULL"),
         ["audience"],
         sessions="count(*)",
         visitors="count(DISTINCT visitorid)",
