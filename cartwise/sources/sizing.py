@@ -20,7 +20,6 @@ TASK_BYTES_SETTING = "spark.cartwise.inputBytesPerTask"
 _TASK_BYTES = 4 << 20
 _MAX_TASKS = 20_000
 _MEASURED_FILES = 32
-_TASK_COUNT_SETTINGS = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 
 
 def tasks_for(rows: DataFrame) -> int | None:
@@ -49,6 +48,8 @@ def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
 def shuffles_over(spark: SparkSession, tasks: int | None) -> Iterator[None]:
     """Spread all shuffles that run inside the block over so many tasks. With None they are left to Spark."""
     with ExitStack() as settings:
-        for name in _TASK_COUNT_SETTINGS if tasks else ():
-            settings.enter_context(temporary_setting(spark, name, str(tasks)))
+        if tasks:
+            settings.enter_context(temporary_setting(spark, "spark.sql.shuffle.partitions", str(tasks)))
+            merging = "spark.sql.adaptive.coalescePartitions.enabled"
+            settings.enter_context(temporary_setting(spark, merging, "false"))
         yield
