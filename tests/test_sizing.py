@@ -4,7 +4,7 @@ import pytest
 
 from cartwise.jobs import JOBS
 from cartwise.models.uplift import trial_population
-from cartwise.plans import business_sql, catalogue_sql
+from cartwise.plans import business_sql, catalogue_sql, features_sql
 from cartwise.plans._inputs import read_events
 from cartwise.session import temporary_setting
 from cartwise.sources.files import Folder
@@ -58,3 +58,9 @@ def test_audiences_are_counted_in_small_tasks(spark, shop_dir, tmp_path):
     rows, largest_share = in_small_tasks(spark, shop_dir, tmp_path, JOBS["intervention_audiences"])
     assert largest_share < 0.25
     assert_same_rows(rows, run_sql(shop_dir, business_sql.INTERVENTION_AUDIENCES))
+
+
+def test_the_modelling_table_is_built_in_small_tasks(spark, shop_dir, tmp_path):
+    rows, largest_share = in_small_tasks(spark, shop_dir, tmp_path, JOBS["build_ml_features"])
+    assert largest_share < 0.25
+    assert_same_rows(rows, run_sql(shop_dir, features_sql.BUILD_ML_FEATURES))
