@@ -212,6 +212,17 @@ def test_every_seed_meets_its_first_occurrence_in_its_own_block_or_another(spark
     assert sorted(found) == sorted(expected)
 
 
+def test_seeds_in_two_waves_match_alike_with_half_of_them_on_disk_at_a_time(spark, tmp_path):
+    frame = documents(spark, [(doc_id, prose(doc_id, 2_000) + PASSAGE) for doc_id in range(50)])
+    with event_log(spark, tmp_path) as events:
+        found = seed_matches(frame, 4, 0, stored, waves=2).collect()
+    by_stage = defaultdict(int)
+    for task in (event for event in events if "Task Metrics" in event):
+        by_stage[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    assert max(by_stage.values()) < 7 * 106_000
+    assert len(found) >= 49 * 117 and sorted(found) == sorted(seed_matches(frame, 4, 0, stored).collect())
+
+
 def test_passages_are_found_alike_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr("cartwise.llm.passages._MIN_WAVE_BYTES", 1)
     pieces = [" ".join(PASSAGE[start : start + 40]) for start in (0, 20, 40, 60, 80)]
