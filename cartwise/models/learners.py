@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.models import draws
 from cartwise.models.encoding import VECTOR, Encoding, features_of, input_column
 from cartwise.models.training import TrainingSet
 from cartwise.operators.splits import SEED
@@ -26,8 +27,6 @@ _FORMULA_RESULT = "probability_of_1"
 _ROUNDING_NOISE = 1e-12
 _MAX_SCALED_PENALTY = 10
 _MIN_BINS = 32
-# Spark takes only shares below a half, at which no split is possible any more.
-_LARGEST_LEAF_SHARE = 0.4999999
 
 
 class Learner(ABC):
@@ -132,12 +131,15 @@ class BoostedTrees(Learner):
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.subsample)),
-            minWeightFractionPerNode=min(leaf_share, _LARGEST_LEAF_SHARE),
+            minWeightFractionPerNode=min(leaf_share, draws.LARGEST_LEAF_SHARE),
             seed=self.seed,
         )
         stages = data.encoding.stages(unordered=self.unordered_categories)
         latest = data.is_latest(self.validation_share)
-        examples = data.examples(stages, (1.0, positive_weight), fold=self.subsample == 1, validation=latest)
+        fold = self.subsample == 1 or data.folds_well(latest)
+        examples = data.examples(stages, (1.0, positive_weight), fold, validation=latest)
+        if fold and self.subsample < 1:
+            return PipelineModel([*stages, draws.boost(trees, examples, self.best_count)])
         return PipelineModel(
             [*stages, trees.fit(examples, {trees.maxIter: self._tree_count(trees, examples)})]
         )

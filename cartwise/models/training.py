@@ -1,8 +1,11 @@
 """The training rows that all learners share."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import cache
+from threading import Lock
+from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,10 @@ _TIME_STEPS = 65_536
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Drawing from folded rows takes several more jobs for each tree. That pays for so many rows and copies.
+_MIN_ROWS_TO_FOLD = 1_000_000
+_MIN_MEAN_COPIES = 3
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -30,6 +37,7 @@ class TrainingSet:
     encoding: Encoding
     positives: int
     negatives: int
+    _shared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> "TrainingSet":
@@ -55,11 +63,33 @@ class TrainingSet:
 
     def is_latest(self, share: float) -> Column:
         """Marks the latest ``share`` of the rows: at least one and never all, however short the period."""
+        return self._once(f"latest {share}", lambda: self._latest(share))
+
+    def _latest(self, share: float) -> Column:
         first, last = self.rows.agg(F.min("moment"), F.max("moment")).first()
         step = F.floor((F.col("moment") - first) / ((last - first) or 1) * _TIME_STEPS)
         cut = self.rows.agg(F.percentile(step, 1 - share)).first()[0]
         return step > min(cut, _TIME_STEPS - 1)
 
+    def _once(self, name: str, compute: Callable[[], Any]) -> Any:
+        """Let learners that are fitted side by side share a pass over the rows."""
+        lock, result = self._shared.setdefault(name, (Lock(), cache(compute)))
+        with lock:
+            return result()
+
+    def _marked(self, validation: Column | None) -> DataFrame:
+        return self.rows.withColumn("validation", F.lit(False) if validation is None else validation)
+
+    def _folded(self, validation: Column | None) -> DataFrame:
+        marked = self._marked(validation).drop("moment")
+        folded = summarise(marked, marked.columns, copies="count(*)")
+        return self._once(f"folded {validation}", lambda: checkpoint(folded))
+
+    def folds_well(self, validation: Column | None = None) -> bool:
+        """Whether so many rows are equal that a learner that draws rows does better to draw their numbers."""
+        is_large = self.size >= _MIN_ROWS_TO_FOLD
+        return is_large and self.size >= _MIN_MEAN_COPIES * self._folded(validation).count()
+
     def examples(
         self,
         stages: Sequence[Transformer],
@@ -72,11 +102,7 @@ class TrainingSet:
         Most sessions look alike. With ``fold``, identical ones become one row of their joint weight,
         which changes nothing for a learner that draws no rows and makes each of its passes cheaper.
         """
-        marked = self.rows.withColumn("validation", F.lit(False) if validation is None else validation)
-        if fold:
-            rows = checkpoint(summarise(marked, marked.drop("moment").columns, copies="count(*)"))
-        else:
-            rows = marked.withColumn("copies", F.lit(1))
+        rows = self._folded(validation) if fold else self._marked(validation).withColumn("copies", F.lit(1))
         # Seeded draws follow the layout, so it depends on nothing but the rows themselves.
         size = rows.count() if fold else self.size
         tasks = math.ceil(max(math.sqrt(size / _MIN_ROWS_PER_TASK), size / _MAX_ROWS_PER_TASK))
@@ -85,4 +111,4 @@ class TrainingSet:
         negative, positive = class_weights
         weight = f"copies * if(label = 1, {positive!r}D, {negative!r}D) AS weight"
         vectors = PipelineModel(list(stages)).transform(laid_out)
-        return checkpoint(vectors.selectExpr(VECTOR, "label", "validation", weight))
+        return checkpoint(vectors.selectExpr(VECTOR, "label", "validation", "copies", weight))
