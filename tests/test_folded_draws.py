@@ -64,6 +64,22 @@ def test_subsampled_boosting_works_on_the_distinct_rows_and_is_saved_as_usual(bo
     assert scores_of(model, kinds) != approx(scores_of(on_all_rows, kinds), abs=1e-6)
 
 
+def test_boosting_that_draws_every_row_gives_the_trees_and_losses_of_spark(data, kinds):
+    stages, seen = data.encoding.stages(), []
+    examples = data.examples(stages, (1.0, 3.0), True, data.is_latest(0.15))
+    settings = GBTClassifier(weightCol="weight", maxIter=3, maxDepth=1, stepSize=0.3)
+
+    def keep_three_of_four(losses):
+        seen[:] = losses
+        return 3 if len(losses) == 4 else None
+
+    own = PipelineModel([*stages, draws.boost(settings, examples, keep_three_of_four)])
+    expected = PipelineModel([*stages, settings.fit(examples)])
+    assert scores_of(own, kinds) == approx(scores_of(expected, kinds), abs=1e-9)
+    trial = settings.fit(examples.where("NOT validation"))
+    assert seen[:3] == approx(trial.evaluateEachIteration(examples.where("validation")), abs=1e-9)
+
+
 @pytest.mark.parametrize(("share", "mean", "variance"), [(0.8, 80, 16), (None, 100, 100)])
 def test_the_copies_of_a_folded_row_are_drawn_one_by_one_and_repeatably(spark, share, mean, variance):
     rows = spark.range(10_000, numPartitions=2).selectExpr("100L AS copies", "200D AS weight")
