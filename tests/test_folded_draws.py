@@ -99,3 +99,15 @@ def test_a_further_learner_does_not_pass_over_the_rows_again(spark, boosted, dat
         BoostedTrees(max_trees=1, depth=1, unordered_categories=True).fit(data)
     read = [event["Task Metrics"]["Input Metrics"] for event in events if "Task Metrics" in event]
     assert sum(task["Records Read"] for task in read) < data.size / 100
+
+
+def test_attributions_weigh_branches_by_the_drawn_rows_and_add_up(boosted, data, kinds):
+    model, shuffled = boosted
+    assert shuffled < data.size / 100
+    parts = explain.feature_attributions(model, kinds, ["id"]).toPandas()
+    margins = parts.groupby("id").contribution.sum() + parts.base_value[0]
+    log_odds = {key: math.log(p / (1 - p)) for key, p in scores_of(model, kinds).items()}
+    assert margins.to_dict() == approx(log_odds)
+    weight = f"if(label = 1, {data.negatives / data.positives}D, 1)"
+    mean = predict(model, data.rows, "p").selectExpr(f"sum({weight} * ln(p / (1 - p))) / sum({weight})")
+    assert parts.base_value[0] == approx(mean.first()[0], abs=0.005)
