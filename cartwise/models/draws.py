@@ -15,6 +15,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
 )
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ from cartwise.sources.scratch import checkpoint
 # Spark takes only shares below a half, at which no split is possible any more.
 LARGEST_LEAF_SHARE = 0.4999999
 
+_TREES_AT_ONCE = 10
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _TRIAL_LOSS = "sum(weight * 2 * log1p(exp(-2 * sign * trial))) / sum(weight)"
 
 
@@ -85,6 +89,28 @@ def boost(
     return _ensemble(GBTClassificationModel, settings, examples, trees[:count], weights[:count])
 
 
+def bag(settings: RandomForestClassifier, examples: DataFrame) -> RandomForestClassificationModel:
+    """Grow a random forest, each tree on its own bootstrap sample."""
+    seed, size, trees = settings.getSeed(), settings.getNumTrees(), []
+
+    def grow(rows: DataFrame, tree: int) -> Model:
+        grower = RandomForestClassifier(
+            weightCol=f"drawn_{tree}",
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=settings.getMaxDepth(),
+            maxBins=settings.getMaxBins(),
+            featureSubsetStrategy="sqrt" if size > 1 else "all",
+            seed=seed + tree,
+        )
+        return grower.fit(rows.where(f"drawn_{tree} > 0").withMetadata("label", _TWO_CLASSES)).trees[0]
+
+    while some := range(len(trees), min(len(trees) + _TREES_AT_ONCE, size)):
+        rows = checkpoint(examples.withColumns({f"drawn_{tree}": drawn_weight(seed, tree) for tree in some}))
+        trees += run_together(rows.sparkSession, *[partial(grow, rows, tree) for tree in some])
+    return _ensemble(RandomForestClassificationModel, settings, examples, trees)
+
+
 def _ensemble(
     kind: type, settings: Estimator, examples: DataFrame, trees: list[Model], weights: Sequence[float] = ()
 ) -> Model:

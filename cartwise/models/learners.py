@@ -180,9 +180,9 @@ class Forest(Learner):
             seed=self.seed,
         )
         stages = data.encoding.stages(unordered=True)
-        return PipelineModel(
-            [*stages, forest.fit(data.examples(stages, data.balanced_weights(), fold=False))]
-        )
+        fold = data.folds_well()
+        examples = data.examples(stages, data.balanced_weights(), fold)
+        return PipelineModel([*stages, draws.bag(forest, examples) if fold else forest.fit(examples)])
 
 
 def _bins_for(encoding: Encoding) -> int:

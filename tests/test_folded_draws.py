@@ -101,6 +101,17 @@ def test_a_further_learner_does_not_pass_over_the_rows_again(spark, boosted, dat
     assert sum(task["Records Read"] for task in read) < data.size / 100
 
 
+def test_a_forest_works_on_the_distinct_rows_and_finds_the_signal(spark, data, kinds, tmp_path):
+    model, shuffled = fitted_and_shuffled(Forest(trees=12, depth=3), data, tmp_path)
+    assert shuffled < data.size / 100
+    assert len(model.stages[-1].trees) == 12
+    shares = by_key(explain.feature_importance(spark, {"forest": model}), "feature", "importance")
+    assert sum(shares.values()) == approx(1)
+    assert shares["flat"] == 0 <= shares["noise"] < 0.05 < shares["channel"] < shares["clicks"]
+    model.save(str(tmp_path / "model"))
+    assert scores_of(PipelineModel.load(str(tmp_path / "model")), kinds) == scores_of(model, kinds)
+
+
 def test_attributions_weigh_branches_by_the_drawn_rows_and_add_up(boosted, data, kinds):
     model, shuffled = boosted
     assert shuffled < data.size / 100
