@@ -8,8 +8,9 @@ from unittest.mock import patch
 import numpy as np
 
 from cartwise.llm import chaining, passages, screening
+from cartwise.llm.frames import stored
 from cartwise.llm.passages import Matching, repeated_passages
-from cartwise.llm.seeds import CODE
+from cartwise.llm.seeds import CODE, seed_matches
 from tests.llm.texts import documents, prose
 from tests.test_stored_inputs import event_log
 
@@ -80,3 +81,39 @@ def test_short_runs_of_one_word_are_not_aligned_with_each_other():
     with patch.object(chaining, "align", wraps=chaining.align) as align:
         assert not list(passages._search_holders(Matching(), holders + rows))
     assert align.call_count < len(rows)
+
+
+def test_the_matches_of_a_phrase_said_many_times_are_not_shuffled_one_by_one(spark, tmp_path):
+    phrase = prose("phrase", 10)
+    frame = documents(spark, [(1, phrase), (2, phrase * 2_000)])
+    with event_log(spark, tmp_path) as events:
+        found = seed_matches(frame, 4, 0, stored).select("doc_id", "place", "source_id", "source_place")
+        assert sorted(found.collect()) == [(2, at, 1, at % 10) for at in range(20_000) if at % 10 < 7]
+    written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(task["Shuffle Records Written"] for task in written) < 1_000
+
+
+def test_a_long_run_of_one_word_is_compared_with_a_short_one_once():
+    matching, words = Matching(), [7] * 500
+    ((_, packed, apart),), wanted = passages._promising_chains(
+        matching, ((place, 1, 100, True) for place in range(497))
+    )
+    runs = [chaining.Run(*run) for run in np.frombuffer(packed, np.int32).reshape(-1, 3).tolist()]
+    assert (len(runs), wanted) == (497, [(1, 0, 3)])
+    assert passages._chains_of(matching, runs, apart, words, [*range(100, 200), *[7] * 4]) == []
+    assert len(passages._chains_of(matching, runs, apart, words, [*range(100, 200), *[7] * 40])) == 497
+
+
+def test_thinning_runs_of_one_word_in_the_index_loses_no_candidate():
+    draw, rows = random.Random(0), []
+    for doc_id in range(200):
+        before, after = ([1_000 + doc_id] * draw.choice([0, 0, 30]) for _ in range(2))
+        size = draw.randint(4, 70)
+        words = np.array([*before, *[7] * size, *after], CODE).tobytes()
+        rows.append({"doc_id": doc_id, "at": len(before) + draw.choice([0, size - 4]), "words": words})
+    thinned, whole = (passages._Holders(Matching(), rows) for _ in range(2))
+    whole._landmarks = np.arange(len(whole._index))
+    assert len(thinned._landmarks) < len(whole._landmarks) / 4
+    for row in rows:
+        covered = np.zeros(len(row["words"]) // CODE.itemsize, bool)
+        assert thinned._candidates(row, covered).tolist() == whole._candidates(row, covered).tolist()
