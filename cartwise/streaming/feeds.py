@@ -7,6 +7,7 @@ from cartwise.operators.groups import derive, summarise
 from cartwise.sources.files import Folder
 from cartwise.sources.loads import DEFAULT_BATCHES, LOAD_TIME
 from cartwise.sources.scratch import checkpoint
+from cartwise.sources.sizing import dealt, tasks_for
 from cartwise.streaming.lateness import closing_heartbeat, punctual
 from cartwise.streaming.runner import FollowedFolder, StreamRunner
 
@@ -96,7 +97,8 @@ def as_revision(rows: DataFrame, revision: int = 0, withdrawn: bool = False) ->
 
 def in_force(revisions: DataFrame, key: str) -> DataFrame:
     """Each key's newest revision, unless that withdraws it."""
-    newest = derive(revisions, newest=F.max("revision").over(Window.partitionBy(key)))
+    by_key = dealt(revisions, tasks_for(revisions), key)
+    newest = derive(by_key, newest=F.max("revision").over(Window.partitionBy(key)))
     return newest.where("revision = newest AND NOT withdrawn").drop("revision", "withdrawn", "newest")
 
 

@@ -10,6 +10,7 @@ from cartwise.session import temporary_setting
 from cartwise.sources.files import Folder
 from cartwise.sources.sizing import TASK_BYTES_SETTING, tasks_for
 from cartwise.sources.tables import read_table
+from cartwise.streaming.feeds import in_force
 from tests.helpers import assert_same_rows, run_sql
 from tests.test_stored_inputs import event_log
 
@@ -64,3 +65,20 @@ def test_the_modelling_table_is_built_in_small_tasks(spark, shop_dir, tmp_path):
     rows, largest_share = in_small_tasks(spark, shop_dir, tmp_path, JOBS["build_ml_features"])
     assert largest_share < 0.25
     assert_same_rows(rows, run_sql(shop_dir, features_sql.BUILD_ML_FEATURES))
+
+
+def test_the_newest_revisions_are_picked_in_small_tasks(spark, tmp_path):
+    location = str(tmp_path / "revisions")
+    revisions = spark.range(40_000, numPartitions=2).selectExpr(
+        "id div 2 AS key", "id AS value", "int(id % 2) AS revision", "id = 1 AS withdrawn"
+    )
+    revisions.write.parquet(location)
+    with (
+        temporary_setting(spark, "spark.sql.shuffle.partitions", "1"),
+        temporary_setting(spark, TASK_BYTES_SETTING, str(Folder(spark, location).size() // 10)),
+        event_log(spark, tmp_path) as events,
+    ):
+        rows = in_force(spark.read.parquet(location), "key").collect()
+    reads = [event["Task Metrics"]["Shuffle Read Metrics"] for event in events if "Task Metrics" in event]
+    assert max(read["Total Records Read"] for read in reads) < 10_000
+    assert sorted(rows) == [(key, 2 * key + 1) for key in range(1, 20_000)]
