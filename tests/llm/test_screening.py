@@ -116,4 +116,5 @@ def test_thinning_runs_of_one_word_in_the_index_loses_no_candidate():
     assert len(thinned._landmarks) < len(whole._landmarks) / 4
     for row in rows:
         covered = np.zeros(len(row["words"]) // CODE.itemsize, bool)
+        row["covered"] = covered.tobytes()
         assert thinned._candidates(row, covered).tolist() == whole._candidates(row, covered).tolist()
