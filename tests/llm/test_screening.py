@@ -118,3 +118,50 @@ def test_thinning_runs_of_one_word_in_the_index_loses_no_candidate():
         covered = np.zeros(len(row["words"]) // CODE.itemsize, bool)
         row["covered"] = covered.tobytes()
         assert thinned._candidates(row, covered).tolist() == whole._candidates(row, covered).tolist()
+
+
+def test_only_a_copy_is_looked_up_among_the_many_holders_of_a_common_line():
+    draw, rows = np.random.default_rng(0), []
+    texts = draw.integers(1, 2**32 - 1, (600, 204), CODE)
+    texts[:, 100:112] = texts[0, 100:112]
+    texts[599, 100:170] = texts[300, 100:170]
+    for doc_id, words in enumerate(texts):
+        row = {"seed": 1, "share": 0, "doc_id": doc_id, "text_hash": 0, "offset": 0, "at": 100}
+        rows.append(row | {"words": words.tobytes(), "covered": bytes(len(words))})
+    holders, candidates = [row | {"covered": None} for row in rows], passages._Holders._candidates
+    with patch.object(passages._Holders, "_candidates", autospec=True, side_effect=candidates) as look_up:
+        found = list(passages._search_holders(Matching(), holders + rows))
+    assert found == [(599, 0, [(300, 100, 170, 100, 170, 1.0)])]
+    assert {call.args[1]["doc_id"] for call in look_up.call_args_list} == {599}
+
+
+def test_pairs_counted_for_many_contexts_at_once_equal_those_counted_singly():
+    draw = np.random.default_rng(0)
+    for width in (40, 255, 400):
+        counter, holders = screening.PairCounter(width), draw.integers(0, 60, (150, width), np.uint16)
+        for size in (counter.AT_ONCE, 3):
+            contexts = draw.integers(0, 60, (size, width), np.uint16)
+            expected = [np.isin(holders, own).sum(axis=1).tolist() for own in contexts]
+            assert counter.shared(contexts, holders).tolist() == expected
+
+
+def test_runs_grown_together_end_where_their_own_alignments_do():
+    draw, matching, runs, texts = random.Random(0), Matching(), [], []
+    for _ in range(2_000):
+        vocabulary, core = range(draw.choice([5, 40, 10_000])), list(range(draw.randint(4, 70)))
+        head, tail = (draw.choices(vocabulary, k=draw.choice([0, 2, 3, 45])) for _ in range(2))
+        gaps = [draw.choices(vocabulary, k=draw.choice([0, 1, 4, 12, 13, 30])) for _ in range(4)]
+        texts.append([head + gaps[at] + core + gaps[at + 2] + tail for at in range(2)])
+        runs.append(chaining.Run(len(head + gaps[0]), len(head + gaps[1]), draw.randint(4, len(core))))
+    sides = [(np.concatenate(side), np.cumsum([0, *map(len, side)])) for side in zip(*texts)]
+    sides = [screening.Stretches(words, bounds[:-1], bounds[1:]) for words, bounds in sides]
+    limits, verdicts = (matching.min_words, matching.max_edits), Counter()
+    grown = screening.equal_around(*np.array(runs).T, *sides, *limits).T.tolist()
+    for run, pair, (start, end, is_closed) in zip(runs, texts, grown, strict=True):
+        is_long = end - start >= matching.min_words
+        assert (start, end) == chaining.equal_around(run, *pair, matching.min_words)
+        assert chaining.is_dead_end(run, *pair, *limits) == (is_closed and not is_long)
+        if is_closed and is_long:
+            assert [found[:2] for found in passages._passages_along(matching, [run], *pair)] == [(start, end)]
+        verdicts[is_closed, is_long] += 1
+    assert len(verdicts) == 4 and min(verdicts.values()) > 50
